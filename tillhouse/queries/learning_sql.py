@@ -1,13 +1,15 @@
 """The learned results that can be stated exactly, in DuckDB's SQL."""
 
-LEARN_LEXICON_TERMS_SQL = r"""
+from tillhouse.queries.text_sql import lower_sql
+
+LEARN_LEXICON_TERMS_SQL = rf"""
 WITH examples AS (
     SELECT * FROM labelled_comments
     WHERE NOT is_holdout AND comment IS NOT NULL AND human_label IN ('positive', 'negative')),
-terms AS (
-    SELECT DISTINCT sample_id, human_label,
-           lower(unnest(regexp_extract_all(replace(comment, chr(8217), chr(39)), '[\p{L}\x27]+'))) AS term
-    FROM examples)
+tokens AS (
+    SELECT *, unnest(regexp_extract_all(replace(comment, chr(8217), chr(39)), '[\pL\x27]+')) AS token
+    FROM examples),
+terms AS (SELECT DISTINCT sample_id, human_label, {lower_sql("token")} AS term FROM tokens)
 SELECT term, count(*) FILTER (human_label = 'positive') AS positive_rows,
        count(*) FILTER (human_label = 'negative') AS negative_rows,
        ln((positive_rows + 1) * (SELECT count(*) + 2 FROM examples WHERE human_label = 'negative')

@@ -10,10 +10,16 @@ def exact_mean_sql(total: str, count: str, precision: int, places: int) -> str:
     return f"CAST(CAST(sign({total}) * ({steps}) AS DECIMAL(28,0)) * {10**-places:.{places}f} AS DECIMAL({precision},{places}))"
 
 
+def lower_sql(text: str) -> str:
+    """Full Unicode lower case. DuckDB maps letter by letter, which misses the final sigma and the dotted I."""
+    final_sigma = rf"regexp_replace({text}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g')"
+    return f"lower(replace({final_sigma}, 'İ', 'i' || chr(775)))"
+
+
 def _languages(texts: str) -> str:
     return rf"""
     WITH texts AS ({texts}),
-    words AS (SELECT id, '_' || unnest(regexp_extract_all(lower(text), '\p{{L}}+')) || '_' AS word FROM texts),
+    words AS (SELECT id, '_' || unnest(regexp_extract_all({lower_sql("text")}, '\p{{L}}+')) || '_' AS word FROM texts),
     grams AS (SELECT id, substr(word, unnest(range(1, length(word) - 1)), 3) AS gram FROM words),
     best AS (
         SELECT id, lang, CAST(sum(weight) AS BIGINT) AS lang_weight
@@ -88,12 +94,15 @@ SELECT text AS source_text, lang, count(*) AS feedback_rows, CAST(length(text) A
 FROM ({_translations(_COMMENTS)}) WHERE outcome = 'untranslated' GROUP BY text, lang
 """
 
+_BOTH_WORDINGS = "SELECT text AS id, text FROM outcomes UNION SELECT english_text, english_text FROM outcomes"
+_MEAN_SHIFT = exact_mean_sql("sum(translated.sentiment_score - written.sentiment_score)", "count(*)", 9, 8)
+
 TRANSLATION_EFFECT_SQL = f"""
+WITH outcomes AS MATERIALIZED ({_translations(f"SELECT id, trim(comment, ' ') AS text FROM ({_USABLE})")}),
+scores AS MATERIALIZED ({_scores(_BOTH_WORDINGS)})
 SELECT coalesce(lang, 'unknown') AS lang, written.sentiment_label AS label_untranslated,
-       translated.sentiment_label AS label_translated, count(*) AS feedback_count,
-       {exact_mean_sql("sum(translated.sentiment_score - written.sentiment_score)", "count(*)", 9, 8)} AS avg_score_shift
-FROM ({_USABLE}) JOIN ({DETECT_LANGUAGE_SQL}) USING (id)
-JOIN ({SENTIMENT_SCORE_SQL}) written USING (id) JOIN ({TRANSLATED_SCORE_SQL}) translated USING (id)
+       translated.sentiment_label AS label_translated, count(*) AS feedback_count, {_MEAN_SHIFT} AS avg_score_shift
+FROM outcomes JOIN scores written ON written.id = text JOIN scores translated ON translated.id = english_text
 GROUP BY 1, 2, 3
 """
 
