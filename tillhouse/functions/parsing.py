@@ -40,10 +40,14 @@ def _number(text: str) -> str:
     long fraction nor an absurd exponent reaches the cast, which would round the one and choke on the other.
     """
     sign, whole, fraction, exponent = (f"regexp_extract({text}, r'{_NUMBER}', {n})" for n in range(1, 5))
-    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
-    magnitude = f"length({digits}) - length({fraction}) + CAST(coalesce(nullif({exponent}, ''), '0') AS double)"
-    rewritten = f"{sign} || '0.' || left({digits}, {_SIGNIFICANT_DIGITS}) || 'e' || CAST({magnitude} AS int)"
-    return f"""
-        CASE WHEN NOT {text} RLIKE r'{_NUMBER}' THEN NULL
-             WHEN {digits} = '' OR {magnitude} < -6 THEN 0
+    parts = f"""struct(
+        {sign} AS sign,
+        trim(LEADING '0' FROM {whole} || {fraction}) AS digits,
+        coalesce(try_cast(nullif({exponent}, '') AS double), 0) - length({fraction}) AS shift)"""
+    magnitude = "length(number.digits) + number.shift"
+    rewritten = f"number.sign || '0.' || left(number.digits, {_SIGNIFICANT_DIGITS}) || 'e' || int({magnitude})"
+    value = f"""
+        CASE WHEN number.digits = '' OR {magnitude} < -6 THEN 0
              WHEN {magnitude} <= 12 THEN CAST({rewritten} AS decimal(38,26)) END"""
+    # The lambda names the parts once. Spelled out, the generated method is too large for the JVM to compile.
+    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN transform(array({parts}), number -> {value})[0] END"

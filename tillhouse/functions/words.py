@@ -22,22 +22,21 @@ def lower_each(words: str) -> Column:
     return F.expr(f"if(size({words}) = 0, {words}, split(lower(array_join({words}, ' ')), ' '))")
 
 
-def shifted(array: str, places: int) -> str:
-    """SQL for a string array moved right by ``places``, or left if negative.
-
-    Zipping an array with its shifted copies puts each word beside its neighbours without a window.
-    """
-    if places < 0:
-        return f"slice({array}, {1 - places}, size({array}))"
-    return f"concat(array_repeat(CAST(NULL AS string), {places}), {array})"
+def edged_words(text: str) -> str:
+    """SQL for a text's runs of letters in lower case, with one ``_`` before, between and after them."""
+    return rf"regexp_replace(' ' || lower({text}) || ' ', r'\P{{L}}++', '_')"
 
 
 def trigrams(text: str) -> Column:
     """Every three consecutive characters of each lower-cased word, with ``_`` for the word's edges."""
-    edged = rf"concat('_', regexp_replace(lower({text}), r'\P{{L}}+', '_'), '_')"
-    return F.expr(f"regexp_extract_all({edged}, '(?=(.[^_].)).', 1)")
+    return F.expr(f"regexp_extract_all({edged_words(text)}, '(?=(.[^_].)).', 1)")
 
 
 def plain_spelling(text: str) -> Column:
     """Text in lower case, without outer white space and with each inner run of it made one space."""
     return F.expr(rf"trim(regexp_replace(lower({text}), r'[ \t\r\n\xA0]+', ' '))")
+
+
+def occurrences(text: str, character: str) -> str:
+    """SQL for the number of times that an ASCII character occurs in a text."""
+    return f"(octet_length({text}) - octet_length(replace({text}, '{character}')))"

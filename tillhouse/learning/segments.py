@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money, named
+from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
 from tillhouse.tables import Table, ddl
@@ -24,7 +25,7 @@ SEGMENT_MODEL = Table(
 
 _STARTS_AT_ONCE = 2
 _MAX_STARTS = 20
-_POINTS_PER_TASK = 250_000
+_POINTS_PER_TASK = 20_000
 
 
 def buyer_traits(sales: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def _find_centres(buyers: DataFrame, count: int, point: list[str], segments: int
     points = (
         buyers.groupBy(*TRAITS)
         .agg(*named(weight="double(count(*))"))
-        .repartition(1 + count // _POINTS_PER_TASK, *TRAITS)
+        .repartition(min(1 + count // _POINTS_PER_TASK, shuffle_partitions(buyers.sparkSession)), *TRAITS)
         .sortWithinPartitions(*TRAITS)
         .select("weight", array_to_vector(F.expr(f"array({', '.join(point)})")).alias("features"))
     )

@@ -40,6 +40,18 @@ def lookup_join(
     return salted.join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")
 
 
+def dictionary_join(words: DataFrame, dictionary: DataFrame, on: str, how: str, spread_by: str) -> DataFrame:
+    """``lookup_join`` on one text column, for the inner loop of text processing; ``how`` is ``inner`` or ``left``.
+
+    Spark probes a broadcast table about twice as fast by a long as by a string, so the key is the word's hash. The
+    words themselves are compared afterwards, as a range so that they do not become part of the key again.
+    """
+    if not fits_broadcast(dictionary):
+        return lookup_join(words, dictionary, [on], how, [spread_by])
+    same_word = F.expr(f"xxhash64({on}) = xxhash64(_entry) AND {on} >= _entry AND {on} <= _entry")
+    return words.join(F.broadcast(dictionary.withColumnRenamed(on, "_entry")), same_word, how).drop("_entry")
+
+
 def frequent_values(rows: DataFrame, value: str, share: float) -> list:
     """At most ``1 / share`` values of an expression, among them all that exceed that share of the rows."""
     return rows.selectExpr(f"{value} AS value").freqItems(["value"], share).first()[0]

@@ -5,7 +5,6 @@ breaks nor a JSON array can be cut at arbitrary bytes, so that takes two steps:
 like a record boundary, then keep those that the quoting and nesting of everything before them confirm.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,9 +17,11 @@ from tillhouse.sources import filesystem
 from tillhouse.sources.drop_folder import Drop
 
 PIECE_SETTING = "spark.tillhouse.pieceBytes"
-DEFAULT_PIECE_BYTES = 16 << 20
+DEFAULT_PIECE_BYTES = 8 << 20
 
-_PIECES_PER_TASK = 4
+_TASK_BYTES = 64 << 20
+# Opening a file is counted like reading this many bytes, so that many tiny files are shared out too.
+_OPEN_COST_BYTES = 16 << 10
 _BOUNDARY_SEARCH_BYTES = 1 << 18
 # A stretch this long without a record boundary, as after an unclosed quote, cannot be held as one value.
 _MAX_PIECE_BYTES = 512 << 20
@@ -54,14 +55,14 @@ def read_pieces(drop: Drop, table_name: str, splitting: Splitting) -> DataFrame:
     """
     spark = drop.folder.spark
     piece_bytes = _piece_bytes(drop)
-    total_bytes = sum(file.size for file in drop.files)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / piece_bytes / _PIECES_PER_TASK))
+    work = sum(file.size + _OPEN_COST_BYTES for file in drop.files)
+    tasks = max(min(spark.sparkContext.defaultParallelism, work // _OPEN_COST_BYTES), work // _TASK_BYTES + 1)
+    task = F.expr(f"int((bytes_before + start + (file_no - 1) * {_OPEN_COST_BYTES}) div {work // tasks + 1})")
     read_bytes = _byte_reader(drop.folder.location)
 
     def fetch(ranges: DataFrame) -> DataFrame:
         length = F.expr(f"if(end - start <= {_MAX_PIECE_BYTES}, end - start, 0)")
-        dealt = ranges.repartition(tasks, "file_no", "start")
-        return dealt.withColumn("bytes", read_bytes("file_name", "start", length))
+        return ranges.repartitionById(tasks, task).withColumn("bytes", read_bytes("file_name", "start", length))
 
     files = drop.listing().where(F.col("table_name") == table_name)
     pieces = files.selectExpr("*", "0L AS start", "size_bytes AS end", "'' AS preamble")

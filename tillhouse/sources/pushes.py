@@ -25,22 +25,22 @@ def check_pushes(pushes: DataFrame) -> DataFrame:
     objects = f"transform(elements, element -> {strict_json.members('element', FEEDBACK_FIELDS)})"
     is_bad = " OR ".join(f"record.{name} IS NULL" for name in FEEDBACK_FIELDS)
     reason = "CASE WHEN records IS NULL THEN 'not_json' WHEN first_bad > 0 THEN 'bad_record' END"
+    # The verdict leaves through a generator. A later filter would otherwise be pushed below these projections, and
+    # parse each payload again for every mention of a column.
+    verdict = """struct(
+        if(reason IS NULL, 'stored', 'rejected') AS status,
+        reason,
+        nullif(first_bad, 0) AS first_bad_record,
+        if(reason IS NULL, size(records), 0L) AS record_count,
+        if(reason IS NULL, records, NULL) AS records,
+        if(reason IS NULL, NULL, payload) AS payload)"""
     return (
         pushes.selectExpr("*", f"{strict_json.parse('payload')} AS parsed")
         .selectExpr("*", f"{strict_json.elements('parsed', strict_json.starts_array('payload'))} AS elements")
         .selectExpr("*", f"transform({objects}, given -> struct({record})) AS records")
         .selectExpr("*", f"array_position(transform(records, record -> {is_bad}), true) AS first_bad")
         .selectExpr("*", f"{reason} AS reason")
-        .selectExpr(
-            "push_id",
-            "received_at",
-            "if(reason IS NULL, 'stored', 'rejected') AS status",
-            "reason",
-            "nullif(first_bad, 0) AS first_bad_record",
-            "if(reason IS NULL, size(records), 0L) AS record_count",
-            "if(reason IS NULL, records, NULL) AS records",
-            "if(reason IS NULL, NULL, payload) AS payload",
-        )
+        .selectExpr("push_id", "received_at", f"inline(array({verdict}))")
     )
 
 

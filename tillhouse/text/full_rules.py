@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import named
-from tillhouse.functions.words import lower_each, shifted
-from tillhouse.operators.joins import lookup_join
+from tillhouse.functions.words import occurrences
+from tillhouse.operators.joins import dictionary_join
 from tillhouse.operators.sizing import spread
 from tillhouse.scratch import materialize
 from tillhouse.text.sentiment import (
@@ -27,6 +27,7 @@ from tillhouse.text.sentiment import (
     NEGATION_FACTOR,
     compound,
     contrast_factor,
+    first_but,
 )
 
 # The further published constants.
@@ -67,14 +68,19 @@ SUPPLEMENT = {
 _EMOJI_BLOCKS = (range(0x2600, 0x27C0), range(0x1F300, 0x1FB00))
 _EMOJI = "[" + "".join(rf"\x{{{block[0]:X}}}-\x{{{block[-1]:X}}}" for block in _EMOJI_BLOCKS) + "]"
 
+# A word loses its outer ASCII punctuation, unless under three characters would remain: then it may be an emoticon.
+_PUNCTUATION = r"!-/:-@\[-`{-~"
+_CORE = rf"[^\s{_PUNCTUATION}]\S+[^\s{_PUNCTUATION}]"
+_TOKEN = rf"(?U)(?:[{_PUNCTUATION}]++(?={_CORE}))?({_CORE}|\S++)\S*+"
+
 
 def score_texts_fully(texts: DataFrame, lexicon: DataFrame, supplement: Mapping[str, float] = SUPPLEMENT) -> DataFrame:
     """``id`` and ``sentiment_score`` of each (``id``, ``text``) that has a rated word; see ``attach_scores``."""
     words = _rated_words(_words_in_context(texts, supplement), _with_supplement(lexicon, supplement))
     for rule in (_after_no(), _capitals(), *map(_modifier, (1, 2, 3)), _idioms(), _after_least()):
         words = words.withColumn("value", F.expr(rule))
-    value = f"CAST(value * {contrast_factor('place', 'whole.but_place')} AS decimal(18,12))"
-    sums = words.groupBy("id").agg(*named(total=f"sum({value})", emphasis="max(whole.emphasis)"))
+    value = f"CAST(value * {contrast_factor()} AS decimal(18,12))"
+    sums = words.groupBy("id").agg(*named(total=f"sum({value})", emphasis="max(emphasis)"))
     return sums.select("id", compound("total + sign(total) * emphasis").alias("sentiment_score"))
 
 
@@ -103,42 +109,41 @@ def _is_shouted(token: str) -> str:
 
 def _words_in_context(texts: DataFrame, rated_emoji: Mapping[str, float]) -> DataFrame:
     """One row per word, with the three words before it, the two after it, and facts about the whole text."""
-    # Outer punctuation goes, unless so little would remain that the token is likely an emoticon.
-    bare = r"regexp_replace(raw, r'\A\p{Punct}++|(?<!\p{Punct})\p{Punct}++\z', '')"
-    token = rf"transform(regexp_extract_all(text, r'(?U)\S++', 0), raw -> if(length({bare}) <= 2, raw, {bare}))"
-    marks = {mark: f"(octet_length(text) - octet_length(replace(text, '{mark}')))" for mark in "!?"}
-    whole = f"""struct(
-        size(filter(token, each -> {_is_shouted("each")})) BETWEEN 1 AND size(token) - 1 AS some_shouted,
-        array_position(term, 'but') - 1 AS but_place,
-        least({marks["!"]}, {MAX_EXCLAMATIONS}) * {EXCLAMATION_STEP}D
-            + CASE WHEN {marks["?"]} > 3 THEN {MANY_QUESTIONS_STEP}
-                   WHEN {marks["?"]} > 1 THEN {marks["?"]} * {QUESTION_STEP} ELSE 0 END AS emphasis)"""
-    columns = {
-        "token": "token",
-        "term": "term",
-        "whole": f"array_repeat({whole}, size(term))",
-        **{f"term_{n}": shifted("term", n) for n in (1, 2, 3)},
-        **{f"token_{n}": shifted("token", n) for n in (1, 2, 3)},
-        **{f"next_{n}": shifted("term", -n) for n in (1, 2)},
-    }
+    questions = occurrences("text", "?")
+    emphasis = f"""
+        least({occurrences("text", "!")}, {MAX_EXCLAMATIONS}) * {EXCLAMATION_STEP}D
+        + CASE WHEN {questions} > 3 THEN {MANY_QUESTIONS_STEP}D
+               WHEN {questions} > 1 THEN {questions} * {QUESTION_STEP}D ELSE 0 END"""
+    shouted = f"size(filter(tokens, each -> {_is_shouted('each')}))"
     return (
         spread(texts, "id")
         .select("id", _spell_out_emoji("text", rated_emoji).alias("text"))
-        .selectExpr("*", f"{token} AS token")
-        .withColumn("term", lower_each("token"))
-        .selectExpr("id", f"posexplode(arrays_zip({', '.join(columns.values())})) AS (place, at)")
-        .selectExpr("id", "place", "at.*")
-        .toDF("id", "place", *columns)
+        .withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN)))
+        .selectExpr(
+            "id",
+            "tokens",
+            f"{shouted} BETWEEN 1 AND size(tokens) - 1 AS some_shouted",
+            f"{first_but('tokens')} AS but_place",
+            f"{emphasis} AS emphasis",
+        )
+        .selectExpr("*", "posexplode_outer(tokens) AS (place, token)")
+        .selectExpr(
+            "* EXCEPT (tokens)",
+            "lower(token) AS term",
+            *(f"get(tokens, place - {n}) AS token_{n}" for n in (1, 2, 3)),
+            *(f"lower(get(tokens, place - {n})) AS term_{n}" for n in (1, 2, 3)),
+            *(f"lower(get(tokens, place + {n})) AS next_{n}" for n in (1, 2)),
+        )
     )
 
 
 def _rated_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The words with a valence, which is their starting ``value``, and the lexicon entries of their neighbours."""
     valences = lexicon.where("kind = 'word'").selectExpr("term", "weight AS value")
-    rated = lookup_join(words, valences, ["term"], "inner", spread_by=["id"])
+    rated = dictionary_join(words, valences, "term", "inner", spread_by="id")
     for neighbour in ("term_1", "term_2", "term_3", "next_1"):
         entries = lexicon.selectExpr(f"term AS {neighbour}", f"kind AS {neighbour}_kind", f"weight AS {neighbour}_weight")
-        rated = lookup_join(rated, entries, [neighbour], "left", spread_by=["id"])
+        rated = dictionary_join(rated, entries, neighbour, "left", spread_by="id")
     return rated.where("NOT (term = 'kind' AND next_1 <=> 'of')")
 
 
@@ -149,7 +154,7 @@ def _after_no() -> str:
 
 
 def _shouting(token: str) -> str:
-    return f"if(whole.some_shouted AND {_is_shouted(token)}, if(value > 0, 1, -1) * {CAPITALS_STEP}, 0)"
+    return f"if(some_shouted AND {_is_shouted(token)}, if(value > 0, 1, -1) * {CAPITALS_STEP}, 0)"
 
 
 def _capitals() -> str:
@@ -195,7 +200,8 @@ def _idioms() -> str:
         "term_3 term_2 term_1",
         "term_3 term_2",
     )
-    idiom = ", ".join(f"try_element_at({valences}, {phrase(terms)})" for terms in by_precedence)
+    phrases = ", ".join(map(phrase, by_precedence))
+    idiom = f"get(array_compact(transform(array({phrases}), each -> try_element_at({valences}, each))), 0)"
     dampening = " + ".join(
         f"if({phrase(terms)} IN {DAMPENING_PHRASES}, {DAMPENER_STEP}, 0)" for terms in ("term_3 term_2", "term_2 term_1")
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.words import trigrams
-from tillhouse.operators.joins import lookup_join
+from tillhouse.functions.words import edged_words
+from tillhouse.operators.joins import dictionary_join
 from tillhouse.operators.sizing import spread
 
 ENGLISH = "en"
@@ -26,15 +26,23 @@ def detect_languages(texts: DataFrame, profiles: DataFrame, key: str = "id", tex
         raise ValueError(f"the profiles name more than {_MAX_LANGUAGES} languages")
     languages = sorted(row.lang for row in found) or [ENGLISH]
     totals = [f"weight_{place}" for place in range(len(languages))]
-    weights = profiles.groupBy("gram").agg(
+    # No word has an edge in its middle, so such a trigram would only match across two words.
+    within_words = profiles.where("length(gram) = 3 AND substr(gram, 2, 1) <> '_'")
+    weights = within_words.groupBy(F.encode("gram", "UTF-32").alias("gram")).agg(
         *(
             F.max(F.when(F.col("lang") == language, F.col("weight"))).alias(total)
             for language, total in zip(languages, totals, strict=True)
         )
     )
-    grams = spread(texts.select(key, text), key).select(key, F.explode_outer(trigrams(text)).alias("gram"))
+    # At four bytes a character, a trigram can be cut out without walking through the text before it.
+    grams = (
+        spread(texts.select(key, text), key)
+        .selectExpr(key, f"encode({edged_words(text)}, 'UTF-32') AS characters")
+        .selectExpr("*", "explode(sequence(1, greatest(length(characters) - 11, 1), 4)) AS start")
+        .selectExpr(key, "substr(characters, start, 12) AS gram")
+    )
     summed = (
-        lookup_join(grams, weights, ["gram"], "left", spread_by=[key])
+        dictionary_join(grams, weights, "gram", "left", spread_by=key)
         .groupBy(key)
         .agg(F.expr(f"array({', '.join(f'sum({total})' for total in totals)}) AS totals"))
     )

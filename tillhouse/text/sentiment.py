@@ -7,12 +7,13 @@ arithmetic is decimal, so a score never depends on the order in which Spark adds
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.words import lower_each, shifted, tokens
-from tillhouse.operators.joins import lookup_join
+from tillhouse.functions.words import occurrences, tokens
+from tillhouse.operators.joins import dictionary_join
 from tillhouse.operators.sizing import spread
 
 LEXICON_COLUMNS = {"term": "string", "kind": "string", "weight": "decimal(4,3)"}
@@ -34,54 +35,52 @@ def word_values(texts: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ())
 
     ``exclamations`` counts the text's marks, and the ``keep`` columns come along.
     """
-    distances = range(1, len(BOOSTER_REACH) + 1)
-    tokenised = (
+    earlier = {f"earlier_{distance}": distance for distance in range(1, len(BOOSTER_REACH) + 1)}
+    words = (
         spread(texts, "id")
-        .select("id", *keep, "text", tokens("text").alias("token"))
-        .withColumn("term", lower_each("token"))
-    )
-    # Facts about the whole text travel inside the exploded array. As plain columns beside it, Spark would
-    # compute them again for every token, which is quadratic in the length of the text.
-    whole = r"""struct(
-        text RLIKE r'\p{Ll}' AS mixed_case,
-        array_position(term, 'but') - 1 AS but_place,
-        octet_length(text) - octet_length(replace(text, '!')) AS exclamations)"""
-    earlier = [f"earlier_{distance}" for distance in distances]
-    zipped = ", ".join(["token", "term", f"array_repeat({whole}, size(term))", *(shifted("term", n) for n in distances)])
-    words = tokenised.selectExpr("id", *keep, f"posexplode(arrays_zip({zipped})) AS (place, at)").selectExpr(
-        "id", *keep, "place", "at.*"
+        .withColumn("tokens", tokens("text"))
+        .selectExpr(
+            "id",
+            *keep,
+            "tokens",
+            r"text RLIKE r'\p{Ll}' AS mixed_case",
+            f"{first_but('tokens')} AS but_place",
+            f"{occurrences('text', '!')} AS exclamations",
+        )
+        .selectExpr("*", "posexplode_outer(tokens) AS (place, token)")
+        .selectExpr(
+            "* EXCEPT (tokens)",
+            "lower(token) AS term",
+            *(f"lower(get(tokens, place - {distance})) AS {name}" for name, distance in earlier.items()),
+        )
     )
-    words = words.toDF("id", *keep, "place", "token", "term", "whole", *earlier)
-
-    words = lookup_join(words, lexicon.where("kind = 'word'").select("term", "weight"), ["term"], "inner", ["id"])
-    modifiers = lexicon.where("kind IN ('booster', 'negator')")
+    words = dictionary_join(words, lexicon.where("kind = 'word'").drop("kind"), "term", "inner", spread_by="id")
+    modifiers = lexicon.where("kind IN ('booster', 'negator')").select("term", "kind", "weight")
     for name in earlier:
-        effects = modifiers.selectExpr(
-            f"term AS {name}", f"if(kind = 'booster', weight, NULL) AS {name}_step", f"kind = 'negator' AS {name}_negates"
-        )
-        words = lookup_join(words, effects, [name], "left", spread_by=["id"])
+        entries = modifiers.toDF(name, f"{name}_kind", f"{name}_weight")
+        words = dictionary_join(words, entries, name, "left", spread_by="id")
 
-    capitals = rf"if(whole.mixed_case AND NOT token RLIKE r'\p{{Ll}}', {CAPITALS_STEP}, 0.0)"
+    capitals = rf"if(mixed_case AND NOT token RLIKE r'\p{{Ll}}', {CAPITALS_STEP}, 0.0)"
     boosts = " + ".join(
-        f"coalesce({name}_step, 0.0) * {reach}" for name, reach in zip(earlier, BOOSTER_REACH, strict=True)
-    )
-    negation = f"if({' OR '.join(f'{name}_negates' for name in earlier)}, {NEGATION_FACTOR}, 1.0)"
-    value = f"(weight + CAST(sign(weight) AS decimal(1,0)) * ({capitals} + {boosts})) * {negation}"
-    return words.selectExpr(
-        "id",
-        *keep,
-        "term",
-        f"{value} * {contrast_factor('place', 'whole.but_place')} AS value",
-        "whole.exclamations",
+        f"if({name}_kind = 'booster', {name}_weight * {reach}, 0.0)"
+        for name, reach in zip(earlier, BOOSTER_REACH, strict=True)
     )
+    negation = f"if('negator' IN ({', '.join(f'{name}_kind' for name in earlier)}), {NEGATION_FACTOR}, 1.0)"
+    value = f"(weight + {_sign('weight')} * ({capitals} + {boosts})) * {negation} * {contrast_factor()}"
+    return words.selectExpr("id", *keep, "term", f"CAST({value} AS decimal(18,8)) AS value", "exclamations")
+
+
+def first_but(words: str) -> str:
+    """SQL for the place from 0 of the first "but", in any case, in an array of words; null if there is none."""
+    places = (f"nullif(array_position({words}, '{''.join(but)}'), 0)" for but in product("bB", "uU", "tT"))
+    return f"least({', '.join(places)}) - 1"
 
 
-def contrast_factor(place: str, but_place: str) -> str:
-    """SQL for a word's weight relative to the text's first "but", whose place is -1 if there is none."""
+def contrast_factor() -> str:
+    """SQL for the weight of the word at ``place`` in a text whose first "but" is at ``but_place``."""
     return f"""
-        CASE WHEN {but_place} < 0 OR {place} = {but_place} THEN 1.0
-             WHEN {place} < {but_place} THEN {BEFORE_BUT_FACTOR}
-             ELSE {AFTER_BUT_FACTOR} END"""
+        CASE WHEN place < but_place THEN {BEFORE_BUT_FACTOR}
+             WHEN place > but_place THEN {AFTER_BUT_FACTOR} ELSE 1.0 END"""
 
 
 def compound(strength: str) -> Column:
@@ -105,7 +104,7 @@ def score_texts(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.expr("sum(value) AS total"), F.expr(f"least(max(exclamations), {MAX_EXCLAMATIONS}) AS marks"))
     )
-    strength = f"total + CAST(sign(total) AS int) * marks * {EXCLAMATION_STEP}"
+    strength = f"total + {_sign('total')} * marks * {EXCLAMATION_STEP}"
     return sums.select("id", compound(strength).alias("sentiment_score"))
 
 
@@ -114,3 +113,8 @@ def attach_scores(rows: DataFrame, scores: DataFrame) -> DataFrame:
     score = F.expr("CAST(coalesce(sentiment_score, 0) AS decimal(5,4))")
     scored = rows.join(scores, "id", "left").withColumn("sentiment_score", score)
     return scored.withColumn("sentiment_label", label("sentiment_score"))
+
+
+def _sign(number: str) -> str:
+    """The built-in ``sign`` would turn the arithmetic into floating point."""
+    return f"CASE WHEN {number} > 0 THEN 1BD WHEN {number} < 0 THEN -1BD ELSE 0BD END"
