@@ -6,8 +6,10 @@ import pytest
 from tests.awkward import write_awkward_dataset
 from tests.support import write_dataset
 from tillhouse.operators.sizing import BROADCAST_SETTING
+from tillhouse.queries.dataset import Dataset
 from tillhouse.session import settings, start_session
 from tillhouse.sources.store import Store
+from tillhouse.text.scoring import Scorer
 
 
 @pytest.fixture(scope="session")
@@ -53,12 +55,18 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["sample", "awkward", pytest.param("empty", marks=pytest.mark.thorough)])
+@pytest.fixture(params=["awkward", *(pytest.param(name, marks=pytest.mark.thorough) for name in ("sample", "empty"))])
 def data_dir(request, data_root, tmp_path) -> str:
-    """An exported dataset: the sample data, awkward rows treated as if they were large, or no rows at all."""
+    """An exported dataset: awkward rows treated as if they were large, the sample data, or no rows at all."""
     if request.param == "sample":
         return str(data_root / "sf0.01")
     if request.param == "empty":
         return write_dataset(tmp_path / "empty")
     request.getfixturevalue("as_if_large")
     return request.getfixturevalue("awkward_dir")
+
+
+@pytest.fixture
+def scorer(spark, awkward_dir) -> Scorer:
+    """A scorer over a tiny made-up lexicon, profiles and replies."""
+    return Dataset(spark, awkward_dir).scorer()

@@ -23,7 +23,7 @@ def truncated_int(text: str) -> str:
     """A number cut toward zero, so that 2.9 gives 2; null if that does not fit an int."""
     return f"""
         CASE WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN CAST({text} AS int)
-             ELSE try_cast({_number(text)} AS int) END"""
+             ELSE try_cast({_number(text)} div 1 AS int) END"""
 
 
 def amount(text: str) -> str:

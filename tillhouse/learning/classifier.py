@@ -91,8 +91,8 @@ class TextClassifier:
             .orderBy("label")
             .take(_MAX_LABELS + 1)
         )
-        if not 1 <= len(labels) <= _MAX_LABELS:
-            raise ValueError(f"training needs between 1 and {_MAX_LABELS} distinct values of {self.label}")
+        if len(labels) > _MAX_LABELS:
+            raise ValueError(f"{self.label} has more than {_MAX_LABELS} distinct values")
         vocabulary = counts.select("feature").distinct().count()
         texts = sum(each.texts for each in labels)
 
@@ -107,7 +107,10 @@ class TextClassifier:
 
     def predict(self, comments: DataFrame, model: DataFrame, key: str = "sample_id") -> DataFrame:
         """``predicted`` for each unique ``key``. A text without a known feature gets the most common label."""
-        labels = model.where(F.col("feature") == _PRIOR).first().labels
+        priors = model.where(F.col("feature") == _PRIOR).first()
+        if priors is None and not comments.isEmpty():
+            raise ValueError(f"{self.name} was trained without any labelled comment")
+        labels = priors.labels if priors else [""]
         occurrences = self._occurrences(comments, key)
         weighted = lookup_join(occurrences, model.drop("labels"), ["feature"], "inner", spread_by=[key])
         totals = f"array({', '.join(f'sum(weights[{place}])' for place in range(len(labels)))})"

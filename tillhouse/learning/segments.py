@@ -94,12 +94,15 @@ def _find_centres(buyers: DataFrame, count: int, point: list[str], segments: int
         .sortWithinPartitions(*TRAITS)
         .select("weight", array_to_vector(F.expr(f"array({', '.join(point)})")).alias("features"))
     )
+    few = points.take(segments + 1)
+    if len(few) <= segments:
+        return [row.features.toArray().tolist() for row in few]
 
     def run(seed: int) -> tuple[int, float, list[list[float]]]:
         kmeans = KMeans(k=segments, initMode="random", seed=seed, weightCol="weight", maxIter=200, tol=0.002)
         model = kmeans.fit(points)
         centres = [centre.tolist() for centre in model.clusterCenters()]
-        empty = model.summary.clusterSizes[: len(centres)].count(0)
+        empty = model.summary.clusterSizes.count(0)
         return empty, round(model.summary.trainingCost / count, 9), centres
 
     runs = []

@@ -15,8 +15,8 @@ from tillhouse.sources.pushes import PUSH_COLUMNS
 from tillhouse.sources.store import Store
 from tillhouse.tables import CAMPAIGN_PRODUCT, FEEDBACK, INGESTION_LOG, SALES, Table, ddl
 from tillhouse.text.language import PROFILE_COLUMNS
-from tillhouse.text.scoring import Scorer
-from tillhouse.text.sentiment import LEXICON_COLUMNS
+from tillhouse.text.scoring import Rules, Scorer
+from tillhouse.text.sentiment import LEXICON_COLUMNS, score_texts
 from tillhouse.text.translation import REPLY_COLUMNS
 
 _FILE_COLUMNS = {"file_name": "string", "modified_at": "timestamp_ntz", "file_text": "string"}
@@ -73,8 +73,8 @@ class Dataset:
     def files(self, kind: str) -> DataFrame:
         return self.table(_FILES_OF[kind])
 
-    def scorer(self) -> Scorer:
-        return Scorer(*map(self.table, ("language_profiles", "translation_replies", "sentiment_lexicon")))
+    def scorer(self, rules: Rules = score_texts) -> Scorer:
+        return Scorer(*map(self.table, ("language_profiles", "translation_replies", "sentiment_lexicon")), rules)
 
     def silver_sales(self) -> DataFrame:
         """Silver sales computed on the fly, so that a report pays only for the columns that it uses."""

@@ -1,7 +1,5 @@
 """Language, translation and sentiment of the bronze comments."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.queries.dataset import Dataset
@@ -42,7 +40,7 @@ def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_score_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's score and label as written, with idioms, emoticons, emoji and question marks as well."""
     data = Dataset(spark, data_dir)
-    return _scored_as_written(data, replace(data.scorer(), rules=score_texts_fully))
+    return _scored_as_written(data, data.scorer(score_texts_fully))
 
 
 def translation_effect(spark: SparkSession, data_dir: str) -> DataFrame:

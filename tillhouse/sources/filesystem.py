@@ -75,6 +75,12 @@ def list_files(folder: str, recursive: bool = False) -> dict[str, arrow_fs.FileI
     return {posixpath.relpath(info.path, path): info for info in found if info.is_file}
 
 
+def list_folders(folder: str) -> list[str]:
+    system, path = resolve(folder)
+    found = system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+    return [info.base_name for info in found if info.type == arrow_fs.FileType.Directory]
+
+
 def data_files(location: str) -> dict[str, int]:
     """The locations and sizes of the files that Spark reads at a location, which may itself be a file."""
     system, path = resolve(location)

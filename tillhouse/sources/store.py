@@ -103,6 +103,13 @@ class Store:
     def transaction(self) -> "Transaction":
         return Transaction(self)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no current table uses. A running job may still be reading or writing them."""
+        tables = self._newest()[1]["tables"]
+        in_use = {"/".join(part.split("/")[:2]) for table in tables.values() for part in table["parts"]}
+        folders = (f"{name}/{folder}" for name in tables for folder in filesystem.list_folders(self.locate(name)))
+        return sorted(self.locate(folder) for folder in folders if folder not in in_use)
+
     def locate(self, part: str) -> str:
         """Parts inside the store are named relative to it, so that the folder can be moved."""
         return part if part.startswith("/") or ":" in part else f"{self.root}/{part}"

@@ -36,7 +36,7 @@ MANY_QUESTIONS_STEP = 0.96
 INSISTENCE_FACTOR = 1.25
 DAMPENER_STEP = -0.293
 
-# Phrases whose valence replaces that of a word in or just after them.
+# Phrases whose valence replaces that of a rated word that starts, ends or closely follows them.
 IDIOMS = {
     "bad ass": 1.5,
     "beating heart": 3.1,

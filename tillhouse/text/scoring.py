@@ -10,10 +10,13 @@ from tillhouse.scratch import materialize
 from tillhouse.text.sentiment import score_texts
 from tillhouse.text.translation import in_english
 
+# Takes (id, text) rows and a lexicon, and returns (id, sentiment_score) for the texts that score at all.
+Rules = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Scorer:
-    """The model tables of the chain, and the rule set that turns texts and a lexicon into scores.
+    """The model tables of the chain and the rule set that rates a text.
 
     Its methods take rows with a unique ``id`` and a non-null ``comment``.
     """
@@ -21,7 +24,7 @@ class Scorer:
     profiles: DataFrame
     replies: DataFrame
     lexicon: DataFrame
-    rules: Callable[[DataFrame, DataFrame], DataFrame] = score_texts
+    rules: Rules = score_texts
 
     def english_texts(self, rows: DataFrame, *keep: str) -> DataFrame:
         """``id``, the ``keep`` columns and the ``text`` from which each comment is scored."""
