@@ -25,7 +25,8 @@ COMMENTS = [
     *["bad"] * 5,
     *["good", " good ", "GOOD wings", "VERY GOOD", "not very good", "isn\N{RIGHT SINGLE QUOTATION MARK}t bad!"],
     *["good but bad but great", "slightly very very odd!!!!!", "'good'", "not no good", "meh", "good\nbad"],
-    *["très bon", " très bon", "mauvais", "très mauvais", "bonbon", "İ ΟΔΟΣ good", "𝐠𝐨𝐨𝐝 go\N{COMBINING ACUTE ACCENT}od"],
+    *["très bon", " très bon", "mauvais", "très mauvais", "bonbon", "İ ΟΔΟΣ good"],
+    "𝐠𝐨𝐨𝐝 go\N{COMBINING ACUTE ACCENT}od",
     *['say "great", \\ ok', "👍", "12", "", "   ", "\t", None, "very good, " * 400 + "but bad"],
 ]
 

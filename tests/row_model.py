@@ -102,7 +102,7 @@ def split_csv(text: str) -> list[list[str] | None]:
     return records
 
 
-def judge_csv(text: str, table: str) -> Verdict:
+def read_csv(text: str, table: str) -> Verdict:
     columns = SALE_COLUMNS if table == "sales" else ["campaign_id", "product"]
     converters = {"sale_date": _date, "quantity": quantity, "unit_price": amount, "total_amount": amount}
     records = split_csv(text)
@@ -124,7 +124,7 @@ def _json(text: str | None) -> object:
     return json.loads(text or "", parse_constant=lambda _: _require(False))
 
 
-def judge_feedback_file(text: str) -> Verdict:
+def read_feedback_file(text: str) -> Verdict:
     def value(name: str, given: object) -> object:
         if given is None:
             return None
@@ -140,7 +140,7 @@ def judge_feedback_file(text: str) -> Verdict:
     return _convert_all(items, lambda item: tuple(value(name, item[name]) for name in FEEDBACK_COLUMNS))
 
 
-def judge_push(payload: str | None) -> Verdict:
+def read_push(payload: str | None) -> Verdict:
     def convert(item: dict) -> tuple:
         _require(all(isinstance(item[name], str) for name in FEEDBACK_COLUMNS))
         return item["username"], _date(item["feedback_date"]), item["campaign_id"], item["comment"]
@@ -178,14 +178,14 @@ class Deployment:
     def files(self, table: str) -> dict[str, Verdict]:
         folder, source = ("feedbacks", "feedback_files") if table == "feedback" else ("csv", "csv_files")
         return {
-            name: judge_feedback_file(text) if table == "feedback" else judge_csv(text, table)
+            name: read_feedback_file(text) if table == "feedback" else read_csv(text, table)
             for name, _, text in sorted(read_table(self.folder, source))
             if route(folder, name) == table
         }
 
     def pushes(self) -> list[tuple]:
         distinct = sorted(set(read_table(self.folder, "feedback_pushes")))
-        return [(push_id, received_at, judge_push(payload)) for push_id, received_at, payload in distinct]
+        return [(push_id, received_at, read_push(payload)) for push_id, received_at, payload in distinct]
 
     def load_sales(self) -> None:
         self._load("sales", self.sales, lambda origin, record: "inserted")

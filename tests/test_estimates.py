@@ -131,8 +131,8 @@ def test_held_out_accuracy(spark, sample_dir, query, wanted):
     held_out = {row[0]: row[1] for row in read_table(sample_dir, "labelled_comments") if row[4] and row[1] is not None}
     rows = query(spark, sample_dir).collect()
     assert sorted(row.sample_id for row in rows) == sorted(held_out)
-    judged = [given == predicted for n, given, predicted in rows if given and regex.search(r"\pL", held_out[n])]
-    assert np.mean(judged) >= wanted
+    hits = [given == predicted for n, given, predicted in rows if given and regex.search(r"\pL", held_out[n])]
+    assert np.mean(hits) >= wanted
 
 
 @pytest.mark.parametrize("query", [learning.train_language_detector, learning.train_sentiment_classifier])

@@ -43,7 +43,7 @@ def test_cut_csv_files_read_like_whole_ones(spark, tmp_path, piece_bytes):
     with settings(spark, {PIECE_SETTING: str(piece_bytes)}):
         parsed = parse_sales_files(drop_folder(spark, tmp_path, CSV, files).contents()).staged()
     assert parsed.rows.where("file_name = 'sales0.csv'").select("start").distinct().count() > 4
-    assert_parsed_as(parsed, {name: row_model.judge_csv(text, "sales") for name, text in files.items()})
+    assert_parsed_as(parsed, {name: row_model.read_csv(text, "sales") for name, text in files.items()})
 
 
 @pytest.mark.parametrize("piece_bytes", [7, 300])
@@ -58,7 +58,7 @@ def test_cut_json_files_read_like_whole_ones(spark, tmp_path, piece_bytes):
     with settings(spark, {PIECE_SETTING: str(piece_bytes)}):
         parsed = parse_feedback_files(drop_folder(spark, tmp_path, FEEDBACKS, files).contents()).staged()
     assert parsed.rows.where("file_name = '0.json'").select("start").distinct().count() > 4
-    assert_parsed_as(parsed, {name: row_model.judge_feedback_file(text) for name, text in files.items()})
+    assert_parsed_as(parsed, {name: row_model.read_feedback_file(text) for name, text in files.items()})
 
 
 def test_a_file_that_cannot_be_read_fails_alone(spark, tmp_path):

@@ -17,7 +17,14 @@ from tillhouse.queries.dataset import Dataset
 from tillhouse.sources.drop_folder import CSV, FEEDBACKS
 from tillhouse.sources.pushes import check_pushes, receipts
 from tillhouse.sources.store import Store, Transaction
-from tillhouse.tables import CAMPAIGN_PRODUCT, FEEDBACK, GOLD_FEEDBACK_BY_CAMPAIGN, INGESTION_LOG, SALES, SILVER_FEEDBACK
+from tillhouse.tables import (
+    CAMPAIGN_PRODUCT,
+    FEEDBACK,
+    GOLD_FEEDBACK_BY_CAMPAIGN,
+    INGESTION_LOG,
+    SALES,
+    SILVER_FEEDBACK,
+)
 from tillhouse.text.translation import translate
 
 
@@ -137,7 +144,7 @@ def test_the_service_gets_each_untranslated_text_once_and_errors_fall_back(spark
     assert sent == [3, 1, 1, 0]
 
     replies = store.read(TRANSLATION_REPLIES)
-    assert replies.select("reply_id").distinct().count() == scorer.replies.count() + 4
+    assert replies.select("reply_id").distinct().count() == scorer.replies.count() + sum(sent)
     english = [row.english_text for row in sorted(translate(texts, scorer.profiles, replies).collect())]
     assert english == ["<mauvais>", "<mauvais>", "<très>", "mais non", "very good!", "good food", "12"]
 

@@ -165,7 +165,9 @@ def test_merge_gold_feedback(spark, data_dir, model):
     model.load_feedback()
     model.build_silver_feedback()
     later = model.gold_feedback()
-    expected = [(*key, *row, earlier.get(key), "updated" if key in earlier else "inserted") for key, row in later.items()]
+    expected = [
+        (*key, *row, earlier.get(key), "updated" if key in earlier else "inserted") for key, row in later.items()
+    ]
     expected += [(*key, 0, None, count, "vanished") for key, count in earlier.items() if key not in later]
     result = layers.merge_gold_feedback(spark, data_dir)
     assert_same_rows(result.drop("id", "earlier_id"), expected)
@@ -258,6 +260,12 @@ def test_stream_sales_files(spark, data_dir, model):
     assert_same_rows(streams.stream_sales_files(spark, data_dir), flat(model.gold_sales_by_month()))
 
 
+def test_stream_campaign_files(spark, data_dir, model):
+    model.load_campaigns()
+    pairs = streams.stream_campaign_files(spark, data_dir).select("campaign_id", "product")
+    assert_same_rows(pairs, [row[2:] for row in added(model.mapping)])
+
+
 def test_stream_feedback_files(spark, data_dir, model):
     times = {name: modified_at for name, modified_at, _ in read_table(data_dir, "feedback_files")}
     stored = {row[:3] for row in model.feedback.values()}

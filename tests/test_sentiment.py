@@ -59,7 +59,8 @@ def texts_of(spark, texts):
 def test_scores(spark, scorer, rules, cases):
     sums = BOTH_RULE_SETS | cases
     texts = texts_of(spark, sums)
-    scores = {row.text: float(row.sentiment_score) for row in attach_scores(texts, rules(texts, scorer.lexicon)).collect()}
+    scored = attach_scores(texts, rules(texts, scorer.lexicon))
+    scores = {row.text: float(row.sentiment_score) for row in scored.collect()}
     assert scores == {text: round(total / math.sqrt(total * total + 15), 4) for text, total in sums.items()}
 
 

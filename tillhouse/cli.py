@@ -20,7 +20,7 @@ from tillhouse.sources.archive import archive_feedback
 from tillhouse.sources.drop_folder import CSV, FEEDBACKS, DropFolder
 from tillhouse.sources.pushes import PUSH_COLUMNS
 from tillhouse.sources.store import Store
-from tillhouse.streaming.files import stream_feedback_files, stream_sales_files
+from tillhouse.streaming.files import stream_campaign_files, stream_feedback_files, stream_sales_files
 from tillhouse.streaming.pushes import landed_pushes, stream_feedback_intake
 from tillhouse.streaming.sentiment import CampaignSentiment, NegativeAlerts
 from tillhouse.streaming.traffic import stream_push_traffic
@@ -142,6 +142,12 @@ def _watch_sales(store: Store, args: argparse.Namespace) -> None:
     stream_sales_files(store, folder, interval=args.interval).awaitTermination()
 
 
+def _watch_campaigns(store: Store, args: argparse.Namespace) -> None:
+    """Add new campaign and product pairs to bronze as mapping files land."""
+    folder = DropFolder(store.spark, args.location, CSV)
+    stream_campaign_files(store, folder, interval=args.interval).awaitTermination()
+
+
 def _watch_feedback(store: Store, args: argparse.Namespace) -> None:
     """Upsert feedback files into bronze as they land."""
     folder = DropFolder(store.spark, args.location, FEEDBACKS)
@@ -217,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_stream_pushes, *watching, ("--models", {"help": models_help}), full_rules)
     add(_stream_traffic, *watching)
     add(_watch_sales, *watching)
+    add(_watch_campaigns, *watching)
     add(_watch_feedback, *watching)
     add(_page, ("table", {"choices": list(_TABLES)}), *paging)
     add(_monthly_sales, ("--country", {}), ("--product", {}), *paging)

@@ -7,7 +7,9 @@ from tillhouse.operators.ridge import solve_ridge
 from tillhouse.reports.feedback import feedback_per_promoted_product
 
 
-def product_effects(feedback: DataFrame, mapping: DataFrame, penalty: float = 1.0, tolerance: float = 0.001) -> DataFrame:
+def product_effects(
+    feedback: DataFrame, mapping: DataFrame, penalty: float = 1.0, tolerance: float = 0.001
+) -> DataFrame:
     """Each product's ``effect``, such that a comment's score is best predicted by its campaign's mean effect.
 
     The ``penalty`` on squared effects makes them unique and pulls rarely rated products toward 0. All silver rows of a

@@ -43,9 +43,9 @@ def opinion_features(text: str) -> Column:
     negator = rf"\b(?:{'|'.join(NEGATORS)})\b|n\x27t\b"
     clause_end = rf"[.,!?\n]|\b(?:{'|'.join(CONJUNCTIONS)})\b"
     parts = rf"split(lower({straight_apostrophes(text)}), r'(?U)\b(?=(?:{'|'.join(CONTRASTS)})\b)')"
-    clause_words = rf"""concat(
-        regexp_extract_all(regexp_replace(clause, r'(?sU)({negator}).*', '$1'), r'{word}', 0),
-        transform(regexp_extract_all(regexp_extract(clause, r'(?sU)(?:{negator})(.*)'), r'{word}', 0), w -> '!' || w))"""
+    plain = f"regexp_extract_all(regexp_replace(clause, r'(?sU)({negator}).*', '$1'), r'{word}', 0)"
+    negated = f"regexp_extract_all(regexp_extract(clause, r'(?sU)(?:{negator})(.*)'), r'{word}', 0)"
+    clause_words = f"concat({plain}, transform({negated}, w -> '!' || w))"
     part_words = f"flatten(transform(split(part, r'(?U){clause_end}'), clause -> {clause_words}))"
     marked = f"transform(reverse({parts}), (part, later) -> transform({part_words}, w -> if(later > 0, '<', '') || w))"
     return F.expr(f"array_distinct(flatten({marked}))")

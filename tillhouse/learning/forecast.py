@@ -31,8 +31,8 @@ _COUNTRY_WEEKDAY = "OVER (PARTITION BY country, weekday)"
 def forecast_revenue(sales: DataFrame, last_known_day: date, days: int = 28) -> DataFrame:
     """Forecast the ``days`` after ``last_known_day`` for each country of silver sales that has sold by then.
 
-    Later sales appear only as ``actual_revenue``. ``baseline_revenue``, to compare with, is the mean of the same weekday
-    over the last eight weeks. Each country is a fixed number of daily rows, which bounds the windows.
+    Later sales appear only as ``actual_revenue``. ``baseline_revenue``, to compare with, is the mean of the same
+    weekday over the last eight weeks. Each country is a fixed number of daily rows, which bounds the windows.
     """
     calendar = materialize(_daily_revenue(sales, last_known_day, days))
     common_pattern = (

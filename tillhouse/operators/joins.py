@@ -10,6 +10,7 @@ from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
 # The smallest share of rows that Spark's frequent-items summary can look for.
 _MIN_HOT_SHARE = 1e-4
 _MAX_SALTS = 2048
+_MAX_LISTED_DATES = 1000
 
 
 def lookup_join(
@@ -58,16 +59,32 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> list:
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop, during the scan, the rows of a large ``table`` that no row of a small ``batch`` can match.
+    """Drop, during the scan, rows of a large ``table`` that no row of a ``batch`` can match.
 
-    This spares the join that follows from shuffling the whole table. It is only a shortcut: when the batch is
-    too large to broadcast, the table comes back as it is.
+    This spares the join that follows from shuffling the whole table. It is only a shortcut, so rows without a match
+    may remain: a batch too large to broadcast narrows the table by its dates alone.
     """
+    table = on_dates_of(table, batch, on)
     if not fits_broadcast(batch):
         return table
     return table.join(F.broadcast(batch.select(*on)), list(on), "left_semi")
 
 
+def on_dates_of(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Filter a large table to the dates that a batch has in its key, unless they are too many to list.
+
+    The filter reaches Parquet, which skips the row groups without such a date. Tables grow in time order, so a batch
+    of recent rows is compared with only the recent part of the table.
+    """
+    dates = [name for name, kind in table.dtypes if name in on and kind == "date"]
+    if not dates or fits_broadcast(table) or not table.inputFiles():
+        return table
+    found = batch.selectExpr(f"unix_date({dates[0]}) AS day").dropna().distinct().take(_MAX_LISTED_DATES + 1)
+    if not 1 <= len(found) <= _MAX_LISTED_DATES:
+        return table
+    return table.where(f"{dates[0]} IN ({', '.join(f'date_from_unix_date({row.day})' for row in found)})")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which nulls match each other, with one copy of each key column in the result."""
     renamed = right.withColumnsRenamed({name: f"_right_{name}" for name in on})

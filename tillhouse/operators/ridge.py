@@ -11,7 +11,7 @@ from tillhouse.scratch import materialize
 
 
 def solve_ridge(design: DataFrame, penalty: float, tolerance: float, max_iterations: int = 1000) -> DataFrame:
-    """The (``feature``, ``coefficient``) rows that minimise weighted squared error plus ``penalty`` times their squares.
+    """The ``coefficient`` per ``feature`` that minimises weighted squared error plus ``penalty`` times its square.
 
     ``design`` has one row per non-zero entry: ``sample``, ``feature``, ``value``, and that sample's ``weight`` and
     ``target``. The normal equations are solved by conjugate gradients, scaled by their diagonal, in the form of

@@ -9,21 +9,23 @@ DEFAULT_BROADCAST_BYTES = 8 << 20
 
 # Parquet splits only between row groups, so an input below this size per core may leave cores without work.
 _THIN_BYTES_PER_CORE = 16 << 20
+# Less input than this is not worth a task of its own.
+_MIN_TASK_BYTES = 128 << 10
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def reads_at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether ``rows`` is computed from files of at most ``limit`` bytes in all. False if it reads no file."""
+def input_bytes(rows: DataFrame, limit: int) -> int | None:
+    """The size of the files that ``rows`` is computed from; ``None`` if it exceeds ``limit`` or there are none."""
     files = rows.inputFiles()
     total = 0
     for uri in files:
         total += sum(filesystem.data_files(filesystem.from_spark_uri(uri)).values())
         if total > limit:
-            return False
-    return bool(files)
+            return None
+    return total if files else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -33,10 +35,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     anything that multiplies rows before asking.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return reads_at_most(rows, limit)
+    return input_bytes(rows, limit) is not None
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small input out to all cores by a unique key before costly per-row work; leave a large one be."""
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal a small input out to the cores before costly per-row work; leave a large one as it is.
+
+    Dealing by a ``unique_key`` spares a later aggregate or join on that key its own shuffle.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if reads_at_most(rows, cores * _THIN_BYTES_PER_CORE) else rows
+    size = input_bytes(rows, cores * _THIN_BYTES_PER_CORE) or 0
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, *unique_key) if tasks > 1 else rows

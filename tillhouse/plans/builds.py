@@ -13,8 +13,9 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.layers.gold import AGGREGATES, Aggregate
 from tillhouse.layers.silver import clean_feedback, clean_sales
 from tillhouse.operators.joins import null_safe_join
-from tillhouse.operators.merge import fill_ids, upsert
+from tillhouse.operators.merge import fill_ids
 from tillhouse.plans.steps import Step, log_entries, run_steps
+from tillhouse.scratch import materialize
 from tillhouse.sources.store import Store, Transaction
 from tillhouse.tables import CAMPAIGN_PRODUCT, FEEDBACK, SALES, SILVER_FEEDBACK, SILVER_SALES, Table
 from tillhouse.text.scoring import Scorer
@@ -110,10 +111,20 @@ def _new_silver_id(txn: Transaction, table: Table, bronze: DataFrame) -> Column:
 
 
 def _upsert_silver(txn: Transaction, table: Table, cleaned: DataFrame, bronze: DataFrame) -> int:
-    now = utc_now()
-    merged = upsert(txn.read(table), cleaned.withColumn("transformed_at", now), table.unique)
-    rows = merged.withColumn("id", F.coalesce("id", _new_silver_id(txn, table, bronze)))
-    return txn.replace(table, rows, upserted=F.count_if(F.col("transformed_at") == now)).measures["upserted"]
+    """Merge a whole new build into a silver table, and return the number of rows in the build.
+
+    A build replaces nearly every row, so only the stored ids are joined to it. The few rows that it lacks, if any,
+    are carried over afterwards. A full outer join would shuffle all of the old table as well.
+    """
+    stored, last_id = txn.read(table), txn.last_id(table)
+    stored_count = 0 if txn.is_empty(table) else stored.count()
+    stamps = {"id": F.coalesce("id", _new_silver_id(txn, table, bronze)), "transformed_at": utc_now()}
+    rows = cleaned.join(stored.select("source_id", "id"), "source_id", "left").withColumns(stamps)
+    built = txn.replace(table, rows, matched=F.count_if(F.col("id") <= last_id))
+    if built.measures["matched"] < stored_count:
+        stale = materialize(stored.select("source_id").join(built.rows, "source_id", "left_anti"))
+        txn.append(table, stored.join(stale, "source_id", "left_semi"), keys_are_new=True)
+    return built.count
 
 
 def _publish_gold(txn: Transaction, table: Table, groups: DataFrame) -> int:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, on_dates_of
 from tillhouse.operators.merge import conflict_groups, unseen
 from tillhouse.plans.steps import Step, log_entries
 from tillhouse.scratch import materialize
@@ -75,7 +75,8 @@ def upsert_feedback(txn: Transaction, drop: Drop, newest_wins: bool = False) ->
     incoming = materialize(_one_row_per_key(parsed.records()))
 
     changes = incoming.selectExpr(*FEEDBACK_KEY, "struct(comment, revision, file_versions) AS new")
-    matched = lookup_join(txn.read(FEEDBACK, internal=True), changes, FEEDBACK_KEY, "inner", spread_by=["id"])
+    stored = on_dates_of(txn.read(FEEDBACK, internal=True), incoming, FEEDBACK_KEY)
+    matched = lookup_join(stored, changes, FEEDBACK_KEY, "inner", spread_by=["id"])
     keeps_comment = "revision > new.revision" if newest_wins else "false"
     revised = materialize(
         matched.selectExpr(

@@ -55,7 +55,7 @@ def campaign_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feedback_comment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each contested feedback key across the store, the pushes and the files."""
     data = Dataset(spark, data_dir)
-    pushed = accepted_records(check_pushes(spread(data.pushes(), "push_id")))
+    pushed = accepted_records(check_pushes(spread(data.pushes())))
     filed = parse_feedback_files(data.drop_folder(FEEDBACKS).contents()).staged().records()
     return quality.feedback_comment_history(data.feedback(), pushed, filed)
 

@@ -43,7 +43,8 @@ WHERE id NOT IN (SELECT source_id FROM ({SILVER_SALES_SQL}))
 
 RECONCILE_SALES_LAYERS_SQL = f"""
 WITH fates AS (
-    SELECT coalesce(strftime(sale_date, '%Y-%m'), 'unknown') AS sale_month, coalesce(total_amount, 0) AS stated, revenue,
+    SELECT coalesce(strftime(sale_date, '%Y-%m'), 'unknown') AS sale_month,
+           coalesce(total_amount, 0) AS stated, revenue,
            CASE WHEN revenue IS NOT NULL THEN 'kept' WHEN {VALID_SALE_SQL} THEN 'duplicate' ELSE 'invalid' END AS fate
     FROM bronze_sales
     LEFT JOIN (SELECT source_id AS id, total_amount_calc AS revenue FROM ({SILVER_SALES_SQL})) USING (id))
@@ -71,7 +72,8 @@ FROM ({SILVER_SALES_SQL}) GROUP BY 1, 2, 3
 
 PRICE_OUTLIERS_SQL = f"""
 WITH sales AS ({SILVER_SALES_SQL}),
-medians AS (SELECT product, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS median_price FROM sales GROUP BY 1)
+medians AS (
+    SELECT product, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS median_price FROM sales GROUP BY 1)
 SELECT source_id, product, unit_price, median_price, if(unit_price > median_price, 'high', 'low') AS direction,
        total_amount_calc
 FROM sales JOIN medians USING (product)

@@ -80,7 +80,8 @@ def ingest_feedback_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_added_by(store: Store, table: Table, delivery: str) -> DataFrame:
     """The bronze rows that came from a ``file_name`` or from a ``push_id``."""
-    return store.read(table, internal=True).where(f"{delivery} IS NOT NULL").select(delivery, "record_no", *table.columns)
+    delivered = store.read(table, internal=True).where(f"{delivery} IS NOT NULL")
+    return delivered.select(delivery, "record_no", *table.columns)
 
 
 def with_origin(store: Store, table: Table) -> DataFrame:
@@ -90,4 +91,4 @@ def with_origin(store: Store, table: Table) -> DataFrame:
 
 
 def _checked_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pushes.check_pushes(spread(Dataset(spark, data_dir).pushes(), "push_id"))
+    return pushes.check_pushes(spread(Dataset(spark, data_dir).pushes()))

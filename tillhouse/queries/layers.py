@@ -63,7 +63,9 @@ def merge_gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregates = [sales_by_month, sales_by_product]
     store = _built_sales(data, aggregates)
     table = sales_by_month.table
-    earlier = store.read(table).selectExpr(*table.unique, "id AS earlier_id", "num_transactions AS earlier_transactions")
+    earlier = store.read(table).selectExpr(
+        *table.unique, "id AS earlier_id", "num_transactions AS earlier_transactions"
+    )
     _load_and_rebuild_sales(data, store, aggregates)
     outcome = """
         CASE WHEN earlier_id IS NULL THEN 'inserted'

@@ -14,7 +14,7 @@ from tillhouse.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# The back-test learns up to this day and is judged on the four weeks after it.
+# The back-test learns up to this day and is measured on the four weeks after it.
 BACKTEST_CUTOFF = date(2026, 6, 2)
 
 

@@ -58,7 +58,7 @@ def campaign_sales_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of campaigns linked by shared products, whose effects on sales cannot be judged apart."""
+    """Groups of campaigns linked by shared products, whose effects on sales cannot be told apart."""
     return campaigns.campaign_overlap_groups(Dataset(spark, data_dir).mapping())
 
 

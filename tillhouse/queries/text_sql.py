@@ -7,7 +7,8 @@ _USABLE = "SELECT * FROM bronze_feedback WHERE username IS NOT NULL AND comment
 def exact_mean_sql(total: str, count: str, precision: int, places: int) -> str:
     """A mean rounded half away from zero in whole numbers, as DuckDB divides decimals in floating point."""
     steps = f"(CAST(abs({total}) * 1000000 AS HUGEINT) * {2 * 10**places} + {count} * 1000000) // ({count} * 2000000)"
-    return f"CAST(CAST(sign({total}) * ({steps}) AS DECIMAL(28,0)) * {10**-places:.{places}f} AS DECIMAL({precision},{places}))"
+    signed = f"CAST(sign({total}) * ({steps}) AS DECIMAL(28,0))"
+    return f"CAST({signed} * {10**-places:.{places}f} AS DECIMAL({precision},{places}))"
 
 
 def lower_sql(text: str) -> str:
@@ -60,7 +61,8 @@ def _word_values(texts: str) -> str:
     SELECT id, term,
            CAST(weight + sign(weight) * (boost + if(mixed AND NOT regexp_matches(token, '\p{{Ll}}'), 0.733, 0))
                 AS DECIMAL(10,5))
-               * if(negated, -0.74, 1.00) * CASE WHEN place < but THEN 0.5 WHEN place > but THEN 1.5 ELSE 1.0 END AS value
+               * if(negated, -0.74, 1.00)
+               * CASE WHEN place < but THEN 0.5 WHEN place > but THEN 1.5 ELSE 1.0 END AS value
     FROM seen WHERE kind = 'word'"""
 
 
@@ -68,8 +70,8 @@ def _scores(texts: str) -> str:
     return f"""
     WITH scored_texts AS MATERIALIZED ({texts}),
     sums AS (
-        SELECT id, CAST(coalesce(total + sign(total) * 0.292 * least(4, length(text) - length(replace(text, '!', ''))), 0)
-                        AS DOUBLE) AS s
+        SELECT id, least(4, length(text) - length(replace(text, '!', ''))) AS marks,
+               CAST(coalesce(total + sign(total) * 0.292 * marks, 0) AS DOUBLE) AS s
         FROM scored_texts
         LEFT JOIN (SELECT id, sum(value) AS total FROM ({_word_values("FROM scored_texts")}) GROUP BY id) USING (id))
     SELECT id, CAST(round(s / sqrt(s * s + 15), 4) AS DECIMAL(5,4)) AS sentiment_score,
@@ -118,11 +120,11 @@ SELECT product, if(contribution > 0, 'positive', 'negative') AS direction,
 FROM terms QUALIFY row_no <= 5
 """
 
-_JUDGED = "SELECT sample_id AS id, trim(comment, ' ') AS text FROM labelled_comments WHERE comment <> ''"
+_LABELLED = "SELECT sample_id AS id, trim(comment, ' ') AS text FROM labelled_comments WHERE comment <> ''"
 
 SENTIMENT_RULE_ACCURACY_SQL = f"""
 SELECT *, comment_count / sum(comment_count) OVER (PARTITION BY lang, human_label) AS label_share
 FROM (SELECT coalesce(lang, 'unknown') AS lang, human_label, sentiment_label, count(*) AS comment_count
-      FROM labelled_comments JOIN ({_scores(_english(_JUDGED))}) ON id = sample_id
+      FROM labelled_comments JOIN ({_scores(_english(_LABELLED))}) ON id = sample_id
       WHERE human_label IS NOT NULL GROUP BY 1, 2, 3)
 """

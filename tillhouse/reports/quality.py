@@ -136,7 +136,7 @@ def campaign_mapping_audit(feedback: DataFrame, mapping: DataFrame) -> DataFrame
         .groupBy("campaign_id")
         .agg(*named(products="count(product)", chosen_product="min_by(product, id)"))
     )
-    used = feedback.where("campaign_id IS NOT NULL").groupBy("campaign_id").agg(*named(uses=f"count_if({USABLE_FEEDBACK})"))
+    used = feedback.groupBy("campaign_id").agg(*named(uses=f"count_if({USABLE_FEEDBACK})")).dropna()
     finding = """
         CASE WHEN products IS NULL THEN 'unmapped'
              WHEN chosen_product IS NULL THEN 'no_product'
@@ -164,13 +164,13 @@ def feedback_comment_history(stored: DataFrame, pushed: DataFrame, filed: DataFr
     records = materialize(reduce(DataFrame.unionByName, channels).dropna(subset=FEEDBACK_KEY))
     # A file record always overwrites. Without one, the last stored row stands, or else the first push.
     current = "if(max(turn) = 2, count(*), greatest(count_if(turn = 0), 1))"
-    contested = records.groupBy(*FEEDBACK_KEY).agg(*named(versions="count(*)", current_no=current)).where("versions > 1")
-    versions = lookup_join(records, contested, FEEDBACK_KEY, "inner", spread_by=["place", "record_no"])
+    keys = records.groupBy(*FEEDBACK_KEY).agg(*named(versions="count(*)", current_no=current))
+    versions = lookup_join(records, keys.where("versions > 1"), FEEDBACK_KEY, "inner", spread_by=["place", "record_no"])
     return running_total(versions, FEEDBACK_KEY, ["turn", "place", "record_no"], "1", "version_no").selectExpr(
         *FEEDBACK_KEY,
         "version_no",
         "array('stored', 'push', 'file')[turn] AS channel",
         "comment",
-        "CASE WHEN turn = 0 OR version_no = 1 THEN 'inserted' WHEN turn = 1 THEN 'ignored' ELSE 'overwrote' END AS effect",
+        "if(version_no = 1, 'inserted', array('inserted', 'ignored', 'overwrote')[turn]) AS effect",
         "version_no = current_no AS is_current",
     )

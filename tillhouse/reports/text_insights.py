@@ -58,11 +58,11 @@ def strongest_terms(feedback: DataFrame, mapping: DataFrame, scorer: Scorer, kee
 
 def rule_accuracy(labelled: DataFrame, scorer: Scorer) -> DataFrame:
     """The confusion table of human labels against the chain's labels, per language as people gave it."""
-    judged = labelled.where("human_label IS NOT NULL AND comment <> ''").withColumnRenamed("sample_id", "id")
-    truths = judged.selectExpr("id", "coalesce(lang, 'unknown') AS lang", "human_label")
+    rated = labelled.where("human_label IS NOT NULL AND comment <> ''").withColumnRenamed("sample_id", "id")
+    truths = rated.selectExpr("id", "coalesce(lang, 'unknown') AS lang", "human_label")
     share = ratio("comment_count", "sum(comment_count) OVER (PARTITION BY lang, human_label)")
     return (
-        attach_scores(truths, scorer.scores(judged))
+        attach_scores(truths, scorer.scores(rated))
         .groupBy("lang", "human_label", "sentiment_label")
         .agg(*named(comment_count="count(*)"))
         .withColumn("label_share", share)

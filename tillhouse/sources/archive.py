@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.operators.ordering import number_rows
@@ -14,7 +15,7 @@ from tillhouse.sources.drop_folder import FEEDBACKS, Drop, DropFolder
 from tillhouse.sources.feedback_files import parse_feedback_files
 from tillhouse.tables import FEEDBACK_FIELDS
 
-ROWS_PER_FILE = 20_000
+ROWS_PER_FILE = 250_000
 
 _FILE_NAME = re.compile(r"feedbacks_raw([1-9][0-9]*)\.json")
 
@@ -60,7 +61,7 @@ def _write_batches(feedback: DataFrame, staging: str, rows_per_file: int) -> int
         closing = rf"if(row_no = least((batch + 1) * {rows_per_file}, {total}), '\n]', ',')"
         (
             numbered.selectExpr("*", f"(row_no - 1) div {rows_per_file} AS batch")
-            .repartition(batches, "batch")
+            .repartitionById(batches, F.col("batch").cast("int"))
             .sortWithinPartitions("batch", "row_no")
             .selectExpr("batch", f"{opening} || {record} || {closing} AS line")
             .write.option("compression", "none")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import parsing
 from tillhouse.sources.drop_folder import Drop
 from tillhouse.sources.parsed_files import PIECE_COLUMNS, ParsedFiles
-from tillhouse.sources.pieces import IN_FILE_ORDER, Splitting, has_large_files, read_pieces
+from tillhouse.sources.pieces import IN_FILE_ORDER, Splitting, read_pieces
 from tillhouse.tables import CAMPAIGN_PRODUCT, MAPPING_FIELDS, SALE_FIELDS, SALES
 
 # What exporters write for an unknown amount.
@@ -58,13 +58,13 @@ def _parse(drop: Drop, table_name: str, fields: Mapping[str, str], bad_values: l
         .selectExpr(piece, "read_fault", f"array_remove(regexp_extract_all({with_header}, r'{_RECORD}'), '') AS lines")
         .selectExpr("*", f"{_split_fields('get(lines, 0)')} AS header")
         .selectExpr("*", f"array({places}) AS places")
-        .selectExpr("piece", "lines", "places", "size(header) AS width", f"{fault} AS file_fault")
+        .selectExpr("piece", "lines", "places", "size(header) AS width", f"{fault} AS piece_fault")
         .selectExpr(
             "piece",
             "places",
             "width",
-            "file_fault",
-            "posexplode_outer(if(file_fault IS NULL, slice(lines, 2, size(lines)), NULL)) AS (index, line)",
+            "piece_fault",
+            "posexplode_outer(if(piece_fault IS NULL, slice(lines, 2, size(lines)), NULL)) AS (index, line)",
         )
     )
     texts = lines.selectExpr("*", f"{_split_fields('line')} AS cells").selectExpr(
@@ -75,9 +75,9 @@ def _parse(drop: Drop, table_name: str, fields: Mapping[str, str], bad_values: l
     )
     is_bad = " OR ".join(["cells IS NULL", "size(cells) > width", *bad_values])
     rows = typed.selectExpr(
-        "piece.*", "file_fault", "index + 1L AS position", f"index IS NOT NULL AND ({is_bad}) AS is_bad", *fields
+        "piece.*", "piece_fault", "index + 1L AS position", f"index IS NOT NULL AND ({is_bad}) AS is_bad", *fields
     )
-    return ParsedFiles(rows, fields, has_large_files(drop))
+    return ParsedFiles.of(rows, fields)
 
 
 def _split_fields(record: str) -> str:
@@ -92,19 +92,19 @@ def _split_fields(record: str) -> str:
 def _confirm_cuts(pieces: DataFrame) -> DataFrame:
     """A line break ends a record unless a quoted field is open there.
 
-    Each piece is judged twice, as if it began outside and inside a quoted field. Where both agree, the state is
+    Each piece is read twice, as if it began outside and inside a quoted field. Where both agree, the state is
     known whatever came before. From there on, each piece either keeps the state or flips it.
     """
     field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
     closed = rf"r'\A{field}(?:[,\n]{field})*+\z'"
     header = rf"regexp_extract(text, r'\A(?:\xEF\xBB\xBF)?+(?:\r?\n)*+({_RECORD})', 1)"
-    judged = pieces.selectExpr(
+    traced = pieces.selectExpr(
         "* EXCEPT (text)",
         f"NOT text RLIKE {closed} AS opens",
         f"""NOT ('"' || text) RLIKE {closed} AS stays_open""",
         f"nullif(CAST(encode({header}, 'ISO-8859-1') AS string), '') AS first_record",
     )
-    settled = judged.selectExpr("*", f"count_if(opens = stays_open) OVER ({IN_FILE_ORDER}) AS settlements")
+    settled = traced.selectExpr("*", f"count_if(opens = stays_open) OVER ({IN_FILE_ORDER}) AS settlements")
     flips = "count_if(opens) OVER (PARTITION BY file_no, settlements ORDER BY start)"
     preamble = f"first(first_record) OVER ({IN_FILE_ORDER})"
     # A file whose first piece does not hold its whole header is left in one piece.

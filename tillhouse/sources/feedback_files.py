@@ -11,7 +11,7 @@ from tillhouse.functions import parsing, strict_json
 from tillhouse.functions.strict_json import WHITE_SPACE
 from tillhouse.sources.drop_folder import Drop
 from tillhouse.sources.parsed_files import PIECE_COLUMNS, ParsedFiles
-from tillhouse.sources.pieces import IN_FILE_ORDER, Splitting, has_large_files, read_pieces
+from tillhouse.sources.pieces import IN_FILE_ORDER, Splitting, read_pieces
 from tillhouse.tables import FEEDBACK, FEEDBACK_FIELDS
 
 
@@ -31,9 +31,9 @@ def parse_feedback_files(drop: Drop) -> ParsedFiles:
         )
         .selectExpr("*", f"{strict_json.starts_array('json')} AS is_array", f"{strict_json.parse('json')} AS parsed")
         .selectExpr("*", f"{strict_json.elements('parsed', 'is_array')} AS elements")
-        .selectExpr("piece", "elements", f"{fault} AS file_fault")
+        .selectExpr("piece", "elements", f"{fault} AS piece_fault")
         .selectExpr(
-            "piece", "file_fault", "posexplode_outer(if(file_fault IS NULL, elements, NULL)) AS (index, element)"
+            "piece", "piece_fault", "posexplode_outer(if(piece_fault IS NULL, elements, NULL)) AS (index, element)"
         )
     )
     typed = elements.selectExpr("*", f"{strict_json.members('element', FEEDBACK_FIELDS)} AS given").selectExpr(
@@ -47,9 +47,9 @@ def parse_feedback_files(drop: Drop) -> ParsedFiles:
              WHEN {any_null} THEN NOT {strict_json.has_keys("element", FEEDBACK_FIELDS)}
              ELSE false END"""
     rows = typed.selectExpr(
-        "piece.*", "file_fault", "index + 1L AS position", f"{is_bad} AS is_bad", *FEEDBACK_FIELDS
+        "piece.*", "piece_fault", "index + 1L AS position", f"{is_bad} AS is_bad", *FEEDBACK_FIELDS
     )
-    return ParsedFiles(rows, FEEDBACK_FIELDS, has_large_files(drop))
+    return ParsedFiles.of(rows, FEEDBACK_FIELDS)
 
 
 def _value(member: str, kind: str) -> str:

@@ -7,7 +7,7 @@ or a path on a file system that every machine has mounted.
 import os
 import posixpath
 import uuid
-from functools import cache
+from functools import lru_cache
 from urllib.parse import unquote, urlsplit
 
 from pyarrow import fs as arrow_fs
@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-@cache
+@lru_cache(maxsize=8)
 def _default_file_system(spark: SparkSession) -> str:
     return spark.sql("SET fs.defaultFS").first().value
 

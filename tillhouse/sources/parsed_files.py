@@ -2,77 +2,82 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import named
+from tillhouse.operators.joins import lookup_join
 from tillhouse.scratch import materialize
 from tillhouse.sources.pieces import IN_FILE_ORDER
 
 PIECE_COLUMNS = ("file_no", "file_name", "table_name", "modified_at", "bytes_before", "start")
 
+_FILE = ("file_no", "file_name", "table_name")
+
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """Every record of some files, good or bad.
+    """Every record of some files, good or bad, and a summary of each piece that they were read in.
 
-    ``rows`` has the piece columns, ``file_fault``, ``position`` within the piece from 1, ``is_bad`` and the typed
+    ``rows`` has the piece columns, ``piece_fault``, ``position`` within the piece from 1, ``is_bad`` and the typed
     ``fields``. A piece without records has one row with a null position, so that every file is there.
     """
 
     rows: DataFrame
     fields: Iterable[str]
-    has_cut_files: bool
+    pieces: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, fields: Iterable[str]) -> Self:
+        return cls(rows, fields, _summarise(rows))
 
     def staged(self) -> "ParsedFiles":
         """Parse once, so that verdicts and records agree even if a file changes in the meantime."""
-        return ParsedFiles(materialize(self.rows), self.fields, self.has_cut_files)
+        rows = materialize(self.rows)
+        return ParsedFiles(rows, self.fields, materialize(_summarise(rows)))
 
     def verdicts(self) -> DataFrame:
         """One row per file: ``status``, the ``reason`` of a failure, the first bad record and the count."""
-        file = ["file_no", "file_name", "table_name"]
-        summary = self._pieces(file)
-        if self.has_cut_files:
-            summary = summary.groupBy(*file).agg(
-                F.expr("max(file_fault) AS file_fault"),
-                F.expr("min(records_before + first_bad) AS first_bad"),
-                F.expr("sum(records) AS records"),
-            )
-        reason = "coalesce(file_fault, if(first_bad IS NULL, NULL, 'bad_record'))"
-        return summary.selectExpr(
-            *file,
-            f"if({reason} IS NULL, 'SUCCESS', 'FAILED') AS status",
-            f"{reason} AS reason",
-            "if(file_fault IS NULL, first_bad, NULL) AS first_bad_record",
-            f"if({reason} IS NULL, records, 0) AS record_count",
+        return self.pieces.where("start = 0").selectExpr(
+            *_FILE,
+            "if(reason IS NULL, 'SUCCESS', 'FAILED') AS status",
+            "reason",
+            "if(reason = 'bad_record', first_bad_record, NULL) AS first_bad_record",
+            "if(reason IS NULL, file_records, 0) AS record_count",
         )
 
     def records(self) -> DataFrame:
         """The records of the faultless files, with ``record_no`` within the file and ``arrival``.
 
-        ``arrival`` is unique and rises with file, then record. A file has fewer records than bytes, so counting
-        on from the bytes ahead of it orders all records without a sort and without knowing the other counts.
+        ``arrival`` is unique and rises with file, then record. A file has fewer records than bytes, so counting on
+        from the bytes ahead of it orders all records without a sort and without knowing the other files' counts.
         """
-        # Both broadcasts hold at most a row per piece, a small multiple of the listing that is in memory anyway.
-        failed = self.rows.where("file_fault IS NOT NULL OR is_bad").select("file_no").distinct()
-        good = self.rows.where("position IS NOT NULL").join(F.broadcast(failed), "file_no", "left_anti")
-        record_no = "position"
-        if self.has_cut_files:
-            offsets = self._pieces(["file_no"]).select("file_no", "start", "records_before")
-            good = good.join(F.broadcast(offsets), ["file_no", "start"])
-            record_no = "records_before + position"
-        return good.selectExpr(
+        accepted = self.pieces.where("reason IS NULL").select("file_no", "start", "records_before")
+        records = self.rows.where("position IS NOT NULL")
+        return lookup_join(records, accepted, ["file_no", "start"], "inner", spread_by=["position"]).selectExpr(
             "file_name",
             "modified_at",
-            f"{record_no} AS record_no",
-            f"bytes_before + {record_no} AS arrival",
+            "records_before + position AS record_no",
+            "bytes_before + records_before + position AS arrival",
             *self.fields,
         )
 
-    def _pieces(self, file: list[str]) -> DataFrame:
-        pieces = self.rows.groupBy(*file, "start").agg(
-            F.expr("max(file_fault) AS file_fault"),
-            F.expr("min(position) FILTER (WHERE is_bad) AS first_bad"),
-            F.expr("count(position) AS records"),
+
+def _summarise(rows: DataFrame) -> DataFrame:
+    """One row per piece, with the number of records before it in its file and the findings for the whole file."""
+    whole_file = "OVER (PARTITION BY file_no)"
+    return (
+        rows.groupBy(*_FILE, "start", "piece_fault")
+        .agg(*named(records="count(position)", first_bad="min(position) FILTER (WHERE is_bad)"))
+        .selectExpr("*", f"sum(records) OVER ({IN_FILE_ORDER}) - records AS records_before")
+        .selectExpr(
+            *_FILE,
+            "start",
+            "records_before",
+            f"sum(records) {whole_file} AS file_records",
+            f"min(records_before + first_bad) {whole_file} AS first_bad_record",
+            f"max(piece_fault) {whole_file} AS fault",
         )
-        return pieces.withColumn("records_before", F.expr(f"sum(records) OVER ({IN_FILE_ORDER}) - records"))
+        .selectExpr("* EXCEPT (fault)", "coalesce(fault, if(first_bad_record IS NULL, NULL, 'bad_record')) AS reason")
+    )

@@ -42,19 +42,13 @@ class Splitting:
     confirm: Callable[[DataFrame], DataFrame]
 
 
-def has_large_files(drop: Drop) -> bool:
-    """Whether any file may be read as more than one piece."""
-    piece_bytes = _piece_bytes(drop)
-    return any(file.size > piece_bytes for file in drop.files)
-
-
 def read_pieces(drop: Drop, table_name: str, splitting: Splitting) -> DataFrame:
     """The pieces of the files that load a table: their listing columns, ``start``, ``end`` and ``text``.
 
     An empty file has one empty piece. Where the text cannot be had, it is null and ``read_fault`` says why.
     """
     spark = drop.folder.spark
-    piece_bytes = _piece_bytes(drop)
+    piece_bytes = int(spark.conf.get(PIECE_SETTING, str(DEFAULT_PIECE_BYTES)))
     work = sum(file.size + _OPEN_COST_BYTES for file in drop.files)
     tasks = max(min(spark.sparkContext.defaultParallelism, work // _OPEN_COST_BYTES), work // _TASK_BYTES + 1)
     task = F.expr(f"int((bytes_before + start + (file_no - 1) * {_OPEN_COST_BYTES}) div {work // tasks + 1})")
@@ -66,7 +60,7 @@ def read_pieces(drop: Drop, table_name: str, splitting: Splitting) -> DataFrame:
 
     files = drop.listing().where(F.col("table_name") == table_name)
     pieces = files.selectExpr("*", "0L AS start", "size_bytes AS end", "'' AS preamble")
-    if has_large_files(drop):
+    if any(file.size > piece_bytes for file in drop.files):
         large = _cut(files.where(f"size_bytes > {piece_bytes}"), piece_bytes, splitting, fetch)
         pieces = pieces.where(f"size_bytes <= {piece_bytes}").unionByName(large)
 
@@ -78,10 +72,6 @@ def read_pieces(drop: Drop, table_name: str, splitting: Splitting) -> DataFrame:
     return decoded.selectExpr("*", fault).drop("bytes")
 
 
-def _piece_bytes(drop: Drop) -> int:
-    return int(drop.folder.spark.conf.get(PIECE_SETTING, str(DEFAULT_PIECE_BYTES)))
-
-
 def _cut(
     files: DataFrame, piece_bytes: int, splitting: Splitting, fetch: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ PUSH_COLUMNS = {"push_id": "bigint", "received_at": "timestamp_ntz", "payload":
 
 
 def check_pushes(pushes: DataFrame) -> DataFrame:
-    """Judge each row by itself, without a shuffle, so that it works on batches and streams alike.
+    """Validate each row by itself, without a shuffle, so that it works on batches and streams alike.
 
     Adds ``status`` (``stored`` or ``rejected``), ``reason``, ``first_bad_record``, ``record_count`` and the typed
     ``records``, of which a rejected push has none. Only a rejected push keeps its ``payload``.

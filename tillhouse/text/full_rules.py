@@ -66,7 +66,8 @@ SUPPLEMENT = {
 
 # The Unicode blocks of symbols, dingbats and pictographs.
 _EMOJI_BLOCKS = (range(0x2600, 0x27C0), range(0x1F300, 0x1FB00))
-_EMOJI = "[" + "".join(rf"\x{{{block[0]:X}}}-\x{{{block[-1]:X}}}" for block in _EMOJI_BLOCKS) + "]"
+_EMOJI_RANGES = "".join(rf"\x{{{block[0]:X}}}-\x{{{block[-1]:X}}}" for block in _EMOJI_BLOCKS)
+_EMOJI = f"[{_EMOJI_RANGES}]"
 
 # A word loses its outer ASCII punctuation, unless under three characters would remain: then it may be an emoticon.
 _PUNCTUATION = r"!-/:-@\[-`{-~"
@@ -96,7 +97,9 @@ def _spell_out_emoji(text: str, rated: Mapping[str, float]) -> Column:
     emoji = (chr(code) for block in _EMOJI_BLOCKS for code in block)
     names = {each: unicodedata.name(each, each).lower() for each in emoji if each not in rated}
     name_of = F.from_json(F.lit(json.dumps(names)), "map<string,string>")
-    pieces = F.expr(rf"regexp_extract_all(regexp_replace({text}, r'\x{{FE0F}}', ''), r'(?s){_EMOJI}|[^{_EMOJI[1:]}++', 0)")
+    # U+FE0F only asks for the emoji before it to be drawn in colour.
+    plain = rf"regexp_replace({text}, r'\x{{FE0F}}', '')"
+    pieces = F.expr(f"regexp_extract_all({plain}, r'{_EMOJI}|[^{_EMOJI_RANGES}]++', 0)")
     spelled = F.transform(
         pieces, lambda piece: F.coalesce(F.when(piece.rlike(_EMOJI), F.try_element_at(name_of, piece)), piece)
     )
@@ -142,7 +145,7 @@ def _rated_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     valences = lexicon.where("kind = 'word'").selectExpr("term", "weight AS value")
     rated = dictionary_join(words, valences, "term", "inner", spread_by="id")
     for neighbour in ("term_1", "term_2", "term_3", "next_1"):
-        entries = lexicon.selectExpr(f"term AS {neighbour}", f"kind AS {neighbour}_kind", f"weight AS {neighbour}_weight")
+        entries = lexicon.toDF(neighbour, f"{neighbour}_kind", f"{neighbour}_weight")
         rated = dictionary_join(rated, entries, neighbour, "left", spread_by="id")
     return rated.where("NOT (term = 'kind' AND next_1 <=> 'of')")
 
@@ -202,9 +205,8 @@ def _idioms() -> str:
     )
     phrases = ", ".join(map(phrase, by_precedence))
     idiom = f"get(array_compact(transform(array({phrases}), each -> try_element_at({valences}, each))), 0)"
-    dampening = " + ".join(
-        f"if({phrase(terms)} IN {DAMPENING_PHRASES}, {DAMPENER_STEP}, 0)" for terms in ("term_3 term_2", "term_2 term_1")
-    )
+    pairs = map(phrase, ("term_3 term_2", "term_2 term_1"))
+    dampening = " + ".join(f"if({pair} IN {DAMPENING_PHRASES}, {DAMPENER_STEP}, 0)" for pair in pairs)
     return f"if({_can_modify(3)}, coalesce({idiom}, value) + {dampening}, value)"
 
 
