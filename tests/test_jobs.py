@@ -105,6 +105,22 @@ def test_a_load_survives_a_broken_log_and_logs_a_broken_table(store, folders, mo
         assert (result.status, store.read(SALES).count(), entries.count()) == ("SUCCESS", 2, 0)
 
 
+def test_another_applications_log_entry_does_not_repeat_a_load(spark, store, folders, monkeypatch):
+    drop = folders[0].contents()
+    commit = Transaction.commit
+
+    def let_another_go_first(txn):
+        monkeypatch.setattr(Transaction, "commit", commit)
+        loads.campaign_files(drop).run(Store(spark, store.root)).or_raise()
+        commit(txn)
+
+    monkeypatch.setattr(Transaction, "commit", let_another_go_first)
+    loads.sales_files(drop).run(store).or_raise()
+    logged = [row.file_name for row in sorted(store.read(INGESTION_LOG).collect())]
+    assert logged == ["campaign_product.csv", "sales_1.csv", "sales_2.csv"]
+    assert [folder.split("/")[-2] for folder in store.superseded_folders()] == [INGESTION_LOG.name]
+
+
 def test_ingesting_pushes_again_adds_neither_rows_nor_receipts(spark, store, awkward_dir):
     pushes = Dataset(spark, awkward_dir).pushes()
     ingest_pushes(store, pushes)

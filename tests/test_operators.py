@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from tillhouse.operators import paging
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, prune_for
 from tillhouse.operators.merge import fill_ids, unseen, upsert
 from tillhouse.operators.ordering import exact_quantile, number_rows, running_total
 from tillhouse.operators.ridge import solve_ridge
@@ -46,6 +46,15 @@ def test_only_small_files_count_as_broadcastable(spark, skewed):
         assert not fits_broadcast(stored)
 
 
+@pytest.mark.parametrize("column", ["id", "day"])
+@pytest.mark.parametrize(("batch_rows", "kept"), [(0, 0), (10, 10), (1500, 2999)])
+def test_pruning_keeps_a_batchs_values_or_their_range(spark, as_if_large, column, batch_rows, kept):
+    table = materialize(spark.range(6000).selectExpr("id", "date_add(DATE '1580-01-01', int(id)) AS day"))
+    batch = table.where(f"pmod(id, 2) = 0 AND id < {2 * batch_rows}")
+    pruned = prune_for(table, batch, [column])
+    assert (pruned.count(), batch.subtract(pruned).count()) == (kept, 0)
+
+
 def test_number_rows_is_dense_across_partitions(as_if_large, skewed):
     numbered = number_rows(skewed, [F.desc("id")])
     assert_same_rows(numbered.select("row_no", "id"), [(6000 - n, n) for n in range(6000)])

@@ -68,6 +68,27 @@ def test_the_slower_of_two_writers_to_a_table_is_refused(spark, store, people):
     assert_same_rows(store.read(PEOPLE), [(1, "bo", "y")])
 
 
+def test_overtaken_work_starts_over_from_the_new_state(spark, store, people):
+    store.create(PEOPLE)
+
+    def add_ann(txn) -> None:
+        if store.is_empty(PEOPLE):
+            Store(spark, store.root).save(PEOPLE, people((1, "bo", "y")))
+        txn.append(PEOPLE, people((txn.last_id(PEOPLE) + 1, "ann", "x")))
+
+    store.transact(add_ann)
+    assert_same_rows(store.read(PEOPLE), [(1, "bo", "y"), (2, "ann", "x")])
+
+
+def test_only_a_table_without_data_can_adopt_some(store, people, tmp_path):
+    people((1, "ann", "x")).write.parquet(str(tmp_path / "given"))
+    store.create(PEOPLE)
+    store.adopt(PEOPLE, str(tmp_path / "given"))
+    with pytest.raises(ValueError):
+        store.adopt(PEOPLE, str(tmp_path / "given"))
+    assert store.read(PEOPLE).count() == 1
+
+
 def test_an_update_rewrites_only_the_files_that_it_touches(spark, store, people, tmp_path):
     given = tmp_path / "given"
     spark.range(0, 30, 1, 3).selectExpr("id", "string(id) AS name", "'x' AS town").write.parquet(str(given))

@@ -10,7 +10,7 @@ from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
 # The smallest share of rows that Spark's frequent-items summary can look for.
 _MIN_HOT_SHARE = 1e-4
 _MAX_SALTS = 2048
-_MAX_LISTED_DATES = 1000
+_MAX_LISTED_VALUES = 1000
 
 
 def lookup_join(
@@ -62,27 +62,32 @@ def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFram
     """Drop, during the scan, rows of a large ``table`` that no row of a ``batch`` can match.
 
     This spares the join that follows from shuffling the whole table. It is only a shortcut, so rows without a match
-    may remain: a batch too large to broadcast narrows the table by its dates alone.
+    may remain: a batch too large to broadcast only prunes the table.
     """
-    table = on_dates_of(table, batch, on)
+    table = prune_for(table, batch, on)
     if not fits_broadcast(batch):
         return table
     return table.join(F.broadcast(batch.select(*on)), list(on), "left_semi")
 
 
-def on_dates_of(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Filter a large table to the dates that a batch has in its key, unless they are too many to list.
+def prune_for(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Filter a large table to the values that a batch has in the key's first date or id column, or to their range.
 
-    The filter reaches Parquet, which skips the row groups without such a date. Tables grow in time order, so a batch
+    The filter reaches Parquet, which skips the row groups without such a value. Tables grow in time order, so a batch
     of recent rows is compared with only the recent part of the table.
     """
-    dates = [name for name, kind in table.dtypes if name in on and kind == "date"]
-    if not dates or fits_broadcast(table) or not table.inputFiles():
+    ordered = [(name, kind) for name, kind in table.dtypes if name in on and kind in ("date", "bigint")]
+    if not ordered or fits_broadcast(table) or not table.inputFiles():
         return table
-    found = batch.selectExpr(f"unix_date({dates[0]}) AS day").dropna().distinct().take(_MAX_LISTED_DATES + 1)
-    if not 1 <= len(found) <= _MAX_LISTED_DATES:
-        return table
-    return table.where(f"{dates[0]} IN ({', '.join(f'date_from_unix_date({row.day})' for row in found)})")
+    column, kind = ordered[0]
+    # Values travel as text, which Spark reads back exactly, whatever the calendar or time zone of this process.
+    values = batch.select(column).dropna()
+    listed = values.distinct().selectExpr(f"string({column})").take(_MAX_LISTED_VALUES + 1)
+    if len(listed) > _MAX_LISTED_VALUES:
+        lowest, highest = values.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+        return table.where(f"{column} BETWEEN {kind}('{lowest}') AND {kind}('{highest}')")
+    literals = ", ".join(f"{kind}('{value}')" for (value,) in listed)
+    return table.where(f"{column} IN ({literals})" if listed else "false")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -92,7 +92,7 @@ def build_if_empty(store: Store, silver: Step, aggregates: Sequence[Aggregate])
 def append_silver(txn: Transaction, table: Table, cleaned: DataFrame, bronze: DataFrame) -> DataFrame:
     """Add rows that silver does not have yet, cleaned from ``bronze``, and return them as stored."""
     stamps = {"id": _new_silver_id(txn, table, bronze), "transformed_at": utc_now()}
-    return txn.append(table, cleaned.withColumns(stamps), keys_are_new=True).rows
+    return txn.append(table, cleaned.withColumns(stamps), known_unique=True).rows
 
 
 def adjust_gold(txn: Transaction, aggregate: Aggregate, added: DataFrame, removed: DataFrame | None = None) -> None:
@@ -123,7 +123,7 @@ def _upsert_silver(txn: Transaction, table: Table, cleaned: DataFrame, bronze: D
     built = txn.replace(table, rows, matched=F.count_if(F.col("id") <= last_id))
     if built.measures["matched"] < stored_count:
         stale = materialize(stored.select("source_id").join(built.rows, "source_id", "left_anti"))
-        txn.append(table, stored.join(stale, "source_id", "left_semi"), keys_are_new=True)
+        txn.append(table, stored.join(stale, "source_id", "left_semi"), known_unique=True)
     return built.count
 
 
@@ -131,7 +131,7 @@ def _publish_gold(txn: Transaction, table: Table, groups: DataFrame) -> int:
     """Known groups keep their ids, null products matching each other. A group that has vanished is dropped."""
     with_known_ids = null_safe_join(groups, txn.read(table).select("id", *table.unique), table.unique, "left")
     rows = fill_ids(with_known_ids, table.unique, after=txn.last_id(table))
-    return txn.replace(table, rows.withColumn("aggregated_at", utc_now())).count
+    return txn.replace(table, rows.withColumn("aggregated_at", utc_now()), known_unique=True).count
 
 
 def _step(logged_as: str, table: Table, build: Callable[[Transaction], Mapping[str, int]]) -> Step:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join, on_dates_of
+from tillhouse.operators.joins import lookup_join, prune_for
 from tillhouse.operators.merge import conflict_groups, unseen
 from tillhouse.plans.steps import Step, log_entries
 from tillhouse.scratch import materialize
@@ -75,7 +75,7 @@ def upsert_feedback(txn: Transaction, drop: Drop, newest_wins: bool = False) ->
     incoming = materialize(_one_row_per_key(parsed.records()))
 
     changes = incoming.selectExpr(*FEEDBACK_KEY, "struct(comment, revision, file_versions) AS new")
-    stored = on_dates_of(txn.read(FEEDBACK, internal=True), incoming, FEEDBACK_KEY)
+    stored = prune_for(txn.read(FEEDBACK, internal=True), incoming, FEEDBACK_KEY)
     matched = lookup_join(stored, changes, FEEDBACK_KEY, "inner", spread_by=["id"])
     keeps_comment = "revision > new.revision" if newest_wins else "false"
     revised = materialize(
@@ -108,7 +108,7 @@ def _one_row_per_key(records: DataFrame) -> DataFrame:
 
 def _append(txn: Transaction, table: Table, records: DataFrame) -> DataFrame:
     with_ids = records.withColumn("id", F.col("arrival") + txn.last_id(table))
-    return txn.append(table, with_ids, keys_are_new=True).rows
+    return txn.append(table, with_ids, known_unique=True).rows
 
 
 def _count_added(parsed: ParsedFiles, added: DataFrame) -> DataFrame:

@@ -11,10 +11,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse import scratch
 from tillhouse.functions.dates import utc_now
 from tillhouse.session import side_by_side
-from tillhouse.sources.store import Store, Transaction
+from tillhouse.sources.store import Store, Transaction, WriteConflict
 from tillhouse.tables import INGESTION_LOG, Table
 
 logger = logging.getLogger(__name__)
@@ -63,37 +62,29 @@ class Step:
         With a ``marker`` name and run number, the result is stored under that name in the same commit.
         """
         started = time.monotonic()
+
+        def attempt(error_message: str | None, txn: Transaction) -> StepResult:
+            def mark(log_ids: tuple[int, ...]) -> None:
+                # A failure that cannot even be logged points to a dying application, so the step stays open.
+                if marker and (log_ids or error_message is None):
+                    result = StepResult(self.table.name, error_message, *log_ids)
+                    txn.set_marker(marker[0], {"run": marker[1], "result": asdict(result)})
+
+            entries = self.work(txn) if error_message is None else self._failure_entries(error_message, txn)
+            return StepResult(self.table.name, error_message, *commit_with_log(txn, entries, started, mark))
+
         try:
-            return self._attempt(store, self.work, None, started, marker)
+            store.create(self.table, INGESTION_LOG)
+            return store.transact(partial(attempt, None))
         except Exception as error:
             message = describe(error)
-            logger.error("%s failed: %s", self.table.name, message)
+            logger.error("%s failed: %s", self.table.name, message, exc_info=logger.isEnabledFor(logging.DEBUG))
         try:
-            return self._attempt(store, partial(self._failure_entries, message), message, started, marker)
+            return store.transact(partial(attempt, message))
         except Exception as error:
             logger.error("could not record the failure of %s: %s", self.table.name, describe(error))
             return StepResult(self.table.name, message)
 
-    def _attempt(
-        self,
-        store: Store,
-        work: Callable[[Transaction], DataFrame],
-        error_message: str | None,
-        started: float,
-        marker: tuple[str, int] | None,
-    ) -> StepResult:
-        store.create(self.table, INGESTION_LOG)
-        with scratch.scope(), store.transaction() as txn:
-            entries = work(txn)
-            with store.commit_lock:
-                log_ids = write_log(txn, entries, started)
-                result = StepResult(self.table.name, error_message, *log_ids)
-                # A failure that cannot even be logged points to a dying application, so the step stays open.
-                if marker and (log_ids or error_message is None):
-                    txn.set_marker(marker[0], {"run": marker[1], "result": asdict(result)})
-                txn.commit()
-        return result
-
     def _failure_entries(self, message: str, txn: Transaction) -> DataFrame:
         failed = self.subjects(txn.spark).withColumn("error_message", F.lit(message))
         return log_entries(failed, self.table, error="error_message")
@@ -125,13 +116,33 @@ def log_entries(
     )
 
 
-def write_log(txn: Transaction, entries: DataFrame, started: float) -> tuple[int, ...]:
-    """Append entries to the log, and return the first and last id set aside for them.
+def commit_with_log(
+    txn: Transaction,
+    entries: DataFrame,
+    started: float,
+    before_commit: Callable[[tuple[int, ...]], None] = lambda log_ids: None,
+) -> tuple[int, ...]:
+    """Append entries to the log and commit. Return the first and last id set aside for them.
 
-    Good data is worth more than its log, so an error here is only reported, and gives no ids. Files that load in
-    one job share its duration. Hold the store's ``commit_lock`` from here to the commit, as all steps share the log.
+    Good data is worth more than its log, so an error in writing the entries is only reported, and gives no ids. All
+    jobs share the log: if another one appended to it in the meantime, only the entries are written again.
     """
+    while True:
+        with txn.store.commit_lock:
+            log_ids = _append_entries(txn, entries, started)
+            before_commit(log_ids)
+            try:
+                txn.commit()
+                return log_ids
+            except WriteConflict as conflict:
+                if conflict.table_names != [INGESTION_LOG.name]:
+                    raise
+
+
+def _append_entries(txn: Transaction, entries: DataFrame, started: float) -> tuple[int, ...]:
+    """Files that load in one job share its duration."""
     try:
+        txn.refresh(INGESTION_LOG)
         last_id = txn.last_id(INGESTION_LOG)
         stamps = {
             "id": F.col("entry_no") + last_id,

@@ -10,25 +10,35 @@ import json
 import posixpath
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
-from typing import Any, Self
+from typing import Any, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import scratch
 from tillhouse.operators.constraints import ConstraintViolation, null_counts, unique_violations
-from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.joins import narrow_to, prune_for
 from tillhouse.sources import filesystem
 from tillhouse.tables import Table, ddl
 
+T = TypeVar("T")
+
+CONFLICT_RETRIES = 5
+
 # Frequent appends leave many small parts; once there are this many, the next append folds them into one.
 SMALL_PARTS_LIMIT = 24
 SMALL_PART_BYTES = 32 << 20
 
 
 class WriteConflict(RuntimeError):
-    """Another job changed a table between this transaction's read and its commit."""
+    """Another job changed a table between this transaction's start and its commit."""
+
+    def __init__(self, table_names: list[str]):
+        super().__init__(f"another job has changed {', '.join(table_names)}")
+        self.table_names = table_names
 
 
 @dataclass(frozen=True)
@@ -59,18 +69,16 @@ class Store:
         names = filesystem.list_files(f"{self.root}/_manifests")
         self._version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
 
-    def has(self, table: Table) -> bool:
-        return table.name in self._newest()[1]["tables"]
+    def snapshots(self) -> dict[str, Snapshot]:
+        """The current version of every table, by name."""
+        return {name: Snapshot(**fields) for name, fields in self._newest()[1]["tables"].items()}
+
+    def snapshot(self, table: Table) -> Snapshot:
+        return _find(self.snapshots(), table)
 
     def is_empty(self, table: Table) -> bool:
         return not self.snapshot(table).parts
 
-    def snapshot(self, table: Table) -> Snapshot:
-        tables = self._newest()[1]["tables"]
-        if table.name not in tables:
-            raise LookupError(f"the store at {self.root} has no table {table.name}")
-        return Snapshot(**tables[table.name])
-
     def read(self, table: Table, internal: bool = False) -> DataFrame:
         """The table as it is now. The DataFrame keeps showing this version after later commits."""
         return self.scan(table, self.snapshot(table).parts, internal)
@@ -81,18 +89,23 @@ class Store:
 
     def create(self, *tables: Table) -> list[Table]:
         """Create those of the tables that are missing, empty, and return them."""
-        with self.commit_lock:
-            missing = [table for table in tables if not self.has(table)]
-            self.publish({table.name: (None, Snapshot(ddl(table.columns), {}, 0)) for table in missing}, {})
-        return missing
+        while True:
+            present = self.snapshots()
+            missing = [table for table in tables if table.name not in present]
+            with suppress(WriteConflict):
+                self.publish({table.name: (None, Snapshot(ddl(table.columns), {}, 0)) for table in missing}, {})
+                return missing
 
     def adopt(self, table: Table, location: str) -> None:
         """Start a table from an existing Parquet file or flat folder, without copying or ever changing it."""
         location = filesystem.qualify(self.spark, location)
         if not filesystem.exists(location):
             raise FileNotFoundError(location)
+        before = self.snapshots().get(table.name)
+        if before and before.parts:
+            raise ValueError(f"{table.name} already holds data")
         parts = {location: sum(filesystem.data_files(location).values())}
-        self.publish({table.name: (None, Snapshot(ddl(table.columns), parts, None))}, {})
+        self.publish({table.name: (before, Snapshot(ddl(table.columns), parts, None))}, {})
 
     def save(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the whole of a table, creating it if need be, and return their number."""
@@ -103,10 +116,22 @@ class Store:
     def transaction(self) -> "Transaction":
         return Transaction(self)
 
+    def transact(self, work: Callable[["Transaction"], T]) -> T:
+        """Do ``work`` in a transaction and a scratch scope, and start it over if another job commits first."""
+        retries = CONFLICT_RETRIES
+        while True:
+            try:
+                with scratch.scope(), self.transaction() as txn:
+                    return work(txn)
+            except WriteConflict:
+                if not retries:
+                    raise
+                retries -= 1
+
     def superseded_folders(self) -> list[str]:
         """The data folders that no current table uses. A running job may still be reading or writing them."""
-        tables = self._newest()[1]["tables"]
-        in_use = {"/".join(part.split("/")[:2]) for table in tables.values() for part in table["parts"]}
+        tables = self.snapshots()
+        in_use = {"/".join(part.split("/")[:2]) for table in tables.values() for part in table.parts}
         folders = (f"{name}/{folder}" for name in tables for folder in filesystem.list_folders(self.locate(name)))
         return sorted(self.locate(folder) for folder in folders if folder not in in_use)
 
@@ -124,18 +149,17 @@ class Store:
         self, changes: Mapping[str, tuple[Snapshot | None, Snapshot]], markers: Mapping[str, Any]
     ) -> None:
         """Move each named table from the first snapshot to the second, and set the markers, in one step."""
-        with self.commit_lock:
-            while changes or markers:
+        while changes or markers:
+            with self.commit_lock, suppress(FileExistsError):
                 version, manifest = self._newest()
-                for name, (before, after) in changes.items():
-                    if manifest["tables"].get(name) != (before and asdict(before)):
-                        raise WriteConflict(f"{name} was changed by another job")
-                    manifest["tables"][name] = asdict(after)
+                tables = manifest["tables"]
+                expected = {name: before and asdict(before) for name, (before, _) in changes.items()}
+                if overtaken := [name for name in changes if tables.get(name) != expected[name]]:
+                    raise WriteConflict(overtaken)
+                tables.update({name: asdict(after) for name, (_, after) in changes.items()})
                 manifest["markers"].update(markers)
-                try:
-                    return filesystem.write_new_text(self._manifest(version + 1), json.dumps(manifest, indent=1))
-                except FileExistsError:
-                    continue
+                filesystem.write_new_text(self._manifest(version + 1), json.dumps(manifest, indent=1))
+                return
 
     def _manifest(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:012}.json"
@@ -153,14 +177,14 @@ class Store:
 class Transaction:
     """Changes to any number of tables that become visible at ``commit``.
 
-    A transaction reads its own writes. Used in a ``with`` block, it commits at the end, or removes the files
-    that it wrote if the block raises.
+    A transaction sees the store as it was at its start, plus its own writes. Used in a ``with`` block, it commits at
+    the end, or removes the files that it wrote if the block raises. Threads may share it to write different tables.
     """
 
     def __init__(self, store: Store):
         self.store = store
         self.spark = store.spark
-        self._before: dict[str, Snapshot] = {}
+        self._before = store.snapshots()
         self._after: dict[str, Snapshot] = {}
         self._last_ids: dict[str, int] = {}
         self._markers: dict[str, Any] = {}
@@ -180,7 +204,12 @@ class Transaction:
         # A manifest may land even though its write reports an error, so from here on the files must stay.
         self._folders = []
         self.store.publish(changes, self._markers)
-        self._before, self._after, self._last_ids, self._markers = {}, {}, {}, {}
+        self._before, self._after, self._markers = self._before | self._after, {}, {}
+
+    def refresh(self, table: Table) -> None:
+        """Forget this transaction's changes to one table, and go on from the table's newest version."""
+        self._before[table.name] = self.store.snapshot(table)
+        self._after.pop(table.name, None)
 
     def set_marker(self, name: str, value: Any) -> None:
         self._markers[name] = value
@@ -198,11 +227,11 @@ class Transaction:
             self._last_ids[table.name] = self.read(table).selectExpr("greatest(max(id), 0)").first()[0]
         return self._last_ids[table.name] if known is None else known
 
-    def append(self, table: Table, rows: DataFrame, keys_are_new: bool = False) -> Written:
-        """Add rows. With ``keys_are_new``, the caller has resolved conflicts and the table is not searched."""
+    def append(self, table: Table, rows: DataFrame, known_unique: bool = False) -> Written:
+        """Add rows. With ``known_unique``, the caller has resolved conflicts and the table is not searched."""
         parts = self._fold_small_parts(table)
         added, written = self._write(table, rows)
-        if table.unique and not keys_are_new:
+        if table.unique and not known_unique:
             new_keys = written.rows.select(*table.unique)
             old_keys = narrow_to(self.read(table).select(*table.unique), new_keys, table.unique)
             self._check_unique(table, new_keys.unionByName(old_keys.distinct()))
@@ -210,10 +239,10 @@ class Transaction:
             self._set(table, parts | added, written)
         return written
 
-    def replace(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
+    def replace(self, table: Table, rows: DataFrame, known_unique: bool = False, **measures: Column) -> Written:
         """Make ``rows`` the whole table. ``measures`` are aggregates to take over them in passing."""
         parts, written = self._write(table, rows, **measures)
-        if table.unique:
+        if table.unique and not known_unique:
             self._check_unique(table, written.rows)
         self._set(table, parts, written)
         return written
@@ -227,7 +256,7 @@ class Transaction:
         if not parts:
             return
         ids = ids.select("id")
-        placed = self.read(table).selectExpr("id", "_metadata.file_path")
+        placed = prune_for(self.read(table).selectExpr("id", "_metadata.file_path"), ids, ["id"])
         found = placed.join(ids, "id", "left_semi").select("file_path").distinct().collect()
         touched = [filesystem.from_spark_uri(row.file_path) for row in found]
         if touched:
@@ -239,9 +268,7 @@ class Transaction:
         self.update(table, ids, self.read(table).limit(0))
 
     def _snapshot(self, table: Table) -> Snapshot:
-        if table.name not in self._before:
-            self._before[table.name] = self.store.snapshot(table)
-        return self._after.get(table.name, self._before[table.name])
+        return self._after.get(table.name) or _find(self._before, table)
 
     def _set(self, table: Table, parts: Mapping[str, int], written: Written) -> None:
         last_id = max(self.last_id(table), written.measures["_last_id"] or 0) if "id" in table.columns else 0
@@ -298,6 +325,12 @@ class Transaction:
         return {part: size for part, size in parts.items() if part not in small} | folded
 
 
+def _find(snapshots: Mapping[str, Snapshot], table: Table) -> Snapshot:
+    if table.name not in snapshots:
+        raise LookupError(f"the store has no table {table.name}")
+    return snapshots[table.name]
+
+
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
     """The table's columns in order and with their declared types. Internal ones may be absent."""
     absent = set(table.internal) - set(rows.columns)
