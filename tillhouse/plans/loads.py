@@ -58,7 +58,7 @@ def feedback_files(drop: Drop) -> Step:
 def append_sales(txn: Transaction, drop: Drop) -> Loaded:
     parsed = parse_sales_files(drop).staged()
     added = _append(txn, SALES, parsed.records())
-    return Loaded(added, _entries(parsed.verdicts(), SALES, inserted="record_count"))
+    return Loaded(added, _entries(parsed.verdicts(), parsed, SALES, inserted="record_count"))
 
 
 def add_campaign_pairs(txn: Transaction, drop: Drop) -> Loaded:
@@ -66,7 +66,7 @@ def add_campaign_pairs(txn: Transaction, drop: Drop) -> Loaded:
     new_pairs = unseen(parsed.records(), txn.read(CAMPAIGN_PRODUCT), MAPPING_KEY, order=["arrival"])
     added = _append(txn, CAMPAIGN_PRODUCT, new_pairs)
     counts = _count_added(parsed, added)
-    return Loaded(added, _entries(counts, CAMPAIGN_PRODUCT, inserted="added", skipped="record_count - added"))
+    return Loaded(added, _entries(counts, parsed, CAMPAIGN_PRODUCT, inserted="added", skipped="record_count - added"))
 
 
 def upsert_feedback(txn: Transaction, drop: Drop, newest_wins: bool = False) -> Loaded:
@@ -89,7 +89,7 @@ def upsert_feedback(txn: Transaction, drop: Drop, newest_wins: bool = False) ->
     txn.update(FEEDBACK, revised, revised)
     added = _append(txn, FEEDBACK, unseen(incoming, revised, FEEDBACK_KEY))
     counts = _count_added(parsed, added)
-    return Loaded(added, _entries(counts, FEEDBACK, inserted="added", updated="record_count - added"))
+    return Loaded(added, _entries(counts, parsed, FEEDBACK, inserted="added", updated="record_count - added"))
 
 
 def _one_row_per_key(records: DataFrame) -> DataFrame:
@@ -116,10 +116,13 @@ def _count_added(parsed: ParsedFiles, added: DataFrame) -> DataFrame:
     return parsed.verdicts().join(per_file, "file_name", "left").fillna(0, ["added"])
 
 
-def _entries(verdicts: DataFrame, table: Table, **counts: str) -> DataFrame:
+def _entries(verdicts: DataFrame, parsed: ParsedFiles, table: Table, **counts: str) -> DataFrame:
+    """A log entry per file. The files load together, so they split the job's time by their numbers of records."""
     cases = " ".join(f"WHEN '{reason}' THEN '{text}'" for reason, text in _EXPLANATIONS.items())
-    error = f"reason || ': ' || CASE reason {cases} ELSE 'record ' || first_bad_record || ' is not valid' END"
-    return log_entries(verdicts.withColumnRenamed("file_no", "entry_no"), table, error=f"({error})", **counts)
+    error = f"(reason || ': ' || CASE reason {cases} ELSE 'record ' || first_bad_record || ' is not valid' END)"
+    effort = parsed.verdicts().selectExpr("coalesce(sum(record_count + 1), 1)").first()[0]
+    subjects = verdicts.withColumnRenamed("file_no", "entry_no")
+    return log_entries(subjects, table, error=error, time_share=f"(record_count + 1) / {effort}", **counts)
 
 
 def _step(table: Table, drop: Drop, load: Callable[[Transaction, Drop], Loaded]) -> Step:

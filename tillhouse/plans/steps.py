@@ -87,7 +87,7 @@ class Step:
 
     def _failure_entries(self, message: str, txn: Transaction) -> DataFrame:
         failed = self.subjects(txn.spark).withColumn("error_message", F.lit(message))
-        return log_entries(failed, self.table, error="error_message")
+        return log_entries(failed, self.table, error="error_message", time_share=1 / max(failed.count(), 1))
 
 
 def run_steps(store: Store, steps: Sequence[Step]) -> list[StepResult]:
@@ -102,8 +102,12 @@ def log_entries(
     updated: str | int = 0,
     skipped: str | int = 0,
     error: str = "CAST(NULL AS string)",
+    time_share: str | float = 1,
 ) -> DataFrame:
-    """One log entry per row of ``subjects``; the counts and the error are numbers or SQL over its columns."""
+    """One log entry per row of ``subjects``; the other arguments are numbers or SQL over its columns.
+
+    ``time_share`` is the part of the job's duration that an entry accounts for, so that logged durations add up.
+    """
     return subjects.selectExpr(
         "entry_no",
         "file_name",
@@ -113,6 +117,7 @@ def log_entries(
         f"{skipped} AS rows_skipped",
         f"if({error} IS NULL, '{SUCCESS}', '{FAILED}') AS status",
         f"{error} AS error_message",
+        f"{time_share} AS time_share",
     )
 
 
@@ -140,13 +145,12 @@ def commit_with_log(
 
 
 def _append_entries(txn: Transaction, entries: DataFrame, started: float) -> tuple[int, ...]:
-    """Files that load in one job share its duration."""
     try:
         txn.refresh(INGESTION_LOG)
         last_id = txn.last_id(INGESTION_LOG)
         stamps = {
             "id": F.col("entry_no") + last_id,
-            "duration_seconds": F.lit(time.monotonic() - started),
+            "duration_seconds": F.col("time_share") * (time.monotonic() - started),
             "ingested_at": utc_now(),
         }
         txn.append(INGESTION_LOG, entries.withColumns(stamps))
