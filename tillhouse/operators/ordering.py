@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join, null_safe_join
+from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -51,7 +52,8 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Order, value: st
         .where("_carried IS NOT NULL")
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumn("_local", F.sum("_value").over(so_far))
+    slice_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    local = slice_per_task.withColumn("_local", F.sum("_value").over(so_far))
     # Only a slice's first group can have begun earlier, so there is at most one carried row per slice.
     joined = null_safe_join(local, F.broadcast(carried), piece, "left")
     return joined.selectExpr(*rows.columns, f"_local + coalesce(_carried, 0) AS {name}")

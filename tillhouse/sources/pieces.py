@@ -19,7 +19,7 @@ from tillhouse.sources.drop_folder import Drop
 PIECE_SETTING = "spark.tillhouse.pieceBytes"
 DEFAULT_PIECE_BYTES = 8 << 20
 
-_TASK_BYTES = 64 << 20
+_TASK_BYTES = 16 << 20
 # Opening a file is counted like reading this many bytes, so that many tiny files are shared out too.
 _OPEN_COST_BYTES = 16 << 10
 _BOUNDARY_SEARCH_BYTES = 1 << 18

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import hour_start
 from tillhouse.operators.merge import upsert
+from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.session import settings
 from tillhouse.sources.pushes import check_pushes
 from tillhouse.sources.store import Store, Transaction
@@ -74,8 +75,10 @@ def stream_push_traffic(store: Store, pushes: DataFrame, interval: str | None =
     """Keep the hourly table current. A batch holds the new totals of the hours it touched, so it can be repeated."""
     store.create(PUSH_TRAFFIC)
 
-    def apply_batch(txn: Transaction, hours: DataFrame) -> None:
-        txn.replace(PUSH_TRAFFIC, upsert(txn.read(PUSH_TRAFFIC), hours, ["hour_start"]))
+    def apply_batch(txn: Transaction, changed: DataFrame) -> None:
+        txn.replace(PUSH_TRAFFIC, upsert(txn.read(PUSH_TRAFFIC), changed, ["hour_start"]))
 
+    # Parsing costs far more than a shuffle, and a batch of few files would be parsed by as few tasks.
+    hours = hourly_traffic(pushes.repartition(shuffle_partitions(store.spark)))
     with settings(store.spark, _STATE_SETTINGS):
-        return start_stream(hourly_traffic(pushes), store, STREAM_NAME, apply_batch, interval, output_mode="update")
+        return start_stream(hours, store, STREAM_NAME, apply_batch, interval, output_mode="update")
