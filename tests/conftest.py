@@ -55,9 +55,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["awkward", *(pytest.param(name, marks=pytest.mark.thorough) for name in ("sample", "empty"))])
+_THOROUGH = [pytest.param(name, marks=pytest.mark.thorough) for name in ("sample", "reshuffled", "empty")]
+
+
+@pytest.fixture(params=["awkward", *_THOROUGH])
 def data_dir(request, data_root, tmp_path) -> str:
-    """An exported dataset: awkward rows treated as if they were large, the sample data, or no rows at all."""
+    """An exported dataset: awkward rows treated as if they were large, the sample, other awkward rows, or none."""
+    if request.param == "reshuffled":
+        return write_awkward_dataset(tmp_path / "other rows", seed=2)
     if request.param == "sample":
         return str(data_root / "sf0.01")
     if request.param == "empty":

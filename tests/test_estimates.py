@@ -16,6 +16,7 @@ from tillhouse.learning.classifier import language_detector
 from tillhouse.learning.forecast import forecast_revenue
 from tillhouse.queries import learning, marketing, sales
 from tillhouse.queries.dataset import Dataset
+from tillhouse.text.language import detect_languages
 
 
 @pytest.fixture
@@ -142,6 +143,28 @@ def test_every_held_out_comment_gets_one_label(spark, data_dir, query):
     assert sorted(comment for comment, predicted in predictions if predicted) == sorted(set(held_out.values()))
 
 
+def test_learned_profiles_detect_held_out_languages(spark, sample_dir):
+    labelled = Dataset(spark, sample_dir).table("labelled_comments")
+    held_out = labelled.where(r"is_holdout AND lang IS NOT NULL AND comment RLIKE r'\pL'")
+    profiles = learning.learn_language_profiles(spark, sample_dir)
+    right = detect_languages(held_out, profiles, "sample_id", "comment").join(held_out, ["sample_id", "lang"])
+    assert right.count() >= 0.95 * held_out.count()
+
+
+def test_learned_profiles_hold_the_trigrams_of_their_language(spark, data_dir):
+    expected = {
+        (f"_{word}_"[start : start + 3], lang)
+        for _, comment, lang, _, is_holdout in read_table(data_dir, "labelled_comments")
+        if comment and lang and not is_holdout
+        for word in regex.findall(r"\pL+", comment.lower())
+        for start in range(len(word))
+    }
+    rows = learning.learn_language_profiles(spark, data_dir).collect()
+    available = Counter(lang for _, lang in expected)
+    assert all(row[:2] in expected and row.weight > 0 for row in rows)
+    assert Counter(row.lang for row in rows) == {lang: min(count, 1000) for lang, count in available.items()}
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, store, awkward_dir):
     labelled = Dataset(spark, awkward_dir).table("labelled_comments")
     language_detector.train_and_test(store, labelled)

@@ -70,6 +70,33 @@ def test_a_run_that_dies_before_a_commit_resumes_without_doubling(spark, store,
     )
 
 
+def test_a_load_that_was_left_open_is_followed_by_new_builds(store, folders, scorer, monkeypatch):
+    def failing_append(*_args, **_options):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Transaction, "append", failing_append)
+        assert not run_all(store, *folders, scorer).succeeded
+    assert run_all(store, *folders, scorer).succeeded
+    assert (store.read(SALES).count(), store.read(GOLD_FEEDBACK_BY_CAMPAIGN).count()) == (2, 1)
+
+
+def test_keeping_scores_still_rescores_a_changed_comment(spark, store, scorer, tmp_path):
+    def load(**comments: str) -> None:
+        records = ",".join(feedback_json(user, comment=comment) for user, comment in comments.items())
+        folder = drop_folder(spark, tmp_path / "drop", FEEDBACKS, {"a.json": f"[{records}]"})
+        loads.feedback_files(folder.contents()).run(store).or_raise()
+
+    store.create(CAMPAIGN_PRODUCT)
+    load(ann=" good", bo="good")
+    builds.silver_feedback(scorer).run(store).or_raise()
+    load(bo="great", cy="good")
+    contrary = replace(scorer, lexicon=scorer.lexicon.withColumn("weight", -F.col("weight")))
+    builds.silver_feedback(contrary, keep_scores=True).run(store).or_raise()
+    labels = store.read(SILVER_FEEDBACK).select("username", "sentiment_label")
+    assert_same_rows(labels, [("ann", "positive"), ("bo", "negative"), ("cy", "negative")])
+
+
 def test_a_failed_build_keeps_its_table_and_the_run_goes_on(spark, store, folders, scorer, tmp_path):
     run_all(store, *folders, scorer).or_raise()
     before = store.read(SILVER_FEEDBACK)

@@ -29,6 +29,8 @@ GENERAL_RULES = {"not not good": 2 * -0.74, "good??": 2, ":)": 0, "good/bad": -0
 FULL_RULES = {
     "not not good": 2 * 0.74 * 0.74,
     "good?": 2,
+    "absolutely good": 2.293,
+    "rarely good": 2 * -0.74,
     "good??": 2 + 2 * 0.18,
     "bad????": -2.5 - 0.96,
     "VERY good": 2 + 0.293 + 0.733,
@@ -43,7 +45,7 @@ FULL_RULES = {
     "it was the kiss of death": -1.5 * 2,
     "wings to die for, good": -2.5 + 3,
     "it was kind of good": 2 - 0.293,
-    "never so good": 2 * 1.25,
+    "never so good": 2.293 * 1.25,
     "without doubt good": 2,
     "the least good": 2 * -0.74,
     "at least good": 2,

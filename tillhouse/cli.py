@@ -91,12 +91,12 @@ def _adopt(store: Store, args: argparse.Namespace) -> None:
 def _run(store: Store, args: argparse.Namespace) -> Sequence[StepResult]:
     """Load both drop folders and rebuild silver and gold, or finish an interrupted run."""
     folders = DropFolder(store.spark, args.csv, CSV), DropFolder(store.spark, args.feedback, FEEDBACKS)
-    return full_run.run_all(store, *folders, _scorer(store, args)).steps
+    return full_run.run_all(store, *folders, _scorer(store, args), args.keep_scores).steps
 
 
 def _silver(store: Store, args: argparse.Namespace) -> Sequence[StepResult]:
     """Rebuild the silver tables from bronze."""
-    return run_steps(store, builds.silver_layer(_scorer(store, args)))
+    return run_steps(store, builds.silver_layer(_scorer(store, args), args.keep_scores))
 
 
 def _gold(store: Store, _args: argparse.Namespace) -> Sequence[StepResult]:
@@ -207,14 +207,15 @@ def _parser() -> argparse.ArgumentParser:
     models_help = "the folder with language_profiles, translation_replies and sentiment_lexicon as NAME.parquet"
     full_rules = ("--full-rules", {"action": "store_true", "help": "also score idioms, emoticons and emoji"})
     scoring = [("--models", {"required": True, "help": models_help}), full_rules]
+    keep_scores = ("--keep-scores", {"action": "store_true", "help": "score only new and changed comments"})
     location = ("location", {})
     watching = [location, ("--interval", {"help": "such as '1 minute'; without it, work off what has landed and end"})]
     paging = [("--limit", {"type": int, "default": DEFAULT_LIMIT}), ("--offset", {"type": int, "default": 0})]
 
     add(_create_tables)
     add(_adopt, ("table", {"choices": [table.name for table in (*tables.BRONZE_TABLES, INGESTION_LOG)]}), location)
-    add(_run, ("--csv", {"required": True}), ("--feedback", {"required": True}), *scoring)
-    add(_silver, *scoring)
+    add(_run, ("--csv", {"required": True}), ("--feedback", {"required": True}), *scoring, keep_scores)
+    add(_silver, *scoring, keep_scores)
     add(_gold)
     add(_backfill, *scoring)
     add(_ingest_pushes, location)

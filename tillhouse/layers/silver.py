@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY
 from tillhouse.operators.joins import lookup_join
+from tillhouse.scratch import materialize
 from tillhouse.tables import SALE_KEY
 from tillhouse.text.scoring import Scorer
 from tillhouse.text.sentiment import attach_scores
@@ -80,11 +81,17 @@ def promoted_products(mapping: DataFrame) -> DataFrame:
     return pairs.select("campaign_id", "product").distinct()
 
 
-def clean_feedback(feedback: DataFrame, mapping: DataFrame, scorer: Scorer) -> DataFrame:
-    """Keep feedback with an author and a comment, attach its campaign's product, and score its sentiment."""
+def clean_feedback(
+    feedback: DataFrame, mapping: DataFrame, scorer: Scorer, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Keep feedback with an author and a comment, attach its campaign's product, and score its sentiment.
+
+    Given an ``earlier`` silver table that the same scorer made, only new and changed comments are scored.
+    """
     usable = feedback.where(USABLE_FEEDBACK).select("id", "username", "feedback_date", "campaign_id", "comment")
     with_product = lookup_join(usable, chosen_products(mapping), ["campaign_id"], "left", spread_by=["id"])
-    return attach_scores(with_product, scorer.scores(usable)).selectExpr(
+    scores = scorer.scores(usable) if earlier is None else _scores_since(earlier, usable, scorer)
+    return attach_scores(with_product, scores).selectExpr(
         "id AS source_id",
         "trim(username) AS username",
         "feedback_date",
@@ -94,3 +101,15 @@ def clean_feedback(feedback: DataFrame, mapping: DataFrame, scorer: Scorer) -> D
         "sentiment_score",
         "sentiment_label",
     )
+
+
+def _scores_since(earlier: DataFrame, feedback: DataFrame, scorer: Scorer) -> DataFrame:
+    known = earlier.selectExpr("source_id AS id", "comment AS scored_comment", "sentiment_score")
+    still_holds = "trim(comment) = scored_comment AND sentiment_score IS NOT NULL"
+    compared = materialize(
+        feedback.join(known, "id", "left").selectExpr(
+            "id", "sentiment_score", f"if({still_holds}, NULL, comment) AS comment"
+        )
+    )
+    kept = compared.where("comment IS NULL").drop("comment")
+    return kept.unionByName(scorer.for_batch(compared).scores(compared))

@@ -22,8 +22,8 @@ from tillhouse.text.scoring import Scorer
 from tillhouse.text.sentiment import attach_scores
 
 
-def silver_layer(scorer: Scorer) -> list[Step]:
-    return [silver_sales(), silver_feedback(scorer)]
+def silver_layer(scorer: Scorer, keep_scores: bool = False) -> list[Step]:
+    return [silver_sales(), silver_feedback(scorer, keep_scores)]
 
 
 def gold_layer() -> list[Step]:
@@ -40,15 +40,17 @@ def silver_sales() -> Step:
     return _step("silver", SILVER_SALES, build)
 
 
-def silver_feedback(scorer: Scorer) -> Step:
+def silver_feedback(scorer: Scorer, keep_scores: bool = False) -> Step:
     """Clean and score all of bronze feedback and upsert the result on ``source_id``.
 
-    Every matched row is scored afresh. A row whose comment has since been withdrawn stays as it was.
+    A row whose comment has since been withdrawn stays as it was. Every other is scored afresh, unless ``keep_scores``
+    says that the scorer is the same as before; then an unchanged comment keeps its score, which saves most of the work.
     """
 
     def build(txn: Transaction) -> dict[str, int]:
         bronze = txn.read(FEEDBACK)
-        cleaned = clean_feedback(bronze, txn.read(CAMPAIGN_PRODUCT), scorer)
+        earlier = txn.read(SILVER_FEEDBACK) if keep_scores else None
+        cleaned = clean_feedback(bronze, txn.read(CAMPAIGN_PRODUCT), scorer, earlier)
         return {"inserted": _upsert_silver(txn, SILVER_FEEDBACK, cleaned, bronze)}
 
     return _step("silver", SILVER_FEEDBACK, build)

@@ -113,7 +113,8 @@ def _load_and_rebuild_sales(data: Dataset, store: Store, aggregates: Sequence[Ag
 def _load_and_rebuild_feedback(data: Dataset, store: Store, aggregates: Sequence[Aggregate] = ()) -> None:
     csv_folder, feedback_folder = data.drop_folders()
     both_loads = [loads.campaign_files(csv_folder.contents()), loads.feedback_files(feedback_folder.contents())]
-    run_in_turn(store, both_loads, [builds.silver_feedback(data.scorer())], map(builds.gold, aggregates))
+    rebuild = builds.silver_feedback(data.scorer(), keep_scores=True)
+    run_in_turn(store, both_loads, [rebuild], map(builds.gold, aggregates))
 
 
 def _silver_changes(store: Store, table: Table, earlier: DataFrame, bronze: Table) -> DataFrame:

@@ -9,6 +9,7 @@ from tillhouse.learning import forecast, segments
 from tillhouse.learning.attribution import product_effects
 from tillhouse.learning.classifier import TextClassifier, language_detector, sentiment_classifier
 from tillhouse.learning.lexicon import candidate_terms
+from tillhouse.learning.profiles import language_profiles
 from tillhouse.queries.dataset import Dataset
 from tillhouse.scratch import materialize
 
@@ -34,6 +35,11 @@ def learn_lexicon_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidate_terms(data.table("labelled_comments"), data.table("sentiment_lexicon"))
 
 
+def learn_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trigram profiles for language detection, built from the labelled comments."""
+    return language_profiles(Dataset(spark, data_dir).table("labelled_comments"))
+
+
 def forecast_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast four weeks of daily revenue per country, beside a simple baseline and what really happened."""
     data = Dataset(spark, data_dir)

@@ -34,7 +34,7 @@ from tillhouse.text.sentiment import (
 QUESTION_STEP = 0.18
 MANY_QUESTIONS_STEP = 0.96
 INSISTENCE_FACTOR = 1.25
-DAMPENER_STEP = -0.293
+DEGREE_STEP = 0.293
 
 # Phrases whose valence replaces that of a rated word that starts, ends or closely follows them.
 IDIOMS = {
@@ -50,6 +50,20 @@ IDIOMS = {
 }
 DAMPENING_PHRASES = ("just enough", "kind of", "sort of")
 
+# The words of degree and negation that the rule set knows, besides those of the caller's lexicon.
+INTENSIFIERS = """
+    absolutely amazingly awfully completely considerably decidedly deeply enormously entirely especially exceptionally
+    extremely fabulously fully greatly highly hugely incredibly intensely majorly more most particularly purely quite
+    really remarkably so substantially thoroughly totally tremendously unbelievably unusually utterly very
+""".split()
+DAMPENERS = """
+    almost barely hardly kinda less little marginally occasionally partly scarcely slightly somewhat sorta
+""".split()
+NEGATORS = """
+    aint arent cannot cant couldnt despite didnt doesnt dont hadnt hasnt havent isnt neither never none nope nor not
+    nothing nowhere rarely seldom shouldnt wasnt werent without wont wouldnt
+""".split()
+
 # Valences that a lexicon of plain opinion words lacks: emoticons, emoji, the words in common emoji names, and the
 # words that idioms hinge on. A term of the caller's lexicon always takes precedence.
 SUPPLEMENT = {
@@ -86,10 +100,16 @@ def score_texts_fully(texts: DataFrame, lexicon: DataFrame, supplement: Mapping[
 
 
 def _with_supplement(lexicon: DataFrame, supplement: Mapping[str, float]) -> DataFrame:
-    terms = pa.table({"term": pa.array(supplement, pa.string()), "weight": pa.array(supplement.values(), pa.float64())})
-    extra = lexicon.sparkSession.createDataFrame(terms).join(lexicon, "term", "left_anti")
+    entries = {
+        **dict.fromkeys(INTENSIFIERS, ("booster", DEGREE_STEP)),
+        **dict.fromkeys(DAMPENERS, ("booster", -DEGREE_STEP)),
+        **dict.fromkeys(NEGATORS, ("negator", 0.0)),
+        **{term: ("word", float(weight)) for term, weight in supplement.items()},
+    }
+    rows = [{"term": term, "kind": kind, "weight": weight} for term, (kind, weight) in entries.items()]
+    built_in = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
     given = lexicon.selectExpr("term", "kind", "double(weight) AS weight")
-    return materialize(given.unionByName(extra.withColumn("kind", F.lit("word"))))
+    return materialize(given.unionByName(built_in.join(given, "term", "left_anti")))
 
 
 def _spell_out_emoji(text: str, rated: Mapping[str, float]) -> Column:
@@ -206,7 +226,7 @@ def _idioms() -> str:
     phrases = ", ".join(map(phrase, by_precedence))
     idiom = f"get(array_compact(transform(array({phrases}), each -> try_element_at({valences}, each))), 0)"
     pairs = map(phrase, ("term_3 term_2", "term_2 term_1"))
-    dampening = " + ".join(f"if({pair} IN {DAMPENING_PHRASES}, {DAMPENER_STEP}, 0)" for pair in pairs)
+    dampening = " + ".join(f"if({pair} IN {DAMPENING_PHRASES}, {-DEGREE_STEP}, 0)" for pair in pairs)
     return f"if({_can_modify(3)}, coalesce({idiom}, value) + {dampening}, value)"
 
 

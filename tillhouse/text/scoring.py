@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.joins import lookup_join
 from tillhouse.scratch import materialize
 from tillhouse.text.sentiment import score_texts
 from tillhouse.text.translation import in_english
@@ -18,7 +18,7 @@ Rules = Callable[[DataFrame, DataFrame], DataFrame]
 class Scorer:
     """The model tables of the chain and the rule set that rates a text.
 
-    Its methods take rows with a unique ``id`` and a non-null ``comment``.
+    Its methods take rows with a unique ``id`` and a ``comment``, and pass over those whose comment is null.
     """
 
     profiles: DataFrame
@@ -39,10 +39,10 @@ class Scorer:
         return self.rules(comment_texts(rows), self.lexicon)
 
     def for_batch(self, rows: DataFrame) -> "Scorer":
-        """A scorer with only the replies that a small batch can use, so that its cost follows the batch."""
-        wanted = comment_texts(rows).selectExpr("text AS source_text")
-        replies = narrow_to(self.replies, wanted, ["source_text"])
-        return self if replies is self.replies else replace(self, replies=materialize(replies))
+        """A scorer with only the replies that some rows can use, so that its cost follows those rows."""
+        wanted = comment_texts(rows).selectExpr("text AS source_text").distinct()
+        replies = lookup_join(self.replies, wanted, ["source_text"], "left_semi", spread_by=["reply_id"])
+        return replace(self, replies=materialize(replies))
 
 
 def comment_texts(rows: DataFrame, *keep: str) -> DataFrame:
