@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
+from tillhouse.scratch import materialize
 
 # The smallest share of rows that Spark's frequent-items summary can look for.
 _MIN_HOT_SHARE = 1e-4
@@ -47,6 +48,8 @@ def dictionary_join(words: DataFrame, dictionary: DataFrame, on: str, how: str,
     Spark probes a broadcast table about twice as fast by a long as by a string, so the key is the word's hash. The
     words themselves are compared afterwards, as a range so that they do not become part of the key again.
     """
+    if not dictionary.inputFiles():
+        dictionary = materialize(dictionary)
     if not fits_broadcast(dictionary):
         return lookup_join(words, dictionary, [on], how, [spread_by])
     same_word = F.expr(f"xxhash64({on}) = xxhash64(_entry) AND {on} >= _entry AND {on} <= _entry")
