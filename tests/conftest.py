@@ -19,6 +19,8 @@ def spark():
         "tillhouse-tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.ui.showConsoleProgress": "false",
