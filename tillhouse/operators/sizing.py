@@ -1,9 +1,7 @@
-"""Choosing a strategy from the size of a DataFrame's input files, without running a job."""
+"""Choosing a strategy from the size of a DataFrame's inputs, without running a job."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources import filesystem
-
 BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 << 20
 
@@ -11,31 +9,30 @@ DEFAULT_BROADCAST_BYTES = 8 << 20
 _THIN_BYTES_PER_CORE = 16 << 20
 # Less input than this is not worth a task of its own.
 _MIN_TASK_BYTES = 128 << 10
+# What Spark reports for a source whose size it does not know.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def input_bytes(rows: DataFrame, limit: int) -> int | None:
-    """The size of the files that ``rows`` is computed from; ``None`` if it exceeds ``limit`` or there are none."""
-    files = rows.inputFiles()
-    total = 0
-    for uri in files:
-        total += sum(filesystem.data_files(filesystem.from_spark_uri(uri)).values())
-        if total > limit:
-            return None
-    return total if files else None
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of the sources that ``rows`` is computed from, as Spark has listed them; ``None`` if it is unknown."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
+    return total if total < _UNKNOWN_BYTES else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is small enough to copy to every executor.
 
-    The bound is the size of its input files, so ``rows`` must be a filter or an aggregate of them. Materialise
+    The bound is the size of its sources, so ``rows`` must be a filter or an aggregate of them. Materialise
     anything that multiplies rows before asking.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return input_bytes(rows, limit) is not None
+    size = input_bytes(rows)
+    return size is not None and size < limit
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
@@ -44,6 +41,8 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     Dealing by a ``unique_key`` spares a later aggregate or join on that key its own shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows, cores * _THIN_BYTES_PER_CORE) or 0
+    size = input_bytes(rows) or 0
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks, *unique_key) if tasks > 1 else rows
+    if tasks <= 1 or size > cores * _THIN_BYTES_PER_CORE or not unique_key and len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(tasks, *unique_key)

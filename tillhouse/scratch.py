@@ -4,7 +4,7 @@ import atexit
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -30,17 +30,17 @@ def shared_folder(spark: SparkSession) -> str:
     return filesystem.qualify(spark, folder)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
+def new_folder(spark: SparkSession, purpose: str, outlive_scope: bool = False) -> str:
     """An unused location in the shared folder, removed when the enclosing ``scope`` or the process ends."""
     location = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    _made.get().append(location)
+    (_until_exit if outlive_scope else _made.get()).append(location)
     return location
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts their lineage and makes their true size known."""
     location = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(location)
+    rows.write.options(**(options or {})).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
