@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.scratch import materialize
 from tillhouse.shipping import ship_library
 
@@ -45,13 +44,13 @@ def with_findings(
 ) -> DataFrame:
     """Join ``findings``, keyed by ``KEY``, to the documents, and add the ``columns`` made from a finding's struct.
 
-    The findings are written out first. If they then prove small they are broadcast, and no text is shuffled.
+    The findings are written out first, so that Spark chooses the join from their true size.
     """
     name = f"finding_{uuid.uuid4().hex}"
     finding = F.col(name)
     packed = materialize(findings).select(F.struct("*").alias(name))
     same_document = [mine == finding[field] for mine, field in zip(key_columns(content), KEY, strict=True)]
-    joined = docs.join(F.broadcast(packed) if fits_broadcast(packed) else packed, same_document, how)
+    joined = docs.join(packed, same_document, how)
     return joined.withColumns(dict(columns(finding))).drop(name)
 
 
