@@ -16,6 +16,7 @@ from tillhouse.learning.classifier import language_detector
 from tillhouse.learning.forecast import forecast_revenue
 from tillhouse.queries import learning, marketing, sales
 from tillhouse.queries.dataset import Dataset
+from tillhouse.session import settings
 from tillhouse.text.language import detect_languages
 
 
@@ -89,7 +90,8 @@ def test_segments_are_tight_ordered_and_repeatable(spark, sample_dir):
     assert spend == sorted(spend)
     assert (distances.argmin(axis=1) == segment).mean() >= 0.98
     assert ((points - means[segment]) ** 2).sum() <= 0.35 * (points**2).sum()
-    assert_same_rows(learning.customer_segments(spark, sample_dir), result)
+    with settings(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(learning.customer_segments(spark, sample_dir), result)
 
 
 @pytest.mark.parametrize("prices", [[], [5], [5, 5, 9], [1] * 50 + [2, 1000, 1001]], ids=len)
@@ -115,6 +117,18 @@ def test_forecast_rows_and_baseline(spark, data_dir):
     assert all(0 <= row.forecast_revenue < float("inf") for row in result.collect())
 
 
+def test_the_forecast_learns_from_old_days_and_shrugs_off_a_spike(spark):
+    cutoff = learning.BACKTEST_CUTOFF
+    rows = [("steady", cutoff - timedelta(n), Decimal(10**6 if n == 3 else 100)) for n in range(400)]
+    rows += [("closed", cutoff - timedelta(n), Decimal(10**4)) for n in range(150, 400)]
+    rows += [("steady since", day, amount) for _, day, amount in rows[:150]]
+    rows += [("steady since", day, 5 * amount) for _, day, amount in rows[150:400]]
+    history = spark.createDataFrame(rows, "country string, sale_date date, total_amount_calc decimal(28,2)")
+    means = dict(forecast_revenue(history, cutoff).groupBy("country").avg("forecast_revenue").collect())
+    assert means["steady"] == pytest.approx(100, rel=0.1)
+    assert means["closed"] < means["steady since"] < means["steady"] - 1
+
+
 def test_the_forecast_beats_the_baseline_without_seeing_the_future(spark, sample_dir):
     cleaned, cutoff = Dataset(spark, sample_dir).silver_sales(), learning.BACKTEST_CUTOFF
     result = forecast_revenue(cleaned, cutoff)
@@ -160,9 +174,8 @@ def test_learned_profiles_hold_the_trigrams_of_their_language(spark, data_dir):
         for start in range(len(word))
     }
     rows = learning.learn_language_profiles(spark, data_dir).collect()
-    available = Counter(lang for _, lang in expected)
-    assert all(row[:2] in expected and row.weight > 0 for row in rows)
-    assert Counter(row.lang for row in rows) == {lang: min(count, 1000) for lang, count in available.items()}
+    assert sorted(row[:2] for row in rows) == sorted(expected)
+    assert all(row.weight > 0 for row in rows)
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, store, awkward_dir):

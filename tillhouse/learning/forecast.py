@@ -9,10 +9,11 @@ from tillhouse.functions.numbers import money, named
 from tillhouse.scratch import materialize
 from tillhouse.tables import Table
 
-HISTORY_WEEKS = 16
+# Every day of the history is learned from, with a weight that halves at this age.
+HALF_LIFE_WEEKS = 5
 BASELINE_WEEKS = 8
-# One mistyped quantity can dwarf a day, so a day teaches the model at most this many times a usual selling day.
-SPIKE_LIMIT = 2.5
+# One mistyped quantity can dwarf a day. Above this many times a usual selling day, a day's weight falls in proportion.
+SPIKE_SCALE = 2.5
 # The share of the fitted slope that is projected; short trends overshoot.
 TREND_DAMPING = 0.5
 # A country's own weekday factor counts for half once it rests on this many selling days, else the common one leads.
@@ -32,26 +33,29 @@ def forecast_revenue(sales: DataFrame, last_known_day: date, days: int = 28) ->
     """Forecast the ``days`` after ``last_known_day`` for each country of silver sales that has sold by then.
 
     Later sales appear only as ``actual_revenue``. ``baseline_revenue``, to compare with, is the mean of the same
-    weekday over the last eight weeks. Each country is a fixed number of daily rows, which bounds the windows.
+    weekday over the last eight weeks. A country has one row per day, so the calendar bounds the windows.
     """
     calendar = materialize(_daily_revenue(sales, last_known_day, days))
     common_pattern = (
         calendar.groupBy("weekday")
-        .agg(*named(revenue="sum(CAST(learned AS decimal(28,2)))"))
+        .agg(*named(revenue=_weighted_mean("double(revenue)")))
         .selectExpr("weekday", "coalesce(try_divide(double(revenue), double(avg(revenue) OVER ())), 1) AS common")
     )
     # The common pattern is seven rows.
     fitted = calendar.join(F.broadcast(common_pattern), "weekday").select(
         "*",
         *named(
-            level=f"avg(learned) {_COUNTRY}",
-            slope=f"regr_slope(learned, week) {_COUNTRY}",
-            weekday_level=f"avg(learned) {_COUNTRY_WEEKDAY}",
-            selling_days=f"count_if(learned > 0) {_COUNTRY_WEEKDAY}",
+            level=_weighted_mean("double(revenue)", _COUNTRY),
+            mean_week=_weighted_mean("week", _COUNTRY),
+            mean_product=_weighted_mean("week * double(revenue)", _COUNTRY),
+            mean_square=_weighted_mean("week * week", _COUNTRY),
+            weekday_level=_weighted_mean("double(revenue)", _COUNTRY_WEEKDAY),
+            selling_days=_exact_sum("if(revenue > 0, weight, 0)", _COUNTRY_WEEKDAY),
             recent=f"sum(if(week BETWEEN {-BASELINE_WEEKS} AND -1, revenue, 0)) {_COUNTRY_WEEKDAY}",
         ),
     )
-    trend = f"greatest(level + {TREND_DAMPING} * slope * (week + {(HISTORY_WEEKS + 1) / 2}), 0)"
+    slope = "coalesce(try_divide(mean_product - mean_week * level, round(mean_square - mean_week * mean_week, 6)), 0)"
+    trend = f"greatest(level + {TREND_DAMPING} * {slope} * (week - mean_week), 0)"
     own = "coalesce(try_divide(weekday_level, level), 1)"
     pattern = f"(selling_days * {own} + {PATTERN_PRIOR_DAYS} * common) / (selling_days + {PATTERN_PRIOR_DAYS})"
     return fitted.where("week >= 0").selectExpr(
@@ -69,33 +73,37 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     return forecast.rollup("country").agg(*named(actual_revenue=money("sum(actual_revenue)"), **errors))
 
 
+def _exact_sum(value: str, window: str = "") -> str:
+    """SQL for a sum of doubles that does not depend on the order of adding."""
+    return f"double(sum(CAST({value} AS decimal(38,9))) {window})"
+
+
+def _weighted_mean(value: str, window: str = "", weight: str = "weight") -> str:
+    return f"try_divide({_exact_sum(f'{weight} * {value}', window)}, {_exact_sum(weight, window)})"
+
+
 def _daily_revenue(sales: DataFrame, last_known_day: date, days: int) -> DataFrame:
-    """Every day of the history and the horizon per country. ``week`` is negative in the history."""
+    """Every day from a country's first sale to the horizon. In the history ``week`` is negative, ``weight`` not 0."""
     last_day = f"DATE '{last_known_day}'"
-    first, last = f"date_sub({last_day}, {7 * HISTORY_WEEKS - 1})", f"date_add({last_day}, {days})"
-    # Older sales only show that a country exists, so they fold into the day before the history.
-    daily = (
-        sales.where(f"sale_date <= {last}")
-        .groupBy("country", F.expr(f"greatest(sale_date, date_sub({first}, 1)) AS day"))
-        .agg(*named(revenue="sum(total_amount_calc)"))
-    )
-    countries = daily.groupBy("country").agg(
-        *named(
-            revenue_on="map_from_entries(collect_list(struct(day, revenue)))",
-            usual_day=f"median(double(revenue)) FILTER (WHERE day BETWEEN {first} AND {last_day})",
-            first_day="min(day)",
-        )
+    horizon = f"date_add({last_day}, {days})"
+    known = sales.where(f"sale_date <= {horizon}")
+    daily = materialize(known.groupBy("country", "sale_date").agg(*named(revenue="sum(total_amount_calc)")))
+    calendar = (
+        daily.groupBy("country")
+        .agg(*named(first_day="min(sale_date)"))
+        .where(f"first_day <= {last_day}")
+        .selectExpr("country", f"explode(sequence(first_day, {horizon})) AS sale_date")
     )
+    usual_day = f"expm1({_weighted_mean('log1p(revenue)', _COUNTRY, weight='if(revenue > 0, recency, 0)')})"
     return (
-        countries.where(f"first_day <= {last_day}")
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS sale_date")
-        .selectExpr("*", f"{money('try_element_at(revenue_on, sale_date)')} AS revenue")
+        calendar.join(daily, ["country", "sale_date"], "left")
         .selectExpr(
             "country",
             "sale_date",
-            "revenue",
+            f"{money('revenue')} AS revenue",
             "weekday(sale_date) AS weekday",
             f"floor((datediff(sale_date, {last_day}) - 1) / 7) AS week",
-            f"if(sale_date <= {last_day}, least(double(revenue), {SPIKE_LIMIT} * usual_day), NULL) AS learned",
+            f"if(week < 0, pow(2, (week + 1) / {HALF_LIFE_WEEKS}), 0) AS recency",
         )
+        .withColumn("weight", F.expr(f"recency * least(1, try_divide({SPIKE_SCALE} * {usual_day}, double(revenue)))"))
     )

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.words import trigrams
-from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.sizing import spread
+from tillhouse.scratch import materialize
 
 
-def language_profiles(labelled: DataFrame, grams_per_language: int = 1000) -> DataFrame:
-    """The most frequent trigrams of each ``lang`` in the training comments, as (``gram``, ``lang``, ``weight``).
+def language_profiles(labelled: DataFrame) -> DataFrame:
+    """Every trigram of each ``lang`` in the training comments, as (``gram``, ``lang``, ``weight``).
 
     A weight is ten times the logarithm of the trigram's occurrences per 10,000 of its profile. So a language with
     little training text is not outweighed by one with much.
     """
     examples = labelled.where("NOT is_holdout AND comment IS NOT NULL AND lang IS NOT NULL")
     grams = spread(examples).select("lang", F.explode(trigrams("comment")).alias("gram"))
-    counts = grams.groupBy("lang", "gram").count()
-    frequent = top_per_group(counts, ["lang"], [F.desc("count"), "gram"], grams_per_language)
-    weight = "int(ceil(10 * log1p(10000 * count / sum(count) OVER (PARTITION BY lang))))"
-    return frequent.selectExpr("gram", "lang", f"{weight} AS weight")
+    counts = materialize(grams.groupBy("lang", "gram").count())
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    weight = "int(ceil(10 * log1p(10000 * count / total))) AS weight"
+    return lookup_join(counts, totals, ["lang"], "inner", spread_by=["gram"]).selectExpr("gram", "lang", weight)

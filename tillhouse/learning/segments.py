@@ -1,17 +1,12 @@
 """Customer segments by recency, frequency and spend, found with k-means."""
 
-from functools import partial
-
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money, named
-from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.scratch import materialize
-from tillhouse.session import side_by_side
 from tillhouse.tables import Table, ddl
 
 TRAITS = ("recency_days", "num_transactions", "total_spend")
@@ -23,9 +18,11 @@ SEGMENT_MODEL = Table(
     {"segment": "int", "centre": "array<double>", "means": "array<double>", "scales": "array<double>"},
 )
 
-_STARTS_AT_ONCE = 2
-_MAX_STARTS = 20
-_POINTS_PER_TASK = 20_000
+_STARTS = 6
+_MAX_PASSES = 100
+_TOLERANCE = 0.005
+# Coordinates are added as whole multiples of this, so that the order of adding cannot change a centre.
+_STEP = 1e-6
 
 
 def buyer_traits(sales: DataFrame) -> DataFrame:
@@ -48,7 +45,7 @@ def fit_segments(buyers: DataFrame, segments: int = 4) -> DataFrame:
         f"array({', '.join(f'round(avg({log}), 9)' for log in logs)})",
         f"array({', '.join(f'coalesce(nullif(round(stddev_pop({log}), 9), 0), 1)' for log in logs)})",
     ).first()
-    centres = _find_centres(buyers, count, _point(means, scales), segments) if count else []
+    centres = _find_centres(buyers, _point(means, scales), segments) if count else []
     if centres:
         spend = buyers.groupBy(F.expr(_nearest(_point(means, scales), centres))).agg(F.avg("total_spend")).collect()
         centres = [centre for _, centre in sorted((mean_spend, centres[index]) for index, mean_spend in spend)]
@@ -81,34 +78,46 @@ def _nearest(point: list[str], centres: list[list[float]]) -> str:
     return f"array_min(array({ranked})).index"
 
 
-def _find_centres(buyers: DataFrame, count: int, point: list[str], segments: int) -> list[list[float]]:
-    """The best of a few seeded runs, preferring those that leave no segment empty.
+def _find_centres(buyers: DataFrame, point: list[str], segments: int) -> list[list[float]]:
+    """The best of a few runs of Lloyd's algorithm, preferring those that leave no segment empty.
 
-    Starts are drawn evenly from the distinct points. Drawing by distance would tend to spend a whole segment on one
-    shared account. The points are laid out in a fixed order, so that a seed always draws the same ones.
+    The starts are the distinct points with the lowest hashes, so nothing depends on how the rows are laid out. Drawing
+    them by distance would tend to spend a whole segment on one shared account. All runs share each pass over the data.
     """
-    points = (
+    points = materialize(
         buyers.groupBy(*TRAITS)
-        .agg(*named(weight="double(count(*))"))
-        .repartition(min(1 + count // _POINTS_PER_TASK, shuffle_partitions(buyers.sparkSession)), *TRAITS)
-        .sortWithinPartitions(*TRAITS)
-        .select("weight", array_to_vector(F.expr(f"array({', '.join(point)})")).alias("features"))
+        .agg(*named(weight="count(*)"))
+        .selectExpr("weight", f"xxhash64({', '.join(TRAITS)}) AS draw", f"array({', '.join(point)}) AS point")
     )
-    few = points.take(segments + 1)
-    if len(few) <= segments:
-        return [row.features.toArray().tolist() for row in few]
-
-    def run(seed: int) -> tuple[int, float, list[list[float]]]:
-        kmeans = KMeans(k=segments, initMode="random", seed=seed, weightCol="weight", maxIter=200, tol=0.002)
-        model = kmeans.fit(points)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-        empty = model.summary.clusterSizes.count(0)
-        return empty, round(model.summary.trainingCost / count, 9), centres
-
-    runs = []
-    for first_seed in range(0, _MAX_STARTS, _STARTS_AT_ONCE):
-        seeds = range(first_seed, first_seed + _STARTS_AT_ONCE)
-        runs += side_by_side(buyers.sparkSession, [partial(run, seed) for seed in seeds])
-        if min(runs)[0] == 0:
+    drawn = [row.point for row in points.orderBy("draw", "point").take(_STARTS * segments)]
+    if len(drawn) <= segments:
+        return drawn
+    centres = np.resize(drawn, (_STARTS, segments, len(TRAITS)))
+    for _ in range(_MAX_PASSES):
+        sizes, sums = _totals_by_centre(points, centres)
+        before, centres = centres, np.where(sizes[..., None] > 0, sums / np.maximum(sizes, 1)[..., None], centres)
+        # The points have mean 0, so the run whose centres lie farthest out leaves the least squared distance.
+        best = np.lexsort((-(sizes * (centres**2).sum(2)).sum(1), (sizes == 0).sum(1)))[0]
+        if np.abs(centres[best] - before[best]).max() < _TOLERANCE:
             break
-    return min(runs)[2]
+    return centres[best].tolist()
+
+
+def _totals_by_centre(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per run and centre, the number of buyers nearest to it and the sums of their coordinates."""
+    runs, segments, axes = centres.shape
+
+    def distance(centre: int) -> str:
+        at = (f"centres[(run * {segments} + {centre}) * {axes} + {axis}]" for axis in range(axes))
+        return " + ".join(f"pow(point[{axis}] - {value}, 2)" for axis, value in enumerate(at))
+
+    found = (
+        points.withColumns({"centres": F.lit(centres.ravel()), "run": F.expr(f"explode(sequence(0, {runs - 1}))")})
+        .withColumn("distances", F.expr(f"array({', '.join(map(distance, range(segments)))})"))
+        .groupBy("run", F.expr("array_position(distances, array_min(distances)) - 1"))
+        .agg(F.sum("weight"), *(F.expr(f"sum(weight * bigint(point[{axis}] / {_STEP}D))") for axis in range(axes)))
+    )
+    sizes, sums = np.zeros((runs, segments)), np.zeros(centres.shape)
+    for run, centre, size, *coordinates in found.collect():
+        sizes[run, centre], sums[run, centre] = size, np.array(coordinates) * _STEP
+    return sizes, sums
