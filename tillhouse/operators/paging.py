@@ -1,5 +1,8 @@
 """Browsing an ordered table one page at a time."""
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,8 +11,9 @@ from tillhouse.operators.ordering import Order, number_rows
 DEFAULT_LIMIT = 50
 MAX_LIMIT = 500
 
-# A top-k holds offset + limit rows in each task; deeper pages are found by numbering the table instead.
+# A top-k holds offset + limit rows in each task; for a deeper page, most earlier rows are first counted away.
 DEEP_OFFSET = 10_000
+_RANGES_PER_COUNT = 4096
 
 
 def page(
@@ -24,12 +28,15 @@ def page(
         raise ValueError(f"limit must be between 0 and {max_limit}, not {limit}")
     if offset < 0:
         raise ValueError(f"offset must not be negative, not {offset}")
-    if offset > DEEP_OFFSET:
-        wanted = F.col("row_no").between(offset + 1, offset + limit)
-        return number_rows(rows, order).where(wanted).orderBy("row_no")
+    skip = offset
+    if skip > DEEP_OFFSET and len(order) == 1 and isinstance(order[0], str) and (order[0], "bigint") in rows.dtypes:
+        rows, skip = _narrow_by_counts(rows, order[0], offset, limit)
+    if skip > DEEP_OFFSET:
+        numbered = number_rows(rows, order).where(F.col("row_no").between(skip + 1, skip + limit))
+        return numbered.withColumn("row_no", F.col("row_no") + (offset - skip)).orderBy("row_no")
     # The window sees only the page itself, at most max_limit rows.
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint") + offset
-    return rows.orderBy(*order).offset(offset).limit(limit).select(place.alias("row_no"), "*")
+    return rows.orderBy(*order).offset(skip).limit(limit).select(place.alias("row_no"), "*")
 
 
 def where_given(rows: DataFrame, **filters: str | None) -> DataFrame:
@@ -38,3 +45,20 @@ def where_given(rows: DataFrame, **filters: str | None) -> DataFrame:
         if value:
             rows = rows.where(F.col(name) == value)
     return rows
+
+
+def _narrow_by_counts(rows: DataFrame, key: str, skip: int, limit: int) -> tuple[DataFrame, int]:
+    """A range of a never-null id that holds the page, and the rows to skip in it. Only the id column is read."""
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    span = 0 if lowest is None else highest - lowest
+    while skip > DEEP_OFFSET and span:
+        span //= _RANGES_PER_COUNT
+        shift = span.bit_length()
+        counts = sorted(rows.groupBy(F.shiftright(key, shift)).count().collect())
+        ends = list(accumulate(count for _, count in counts))
+        first, last = bisect_right(ends, skip), min(bisect_right(ends, skip + limit), len(ends) - 1)
+        if first == len(ends):
+            return rows.limit(0), 0
+        rows = rows.where(F.col(key).between(counts[first][0] << shift, ((counts[last][0] + 1) << shift) - 1))
+        skip -= ends[first] - counts[first][1]
+    return rows, skip

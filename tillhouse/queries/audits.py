@@ -6,6 +6,7 @@ from tillhouse.operators.sizing import spread
 from tillhouse.plans.quarantine import QUARANTINED_SALES, refresh_quarantine
 from tillhouse.queries.dataset import Dataset
 from tillhouse.reports import operations, quality
+from tillhouse.scratch import materialize
 from tillhouse.sources.drop_folder import FEEDBACKS
 from tillhouse.sources.feedback_files import parse_feedback_files
 from tillhouse.sources.pushes import accepted_records, check_pushes
@@ -38,7 +39,8 @@ def amount_discrepancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose price is off from the product's usual one by more than a factor of ten."""
-    return quality.price_outliers(Dataset(spark, data_dir).silver_sales())
+    prices = Dataset(spark, data_dir).silver_sales().select("source_id", "product", "unit_price", "total_amount_calc")
+    return quality.price_outliers(materialize(prices))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.layers.gold import sales_by_month, sales_by_product
+from tillhouse.layers.silver import VALID_SALE, tidy_sales
 from tillhouse.queries.dataset import Dataset
 from tillhouse.reports import sales, sketches
 from tillhouse.scratch import materialize
@@ -62,7 +63,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the buyers per month and country, and estimate every roll-up from the stored sketches."""
     data = Dataset(spark, data_dir)
     store = data.new_store()
-    store.save(sketches.BUYER_SKETCHES, sketches.buyer_sketches(data.silver_sales()))
+    # Repeated sales cannot change a distinct count, so they are not shuffled out first.
+    store.save(sketches.BUYER_SKETCHES, sketches.buyer_sketches(tidy_sales(data.sales().where(VALID_SALE))))
     return sketches.distinct_buyers(store.read(sketches.BUYER_SKETCHES))
 
 

@@ -37,13 +37,13 @@ def revenue_by(monthly: DataFrame, *dimensions: str) -> DataFrame:
 def dashboard_totals(sales: DataFrame) -> DataFrame:
     """The measures and exact distinct buyers for every combination of month, country and product filters.
 
-    A null means "all". Buyers cannot be added up, so only they are carried through all eight combinations. The
-    measures are rolled up from their finest groups.
+    A null means "all". Sales are added up per buyer and finest group, which bounds even a shared account by the number
+    of such groups. With each buyer in one partition, the eight combinations are then deduplicated in place.
     """
     dimensions = ["month_no", "country", "product"]
     totals = ["total_revenue", "total_quantity", "price_total", "num_transactions"]
     dated = sales.withColumn("month_no", month_number("sale_date"))
-    finest = dated.groupBy(*dimensions).agg(
+    finest = dated.groupBy(*dimensions, "username").agg(
         *named(
             total_revenue="sum(total_amount_calc)",
             total_quantity="sum(quantity)",
@@ -51,17 +51,14 @@ def dashboard_totals(sales: DataFrame) -> DataFrame:
             num_transactions="count(*)",
         )
     )
-    measures = finest.cube(*dimensions).agg(*sums(*totals))
-
     hidden = [f"if(bit_get(subset, {bit}) = 0, {name}, NULL) AS {name}" for bit, name in enumerate(dimensions)]
-    buyers = (
-        dated.selectExpr("*", f"explode(sequence(0, {2 ** len(dimensions) - 1})) AS subset")
-        .selectExpr(*hidden, "username")
-        .distinct()
-        .groupBy(*dimensions)
-        .agg(F.count("*").alias("buyers"))
+    per_buyer = (
+        finest.repartition("username")
+        .selectExpr("*", f"explode(sequence(0, {2 ** len(dimensions) - 1})) AS subset")
+        .groupBy(*map(F.expr, hidden), "username")
+        .agg(*sums(*totals))
     )
-    both = measures.unionByName(buyers, allowMissingColumns=True).groupBy(*dimensions).agg(*sums(*totals, "buyers"))
+    both = per_buyer.groupBy(*dimensions).agg(*sums(*totals), F.count("*").alias("buyers"))
     return both.select(
         month_text("month_no").alias("sale_month"),
         "country",
