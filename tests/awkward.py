@@ -58,6 +58,8 @@ REPLIES = [
     (7, "12", "great"),
     (2**40, "très mauvais", " VERY bad "),
 ]
+NEW_REPLIES = [(1, "mauvais", "good"), (2, "mauvais", "bad"), (3, "très bon", "very good !"), (4, "good", "bad")]
+NEW_REPLIES += [(5, "très mauvais", " VERY bad "), (6, "mauvais", None)]
 
 
 def feedback_json(username="ann", feedback_date="2026-03-01", campaign_id="C1", comment="good", **more) -> str:
@@ -178,8 +180,22 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         (pick(COMMENTS), pick(["en", "fr", None]), pick(["positive", "negative", "neutral", None]), pick(range(5)) == 0)
         for _ in range(600)
     ]
+    later = [NOON + timedelta(days) for days in (30, 31)]
+    redelivered = [
+        ("sales0.csv", later[0], sales_texts[0]),
+        ("sales0.csv", later[1], sales_texts[0]),
+        ("sales1.csv", later[0], ""),
+        ("sales3.csv", later[0], sales_csv(SALE)),
+        ("_early_sales.csv", datetime(2001, 1, 1), sales_csv(SALE, 'a,"unclosed')),
+        ("sales_campaign_product0.csv", later[0], "campaign_id,product\nC5,Wings\nC4,Strips\nc1,Wings\nC3,Wings"),
+        ("batch0.json", later[0], json_text([feedback() for _ in range(60)])),
+        ("batch0.json", later[1], feedback_texts[0]),
+        ("old/batch.json", later[1], "[]"),
+    ]
     return write_dataset(
         folder,
+        redelivered_files=redelivered,
+        new_translation_replies=NEW_REPLIES,
         bronze_sales=with_ids(sales),
         bronze_feedback=with_ids([feedback() for _ in range(400)]),
         bronze_campaign_product=with_ids([(pick(CAMPAIGNS), pick(PRODUCTS)) for _ in range(12)]),

@@ -8,7 +8,7 @@ from tests.support import write_dataset
 from tillhouse.operators.sizing import BROADCAST_SETTING
 from tillhouse.queries.dataset import Dataset
 from tillhouse.session import settings, start_session
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import SMALL_PART_SETTING, Store
 from tillhouse.text.scoring import Scorer
 
 
@@ -32,6 +32,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample datasets")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -42,9 +44,10 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths of tables too large to broadcast, with every shuffle left in several partitions."""
+    """Take the paths of tables too large to broadcast or leave unpartitioned, with no shuffle coalesced."""
     large = {
         BROADCAST_SETTING: "0",
+        SMALL_PART_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
@@ -61,12 +64,12 @@ _THOROUGH = [pytest.param(name, marks=pytest.mark.thorough) for name in ("sample
 
 
 @pytest.fixture(params=["awkward", *_THOROUGH])
-def data_dir(request, data_root, tmp_path) -> str:
+def data_dir(request, tmp_path) -> str:
     """An exported dataset: awkward rows treated as if they were large, the sample, other awkward rows, or none."""
     if request.param == "reshuffled":
         return write_awkward_dataset(tmp_path / "other rows", seed=2)
     if request.param == "sample":
-        return str(data_root / "sf0.01")
+        return str(request.getfixturevalue("data_root") / "sf0.01")
     if request.param == "empty":
         return write_dataset(tmp_path / "empty")
     request.getfixturevalue("as_if_large")

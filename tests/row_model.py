@@ -174,12 +174,16 @@ class Deployment:
         for gram, lang, weight in read_table(folder, "language_profiles"):
             self.profiles[gram][lang] = weight
         self.score = cache(self._score)
+        # The (folder, name, time, text) that the loads take, in order.
+        self.dropped = [("csv", *file) for file in sorted(read_table(folder, "csv_files"))]
+        self.dropped += [("feedbacks", *file) for file in sorted(read_table(folder, "feedback_files"))]
+        later = sorted(read_table(folder, "redelivered_files"))
+        self.redelivered = [("feedbacks" if file[0].endswith(".json") else "csv", *file) for file in later]
 
     def files(self, table: str) -> dict[str, Verdict]:
-        folder, source = ("feedbacks", "feedback_files") if table == "feedback" else ("csv", "csv_files")
         return {
             name: read_feedback_file(text) if table == "feedback" else read_csv(text, table)
-            for name, _, text in sorted(read_table(self.folder, source))
+            for folder, name, _, text in self.dropped
             if route(folder, name) == table
         }
 
@@ -250,7 +254,7 @@ class Deployment:
         for origin, (user, day, campaign, comment) in self.feedback.items():
             if user is not None and comment:
                 text = comment.strip(" ")
-                score = self.score(text if self.language(text) in (None, "en") else self.replies.get(text, text))
+                score = self.score(self.english(text))
                 built[origin] = (user.strip(" "), day, campaign, products.get(campaign), text, score, label(score))
         self.silver_feedback |= built
         return set(built)
@@ -294,10 +298,13 @@ class Deployment:
             "gold_feedback_by_campaign": self.gold_feedback(),
         }
 
-    def full_run(self) -> None:
+    def load_all(self) -> None:
         self.load_campaigns()
         self.load_sales()
         self.load_feedback()
+
+    def full_run(self) -> None:
+        self.load_all()
         self.build_silver_sales()
         self.build_silver_feedback()
         without_campaign = sum(row[2] is None for row in self.silver_feedback.values())
@@ -327,6 +334,9 @@ class Deployment:
             rows.append((hour, len(verdicts), *rejected, len(ages), len(late), max(late, default=None)))
         return rows
 
+    def english(self, text: str) -> str:
+        return text if self.language(text) in (None, "en") else self.replies.get(text, text)
+
     def language(self, text: str) -> str | None:
         totals = Counter()
         for word in regex.findall(r"\p{L}+", text.lower()):

@@ -1,6 +1,7 @@
 """Large files, unreadable files and the archive. The contents are made up, the broken ones deliberately so."""
 
 import json
+import re
 from random import Random
 
 import pytest
@@ -10,11 +11,12 @@ from tests.awkward import BOM, ODD_JSON_TEXTS, ODD_SALES_TEXTS, SALE, feedback_j
 from tests.support import assert_same_rows, drop_folder, read_table
 from tillhouse.queries.dataset import Dataset
 from tillhouse.session import settings
+from tillhouse.sources import csv_files, json_cuts
 from tillhouse.sources.archive import archive_feedback, read_archive
 from tillhouse.sources.csv_files import parse_sales_files
 from tillhouse.sources.drop_folder import CSV, FEEDBACKS
 from tillhouse.sources.feedback_files import parse_feedback_files
-from tillhouse.sources.pieces import PIECE_SETTING
+from tillhouse.sources.pieces import PIECE_SETTING, read_pieces
 
 
 def damaged(text: str, random: Random, characters: str) -> str:
@@ -50,9 +52,11 @@ def test_cut_csv_files_read_like_whole_ones(spark, tmp_path, piece_bytes):
 def test_cut_json_files_read_like_whole_ones(spark, tmp_path, piece_bytes):
     random = Random(piece_bytes)
     records = [feedback_json(comment=comment) for comment in ("]", "[{", '},{"a":', "\\", '"', None)]
+    records.append('{"event-id": [1, 2], ' + feedback_json()[1:])
     records.append(feedback_json(tags=[{"a": 1}, {"b": [{}, {"c": 2}]}]).replace("ann", "zoë"))
     long_texts = ["[" + random.choice([",", " ,\r\n "]).join(random.choices(records, k=25)) + "]" for _ in range(10)]
     texts = [*long_texts, long_texts[0] * 2, f'{{"rows": {long_texts[0]}}}', f"[{long_texts[0]}]", *ODD_JSON_TEXTS]
+    texts += [damaged(f'{{"rows": {long_texts[0]}}}', random, '"[]{},:') for _ in range(15)]
     texts += [damaged(random.choice(long_texts), random, '"[]{},\\') for _ in range(60)]
     files = {f"{number}.json": text for number, text in enumerate(texts)}
     with settings(spark, {PIECE_SETTING: str(piece_bytes)}):
@@ -61,6 +65,29 @@ def test_cut_json_files_read_like_whole_ones(spark, tmp_path, piece_bytes):
     assert_parsed_as(parsed, {name: row_model.read_feedback_file(text) for name, text in files.items()})
 
 
+def test_no_piece_grows_with_its_file(spark, tmp_path):
+    array = "[" + ",".join(['{"event-id": 1, ' + feedback_json()[1:]] * 300) + "]"
+    texts = {"a.json": array, "b.json": f'{{"rows": {array}}}', "c.json": '["' + array}
+    sales = {"sales_a.csv": sales_csv(SALE, '"', *[SALE] * 999), "sales_b.csv": sales_csv('"', *[SALE] * 999, '"x')}
+    with settings(spark, {PIECE_SETTING: "1000"}):
+        drop = drop_folder(spark, tmp_path / "json", FEEDBACKS, texts).contents()
+        assert read_pieces(drop, "feedback", json_cuts.SPLITTING).where("length(text) > 1200").isEmpty()
+        verdicts = parse_feedback_files(drop).verdicts().select("reason", "record_count")
+        assert_same_rows(verdicts, [(None, 300), ("not_array", 0), ("not_json", 0)])
+        drop = drop_folder(spark, tmp_path / "csv", CSV, sales).contents()
+        assert read_pieces(drop, "sales", csv_files.SPLITTING).where("length(text) > 1200").isEmpty()
+        verdicts = parse_sales_files(drop).verdicts().select("reason", "first_bad_record")
+        assert_same_rows(verdicts, [("bad_record", 2), ("bad_record", 1)])
+
+
+def test_ordinary_files_are_read_by_spark_alone(spark, tmp_path, capsys):
+    files = {"sales (1).csv": sales_csv(SALE), "sales.csv": "", "day=1/sales (1).csv": sales_csv(SALE)}
+    verdicts = parse_sales_files(drop_folder(spark, tmp_path / "é [drop] 5%", CSV, files).contents()).verdicts()
+    verdicts.explain()
+    assert "binaryFile" in (plan := capsys.readouterr().out) and not re.search("Python|Arrow", plan)
+    assert_same_rows(verdicts.select("reason", "record_count"), [(None, 1), ("empty", 0)])
+
+
 def test_a_file_that_cannot_be_read_fails_alone(spark, tmp_path):
     good = sales_csv(SALE.replace("ann", "zoë"))
     files = {"sales_good.csv": good, "sales_gone.csv": good, "sales_latin.csv": good.encode("latin-1")}

@@ -1,6 +1,7 @@
 """Failures, restarts and reruns of the batch jobs, on made-up files."""
 
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.awkward import SALE, feedback_json, sales_csv
 from tests.support import assert_same_rows, drop_folder
 from tillhouse import cli
-from tillhouse.plans import builds, loads
+from tillhouse.plans import builds, loads, refresh, translations
 from tillhouse.plans.full_run import run_all
 from tillhouse.plans.intake import PUSH_RECEIPTS, ingest_pushes
 from tillhouse.plans.translations import TRANSLATION_REPLIES, request_translations
@@ -24,8 +25,11 @@ from tillhouse.tables import (
     INGESTION_LOG,
     SALES,
     SILVER_FEEDBACK,
+    SILVER_SALES,
+    ddl,
 )
 from tillhouse.text.translation import translate
+from tillhouse.text.translator import Translator
 
 
 class PowerCut(BaseException):
@@ -81,20 +85,49 @@ def test_a_load_that_was_left_open_is_followed_by_new_builds(store, folders, sco
     assert (store.read(SALES).count(), store.read(GOLD_FEEDBACK_BY_CAMPAIGN).count()) == (2, 1)
 
 
-def test_keeping_scores_still_rescores_a_changed_comment(spark, store, scorer, tmp_path):
+def test_a_refresh_scores_only_what_changed_and_keeps_ids_and_stamps(spark, store, scorer, tmp_path):
     def load(**comments: str) -> None:
-        records = ",".join(feedback_json(user, comment=comment) for user, comment in comments.items())
-        folder = drop_folder(spark, tmp_path / "drop", FEEDBACKS, {"a.json": f"[{records}]"})
+        records = (feedback_json(user, campaign_id=user, comment=comment) for user, comment in comments.items())
+        folder = drop_folder(spark, tmp_path / "drop", FEEDBACKS, {"a.json": f"[{','.join(records)}]"})
         loads.feedback_files(folder.contents()).run(store).or_raise()
 
-    store.create(CAMPAIGN_PRODUCT)
-    load(ann=" good", bo="good")
-    builds.silver_feedback(scorer).run(store).or_raise()
-    load(bo="great", cy="good")
+    def stored() -> list[dict]:
+        tables = (SILVER_FEEDBACK, GOLD_FEEDBACK_BY_CAMPAIGN)
+        return [{row.campaign_id: row for row in store.read(table).collect()} for table in tables]
+
+    load(di="", ann=" good", bo="good", ed="good")
+    refresh.feedback_step(store, scorer).run(store).or_raise()
+    before = stored()
+    load(ann=" good", bo="great", cy="good", di="good", ed="")
     contrary = replace(scorer, lexicon=scorer.lexicon.withColumn("weight", -F.col("weight")))
-    builds.silver_feedback(contrary, keep_scores=True).run(store).or_raise()
-    labels = store.read(SILVER_FEEDBACK).select("username", "sentiment_label")
-    assert_same_rows(labels, [("ann", "positive"), ("bo", "negative"), ("cy", "negative")])
+    refresh.feedback_step(store, contrary).run(store).or_raise()
+    after = stored()
+    refresh.feedback_step(store, contrary).run(store).or_raise()
+
+    assert stored() == after
+    assert {user for user, row in after[0].items() if row.sentiment_label == "negative"} == {"bo", "cy", "di"}
+    for old, new in zip(before, after, strict=True):
+        assert (new["ann"], new["ed"], new["bo"].id) == (old["ann"], old["ed"], old["bo"].id)
+        assert len({new["cy"].id, new["di"].id} - set(range(max(row.id for row in old.values()) + 1))) == 2
+    entries = store.read(INGESTION_LOG).where("file_name IN ('silver', 'gold')").orderBy("id")
+    assert [row.rows_inserted for row in entries.collect()] == [3, 3, 3, 3, 0, 0]
+
+
+def test_silver_ids_grow_no_faster_than_bronze_ids(spark, store):
+    store.create(SALES)
+    for number in range(1, 4):
+        sale = (number << 60, "ann", date(2026, 1, number), "x", "y", 1, Decimal(1), None)
+        store.transact(lambda txn: txn.append(SALES, spark.createDataFrame([sale], ddl(SALES.columns))))
+        builds.silver_sales().run(store).or_raise()
+    assert_same_rows(store.read(SILVER_SALES).select("id"), store.read(SALES).select("id"))
+
+
+def test_named_files_load_whatever_their_name_and_a_missing_one_fails_alone(spark, store, tmp_path):
+    drop_folder(spark, tmp_path, CSV, {"old/till.bak": sales_csv(SALE), "sales.csv": sales_csv(SALE)})
+    report = loads.load_named_files(store, SALES, [f"{tmp_path}/{name}" for name in ("gone", "old", "old/till.bak")])
+    logged = [(row.file_name, row.status) for row in sorted(report.log.collect())]
+    assert logged == [("gone", "FAILED"), ("old", "FAILED"), ("till.bak", "SUCCESS")]
+    assert store.read(SALES).count() == 1
 
 
 def test_a_failed_build_keeps_its_table_and_the_run_goes_on(spark, store, folders, scorer, tmp_path):
@@ -183,7 +216,8 @@ def test_the_service_gets_each_untranslated_text_once_and_errors_fall_back(spark
     store.adopt(TRANSLATION_REPLIES, f"{awkward_dir}/translation_replies.parquet")
     comments = ["mauvais", "mauvais", "très", "mais non", "très bon", "good food", "12"]
     texts = spark.createDataFrame(list(enumerate(comments)), "id bigint, text string")
-    sent = [request_translations(store, texts, scorer.profiles, service, connections=1, max_attempts=3) for _ in "1234"]
+    translator = Translator(service, connections=1, first_pause_seconds=0)
+    sent = [request_translations(store, texts, scorer, translator, max_attempts=3) for _ in "1234"]
     assert sent == [3, 1, 1, 0]
 
     replies = store.read(TRANSLATION_REPLIES)
@@ -192,12 +226,55 @@ def test_the_service_gets_each_untranslated_text_once_and_errors_fall_back(spark
     assert english == ["<mauvais>", "<mauvais>", "<très>", "mais non", "very good!", "good food", "12"]
 
 
+@pytest.mark.parametrize("text", ["très bon. " * 2000, "très  bon\n" * 2000, "bon-" * 5000, "o" * 20_000], ids=len)
+def test_a_long_text_is_translated_in_pieces(text):
+    def service(texts):
+        assert max(map(len, texts)) <= 5000
+        return [each.replace("bon", "good") for each in texts]
+
+    assert list(Translator(service).replies([text])) == [(text, text.replace("bon", "good"))]
+
+
+def test_an_outage_costs_a_few_calls_with_growing_pauses(monkeypatch):
+    pauses = []
+    monkeypatch.setattr("time.sleep", pauses.append)
+
+    def service(_texts):
+        raise ConnectionError
+
+    replies = list(Translator(service, patience=4).replies(map(str, range(1000))))
+    assert (replies, pauses) == ([(str(number), None) for number in range(50)], [0.25, 0.5, 1])
+
+
+def test_replies_survive_a_crash_midway(spark, store, scorer, monkeypatch):
+    texts = spark.range(20).selectExpr("id", "'très bon ' || id AS text")
+    translator, save = Translator(lambda some: some, connections=1), translations.save_replies
+
+    def save_and_die(*arguments):
+        save(*arguments)
+        raise PowerCut
+
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(translations, "save_replies", save_and_die)
+        request_translations(store, texts, scorer, translator, texts_per_commit=12)
+    assert 8 <= request_translations(store, texts, scorer, translator) < 20
+    assert store.read(TRANSLATION_REPLIES).count() == scorer.replies.count() + 20
+
+
+def test_a_new_foreign_comment_is_scored_from_its_translation_in_the_same_run(spark, store, folders, scorer, tmp_path):
+    drop_folder(spark, tmp_path / "feedbacks", FEEDBACKS, {"b.json": f"[{feedback_json(comment='très très')}]"})
+    run_all(store, *folders, scorer, Translator(lambda texts: ["very bad"] * len(texts))).or_raise()
+    assert store.read(SILVER_FEEDBACK).first().sentiment_label == "negative"
+
+
 def test_the_command_line_runs_the_job_and_reads_the_result(spark, store, folders, awkward_dir, tmp_path, capsys):
     def call(*arguments: str) -> int:
         return cli.main(["--store", store.root, *arguments])
 
     assert call("gold") == 1
     assert call("run", "--csv", folders[0].location, "--feedback", folders[1].location, "--models", awkward_dir) == 0
+    assert call("load", "sales", f"{folders[0].location}/sales_1.csv") == 0
+    assert call("refresh", "--models", awkward_dir, "--translator", "builtins:list") == 0
     assert call("monthly-sales", "--country", "Brevonne") == 0
     assert "Wings" in capsys.readouterr().out
     assert call("--output", str(tmp_path / "ranked"), "report", "rank-campaigns") == 0

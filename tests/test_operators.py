@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from tillhouse.operators import paging
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup_join, prune_for
+from tillhouse.operators.joins import lookup_join, narrow_to
 from tillhouse.operators.merge import fill_ids, unseen, upsert
 from tillhouse.operators.ordering import exact_quantile, number_rows, running_total
 from tillhouse.operators.ridge import solve_ridge
@@ -38,21 +38,23 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, as_if_large, skewed):
     assert max(row.size for row in sizes) < 1000
 
 
-def test_only_small_files_count_as_broadcastable(spark, skewed):
+def test_only_inputs_known_to_be_small_count_as_broadcastable(spark, skewed):
     stored = materialize(skewed)
     assert fits_broadcast(stored.groupBy("key").count())
-    assert not fits_broadcast(skewed)
+    assert not fits_broadcast(skewed.rdd.toDF(skewed.schema))
     with settings(spark, {BROADCAST_SETTING: "100"}):
         assert not fits_broadcast(stored)
 
 
-@pytest.mark.parametrize("column", ["id", "day"])
-@pytest.mark.parametrize(("batch_rows", "kept"), [(0, 0), (10, 10), (1500, 2999)])
-def test_pruning_keeps_a_batchs_values_or_their_range(spark, as_if_large, column, batch_rows, kept):
-    table = materialize(spark.range(6000).selectExpr("id", "date_add(DATE '1580-01-01', int(id)) AS day"))
-    batch = table.where(f"pmod(id, 2) = 0 AND id < {2 * batch_rows}")
-    pruned = prune_for(table, batch, [column])
-    assert (pruned.count(), batch.subtract(pruned).count()) == (kept, 0)
+@pytest.mark.parametrize(("limit", "kept"), [(1 << 20, 50), (4000, 50), (0, 60_000)], ids=["keys", "hashes", "none"])
+def test_narrowing_drops_unrelated_rows_without_a_shuffle(spark, capsys, limit, kept):
+    table = materialize(spark.range(60_000).selectExpr("id", "sha2(string(id), 512) AS text"))
+    batch = materialize(table.where("id % 1200 = 0").coalesce(1))
+    with settings(spark, {BROADCAST_SETTING: str(limit)}):
+        narrowed = narrow_to(table, batch, ["id", "text"])
+    narrowed.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert (narrowed.count(), batch.subtract(narrowed).count()) == (kept, 0)
 
 
 def test_number_rows_is_dense_across_partitions(as_if_large, skewed):
@@ -84,6 +86,13 @@ def test_pages_join_up_at_any_depth(spark):
     assert paging.page(rows, ["id"], limit=0).count() == 0
 
 
+def test_a_deep_page_of_uneven_ids_writes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(paging, "number_rows", None)
+    rows = spark.range(90_000).selectExpr("if(id < 5, (id - 5) * 1000000000000000L, id * id) AS id")
+    expected = [(n + 1, n * n) for n in range(89_980, 90_000)]
+    assert [tuple(row) for row in paging.page(rows, ["id"], offset=89_980).collect()] == expected
+
+
 @pytest.mark.parametrize("request_", [{"limit": 501}, {"limit": -1}, {"offset": -1}])
 def test_pages_out_of_range_are_refused(spark, request_):
     with pytest.raises(ValueError):

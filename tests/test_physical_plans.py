@@ -1,11 +1,17 @@
 """The shapes that keep the main plans cheap at scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
+from tillhouse.layers import silver
+from tillhouse.operators.joins import hot_keys
+from tillhouse.operators.sizing import BROADCAST_SETTING
 from tillhouse.queries import marketing, pages, sales
 from tillhouse.queries.dataset import Dataset
+from tillhouse.scratch import materialize
+from tillhouse.session import settings
 
 
 @pytest.fixture
@@ -29,6 +35,22 @@ def test_scoring_stays_in_the_jvm(spark, awkward_dir, plan_of):
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian|SinglePartition", plan)
 
 
+def test_large_feedback_is_scanned_twice_and_shuffled_twice(spark, awkward_dir, scorer, plan_of, monkeypatch):
+    many = materialize(spark.range(20_000).selectExpr("id", "sha(string(id)) AS key", "'x' AS value"))
+    large = replace(scorer, replies=many.toDF(*scorer.replies.columns))
+    feedback, searches = Dataset(spark, awkward_dir).feedback(), []
+    monkeypatch.setattr(silver, "hot_keys", lambda *arguments: searches.append(1) or hot_keys(*arguments))
+    monkeypatch.setattr("tillhouse.operators.sizing._THIN_BYTES_PER_CORE", 0)
+    with settings(spark, {BROADCAST_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(silver.clean_feedback(feedback, many.toDF("id", "campaign_id", "product"), large))
+    shuffles = re.findall(r"\) Exchange\nInput .*(?:username|carried)", plan)
+    assert (len(searches), len(re.findall("ReadSchema: .*comment", plan)), len(shuffles)) == (1, 1, 2)
+
+
+def test_the_dashboard_totals_read_sales_once(spark, awkward_dir, plan_of):
+    assert plan_of(sales.sales_dashboard_totals(spark, awkward_dir)).count("ReadSchema") == 1
+
+
 def test_nothing_is_broadcast_once_it_is_too_large(spark, awkward_dir, as_if_large, plan_of):
     assert "Broadcast" not in plan_of(marketing.sentiment_by_market(spark, awkward_dir))
 

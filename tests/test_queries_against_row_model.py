@@ -1,10 +1,11 @@
 """The loads, merges, runs and streams give what applying their rules one row at a time gives."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
-from tests.row_model import Deployment, added, flat, route
+from tests.row_model import Deployment, added, flat, rounded, route
 from tests.support import assert_same_rows, read_table
 from tillhouse.queries import audits, ingestion, layers, runs, streams
 
@@ -278,3 +279,64 @@ def test_stream_feedback_files(spark, data_dir, model):
             versions[key] += 1
     expected = [(*winner, versions[key], key in stored) for key, winner in winners.items()]
     assert_same_rows(streams.stream_feedback_files(spark, data_dir), expected)
+
+
+def test_load_changed_files(spark, data_dir, model):
+    passes, versions, expected = defaultdict(list, {0: model.dropped}), Counter(), []
+    for file in model.redelivered:
+        versions[file[1]] += 1
+        passes[versions[file[1]]].append(file)
+    for number, model.dropped in sorted(passes.items()):
+        model.log = []
+        model.load_all()
+        expected += [(name, number, *rest, rest[-1] == "SUCCESS") for name, *rest in model.log]
+    result = ingestion.load_changed_files(spark, data_dir)
+    assert_same_rows(result.selectExpr("* EXCEPT (error_message)", "error_message IS NULL"), expected)
+
+
+def test_load_named_files(spark, data_dir, model):
+    def routed_name(number: int, folder: str, name: str) -> str:
+        ending = "campaign_product.csv" if "campaign_product" in name else "sales.csv"
+        return f"{number}.{ending if folder == 'csv' else 'json'}"
+
+    names = {routed_name(number, *file[:2]): file[1] for number, file in enumerate(model.dropped)}
+    model.dropped = [(folder, alias, *rest) for alias, (folder, _, *rest) in zip(names, model.dropped, strict=True)]
+    model.load_all()
+    expected = [(names[alias], table, names[alias].split("/")[-1], *rest) for alias, table, *rest in model.log]
+    assert_same_rows(ingestion.load_named_files(spark, data_dir).drop("error_message"), expected)
+
+
+def test_rescore_changed_feedback(spark, data_dir, model):
+    def compared_values() -> dict:
+        return {origin: (row[4], model.english(row[4]), row[3]) for origin, row in model.silver_feedback.items()}
+
+    model.build_silver_feedback()
+    before, scores = compared_values(), {origin: row[5] for origin, row in model.silver_feedback.items()}
+    model.load_all()
+    model.replies |= {text: new for _, text, new in sorted(read_table(data_dir, "new_translation_replies")) if new}
+    built, gold, expected = model.build_silver_feedback(), model.gold_feedback(), []
+    for origin, values in compared_values().items():
+        if origin in built and values != before.get(origin):
+            changes = zip(("comment", "translation", "product"), values, before.get(origin, ()))
+            cause = next((cause for cause, new, old in changes if new != old), "new")
+            _, _, campaign, product, _, score, label = model.silver_feedback[origin]
+            group = gold.get((campaign, product), (None, None))
+            expected.append((*origin, cause, campaign, product, scores.get(origin), score, label, *group))
+    assert_same_rows(layers.rescore_changed_feedback(spark, data_dir), expected)
+
+
+def test_stream_all_sources(spark, data_dir, model):
+    model.ingest_pushes()
+    for file in sorted(model.dropped + model.redelivered, key=lambda file: (file[2], file[1])):
+        model.dropped = [file]
+        model.load_all()
+    model.build_silver_sales()
+    scores, sold = defaultdict(list), model.gold_sales_by_product()
+    for origin in model.build_silver_feedback():
+        scores[model.silver_feedback[origin][3]].append(model.silver_feedback[origin][5])
+    expected = [
+        (product, revenue, count, len(own), rounded(Fraction(sum(own)) / len(own), 8) if own else None)
+        for product in {*scores, *(product for (product,) in sold)}
+        for (revenue, _, _, count), own in [(sold.get((product,), (0, 0, 0, 0)), scores[product])]
+    ]
+    assert_same_rows(streams.stream_all_sources(spark, data_dir), expected)

@@ -2,12 +2,14 @@
 
 import math
 import time
+from decimal import Decimal
 
 import pytest
 
+from tillhouse.scratch import materialize
 from tillhouse.text.full_rules import score_texts_fully
 from tillhouse.text.language import detect_languages
-from tillhouse.text.sentiment import attach_scores, label, score_texts
+from tillhouse.text.sentiment import CARRIED, attach_scores, label, score_texts
 
 BOTH_RULE_SETS = {
     "": 0,
@@ -36,7 +38,10 @@ FULL_RULES = {
     "VERY good": 2 + 0.293 + 0.733,
     ":)": 2,
     "cold wings :-(": -2,
-    "wings\N{THUMBS DOWN SIGN}\N{THUMBS DOWN SIGN}": -4,
+    "wings\N{ANGRY FACE}\N{ANGRY FACE}": -4,
+    "hella uber good": 2 + 0.293 * 1.95,
+    "neednt be bad": -2.5 * -0.74,
+    "beating every rival": 0,
     "\N{HEAVY BLACK HEART}\N{VARIATION SELECTOR-16}": 2,
     "\N{ANGRY FACE}": -2,
     "good/bad": 0,
@@ -51,6 +56,8 @@ FULL_RULES = {
     "at least good": 2,
     "no sauce or good": 2 * -0.74,
 }
+# Made-up valences for the emoticons, emoji names and idioms above.
+MORE_WORDS = {":)": 2, ":-(": -2, "heart": 2, "angry": -2, "bomb": -2.5, "kiss": 1.5, "death": -2.5, "die": -2.5}
 
 
 def texts_of(spark, texts):
@@ -61,8 +68,11 @@ def texts_of(spark, texts):
 def test_scores(spark, scorer, rules, cases):
     sums = BOTH_RULE_SETS | cases
     texts = texts_of(spark, sums)
-    scored = attach_scores(texts, rules(texts, scorer.lexicon))
-    scores = {row.text: float(row.sentiment_score) for row in scored.collect()}
+    more = [(term, "word", Decimal(weight)) for term, weight in MORE_WORDS.items()]
+    lexicon = materialize(scorer.lexicon.union(spark.createDataFrame(more, scorer.lexicon.schema)))
+    scores = {row.text: float(row.sentiment_score) for row in attach_scores(texts, rules(texts, lexicon)).collect()}
+    carrying = rules(texts.selectExpr("*", f"struct(text) AS {CARRIED}"), lexicon)
+    assert {row[CARRIED].text: float(row.sentiment_score) for row in carrying.collect()} == scores
     assert scores == {text: round(total / math.sqrt(total * total + 15), 4) for text, total in sums.items()}
 
 

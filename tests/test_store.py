@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from tillhouse import scratch
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.sources import store as store_module
 from tillhouse.sources.store import Store, WriteConflict
-from tillhouse.tables import Table
+from tillhouse.tables import Table, ddl
 
 PEOPLE = Table("people", "silver", {"id": "bigint", "name": "string", "town": "string"}, ("id", "town"), ("name",))
 OTHER = Table("other", "silver", PEOPLE.columns)
@@ -89,17 +90,23 @@ def test_only_a_table_without_data_can_adopt_some(store, people, tmp_path):
     assert store.read(PEOPLE).count() == 1
 
 
-def test_an_update_rewrites_only_the_files_that_it_touches(spark, store, people, tmp_path):
+def test_an_update_rewrites_only_its_own_months_and_never_adopted_files(spark, store, as_if_large, tmp_path):
+    visits = Table("visits", "bronze", {"id": "bigint", "day": "date", "note": "string"}, dated_by="day")
+    rows = [(n, date(2025, 1 + n % 12, 9) if n else None, "old") for n in range(48)]
     given = tmp_path / "given"
-    spark.range(0, 30, 1, 3).selectExpr("id", "string(id) AS name", "'x' AS town").write.parquet(str(given))
+    spark.createDataFrame(rows, ddl(visits.columns)).write.parquet(str(given))
     contents = {file: file.read_bytes() for file in given.iterdir()}
-    store.adopt(PEOPLE, f"file:{given}")
-    files_before = set(store.read(PEOPLE).inputFiles())
-    with store.transaction() as txn:
-        txn.update(PEOPLE, spark.range(28, 30), people((28, "28", "moved")))
-    assert len(files_before & set(store.read(PEOPLE).inputFiles())) == 2
-    assert_same_rows(store.read(PEOPLE), [*((n, str(n), "x") for n in range(28)), (28, "28", "moved")])
-    assert store.transaction().last_id(PEOPLE) == 29
+    store.adopt(visits, f"file:{given}")
+
+    for changed in (0, 14):
+        before = set(store.snapshot(visits).parts)
+        with store.transaction() as txn:
+            old = txn.read(visits).where(f"id IN ({changed}, 47)")
+            txn.update(visits, old, old.where("id < 47").selectExpr("id", "day", "'new' AS note"))
+    assert (len(before), len(before - set(store.snapshot(visits).parts))) == (13, 1)
+    assert store.transaction().read(visits, months_of=old).count() == 4
+    assert_same_rows(store.read(visits), [(n, day, "new" if n in (0, 14) else "old") for n, day, _ in rows[:47]])
+    assert store.transaction().last_id(visits) == 47
     assert {file: file.read_bytes() for file in given.iterdir()} == contents
 
 

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import tables
 from tillhouse.learning.attribution import product_effects
 from tillhouse.operators.paging import DEFAULT_LIMIT, MAX_LIMIT, page
-from tillhouse.plans import builds, full_run
+from tillhouse.plans import builds, full_run, refresh
+from tillhouse.plans.deliveries import load_changed_files
 from tillhouse.plans.intake import ingest_pushes
+from tillhouse.plans.loads import load_named_files
 from tillhouse.plans.quarantine import refresh_quarantine
 from tillhouse.plans.steps import SUCCESS, StepResult, run_steps
+from tillhouse.plans.translations import save_replies
 from tillhouse.queries.dataset import Dataset
 from tillhouse.reports import campaigns, feedback, operations, quality, sales, sketches
 from tillhouse.session import start_session
@@ -21,6 +25,7 @@ from tillhouse.sources.drop_folder import CSV, FEEDBACKS, DropFolder
 from tillhouse.sources.pushes import PUSH_COLUMNS
 from tillhouse.sources.store import Store
 from tillhouse.streaming.files import stream_campaign_files, stream_feedback_files, stream_sales_files
+from tillhouse.streaming.platform import await_all, stream_all_sources
 from tillhouse.streaming.pushes import landed_pushes, stream_feedback_intake
 from tillhouse.streaming.sentiment import CampaignSentiment, NegativeAlerts
 from tillhouse.streaming.traffic import stream_push_traffic
@@ -38,6 +43,8 @@ from tillhouse.tables import (
 from tillhouse.text.full_rules import score_texts_fully
 from tillhouse.text.scoring import Scorer
 from tillhouse.text.sentiment import score_texts
+from tillhouse.text.translation import REPLY_COLUMNS
+from tillhouse.text.translator import Translator
 
 # A command returns the results of its steps if it ran any, or rows to show.
 Command = Callable[[Store, argparse.Namespace], Sequence[StepResult] | DataFrame | None]
@@ -90,13 +97,38 @@ def _adopt(store: Store, args: argparse.Namespace) -> None:
 
 def _run(store: Store, args: argparse.Namespace) -> Sequence[StepResult]:
     """Load both drop folders and rebuild silver and gold, or finish an interrupted run."""
-    folders = DropFolder(store.spark, args.csv, CSV), DropFolder(store.spark, args.feedback, FEEDBACKS)
-    return full_run.run_all(store, *folders, _scorer(store, args), args.keep_scores).steps
+    translator = Translator(pkgutil.resolve_name(args.translator)) if args.translator else None
+    return full_run.run_all(store, *_folders(store, args), _scorer(store, args), translator).steps
+
+
+def _load(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Load the named files into a bronze table, whatever they are called, and show their log entries."""
+    return load_named_files(store, _TABLES[args.table], args.paths).or_raise().log
+
+
+def _load_changed(store: Store, args: argparse.Namespace) -> Sequence[StepResult]:
+    """Load only the files of both drop folders that are new, repaired or edited."""
+    return load_changed_files(store, *_folders(store, args)).steps
+
+
+def _refresh(store: Store, args: argparse.Namespace) -> Sequence[StepResult]:
+    """Bring silver and gold up to date from only what has changed in bronze and in the saved replies."""
+    scorer = _scorer(store, args)
+    steps = [refresh.sales_step(store), refresh.feedback_step(store, scorer)]
+    if args.translator:
+        full_run.translate_feedback(store, scorer, Translator(pkgutil.resolve_name(args.translator)))
+    return run_steps(store, steps)
+
+
+def _save_replies(store: Store, args: argparse.Namespace) -> None:
+    """Add translation replies, stored as Parquet, to those of the store."""
+    replies = store.spark.read.schema(tables.ddl(REPLY_COLUMNS)).parquet(args.location)
+    print(f"saved {save_replies(store, _scorer(store, args), replies)} replies")
 
 
 def _silver(store: Store, args: argparse.Namespace) -> Sequence[StepResult]:
     """Rebuild the silver tables from bronze."""
-    return run_steps(store, builds.silver_layer(_scorer(store, args), args.keep_scores))
+    return run_steps(store, builds.silver_layer(_scorer(store, args)))
 
 
 def _gold(store: Store, _args: argparse.Namespace) -> Sequence[StepResult]:
@@ -143,15 +175,20 @@ def _watch_sales(store: Store, args: argparse.Namespace) -> None:
 
 
 def _watch_campaigns(store: Store, args: argparse.Namespace) -> None:
-    """Add new campaign and product pairs to bronze as mapping files land."""
+    """Add new campaign and product pairs to bronze as mapping files land; with --models, silver and gold follow."""
     folder = DropFolder(store.spark, args.location, CSV)
-    stream_campaign_files(store, folder, interval=args.interval).awaitTermination()
+    stream_campaign_files(store, folder, _scorer(store, args), interval=args.interval).awaitTermination()
 
 
 def _watch_feedback(store: Store, args: argparse.Namespace) -> None:
-    """Upsert feedback files into bronze as they land."""
+    """Upsert feedback files into bronze as they land; with --models, silver and gold follow."""
     folder = DropFolder(store.spark, args.location, FEEDBACKS)
-    stream_feedback_files(store, folder, interval=args.interval).awaitTermination()
+    stream_feedback_files(store, folder, _scorer(store, args), interval=args.interval).awaitTermination()
+
+
+def _stream_all(store: Store, args: argparse.Namespace) -> None:
+    """Watch both drop folders and the landing folder of pushes, and keep all of silver and gold current."""
+    await_all(stream_all_sources(store, *_folders(store, args), args.location, _scorer(store, args), args.interval))
 
 
 def _page(store: Store, args: argparse.Namespace) -> DataFrame:
@@ -187,7 +224,13 @@ def _superseded(store: Store, _args: argparse.Namespace) -> None:
         print(folder)
 
 
-def _scorer(store: Store, args: argparse.Namespace) -> Scorer:
+def _folders(store: Store, args: argparse.Namespace) -> tuple[DropFolder, DropFolder]:
+    return DropFolder(store.spark, args.csv, CSV), DropFolder(store.spark, args.feedback, FEEDBACKS)
+
+
+def _scorer(store: Store, args: argparse.Namespace) -> Scorer | None:
+    if not args.models:
+        return None
     return Dataset(store.spark, args.models).scorer(score_texts_fully if args.full_rules else score_texts)
 
 
@@ -207,25 +250,32 @@ def _parser() -> argparse.ArgumentParser:
     models_help = "the folder with language_profiles, translation_replies and sentiment_lexicon as NAME.parquet"
     full_rules = ("--full-rules", {"action": "store_true", "help": "also score idioms, emoticons and emoji"})
     scoring = [("--models", {"required": True, "help": models_help}), full_rules]
-    keep_scores = ("--keep-scores", {"action": "store_true", "help": "score only new and changed comments"})
+    optional_scoring = [("--models", {"help": models_help}), full_rules]
+    translator = ("--translator", {"help": "module:function that takes a list of texts and returns them in English"})
+    folders = [("--csv", {"required": True}), ("--feedback", {"required": True})]
     location = ("location", {})
     watching = [location, ("--interval", {"help": "such as '1 minute'; without it, work off what has landed and end"})]
     paging = [("--limit", {"type": int, "default": DEFAULT_LIMIT}), ("--offset", {"type": int, "default": 0})]
 
     add(_create_tables)
     add(_adopt, ("table", {"choices": [table.name for table in (*tables.BRONZE_TABLES, INGESTION_LOG)]}), location)
-    add(_run, ("--csv", {"required": True}), ("--feedback", {"required": True}), *scoring, keep_scores)
-    add(_silver, *scoring, keep_scores)
+    add(_run, *folders, *scoring, translator)
+    add(_load, ("table", {"choices": [table.name for table in tables.BRONZE_TABLES]}), ("paths", {"nargs": "+"}))
+    add(_load_changed, *folders)
+    add(_refresh, *scoring, translator)
+    add(_save_replies, location, *scoring)
+    add(_silver, *scoring)
     add(_gold)
     add(_backfill, *scoring)
     add(_ingest_pushes, location)
     add(_archive, location)
     add(_quarantine)
-    add(_stream_pushes, *watching, ("--models", {"help": models_help}), full_rules)
+    add(_stream_pushes, *watching, *optional_scoring)
     add(_stream_traffic, *watching)
     add(_watch_sales, *watching)
-    add(_watch_campaigns, *watching)
-    add(_watch_feedback, *watching)
+    add(_watch_campaigns, *watching, *optional_scoring)
+    add(_watch_feedback, *watching, *optional_scoring)
+    add(_stream_all, *watching, *folders, *scoring)
     add(_page, ("table", {"choices": list(_TABLES)}), *paging)
     add(_monthly_sales, ("--country", {}), ("--product", {}), *paging)
     add(_log, ("--limit", {"type": int, "default": operations.DEFAULT_LOG_LIMIT}))

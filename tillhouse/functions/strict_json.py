@@ -11,16 +11,11 @@ from collections.abc import Iterable
 _MARK = "s"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647')"
-
-WHITE_SPACE = r"[ \t\r\n]*+"
-
-
-def without_strings(text: str) -> str:
-    return f"regexp_replace({text}, r'{_STRING}', '')"
+_WHITE_SPACE = r"[ \t\r\n]*+"
 
 
 def starts_array(text: str) -> str:
-    return rf"{text} RLIKE r'\A{WHITE_SPACE}\['"
+    return rf"{text} RLIKE r'\A{_WHITE_SPACE}\['"
 
 
 def parse(text: str) -> str:

@@ -45,11 +45,15 @@ class Aggregate:
         return self._finish(self._add_up(silver))
 
     def adjust(self, gold: DataFrame, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        """``gold`` after some silver rows were added and others removed. A group left without rows goes."""
-        parts = gold.select(*self.groups, *self.totals).unionByName(self._add_up(added))
+        """``gold`` after some silver rows were added and others removed. A group left without rows goes.
+
+        Groups keep their ``id``, and those that no row touches their ``aggregated_at``; otherwise these are null.
+        """
+        moves = self._add_up(added)
         if removed is not None:
-            parts = parts.unionByName(self._add_up(removed, sign="-"))
-        summed = parts.groupBy(*self.groups).agg(*sums(*self.totals))
+            moves = moves.unionByName(self._add_up(removed, sign="-"))
+        kept = named(id="max(id)", aggregated_at="if(count(*) = count(id), max(aggregated_at), NULL)")
+        summed = gold.unionByName(moves, allowMissingColumns=True).groupBy(*self.groups).agg(*sums(*self.totals), *kept)
         return self._finish(summed.where(f"{self.size} > 0"))
 
     def _add_up(self, silver: DataFrame, sign: str = "") -> DataFrame:

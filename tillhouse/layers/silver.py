@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY
-from tillhouse.operators.joins import lookup_join
-from tillhouse.scratch import materialize
+from tillhouse.operators.joins import hot_keys, salted_join
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.tables import SALE_KEY
 from tillhouse.text.scoring import Scorer
-from tillhouse.text.sentiment import attach_scores
+from tillhouse.text.sentiment import CARRIED, label
+from tillhouse.text.translation import translations
 
 # What a sale must meet, by the name of the fault of not meeting it, in the order in which faults are reported.
 SALE_RULES = {
@@ -81,35 +82,29 @@ def promoted_products(mapping: DataFrame) -> DataFrame:
     return pairs.select("campaign_id", "product").distinct()
 
 
-def clean_feedback(
-    feedback: DataFrame, mapping: DataFrame, scorer: Scorer, earlier: DataFrame | None = None
-) -> DataFrame:
+def clean_feedback(feedback: DataFrame, mapping: DataFrame, scorer: Scorer) -> DataFrame:
     """Keep feedback with an author and a comment, attach its campaign's product, and score its sentiment.
 
-    Given an ``earlier`` silver table that the same scorer made, only new and changed comments are scored.
+    With replies and mapping too large to broadcast, one scan finds the hot texts and campaigns and a second does the
+    work. Rows are shuffled by text and by campaign, and are then scored where they lie.
     """
-    usable = feedback.where(USABLE_FEEDBACK).select("id", "username", "feedback_date", "campaign_id", "comment")
-    with_product = lookup_join(usable, chosen_products(mapping), ["campaign_id"], "left", spread_by=["id"])
-    scores = scorer.scores(usable) if earlier is None else _scores_since(earlier, usable, scorer)
-    return attach_scores(with_product, scores).selectExpr(
+    rows = feedback.where(USABLE_FEEDBACK).withColumn("text", F.trim("comment"))
+    english, products = translations(scorer.profiles, scorer.replies), chosen_products(mapping)
+    is_small = fits_broadcast(english) and fits_broadcast(products)
+    hot_texts, hot_campaigns = ([], []) if is_small else hot_keys(rows, ["text"], ["campaign_id"])
+    texts = salted_join(rows, english, ["text"], "left", ["id"], hot_texts).selectExpr(
+        "id",
+        "campaign_id",
+        "coalesce(reply, text) AS text",
+        f"struct(trim(username) AS username, feedback_date, text AS comment) AS {CARRIED}",
+    )
+    scored = scorer.rules(salted_join(texts, products, ["campaign_id"], "left", ["id"], hot_campaigns), scorer.lexicon)
+    return scored.selectExpr(
         "id AS source_id",
-        "trim(username) AS username",
-        "feedback_date",
+        f"{CARRIED}.username",
+        f"{CARRIED}.feedback_date",
         "campaign_id",
         "product",
-        "trim(comment) AS comment",
+        f"{CARRIED}.comment",
         "sentiment_score",
-        "sentiment_label",
-    )
-
-
-def _scores_since(earlier: DataFrame, feedback: DataFrame, scorer: Scorer) -> DataFrame:
-    known = earlier.selectExpr("source_id AS id", "comment AS scored_comment", "sentiment_score")
-    still_holds = "trim(comment) = scored_comment AND sentiment_score IS NOT NULL"
-    compared = materialize(
-        feedback.join(known, "id", "left").selectExpr(
-            "id", "sentiment_score", f"if({still_holds}, NULL, comment) AS comment"
-        )
-    )
-    kept = compared.where("comment IS NULL").drop("comment")
-    return kept.unionByName(scorer.for_batch(compared).scores(compared))
+    ).withColumn("sentiment_label", label("sentiment_score"))

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
+from tillhouse.operators.sizing import fits_broadcast, input_bytes, shuffle_partitions
 from tillhouse.scratch import materialize
 
 # The smallest share of rows that Spark's frequent-items summary can look for.
 _MIN_HOT_SHARE = 1e-4
 _MAX_SALTS = 2048
-_MAX_LISTED_VALUES = 1000
+# Hot keys only steer the balance of a join, so they are looked for in a sample that a few tasks can summarise.
+_SAMPLE_BYTES = 256 << 20
+_SAMPLE_TASKS = 16
 
 
 def lookup_join(
@@ -19,27 +21,38 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with at most one row per key; ``how`` is ``inner`` or a left join.
 
-    A lookup that is known to be small is broadcast. Otherwise one pass over the facts' keys finds those that
-    would overfill a shuffle partition. Their rows are salted by a hash of ``spread_by``, columns that tell the
-    rows of one key apart, and only their lookup rows are repeated per salt. A null key is salted like any
-    other. That pass computes ``facts`` a second time, so materialise them first if they are costly.
+    A lookup that is known to be small is broadcast. Otherwise one pass over the facts' keys finds the hot ones for a
+    ``salted_join``. That pass computes ``facts`` a second time, so materialise them first if they are costly.
     """
-    on = list(on)
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), on, how)
-
-    partitions = shuffle_partitions(facts.sparkSession)
-    key_hash = f"xxhash64({', '.join(on)})"
-    hot = frequent_values(facts, key_hash, share=max(0.5 / partitions, _MIN_HOT_SHARE))
-    if not hot:
-        return facts.join(lookup, on, how)
-
-    salts = min(4 * partitions, _MAX_SALTS)
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
+    hot = [] if fits_broadcast(lookup) else hot_keys(facts, on)[0]
+    return salted_join(facts, lookup, on, how, spread_by, hot).drop(_salt(on))
+
+
+def hot_keys(facts: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
+    """For each key, the hashes of the values that would overfill a shuffle partition; all are found in one pass."""
+    hashes = facts.selectExpr(*(f"{_hash(key)} AS key_{number}" for number, key in enumerate(keys)))
+    if (size := input_bytes(facts) or 0) > _SAMPLE_BYTES:
+        hashes = hashes.sample(_SAMPLE_BYTES / size, seed=0).repartition(_SAMPLE_TASKS)
+    share = max(0.5 / shuffle_partitions(facts.sparkSession), _MIN_HOT_SHARE)
+    return list(hashes.freqItems(hashes.columns, share).first())
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str], hot: Sequence[int]
+) -> DataFrame:
+    """``lookup_join`` with known ``hot_keys``. A salt column stays in the result, which is partitioned by it too.
+
+    The rows of a hot key are salted by a hash of ``spread_by``, columns that tell them apart, and only its lookup row
+    is repeated per salt. A null key is salted like any other.
+    """
+    is_small = fits_broadcast(lookup)
+    if is_small or not hot:
+        return facts.join(F.broadcast(lookup) if is_small else lookup, list(on), how)
+    salts = min(4 * shuffle_partitions(facts.sparkSession), _MAX_SALTS)
+    is_hot = f"{_hash(on)} IN ({', '.join(f'{value}L' for value in hot)})"
     one_salt = F.expr(f"if({is_hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)")
     every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
-    salted = facts.withColumn("_salt", one_salt)
-    return salted.join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")
+    return facts.withColumn(_salt(on), one_salt).join(lookup.withColumn(_salt(on), every_salt), [*on, _salt(on)], how)
 
 
 def dictionary_join(words: DataFrame, dictionary: DataFrame, on: str, how: str, spread_by: str) -> DataFrame:
@@ -48,7 +61,7 @@ def dictionary_join(words: DataFrame, dictionary: DataFrame, on: str, how: str,
     Spark probes a broadcast table about twice as fast by a long as by a string, so the key is the word's hash. The
     words themselves are compared afterwards, as a range so that they do not become part of the key again.
     """
-    if not dictionary.inputFiles():
+    if input_bytes(dictionary) is None:
         dictionary = materialize(dictionary)
     if not fits_broadcast(dictionary):
         return lookup_join(words, dictionary, [on], how, [spread_by])
@@ -64,33 +77,17 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> list:
 def narrow_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop, during the scan, rows of a large ``table`` that no row of a ``batch`` can match.
 
-    This spares the join that follows from shuffling the whole table. It is only a shortcut, so rows without a match
-    may remain: a batch too large to broadcast only prunes the table.
+    This spares the join that follows from shuffling unrelated rows. The batch's keys are broadcast, or failing that
+    their hashes. It is only a shortcut: if even those are too many, the table is left as it is.
     """
-    table = prune_for(table, batch, on)
-    if not fits_broadcast(batch):
+    if fits_broadcast(batch):
+        return table.join(F.broadcast(batch.select(*on)), list(on), "left_semi")
+    if fits_broadcast(table):
         return table
-    return table.join(F.broadcast(batch.select(*on)), list(on), "left_semi")
-
-
-def prune_for(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Filter a large table to the values that a batch has in the key's first date or id column, or to their range.
-
-    The filter reaches Parquet, which skips the row groups without such a value. Tables grow in time order, so a batch
-    of recent rows is compared with only the recent part of the table.
-    """
-    ordered = [(name, kind) for name, kind in table.dtypes if name in on and kind in ("date", "bigint")]
-    if not ordered or fits_broadcast(table) or not table.inputFiles():
+    hashes = materialize(batch.selectExpr(f"{_hash(on)} AS _wanted").distinct())
+    if not fits_broadcast(hashes):
         return table
-    column, kind = ordered[0]
-    # Values travel as text, which Spark reads back exactly, whatever the calendar or time zone of this process.
-    values = batch.select(column).dropna()
-    listed = values.distinct().selectExpr(f"string({column})").take(_MAX_LISTED_VALUES + 1)
-    if len(listed) > _MAX_LISTED_VALUES:
-        lowest, highest = values.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-        return table.where(f"{column} BETWEEN {kind}('{lowest}') AND {kind}('{highest}')")
-    literals = ", ".join(f"{kind}('{value}')" for (value,) in listed)
-    return table.where(f"{column} IN ({literals})" if listed else "false")
+    return table.join(F.broadcast(hashes), F.expr(f"{_hash(on)} = _wanted"), "left_semi")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -99,3 +96,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     joined = left.join(renamed, F.expr(" AND ".join(f"{name} <=> _right_{name}" for name in on)), how)
     others = [name for name in (*left.columns, *right.columns) if name not in on]
     return joined.selectExpr(*(f"coalesce({name}, _right_{name}) AS {name}" for name in on), *others)
+
+
+def _salt(key: Sequence[str]) -> str:
+    return f"_salt_of_{'_'.join(key)}"
+
+
+def _hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"

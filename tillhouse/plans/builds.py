@@ -1,29 +1,36 @@
 """Building the stored silver and gold tables.
 
 A build computes its table from the layer below and merges the result into what is stored, so rows keep their ids
-from build to build. It is published only when complete and within the table's rules.
+from build to build. It is published only when complete and within the table's rules, together with a marker of how far
+it has read its inputs. ``refresh`` goes on from there.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
 from tillhouse.layers.gold import AGGREGATES, Aggregate
-from tillhouse.layers.silver import clean_feedback, clean_sales
+from tillhouse.layers.silver import USABLE_FEEDBACK, clean_feedback, clean_sales
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.operators.merge import fill_ids
-from tillhouse.plans.steps import Step, log_entries, run_steps
+from tillhouse.operators.ordering import number_rows
+from tillhouse.plans.steps import Step, log_entries
+from tillhouse.plans.translations import last_reply_id, with_saved_replies
 from tillhouse.scratch import materialize
-from tillhouse.sources.store import Store, Transaction
+from tillhouse.session import side_by_side
+from tillhouse.sources.store import Transaction
 from tillhouse.tables import CAMPAIGN_PRODUCT, FEEDBACK, SALES, SILVER_FEEDBACK, SILVER_SALES, Table
 from tillhouse.text.scoring import Scorer
 from tillhouse.text.sentiment import attach_scores
 
+# Stands for the last id of a table without rows, so that any id it may get counts as new.
+NO_ID = -(2**63)
 
-def silver_layer(scorer: Scorer, keep_scores: bool = False) -> list[Step]:
-    return [silver_sales(), silver_feedback(scorer, keep_scores)]
+
+def silver_layer(scorer: Scorer) -> list[Step]:
+    return [silver_sales(), silver_feedback(scorer)]
 
 
 def gold_layer() -> list[Step]:
@@ -32,37 +39,23 @@ def gold_layer() -> list[Step]:
 
 def silver_sales() -> Step:
     """Clean all of bronze sales and upsert the result on ``source_id``."""
-
-    def build(txn: Transaction) -> dict[str, int]:
-        bronze = txn.read(SALES)
-        return {"inserted": _upsert_silver(txn, SILVER_SALES, clean_sales(bronze), bronze)}
-
-    return _step("silver", SILVER_SALES, build)
+    return _step("silver", SILVER_SALES, lambda txn: {"inserted": rebuild_silver_sales(txn)})
 
 
-def silver_feedback(scorer: Scorer, keep_scores: bool = False) -> Step:
+def silver_feedback(scorer: Scorer) -> Step:
     """Clean and score all of bronze feedback and upsert the result on ``source_id``.
 
-    A row whose comment has since been withdrawn stays as it was. Every other is scored afresh, unless ``keep_scores``
-    says that the scorer is the same as before; then an unchanged comment keeps its score, which saves most of the work.
+    A row whose comment has since been withdrawn stays as it was. If the store has saved replies, those are used.
     """
-
-    def build(txn: Transaction) -> dict[str, int]:
-        bronze = txn.read(FEEDBACK)
-        earlier = txn.read(SILVER_FEEDBACK) if keep_scores else None
-        cleaned = clean_feedback(bronze, txn.read(CAMPAIGN_PRODUCT), scorer, earlier)
-        return {"inserted": _upsert_silver(txn, SILVER_FEEDBACK, cleaned, bronze)}
-
-    return _step("silver", SILVER_FEEDBACK, build)
+    return _step("silver", SILVER_FEEDBACK, lambda txn: {"inserted": rebuild_silver_feedback(txn, scorer)})
 
 
 def gold(aggregate: Aggregate) -> Step:
     """Recompute a gold table from stored silver. Silver rows that it leaves out are logged as skipped."""
 
     def build(txn: Transaction) -> dict[str, int]:
-        silver = txn.read(aggregate.source)
-        skipped = silver.where(f"NOT ({aggregate.counted})").count() if aggregate.counted else 0
-        return {"inserted": _publish_gold(txn, aggregate.table, aggregate.compute(silver)), "skipped": skipped}
+        skipped = txn.read(aggregate.source).where(f"NOT ({aggregate.counted})").count() if aggregate.counted else 0
+        return {"inserted": rebuild_gold(txn, aggregate), "skipped": skipped}
 
     return _step("gold", aggregate.table, build)
 
@@ -82,46 +75,84 @@ def sentiment_backfill(scorer: Scorer) -> Step:
     return _step("sentiment", SILVER_FEEDBACK, build)
 
 
-def build_if_empty(store: Store, silver: Step, aggregates: Sequence[Aggregate]) -> None:
-    """Give a stream the silver and gold tables to start from, by building those that have no rows yet."""
-    store.create(silver.table, *(aggregate.table for aggregate in aggregates))
-    if store.is_empty(silver.table):
-        silver.run(store).or_raise()
-    for result in run_steps(store, [gold(each) for each in aggregates if store.is_empty(each.table)]):
-        result.or_raise()
+def rebuild_silver_sales(txn: Transaction) -> int:
+    cleaned = clean_sales(txn.read(SALES))
+    # Bronze sales never change, so after a build no older row can be missing.
+    sources = None if txn.marker(progress_marker(SILVER_SALES)) else cleaned
+    jobs = [lambda: _upsert_silver(txn, SILVER_SALES, cleaned, sources), lambda: sales_progress(txn)]
+    count, progress = side_by_side(txn.spark, jobs)
+    txn.set_marker(progress_marker(SILVER_SALES), progress)
+    return count
 
 
-def append_silver(txn: Transaction, table: Table, cleaned: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Add rows that silver does not have yet, cleaned from ``bronze``, and return them as stored."""
-    stamps = {"id": _new_silver_id(txn, table, bronze), "transformed_at": utc_now()}
-    return txn.append(table, cleaned.withColumns(stamps), known_unique=True).rows
+def rebuild_silver_feedback(txn: Transaction, scorer: Scorer) -> int:
+    bronze, scorer = txn.read(FEEDBACK), with_saved_replies(txn, scorer)
+    cleaned = clean_feedback(bronze, txn.read(CAMPAIGN_PRODUCT), scorer)
+    sources = bronze.where(USABLE_FEEDBACK).selectExpr("id AS source_id")
+    jobs = [lambda: _upsert_silver(txn, SILVER_FEEDBACK, cleaned, sources), lambda: feedback_progress(txn, scorer)]
+    count, progress = side_by_side(txn.spark, jobs)
+    txn.set_marker(progress_marker(SILVER_FEEDBACK), progress)
+    return count
 
 
-def adjust_gold(txn: Transaction, aggregate: Aggregate, added: DataFrame, removed: DataFrame | None = None) -> None:
-    """Bring a gold table up to date from the silver rows that came and went, without reading the rest of silver."""
-    stored = txn.read(aggregate.table, internal=True)
-    _publish_gold(txn, aggregate.table, aggregate.adjust(stored, added, removed))
+def rebuild_gold(txn: Transaction, aggregate: Aggregate) -> int:
+    """Known groups keep their ids, null products matching each other. A group that has vanished is dropped."""
+    table, groups = aggregate.table, aggregate.compute(txn.read(aggregate.source))
+    with_known_ids = null_safe_join(groups, txn.read(table).select("id", *table.unique), table.unique, "left")
+    rows = fill_ids(with_known_ids, table.unique, after=txn.last_id(table))
+    txn.set_marker(progress_marker(table), txn.version(aggregate.source))
+    return txn.replace(table, rows.withColumn("aggregated_at", utc_now()), known_unique=True).count
 
 
-def _new_silver_id(txn: Transaction, table: Table, bronze: DataFrame) -> Column:
-    """A new row's ``source_id``, moved past the ids in use. That keeps arrival order without a sort."""
-    last_id = txn.last_id(table)
-    if txn.is_empty(table) and not last_id:
-        return F.col("source_id")
-    lowest = bronze.selectExpr("coalesce(min(id), 0)").first()[0]
-    return F.col("source_id") - lowest + (last_id + 1)
+def progress_marker(table: Table) -> str:
+    return f"built_from/{table.name}"
+
+
+def sales_progress(txn: Transaction) -> dict[str, int]:
+    return {"id": last_id_held(txn, SALES)}
+
 
+def feedback_progress(txn: Transaction, scorer: Scorer) -> dict[str, int]:
+    return {
+        "id": last_id_held(txn, FEEDBACK),
+        "version": txn.version(FEEDBACK),
+        "mapping_id": last_id_held(txn, CAMPAIGN_PRODUCT),
+        "reply_id": last_reply_id(scorer.replies, default=NO_ID),
+    }
 
-def _upsert_silver(txn: Transaction, table: Table, cleaned: DataFrame, bronze: DataFrame) -> int:
+
+def last_id_held(txn: Transaction, table: Table) -> int:
+    return NO_ID if txn.is_empty(table) else txn.last_id(table)
+
+
+def with_new_ids(rows: DataFrame, last_id: int, last_source_id: int, latecomers: DataFrame | None) -> DataFrame:
+    """Give the silver rows with a null ``id`` one above ``last_id``, without sorting them.
+
+    ``latecomers`` has the ``source_id`` of the few that are not above ``last_source_id``; they are numbered one by one.
+    The others take their ``source_id``, moved up only as far as needed, so ids grow no faster than those of bronze.
+    """
+    if latecomers is not None and not latecomers.isEmpty():
+        numbered = number_rows(latecomers.select("source_id"), ["source_id"])
+        rows = rows.join(numbered, "source_id", "left").withColumn("id", F.coalesce("id", F.col("row_no") + last_id))
+        rows, last_id = rows.drop("row_no"), last_id + numbered.count()
+    return rows.withColumn("id", F.coalesce("id", F.col("source_id") + max(last_id - last_source_id, 0)))
+
+
+def _upsert_silver(txn: Transaction, table: Table, cleaned: DataFrame, sources: DataFrame | None) -> int:
     """Merge a whole new build into a silver table, and return the number of rows in the build.
 
     A build replaces nearly every row, so only the stored ids are joined to it. The few rows that it lacks, if any,
-    are carried over afterwards. A full outer join would shuffle all of the old table as well.
+    are carried over afterwards. ``sources`` is a cheap way to the build's ``source_id``.
     """
-    stored, last_id = txn.read(table), txn.last_id(table)
-    stored_count = 0 if txn.is_empty(table) else stored.count()
-    stamps = {"id": F.coalesce("id", _new_silver_id(txn, table, bronze)), "transformed_at": utc_now()}
-    rows = cleaned.join(stored.select("source_id", "id"), "source_id", "left").withColumns(stamps)
+    cleaned, stored, last_id = cleaned.withColumn("transformed_at", utc_now()), txn.read(table), txn.last_id(table)
+    if txn.is_empty(table) and not last_id:
+        return txn.replace(table, cleaned.withColumn("id", F.col("source_id"))).count
+
+    stored_count, last_source_id = stored.selectExpr("count(*)", "coalesce(max(source_id), 0)").first()
+    if sources is not None:
+        sources = sources.where(F.col("source_id") <= last_source_id).join(stored, "source_id", "left_anti")
+    rows = cleaned.join(stored.select("source_id", "id"), "source_id", "left")
+    rows = with_new_ids(rows, last_id, last_source_id, sources)
     built = txn.replace(table, rows, matched=F.count_if(F.col("id") <= last_id))
     if built.measures["matched"] < stored_count:
         stale = materialize(stored.select("source_id").join(built.rows, "source_id", "left_anti"))
@@ -129,13 +160,6 @@ def _upsert_silver(txn: Transaction, table: Table, cleaned: DataFrame, bronze: D
     return built.count
 
 
-def _publish_gold(txn: Transaction, table: Table, groups: DataFrame) -> int:
-    """Known groups keep their ids, null products matching each other. A group that has vanished is dropped."""
-    with_known_ids = null_safe_join(groups, txn.read(table).select("id", *table.unique), table.unique, "left")
-    rows = fill_ids(with_known_ids, table.unique, after=txn.last_id(table))
-    return txn.replace(table, rows.withColumn("aggregated_at", utc_now()), known_unique=True).count
-
-
 def _step(logged_as: str, table: Table, build: Callable[[Transaction], Mapping[str, int]]) -> Step:
     def subject(spark: SparkSession) -> DataFrame:
         return spark.sql(f"SELECT 1L AS entry_no, '{logged_as}' AS file_name")

@@ -4,27 +4,28 @@ All files of a kind load in one Spark job, with the result of loading them one b
 file is all or nothing and gets its own log entry, with zero counts if it was rejected. New ids rise in that order.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join, prune_for
+from tillhouse.operators.joins import lookup_join, narrow_to
 from tillhouse.operators.merge import conflict_groups, unseen
-from tillhouse.plans.steps import Step, log_entries
+from tillhouse.plans.steps import RunReport, Step, log_entries
 from tillhouse.scratch import materialize
 from tillhouse.sources.csv_files import parse_campaign_files, parse_sales_files
-from tillhouse.sources.drop_folder import Drop
+from tillhouse.sources.drop_folder import Drop, named_files
 from tillhouse.sources.feedback_files import parse_feedback_files
 from tillhouse.sources.parsed_files import ParsedFiles
-from tillhouse.sources.store import Transaction
+from tillhouse.sources.store import Store, Transaction
 from tillhouse.tables import CAMPAIGN_PRODUCT, FEEDBACK, FEEDBACK_KEY, MAPPING_KEY, SALES, Table
 
+# Loads the files of a drop that are meant for one table, and returns their log entries.
+Loader = Callable[[Transaction, Drop], DataFrame]
+
 _EXPLANATIONS = {
     "unreadable": "the file could not be opened",
     "not_utf8": "the file is not UTF-8 text",
-    "record_too_large": "the file has a stretch without a record boundary that is too long to read",
     "empty": "the file has no header",
     "missing_column": "the header lacks a required column",
     "not_json": "the file is not exactly one JSON value",
@@ -32,64 +33,76 @@ _EXPLANATIONS = {
 }
 
 
-@dataclass(frozen=True)
-class Loaded:
-    """The rows that a load added, and its log entries."""
-
-    added: DataFrame
-    entries: DataFrame
-
-
 def sales_files(drop: Drop) -> Step:
     """Append every record. Loading a file again doubles its rows in bronze; silver counts them once."""
-    return _step(SALES, drop, append_sales)
+    return load_step(SALES, drop, append_sales)
 
 
 def campaign_files(drop: Drop) -> Step:
     """Add the campaign and product pairs that are not known yet, and count the others as skipped."""
-    return _step(CAMPAIGN_PRODUCT, drop, add_campaign_pairs)
+    return load_step(CAMPAIGN_PRODUCT, drop, add_campaign_pairs)
 
 
 def feedback_files(drop: Drop) -> Step:
     """Upsert feedback: per key the last comment wins, even a null one, and the first id stays."""
-    return _step(FEEDBACK, drop, upsert_feedback)
+    return load_step(FEEDBACK, drop, upsert_feedback)
 
 
-def append_sales(txn: Transaction, drop: Drop) -> Loaded:
+def load_named_files(store: Store, table: Table, paths: Sequence[str]) -> RunReport:
+    """Load files into a bronze table in the order given, whatever they are called, and log each by its base name.
+
+    A path that does not exist is logged as failed. Nothing else is read, and silver and gold stay as they are.
+    """
+    step = load_step(table, named_files(store.spark, paths, table.name), LOADERS[table])
+    return RunReport.of(store, [step.run(store)])
+
+
+def load_step(table: Table, drop: Drop, load: Loader) -> Step:
+    def files(_spark) -> DataFrame:
+        return _log_subjects(drop.listing.where(F.col("table_name") == table.name))
+
+    return Step(table, lambda txn: load(txn, drop), files)
+
+
+def append_sales(txn: Transaction, drop: Drop) -> DataFrame:
     parsed = parse_sales_files(drop).staged()
-    added = _append(txn, SALES, parsed.records())
-    return Loaded(added, _entries(parsed.verdicts(), parsed, SALES, inserted="record_count"))
+    _append(txn, SALES, parsed.records())
+    return _entries(parsed.verdicts(), parsed, SALES, inserted="record_count")
 
 
-def add_campaign_pairs(txn: Transaction, drop: Drop) -> Loaded:
+def add_campaign_pairs(txn: Transaction, drop: Drop) -> DataFrame:
     parsed = parse_campaign_files(drop).staged()
     new_pairs = unseen(parsed.records(), txn.read(CAMPAIGN_PRODUCT), MAPPING_KEY, order=["arrival"])
-    added = _append(txn, CAMPAIGN_PRODUCT, new_pairs)
-    counts = _count_added(parsed, added)
-    return Loaded(added, _entries(counts, parsed, CAMPAIGN_PRODUCT, inserted="added", skipped="record_count - added"))
+    counts = _count_added(parsed, _append(txn, CAMPAIGN_PRODUCT, new_pairs))
+    return _entries(counts, parsed, CAMPAIGN_PRODUCT, inserted="added", skipped="record_count - added")
 
 
-def upsert_feedback(txn: Transaction, drop: Drop, newest_wins: bool = False) -> Loaded:
+def upsert_feedback(txn: Transaction, drop: Drop, newest_wins: bool = False) -> DataFrame:
     """With ``newest_wins``, a comment that came from a more recently modified file is not overwritten."""
     parsed = parse_feedback_files(drop).staged()
     incoming = materialize(_one_row_per_key(parsed.records()))
 
     changes = incoming.selectExpr(*FEEDBACK_KEY, "struct(comment, revision, file_versions) AS new")
-    stored = prune_for(txn.read(FEEDBACK, internal=True), incoming, FEEDBACK_KEY)
+    stored = narrow_to(txn.read(FEEDBACK, internal=True, months_of=incoming), incoming, FEEDBACK_KEY)
     matched = lookup_join(stored, changes, FEEDBACK_KEY, "inner", spread_by=["id"])
-    keeps_comment = "revision > new.revision" if newest_wins else "false"
+    is_older = "(new.revision.modified_at, new.revision.file_name) < (revision.modified_at, revision.file_name)"
+    keeps = is_older if newest_wins else "false"
     revised = materialize(
         matched.selectExpr(
-            "* EXCEPT (comment, revision, file_versions, new)",
-            f"if({keeps_comment}, comment, new.comment) AS comment",
-            f"if({keeps_comment}, revision, new.revision) AS revision",
+            "* EXCEPT (comment, revision, file_versions, changed_in, new)",
+            f"if({keeps}, comment, new.comment) AS comment",
+            f"if({keeps}, revision, new.revision) AS revision",
             "coalesce(file_versions, 0) + new.file_versions AS file_versions",
+            f"if({keeps} OR comment <=> new.comment, changed_in, {txn.version(FEEDBACK) + 1}) AS changed_in",
         )
     )
-    txn.update(FEEDBACK, revised, revised)
-    added = _append(txn, FEEDBACK, unseen(incoming, revised, FEEDBACK_KEY))
-    counts = _count_added(parsed, added)
-    return Loaded(added, _entries(counts, parsed, FEEDBACK, inserted="added", updated="record_count - added"))
+    if not revised.isEmpty():
+        txn.update(FEEDBACK, revised, revised)
+    counts = _count_added(parsed, _append(txn, FEEDBACK, unseen(incoming, revised, FEEDBACK_KEY)))
+    return _entries(counts, parsed, FEEDBACK, inserted="added", updated="record_count - added")
+
+
+LOADERS: dict[Table, Loader] = {SALES: append_sales, CAMPAIGN_PRODUCT: add_campaign_pairs, FEEDBACK: upsert_feedback}
 
 
 def _one_row_per_key(records: DataFrame) -> DataFrame:
@@ -121,12 +134,10 @@ def _entries(verdicts: DataFrame, parsed: ParsedFiles, table: Table, **counts: s
     cases = " ".join(f"WHEN '{reason}' THEN '{text}'" for reason, text in _EXPLANATIONS.items())
     error = f"(reason || ': ' || CASE reason {cases} ELSE 'record ' || first_bad_record || ' is not valid' END)"
     effort = parsed.verdicts().selectExpr("coalesce(sum(record_count + 1), 1)").first()[0]
-    subjects = verdicts.withColumnRenamed("file_no", "entry_no")
-    return log_entries(subjects, table, error=error, time_share=f"(record_count + 1) / {effort}", **counts)
-
+    share = f"(record_count + 1) / {effort}"
+    return log_entries(_log_subjects(verdicts), table, error=error, time_share=share, **counts)
 
-def _step(table: Table, drop: Drop, load: Callable[[Transaction, Drop], Loaded]) -> Step:
-    def files(_spark) -> DataFrame:
-        return drop.listing().where(F.col("table_name") == table.name).withColumnRenamed("file_no", "entry_no")
 
-    return Step(table, lambda txn: load(txn, drop).entries, files)
+def _log_subjects(files: DataFrame) -> DataFrame:
+    base_name = F.substring_index("file_name", "/", -1)
+    return files.withColumnRenamed("file_no", "entry_no").withColumn("file_name", base_name)

@@ -45,11 +45,34 @@ class StepResult:
         return self
 
 
+@dataclass(frozen=True)
+class RunReport:
+    """The result of each finished step of a run, and the run's rows of the log, restarts included."""
+
+    steps: list[StepResult]
+    log: DataFrame
+
+    @classmethod
+    def of(cls, store: Store, steps: list[StepResult]) -> Self:
+        logged = " OR ".join(f"id BETWEEN {step.first_log_id} AND {step.last_log_id}" for step in steps)
+        return cls(steps, store.read(INGESTION_LOG).where(logged or "false"))
+
+    @property
+    def succeeded(self) -> bool:
+        return all(step.status == SUCCESS for step in self.steps)
+
+    def or_raise(self) -> Self:
+        for step in self.steps:
+            step.or_raise()
+        return self
+
+
 @dataclass(frozen=True)
 class Step:
     """``work`` changes ``table`` in a transaction and returns its log entries.
 
-    ``subjects`` gives the ``entry_no`` and ``file_name`` of the entries under which a failure is logged.
+    ``subjects`` gives the ``entry_no`` and ``file_name`` of the entries under which a failure is logged, and their
+    ``table_name`` if the work changes further tables.
     """
 
     table: Table
@@ -111,7 +134,7 @@ def log_entries(
     return subjects.selectExpr(
         "entry_no",
         "file_name",
-        f"'{table.name}' AS table_name",
+        "table_name" if "table_name" in subjects.columns else f"'{table.name}' AS table_name",
         f"{inserted} AS rows_inserted",
         f"{updated} AS rows_updated",
         f"{skipped} AS rows_skipped",

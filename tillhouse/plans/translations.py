@@ -1,68 +1,90 @@
-"""Working off the translation backlog through a service that the caller supplies."""
+"""The store's translation replies, and working off the backlog through a service that the caller supplies.
 
-from collections.abc import Callable, Iterator, Sequence
+The stored replies start as a copy of the scorer's. From then on they are the ones that builds score from.
+"""
+
+from collections.abc import Iterator
+from dataclasses import replace
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.operators.merge import fill_ids
-from tillhouse.sources.store import Store
+from tillhouse.shipping import ship_library
+from tillhouse.sources.store import Store, Transaction
 from tillhouse.tables import Table, ddl
+from tillhouse.text.scoring import Scorer
 from tillhouse.text.translation import REPLY_COLUMNS, translation_backlog
+from tillhouse.text.translator import Translator
 
 TRANSLATION_REPLIES = Table("translation_replies", "model", REPLY_COLUMNS, not_null=("reply_id", "source_text"))
+TEXTS_PER_COMMIT = 50_000
+
+
+def with_saved_replies(txn: Transaction, scorer: Scorer) -> Scorer:
+    """The scorer with the store's replies in place of its own, if the store has any."""
+    return scorer if txn.is_empty(TRANSLATION_REPLIES) else replace(scorer, replies=txn.read(TRANSLATION_REPLIES))
+
+
+def last_reply_id(replies: DataFrame, default: int) -> int:
+    found = replies.agg(F.max("reply_id")).first()[0]
+    return default if found is None else found
+
 
-# Takes some texts and returns their English versions in the same order. It runs on the executors.
-Service = Callable[[list[str]], Sequence[str | None]]
+def save_replies(store: Store, scorer: Scorer, replies: DataFrame) -> int:
+    """Add replies in the order of their ``reply_id``, as newer than all saved ones, and return their number."""
+    store.create(TRANSLATION_REPLIES)
+    first_id = replies.agg(F.min("reply_id")).first()[0] or 0
+
+    def save(txn: Transaction) -> int:
+        if txn.is_empty(TRANSLATION_REPLIES):
+            txn.append(TRANSLATION_REPLIES, scorer.replies)
+        shift = max(last_reply_id(txn.read(TRANSLATION_REPLIES), default=0) + 1 - first_id, 0)
+        return txn.append(TRANSLATION_REPLIES, replies.withColumn("reply_id", F.col("reply_id") + shift)).count
+
+    return store.transact(save)
 
 
 def request_translations(
     store: Store,
     texts: DataFrame,
-    profiles: DataFrame,
-    service: Service,
-    texts_per_request: int = 50,
-    connections: int = 8,
+    scorer: Scorer,
+    translator: Translator,
     max_attempts: int | None = None,
+    texts_per_commit: int = TEXTS_PER_COMMIT,
 ) -> int:
     """Send each distinct foreign text that lacks a usable reply, save the replies, and return how many were sent.
 
-    At most ``connections`` tasks call the service at a time. A text on which it fails is saved with a null reply, so
-    scoring falls back to the original and a later call tries again, until ``max_attempts`` replies have failed.
-    Replies go straight to the store, so reading them never calls the service; only a retried task repeats calls.
+    A text on which the service fails is saved with a null reply, so scoring falls back to the original and a later
+    call tries again, until ``max_attempts`` replies have failed. Replies are committed about ``texts_per_commit`` at a
+    time, so a crash loses few. If the service is down, the job ends and the rest of the backlog waits.
     """
-    store.create(TRANSLATION_REPLIES)
-    with scratch.scope(), store.transaction() as txn:
-        replies = txn.read(TRANSLATION_REPLIES)
-        backlog = translation_backlog(texts, profiles, replies)
+    ship_library(store.spark)
+    sent = 0
+    with scratch.scope():
+        backlog = translation_backlog(texts, scorer.profiles, with_saved_replies(store.transaction(), scorer).replies)
         if max_attempts is not None:
             backlog = backlog.where(f"failed_replies < {max_attempts}")
-        last_id = replies.selectExpr("coalesce(max(reply_id), 0)").first()[0]
-        requests = fill_ids(backlog.selectExpr("CAST(NULL AS bigint) AS id", "source_text"), ["source_text"], last_id)
-        answered = requests.repartition(connections, "id").mapInArrow(
-            _caller(service, texts_per_request), ddl(REPLY_COLUMNS)
-        )
-        return txn.append(TRANSLATION_REPLIES, answered).count
-
-
-def _caller(
-    service: Service, texts_per_request: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def ask(texts: list[str]) -> list[str | None]:
-        try:
-            pairs = zip(texts, service(texts), strict=True)
-            return [reply if isinstance(reply, str) else None for _, reply in pairs]
-        except Exception:
-            # One text that the service refuses must not cost the others of its request their translation.
-            return [None] if len(texts) == 1 else [reply for text in texts for reply in ask([text])]
+        unnumbered = backlog.selectExpr("CAST(NULL AS bigint) AS id", "source_text")
+        requests = scratch.materialize(fill_ids(unnumbered, ["source_text"], after=0).orderBy("id"))
+        for first_id in range(1, (requests.agg(F.max("id")).first()[0] or 0) + 1, texts_per_commit):
+            chunk = requests.where(F.col("id").between(first_id, first_id + texts_per_commit - 1))
+            saved = save_replies(store, scorer, scratch.materialize(_ask(chunk, translator)))
+            sent += saved
+            if saved < chunk.count():
+                break
+    return sent
+
 
+def _ask(requests: DataFrame, translator: Translator) -> DataFrame:
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["source_text"].to_pylist()
-            starts = range(0, len(texts), texts_per_request)
-            replies = [reply for start in starts for reply in ask(texts[start : start + texts_per_request])]
-            columns = [batch["id"], batch["source_text"], pa.array(replies, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=list(REPLY_COLUMNS))
-
-    return call
+        ids = {row["source_text"]: row["id"] for batch in batches for row in batch.to_pylist()}
+        for pairs in batched(translator.replies(ids), 1000):
+            texts, replies = zip(*pairs, strict=True)
+            columns = [[ids[text] for text in texts], texts, pa.array(replies, pa.string())]
+            yield pa.record_batch(columns, names=list(REPLY_COLUMNS))
+
+    return requests.repartition(translator.connections, "id").mapInArrow(call, ddl(REPLY_COLUMNS))

@@ -31,8 +31,10 @@ _FILES_OF = {CSV: "csv_files", FEEDBACKS: "feedback_files"}
 SCHEMAS = {
     **{name: table.columns for table, name in _EXPORTED_AS.items()},
     **dict.fromkeys(_FILES_OF.values(), _FILE_COLUMNS),
+    "redelivered_files": _FILE_COLUMNS,
     "feedback_pushes": PUSH_COLUMNS,
     "translation_replies": REPLY_COLUMNS,
+    "new_translation_replies": REPLY_COLUMNS,
     "sentiment_lexicon": LEXICON_COLUMNS,
     "language_profiles": PROFILE_COLUMNS,
     "labelled_comments": {
@@ -73,6 +75,10 @@ class Dataset:
     def files(self, kind: str) -> DataFrame:
         return self.table(_FILES_OF[kind])
 
+    def redelivered_files(self, kind: str) -> DataFrame:
+        """The later deliveries to the drop folder of a kind; a name can occur several times."""
+        return self.table("redelivered_files").where(f"endswith(file_name, '.json') = {kind == FEEDBACKS}")
+
     def scorer(self, rules: Rules = score_texts) -> Scorer:
         return Scorer(*map(self.table, ("language_profiles", "translation_replies", "sentiment_lexicon")), rules)
 

@@ -1,17 +1,24 @@
 """Routing, validating and loading dropped files and pushed feedback."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sizing import spread
-from tillhouse.plans import loads
+from tillhouse.plans import deliveries, loads
 from tillhouse.plans.intake import ingest_pushes
 from tillhouse.queries.dataset import Dataset
+from tillhouse.session import side_by_side
 from tillhouse.sources import drop_folder, pushes
 from tillhouse.sources.csv_files import parse_campaign_files, parse_sales_files
 from tillhouse.sources.drop_folder import CSV, FEEDBACKS
 from tillhouse.sources.feedback_files import parse_feedback_files
 from tillhouse.sources.store import Store
-from tillhouse.tables import CAMPAIGN_PRODUCT, FEEDBACK, SALES, Table
+from tillhouse.tables import BRONZE_TABLES, CAMPAIGN_PRODUCT, FEEDBACK, INGESTION_LOG, SALES, Table
+
+_OUTCOME = ("rows_inserted", "rows_updated", "rows_skipped", "status", "error_message")
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +77,44 @@ def load_feedback_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_origin(store, FEEDBACK)
 
 
+def load_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the first files, then each name's next version in turn, and return what the job logged for each pass."""
+    data = Dataset(spark, data_dir)
+    store, folders = data.new_store(*BRONZE_TABLES), data.drop_folders()
+    version = F.expr("row_number() OVER (PARTITION BY file_name ORDER BY modified_at)")
+    later = {kind: data.redelivered_files(kind).withColumn("version", version) for kind in (CSV, FEEDBACKS)}
+    versions = data.table("redelivered_files").groupBy("file_name").count().agg(F.max("count")).first()[0] or 0
+
+    logs = [deliveries.load_changed_files(store, *folders).log.withColumn("round_no", F.lit(0))]
+    for number in range(1, versions + 1):
+        folders = [drop_folder.restore_files(later[each.kind].where(f"version = {number}"), each) for each in folders]
+        logs.append(deliveries.load_changed_files(store, *folders).log.withColumn("round_no", F.lit(number)))
+    return reduce(DataFrame.union, logs).select("file_name", "round_no", "table_name", *_OUTCOME)
+
+
+def load_named_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every file by its path, also those that routing would ignore, and return each one's log row."""
+    data = Dataset(spark, data_dir)
+    store, (csv_folder, feedback_folder) = data.new_store(*BRONZE_TABLES), data.drop_folders()
+    store.create(INGESTION_LOG)
+    is_mapping = F.col("file_name").contains("campaign_product")
+
+    def load(table: Table, folder: drop_folder.DropFolder, files: DataFrame) -> DataFrame:
+        named = number_rows(files.select("file_name"), ["file_name"])
+        paths = [f"{folder.location}/{row.file_name}" for row in sorted(named.collect())]
+        first_id = loads.load_named_files(store, table, paths).steps[0].first_log_id if paths else 0
+        log = store.read(INGESTION_LOG).withColumnRenamed("file_name", "logged_name")
+        return named.join(log, F.col("id") == F.col("row_no") + (first_id - 1))
+
+    jobs = [
+        partial(load, CAMPAIGN_PRODUCT, csv_folder, data.files(CSV).where(is_mapping)),
+        partial(load, SALES, csv_folder, data.files(CSV).where(~is_mapping)),
+        partial(load, FEEDBACK, feedback_folder, data.files(FEEDBACKS)),
+    ]
+    logged = reduce(DataFrame.union, side_by_side(spark, jobs))
+    return logged.select("file_name", "table_name", "logged_name", *_OUTCOME)
+
+
 def ingest_feedback_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the backlog of pushes to bronze, and return the new rows with the push and record that each came from."""
     data = Dataset(spark, data_dir)

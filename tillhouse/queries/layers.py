@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.layers.gold import Aggregate, feedback_by_campaign, sales_by_month, sales_by_product
-from tillhouse.operators.joins import null_safe_join
-from tillhouse.plans import builds, loads
+from tillhouse.operators.joins import lookup_join, null_safe_join
+from tillhouse.plans import builds, loads, refresh
+from tillhouse.plans.translations import save_replies
 from tillhouse.queries.dataset import Dataset, run_in_turn, values_of
 from tillhouse.queries.ingestion import with_origin
 from tillhouse.sources.drop_folder import CSV
@@ -93,6 +95,26 @@ def merge_gold_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rescore_changed_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build campaign sentiment, take in corrections, mappings and replies, and show the rows that had to be redone."""
+    data = Dataset(spark, data_dir)
+    store = _built_feedback(data, [feedback_by_campaign])
+    _load_feedback(data, store)
+    save_replies(store, data.scorer(), data.table("new_translation_replies"))
+    refresh.feedback_step(store, data.scorer()).run(store).or_raise()
+
+    origins = with_origin(store, FEEDBACK).selectExpr("id AS source_id", "origin", "origin_no")
+    rows = store.read(refresh.RESCORED_FEEDBACK).join(origins, "source_id")
+    rows = rows.join(store.read(SILVER_FEEDBACK), "source_id")
+    # Inside a struct, null products match each other.
+    group = F.struct(*feedback_by_campaign.groups).alias("gold_group")
+    gold = store.read(feedback_by_campaign.table).select(group, "feedback_count", "avg_sentiment_score")
+    return lookup_join(rows.select("*", group), gold, ["gold_group"], "left", spread_by=["id"]).select(
+        *("origin", "origin_no", "cause", "campaign_id", "product"),
+        *("earlier_score", "sentiment_score", "sentiment_label", "feedback_count", "avg_sentiment_score"),
+    )
+
+
 def _built_sales(data: Dataset, aggregates: Sequence[Aggregate] = ()) -> Store:
     store = data.new_store(SALES)
     run_in_turn(store, [builds.silver_sales()], map(builds.gold, aggregates))
@@ -110,11 +132,14 @@ def _load_and_rebuild_sales(data: Dataset, store: Store, aggregates: Sequence[Ag
     run_in_turn(store, [load], [builds.silver_sales()], map(builds.gold, aggregates))
 
 
-def _load_and_rebuild_feedback(data: Dataset, store: Store, aggregates: Sequence[Aggregate] = ()) -> None:
+def _load_feedback(data: Dataset, store: Store) -> None:
     csv_folder, feedback_folder = data.drop_folders()
-    both_loads = [loads.campaign_files(csv_folder.contents()), loads.feedback_files(feedback_folder.contents())]
-    rebuild = builds.silver_feedback(data.scorer(), keep_scores=True)
-    run_in_turn(store, both_loads, [rebuild], map(builds.gold, aggregates))
+    run_in_turn(store, [loads.campaign_files(csv_folder.contents()), loads.feedback_files(feedback_folder.contents())])
+
+
+def _load_and_rebuild_feedback(data: Dataset, store: Store, aggregates: Sequence[Aggregate] = ()) -> None:
+    _load_feedback(data, store)
+    run_in_turn(store, [builds.silver_feedback(data.scorer())], map(builds.gold, aggregates))
 
 
 def _silver_changes(store: Store, table: Table, earlier: DataFrame, bronze: Table) -> DataFrame:

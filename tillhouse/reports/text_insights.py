@@ -46,7 +46,7 @@ def strongest_terms(feedback: DataFrame, mapping: DataFrame, scorer: Scorer, kee
     products = chosen_products(mapping).where("product IS NOT NULL")
     usable = lookup_join(feedback.where(USABLE_FEEDBACK), products, ["campaign_id"], "inner", spread_by=["id"])
     terms = (
-        word_values(scorer.english_texts(usable, "product"), scorer.lexicon, keep=["product"])
+        word_values(scorer.english_texts(usable, "product"), scorer.lexicon)
         .groupBy("product", "term")
         .agg(*named(occurrences="count(*)", contribution="CAST(sum(value) AS decimal(28,8))"))
         .where("contribution <> 0")

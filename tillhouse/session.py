@@ -11,12 +11,10 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# By default a file stream looks up each batch's files with one task per file, which takes longer than reading them.
-FILE_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
-
 # Results do not depend on these settings; they only make the jobs faster and their logs uniform.
 RECOMMENDED_SETTINGS = {
-    **FILE_LISTING_SETTINGS,
+    # By default many paths are looked up with one task each, which takes longer than reading them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

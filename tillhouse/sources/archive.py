@@ -1,6 +1,5 @@
 """The feedback archive: numbered JSON array files that the feedback loader can read back."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import count
@@ -17,7 +16,7 @@ from tillhouse.tables import FEEDBACK_FIELDS
 
 ROWS_PER_FILE = 250_000
 
-_FILE_NAME = re.compile(r"feedbacks_raw([1-9][0-9]*)\.json")
+_FILE_NUMBER = r"try_cast(regexp_extract(file_name, r'\Afeedbacks_raw([1-9][0-9]*)\.json\z') AS bigint)"
 
 
 def archive_feedback(feedback: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
@@ -42,9 +41,9 @@ def archive_feedback(feedback: DataFrame, folder: str, rows_per_file: int = ROWS
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived records with their ``file_name``, numbered from 1 by file number and array position."""
-    contents = DropFolder(spark, folder, FEEDBACKS).contents()
-    numbered = {int(match[1]): file for file in contents.files if (match := _FILE_NAME.fullmatch(file.name))}
-    drop = Drop(contents.folder, tuple(numbered[number] for number in sorted(numbered)))
+    archive, route = DropFolder(spark, folder, FEEDBACKS), f"if({_FILE_NUMBER} IS NULL, 'ignored', 'feedback')"
+    files = archive.files().withColumn("table_name", F.expr(route))
+    drop = Drop.of(archive.location, files, [_FILE_NUMBER], route=route)
     records = parse_feedback_files(drop).staged().records().select("arrival", "file_name", *FEEDBACK_FIELDS)
     return number_rows(records, ["arrival"]).drop("arrival")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import parsing
 from tillhouse.sources.drop_folder import Drop
 from tillhouse.sources.parsed_files import PIECE_COLUMNS, ParsedFiles
-from tillhouse.sources.pieces import IN_FILE_ORDER, Splitting, read_pieces
+from tillhouse.sources.pieces import IN_FILE_ORDER, Fetch, Splitting, bytewise, read_pieces
 from tillhouse.tables import CAMPAIGN_PRODUCT, MAPPING_FIELDS, SALE_FIELDS, SALES
 
 # What exporters write for an unknown amount.
@@ -47,14 +47,14 @@ def parse_campaign_files(drop: Drop) -> ParsedFiles:
 
 def _parse(drop: Drop, table_name: str, fields: Mapping[str, str], bad_values: list[str]) -> ParsedFiles:
     piece = f"struct({', '.join(PIECE_COLUMNS)}) AS piece"
-    with_header = r"if(start = 0, regexp_replace(text, r'\A\x{FEFF}', ''), preamble || text)"
+    with_header = r"if(start = 0, regexp_replace(text, r'\A\x{FEFF}', ''), context || text)"
     places = ", ".join(f"CAST(array_position(header, '{name}') AS int)" for name in fields)
     fault = """
         CASE WHEN read_fault IS NOT NULL THEN read_fault
              WHEN size(lines) = 0 THEN 'empty'
              WHEN header IS NULL OR array_min(places) = 0 THEN 'missing_column' END"""
     lines = (
-        read_pieces(drop, table_name, _SPLITTING)
+        read_pieces(drop, table_name, SPLITTING)
         .selectExpr(piece, "read_fault", f"array_remove(regexp_extract_all({with_header}, r'{_RECORD}'), '') AS lines")
         .selectExpr("*", f"{_split_fields('get(lines, 0)')} AS header")
         .selectExpr("*", f"array({places}) AS places")
@@ -89,28 +89,46 @@ def _split_fields(record: str) -> str:
              THEN transform(regexp_extract_all({record} || ',', r'({_FIELD}),'), cell -> {unquoted}) END"""
 
 
-def _confirm_cuts(pieces: DataFrame) -> DataFrame:
-    """A line break ends a record unless a quoted field is open there.
+def _find_cuts(blocks: DataFrame, fetch: Fetch) -> DataFrame:
+    """A block's first record starts with the block, or where the record that runs into it ends.
 
-    Each piece is read twice, as if it began outside and inside a quoted field. Where both agree, the state is
-    known whatever came before. From there on, each piece either keeps the state or flips it.
+    Each block is read twice, as if it began outside and inside a quoted field. Where both agree, the state is known
+    whatever came before. From there on, each block either keeps the state or flips it. If the record that runs out of
+    a block turns out to have broken quoting, the file is read no further: left unclosed, that record is just as bad.
     """
     field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
+    sound = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\n]*+)'
     closed = rf"r'\A{field}(?:[,\n]{field})*+\z'"
     header = rf"regexp_extract(text, r'\A(?:\xEF\xBB\xBF)?+(?:\r?\n)*+({_RECORD})', 1)"
-    traced = pieces.selectExpr(
-        "* EXCEPT (text)",
+    texts = fetch(blocks).selectExpr(*blocks.columns, f"{bytewise('bytes')} AS text", """'"' || text AS continued""")
+    traced = texts.selectExpr(
+        *blocks.columns,
         f"NOT text RLIKE {closed} AS opens",
-        f"""NOT ('"' || text) RLIKE {closed} AS stays_open""",
+        f"NOT continued RLIKE {closed} AS stays_open",
+        rf"length(regexp_substr(continued, r'\A{field}(?:,{field})*+\n')) - 1 AS carried_bytes",
+        rf"""NOT continued RLIKE r'\A(?:{sound},)*+(?:{sound}(?:\r?\n|\z)|"{_QUOTED_TEXT}\z)' AS breaks_carried""",
         f"nullif(CAST(encode({header}, 'ISO-8859-1') AS string), '') AS first_record",
     )
-    settled = traced.selectExpr("*", f"count_if(opens = stays_open) OVER ({IN_FILE_ORDER}) AS settlements")
     flips = "count_if(opens) OVER (PARTITION BY file_no, settlements ORDER BY start)"
-    preamble = f"first(first_record) OVER ({IN_FILE_ORDER})"
-    # A file whose first piece does not hold its whole header is left in one piece.
-    return settled.selectExpr(
-        "*", f"pmod({flips}, 2) = 0 AND {preamble} RLIKE {closed} AS ends_record", f"{preamble} AS preamble"
+    earlier_blocks = f"{IN_FILE_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        traced.selectExpr("*", f"count_if(opens = stays_open) OVER ({IN_FILE_ORDER}) AS settlements")
+        .selectExpr("*", f"pmod({flips}, 2) = 1 AS ends_open")
+        .selectExpr(
+            "*",
+            f"first(first_record, true) OVER ({earlier_blocks}) AS context",
+            f"start + if(lag(ends_open) OVER ({IN_FILE_ORDER}), carried_bytes, 0) AS record_start",
+            f"ends_open AND lead(breaks_carried, 1, true) OVER ({IN_FILE_ORDER}) AS breaks_next",
+        )
+        .selectExpr("*", f"count(record_start) OVER ({IN_FILE_ORDER}) AS stretch")
+        .selectExpr(
+            *blocks.columns,
+            "context",
+            # Every piece needs the header, so a file whose header spans blocks is left in one piece.
+            f"if(context RLIKE {closed}, record_start, NULL) AS cut",
+            "if(any(breaks_next) OVER (PARTITION BY file_no, stretch), end, NULL) AS stop",
+        )
     )
 
 
-_SPLITTING = Splitting(boundary=r"\n", confirm=_confirm_cuts)
+SPLITTING = Splitting(boundary=r"\n", find_cuts=_find_cuts)

@@ -2,21 +2,26 @@
 
 import os
 import posixpath
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
-from datetime import datetime, timedelta
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
+from typing import Self
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.scratch import materialize
 from tillhouse.sources import filesystem
 
 CSV = "csv"
 FEEDBACKS = "feedbacks"
 
+BY_NAME = ("file_name",)
+BY_TIME = ("modified_at", "file_name")
+
 # The table that a file loads, by kind of folder. Only the name counts, and case matters.
 _ROUTES = {
     CSV: """
@@ -27,75 +32,105 @@ _ROUTES = {
     FEEDBACKS: "if(NOT contains(file_name, '/') AND endswith(file_name, '.json'), 'feedback', 'ignored')",
 }
 
-_EPOCH = datetime(1970, 1, 1)
+# A subfolder is an entry without a size.
+_ENTRY = "file_name string, modified_at timestamp_ntz, size_bytes bigint"
+_ARROW_ENTRY = pa.schema([("file_name", pa.string()), ("modified_at", pa.timestamp("us")), ("size_bytes", pa.int64())])
 
 
 @dataclass(frozen=True)
-class DroppedFile:
-    name: str
-    size: int
-    modified_at: datetime
+class Drop:
+    """Some files under a ``location``, in the order in which their records count.
+
+    ``listing`` has each one's ``file_name``, ``modified_at``, ``size_bytes`` and the ``table_name`` that it loads, and
+    among that table's files its ``file_no`` and the ``bytes_before`` it. ``route`` is the SQL that chose the table, if
+    these are all the files of a folder. ``is_folder`` is false if they were named, and no others may be looked at.
+    """
+
+    location: str
+    listing: DataFrame
+    route: str | None = None
+    is_folder: bool = True
+
+    @classmethod
+    def of(cls, location: str, files: DataFrame, order: Sequence[str], **details) -> Self:
+        """Number files in an order given as SQL. That is one task's work per table, but on names and sizes only."""
+        so_far = f"OVER (PARTITION BY table_name ORDER BY {', '.join(order)})"
+        numbered = files.selectExpr(
+            f"bigint(row_number() {so_far}) AS file_no",
+            *("file_name", "modified_at", "size_bytes", "table_name"),
+            f"sum(size_bytes) {so_far} - size_bytes AS bytes_before",
+        )
+        return cls(location, materialize(numbered), **details)
 
 
 @dataclass(frozen=True)
 class DropFolder:
     """A folder into which files are delivered; ``kind`` is ``CSV`` or ``FEEDBACKS``.
 
-    ``drop_times`` stands in for modification times that a copy to an object store has not kept.
+    ``drop_times`` (``file_name``, ``modified_at``) stands in for times that a copy to an object store has not kept.
     """
 
     spark: SparkSession
     location: str
     kind: str
-    drop_times: Mapping[str, datetime] = field(default_factory=dict)
+    drop_times: DataFrame | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "location", filesystem.qualify(self.spark, self.location))
 
-    def contents(self, subfolders: bool = False) -> "Drop":
-        """The files there now, by name.
-
-        Spark's file sources pass over empty files and names that start with ``_`` or ``.``. A delivery has to
-        be loaded or reported whatever its name and size, so the folder is listed directly.
-        """
-        found = filesystem.list_files(self.location, recursive=subfolders)
-        files = []
-        for name in sorted(found):
-            modified_at = _EPOCH + timedelta(microseconds=found[name].mtime_ns // 1000)
-            files.append(DroppedFile(name, found[name].size, self.drop_times.get(name, modified_at)))
-        return Drop(self, tuple(files))
+    def contents(self) -> Drop:
+        """The files there now, by name."""
+        return Drop.of(self.location, self.files(), BY_NAME, route=_ROUTES[self.kind])
 
+    def files(self, subfolders: bool = False) -> DataFrame:
+        """Each file's name, time and size, and the table that it loads.
 
-@dataclass(frozen=True)
-class Drop:
-    """Some files of a drop folder, in the order in which their records count."""
-
-    folder: DropFolder
-    files: tuple[DroppedFile, ...]
-
-    def listing(self) -> DataFrame:
-        """One row per file with the table that it loads, its place in the drop and the bytes ahead of it."""
-        sizes = [file.size for file in self.files]
-        columns = {
-            "file_no": pa.array(range(1, len(sizes) + 1), pa.int64()),
-            "file_name": pa.array([file.name for file in self.files], pa.string()),
-            "modified_at": pa.array([file.modified_at for file in self.files], pa.timestamp("us")),
-            "size_bytes": pa.array(sizes, pa.int64()),
-            "bytes_before": pa.array(list(accumulate(sizes, initial=0))[:-1], pa.int64()),
-        }
-        schema = "file_no long, file_name string, modified_at timestamp_ntz, size_bytes long, bytes_before long"
-        files = self.folder.spark.createDataFrame(pa.table(columns), schema)
-        return files.withColumn("table_name", F.expr(_ROUTES[self.folder.kind]))
+        Spark's file sources pass over empty files and names that start with ``_`` or ``.``. A delivery has to be loaded
+        or reported whatever its name and size, so tasks list the folders themselves, level by level.
+        """
+        level = found = self._entries(self.spark.range(1, numPartitions=1).selectExpr("'' AS folder"))
+        while subfolders and not (folders := level.where("size_bytes IS NULL")).isEmpty():
+            level = materialize(self._entries(folders.selectExpr("file_name || '/' AS folder").repartition("folder")))
+            found = found.union(level)
+        if self.drop_times is not None:
+            times = self.drop_times.groupBy("file_name").agg(F.max("modified_at").alias("dropped_at"))
+            found = found.join(times, "file_name", "left")
+            found = found.withColumn("modified_at", F.coalesce("dropped_at", "modified_at")).drop("dropped_at")
+        return found.where("size_bytes IS NOT NULL").withColumn("table_name", F.expr(_ROUTES[self.kind]))
+
+    def _entries(self, folders: DataFrame) -> DataFrame:
+        system, root = filesystem.resolve(self.location)
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+                selector = arrow_fs.FileSelector(f"{root}/{folder}", allow_not_found=True)
+                for entries in batched(system.get_file_info(selector), 10_000):
+                    names = [folder + entry.base_name for entry in entries]
+                    times = [(entry.mtime_ns or 0) // 1000 for entry in entries]
+                    yield pa.record_batch([names, times, [entry.size for entry in entries]], schema=_ARROW_ENTRY)
+
+        return folders.mapInArrow(list_folders, _ENTRY)
+
+
+def named_files(spark: SparkSession, paths: Sequence[str], table_name: str) -> Drop:
+    """Files of one file system, once each in the order given, by their path below the folder that holds them all."""
+    locations = list(dict.fromkeys(filesystem.qualify(spark, path) for path in paths))
+    folder, slash, _ = os.path.commonprefix(locations).rpartition("/")
+    if not slash:
+        raise ValueError("name at least one file, and all on one file system and in one notation")
+    system, root = filesystem.resolve(folder + slash)
+    names = [location[len(folder) + 1 :] for location in locations]
+    found = system.get_file_info([posixpath.join(root, name) for name in names])
+    columns = [names, [(file.mtime_ns or 0) // 1000 for file in found], [file.size or 0 for file in found]]
+    files = pa.table(columns, schema=_ARROW_ENTRY).append_column("place", pa.array(range(len(names))))
+    files = spark.createDataFrame(files, f"{_ENTRY}, place bigint").withColumn("table_name", F.lit(table_name))
+    return Drop.of(folder + slash, files, ["place"], is_folder=False)
 
 
 def route_files(*folders: DropFolder) -> DataFrame:
     """Every file of the folders, subfolders included, with its size and the table it loads or ``ignored``."""
-    routed = None
-    for folder in folders:
-        listing = folder.contents(subfolders=True).listing()
-        rows = listing.select(F.lit(folder.kind).alias("folder"), "file_name", "table_name", "size_bytes")
-        routed = rows if routed is None else routed.unionByName(rows)
-    return routed
+    listings = (folder.files(subfolders=True).withColumn("folder", F.lit(folder.kind)) for folder in folders)
+    return reduce(DataFrame.unionByName, listings).select("folder", "file_name", "table_name", "size_bytes")
 
 
 def restore_files(files: DataFrame, folder: DropFolder) -> DropFolder:
@@ -119,10 +154,13 @@ def restore_files(files: DataFrame, folder: DropFolder) -> DropFolder:
                     stream.write(text.as_py().encode())
                 if keeps_times:
                     os.utime(path, ns=(micros * 1000, micros * 1000))
-            if not keeps_times:
-                yield batch.select(["file_name", "modified_at"])
+            yield batch.select(["file_name"])
 
     filesystem.make_folder(folder.location)
-    contents = files.select("file_name", "modified_at", "file_text")
-    lost_times = contents.mapInArrow(save, "file_name string, modified_at timestamp_ntz").collect()
-    return DropFolder(folder.spark, folder.location, folder.kind, {**folder.drop_times, **dict(lost_times)})
+    saved = files.select("file_name", "modified_at", "file_text").mapInArrow(save, "file_name string")
+    saved.write.format("noop").mode("append").save()
+    if keeps_times:
+        return folder
+    times = files.select("file_name", "modified_at")
+    times = times if folder.drop_times is None else times.union(folder.drop_times)
+    return DropFolder(folder.spark, folder.location, folder.kind, times)

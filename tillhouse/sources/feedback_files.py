@@ -5,33 +5,31 @@ Any of the four may be an explicit null. Otherwise the date is a ``yyyy-MM-dd``
 or integers, which count as their digits.
 """
 
-from pyspark.sql import DataFrame
-
 from tillhouse.functions import parsing, strict_json
-from tillhouse.functions.strict_json import WHITE_SPACE
+from tillhouse.sources import json_cuts
 from tillhouse.sources.drop_folder import Drop
 from tillhouse.sources.parsed_files import PIECE_COLUMNS, ParsedFiles
-from tillhouse.sources.pieces import IN_FILE_ORDER, Splitting, read_pieces
+from tillhouse.sources.pieces import read_pieces
 from tillhouse.tables import FEEDBACK, FEEDBACK_FIELDS
 
 
 def parse_feedback_files(drop: Drop) -> ParsedFiles:
-    # A piece of a cut file lacks the array's brackets, and starts with the comma that followed the cut.
-    opened = rf"if(start = 0, text, regexp_replace(text, r'\A{WHITE_SPACE},', '['))"
+    before, after = "int(context IS NOT NULL)", "int(next_context IS NOT NULL)"
+    without_stand_ins = f"slice(elements, 1 + {before}, greatest(size(elements) - {before} - {after}, 0))"
     fault = """
         CASE WHEN read_fault IS NOT NULL THEN read_fault
              WHEN elements IS NULL THEN 'not_json'
              WHEN NOT is_array THEN 'not_array' END"""
     elements = (
-        read_pieces(drop, FEEDBACK.name, _SPLITTING)
+        read_pieces(drop, FEEDBACK.name, json_cuts.SPLITTING)
         .selectExpr(
             f"struct({', '.join(PIECE_COLUMNS)}) AS piece",
-            "read_fault",
-            f"{opened} || if(end = size_bytes, '', ']') AS json",
+            *("read_fault", "context", "next_context"),
+            f"{json_cuts.completed('text')} AS json",
         )
         .selectExpr("*", f"{strict_json.starts_array('json')} AS is_array", f"{strict_json.parse('json')} AS parsed")
         .selectExpr("*", f"{strict_json.elements('parsed', 'is_array')} AS elements")
-        .selectExpr("piece", "elements", f"{fault} AS piece_fault")
+        .selectExpr("piece", f"{fault} AS piece_fault", f"{without_stand_ins} AS elements")
         .selectExpr(
             "piece", "piece_fault", "posexplode_outer(if(piece_fault IS NULL, elements, NULL)) AS (index, element)"
         )
@@ -55,19 +53,3 @@ def parse_feedback_files(drop: Drop) -> ParsedFiles:
 def _value(member: str, kind: str) -> str:
     text = strict_json.string_value(member)
     return parsing.iso_date(text) if kind == "date" else f"coalesce({text}, {strict_json.integer_digits(member)})"
-
-
-def _confirm_cuts(pieces: DataFrame) -> DataFrame:
-    """A cut lies between two records if the outer array is the only thing open there."""
-    openers = "length(replace(replace(bare, ']'), '}')) - length(replace(replace(bare, '['), '{'))"
-    return (
-        pieces.selectExpr("* EXCEPT (text)", f"{strict_json.without_strings('text')} AS bare")
-        .selectExpr("* EXCEPT (bare)", f"{openers} AS opened")
-        .selectExpr("*", f"sum(opened) OVER ({IN_FILE_ORDER}) = 1 AS ends_record", "'' AS preamble")
-    )
-
-
-# The end of an object that another follows. In valid JSON this cannot occur inside a string.
-_SPLITTING = Splitting(
-    boundary=rf'\}}(?={WHITE_SPACE},{WHITE_SPACE}\{{{WHITE_SPACE}"\w++"{WHITE_SPACE}:)', confirm=_confirm_cuts
-)

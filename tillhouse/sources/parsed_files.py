@@ -14,6 +14,8 @@ from tillhouse.sources.pieces import IN_FILE_ORDER
 PIECE_COLUMNS = ("file_no", "file_name", "table_name", "modified_at", "bytes_before", "start")
 
 _FILE = ("file_no", "file_name", "table_name")
+# A file is reported with the last of these that one of its pieces has.
+_FAULTS = ("empty", "missing_column", "not_array", "not_json", "not_utf8", "unreadable")
 
 
 @dataclass(frozen=True)
@@ -67,9 +69,12 @@ class ParsedFiles:
 def _summarise(rows: DataFrame) -> DataFrame:
     """One row per piece, with the number of records before it in its file and the findings for the whole file."""
     whole_file = "OVER (PARTITION BY file_no)"
+    # Faults are aggregated by rank, because a text among the aggregates would have Spark sort the rows.
+    faults = f"array{_FAULTS}"
+    rank = f"if(piece_fault IS NULL, 0, array_position({faults}, piece_fault))"
     return (
-        rows.groupBy(*_FILE, "start", "piece_fault")
-        .agg(*named(records="count(position)", first_bad="min(position) FILTER (WHERE is_bad)"))
+        rows.groupBy(*_FILE, "start")
+        .agg(*named(records="count(position)", first_bad="min(position) FILTER (WHERE is_bad)", rank=f"min({rank})"))
         .selectExpr("*", f"sum(records) OVER ({IN_FILE_ORDER}) - records AS records_before")
         .selectExpr(
             *_FILE,
@@ -77,7 +82,7 @@ def _summarise(rows: DataFrame) -> DataFrame:
             "records_before",
             f"sum(records) {whole_file} AS file_records",
             f"min(records_before + first_bad) {whole_file} AS first_bad_record",
-            f"max(piece_fault) {whole_file} AS fault",
+            f"get({faults}, int(max(rank) {whole_file}) - 1) AS fault",
         )
         .selectExpr("* EXCEPT (fault)", "coalesce(fault, if(first_bad_record IS NULL, NULL, 'bad_record')) AS reason")
     )

@@ -1,17 +1,22 @@
-"""Reading dropped files as pieces of bounded size that each hold whole records.
+"""Reading dropped files as pieces that each hold whole records.
 
-A small file is one piece. A large one is cut, so that no task has to hold it. Neither CSV with quoted line
-breaks nor a JSON array can be cut at arbitrary bytes, so that takes two steps: propose cuts where the text looks
-like a record boundary, then keep those that the quoting and nesting of everything before them confirm.
+An ordinary file is one piece, read by Spark's own file source. That source cannot see empty files and hidden names, and
+cannot read part of a file, so such files are fetched by byte range. A large one is cut, so that no task has to hold it.
+Neither CSV with quoted line breaks nor JSON can be cut at arbitrary bytes, so each block of the file is first
+summarised, which tells every block the quoting and nesting at its start. No verdict depends on the cuts.
 """
 
+import posixpath
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.scratch import materialize
 from tillhouse.sources import filesystem
 from tillhouse.sources.drop_folder import Drop
@@ -19,94 +24,125 @@ from tillhouse.sources.drop_folder import Drop
 PIECE_SETTING = "spark.tillhouse.pieceBytes"
 DEFAULT_PIECE_BYTES = 8 << 20
 
-_TASK_BYTES = 16 << 20
-# Opening a file is counted like reading this many bytes, so that many tiny files are shared out too.
-_OPEN_COST_BYTES = 16 << 10
-_BOUNDARY_SEARCH_BYTES = 1 << 18
-# A stretch this long without a record boundary, as after an unclosed quote, cannot be held as one value.
-_MAX_PIECE_BYTES = 512 << 20
-
 IN_FILE_ORDER = "PARTITION BY file_no ORDER BY start"
 
+# Adds the ``bytes`` from ``start`` to ``end`` of each row's file.
+Fetch = Callable[[DataFrame], DataFrame]
+
+_BOUNDARY_SEARCH_BYTES = 1 << 18
+# Names that Spark's file source neither hides nor respells, apart from the space.
+_PLAIN_NAME = r"file_name RLIKE r'\A[A-Za-z0-9][\w ().+-]*\z'"
+
 
 @dataclass(frozen=True)
 class Splitting:
     """How a format is cut.
 
-    ``boundary`` matches a character after which a record may end. ``confirm`` takes a file's proposed pieces
-    (``file_no``, ``start``, ``text``) and drops ``text`` in favour of ``ends_record`` and ``preamble``, what a
-    later piece needs to know of the start of its file.
+    A block ends with a character that ``boundary`` matches. ``find_cuts`` adds to the blocks of a file the first
+    ``cut`` in each, if any, the ``context`` that a piece starting there needs, and ``stop``, a place beyond which the
+    file need not be read because it is sure to fail.
     """
 
     boundary: str
-    confirm: Callable[[DataFrame], DataFrame]
+    find_cuts: Callable[[DataFrame, Fetch], DataFrame]
 
 
 def read_pieces(drop: Drop, table_name: str, splitting: Splitting) -> DataFrame:
-    """The pieces of the files that load a table: their listing columns, ``start``, ``end`` and ``text``.
+    """The pieces of the files that load a table: their listing columns, ``start``, ``text`` and ``read_fault``.
 
-    An empty file has one empty piece. Where the text cannot be had, it is null and ``read_fault`` says why.
+    ``context`` and ``next_context`` belong to the cuts at the piece's two ends, and are null at the ends of the file.
+    An empty file has one empty piece. A row with the fault ``unreadable`` counts only if its piece has no other row.
     """
-    spark = drop.folder.spark
+    spark = drop.listing.sparkSession
     piece_bytes = int(spark.conf.get(PIECE_SETTING, str(DEFAULT_PIECE_BYTES)))
-    work = sum(file.size + _OPEN_COST_BYTES for file in drop.files)
-    tasks = max(min(spark.sparkContext.defaultParallelism, work // _OPEN_COST_BYTES), work // _TASK_BYTES + 1)
-    task = F.expr(f"int((bytes_before + start + (file_no - 1) * {_OPEN_COST_BYTES}) div {work // tasks + 1})")
-    read_bytes = _byte_reader(drop.folder.location)
-
-    def fetch(ranges: DataFrame) -> DataFrame:
-        length = F.expr(f"if(end - start <= {_MAX_PIECE_BYTES}, end - start, 0)")
-        return ranges.repartitionById(tasks, task).withColumn("bytes", read_bytes("file_name", "start", length))
-
-    files = drop.listing().where(F.col("table_name") == table_name)
-    pieces = files.selectExpr("*", "0L AS start", "size_bytes AS end", "'' AS preamble")
-    if any(file.size > piece_bytes for file in drop.files):
-        large = _cut(files.where(f"size_bytes > {piece_bytes}"), piece_bytes, splitting, fetch)
-        pieces = pieces.where(f"size_bytes <= {piece_bytes}").unionByName(large)
-
-    fault = f"""
-        CASE WHEN bytes IS NULL THEN 'unreadable'
-             WHEN end - start > {_MAX_PIECE_BYTES} THEN 'record_too_large'
-             WHEN text IS NULL THEN 'not_utf8' END AS read_fault"""
-    decoded = fetch(pieces).withColumn("text", F.expr("try_validate_utf8(CAST(bytes AS string))"))
+    files = drop.listing.where(F.col("table_name") == table_name)
+    is_large = F.col("size_bytes") > piece_bytes
+    is_ordinary = F.expr(f"{drop.is_folder} AND {_PLAIN_NAME}") & ~is_large
+    n_ordinary, n_large, other_bytes = files.agg(
+        F.count_if(is_ordinary), F.count_if(is_large), F.sum(F.when(~is_ordinary, F.col("size_bytes")))
+    ).first()
+    uncut = ("0L AS start", "size_bytes AS end", "string(NULL) AS context", "string(NULL) AS next_context")
+
+    ordinary = files.where(is_ordinary).selectExpr("*", *uncut)
+    parts = [ordinary.selectExpr("*", "if(size_bytes = 0, X'', NULL) AS bytes")]
+    if n_ordinary:
+        parts.append(_scan(drop, table_name, ordinary, piece_bytes))
+    if other_bytes is not None:
+        tasks = min(other_bytes // piece_bytes, spark.sparkContext.defaultParallelism)
+        fetch = partial(_fetch, drop.location, 1 + max(tasks, other_bytes // DEFAULT_PIECE_BYTES))
+        ranges = files.where(~is_ordinary & ~is_large).selectExpr("*", *uncut)
+        if n_large:
+            ranges = ranges.unionByName(_cut(files.where(is_large), piece_bytes, splitting, fetch))
+        parts.append(fetch(ranges))
+
+    fault = "CASE WHEN bytes IS NULL THEN 'unreadable' WHEN text IS NULL THEN 'not_utf8' END AS read_fault"
+    decoded = reduce(DataFrame.unionByName, parts).withColumn("text", F.expr("try_validate_utf8(string(bytes))"))
     return decoded.selectExpr("*", fault).drop("bytes")
 
 
-def _cut(
-    files: DataFrame, piece_bytes: int, splitting: Splitting, fetch: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    # One character per byte, so that positions in the text are positions in the file.
-    bytewise = "decode(bytes, 'ISO-8859-1')"
-    until_next = F.expr(f"coalesce(lead(start) OVER ({IN_FILE_ORDER}), size_bytes)")
+def bytewise(data: str) -> str:
+    """SQL for bytes as one character each, so that positions in the text are positions in the file."""
+    return f"decode({data}, 'ISO-8859-1')"
 
+
+def _scan(drop: Drop, table_name: str, files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Add the ``bytes`` of those listed files that are still as listed. Filters on metadata spare all other files."""
+    found = (
+        files.sparkSession.read.format("binaryFile")
+        .options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        .load(re.sub(r"[][{}*?\\]", r"\\\g<0>", drop.location))
+        .selectExpr(
+            "replace(_metadata.file_name, '%20', ' ') AS file_name",
+            "_metadata.file_size AS size_bytes",
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+            "content AS bytes",
+        )
+    )
+    if drop.route:
+        is_wanted = F.expr(drop.route) == table_name
+    else:
+        is_wanted = F.col("file_name").isin([name for (name,) in files.select("file_name").collect()])
+    is_direct = F.endswith("path", F.concat(F.lit(f"{filesystem.resolve(drop.location)[1]}/"), "file_name"))
+    found = found.where(is_wanted & is_direct & F.expr(_PLAIN_NAME) & (F.col("size_bytes") <= piece_bytes))
+    return found.drop("path").join(F.broadcast(files) if fits_broadcast(files) else files, ["file_name", "size_bytes"])
+
+
+def _cut(files: DataFrame, piece_bytes: int, splitting: Splitting, fetch: Fetch) -> DataFrame:
     probes = files.withColumn("start", F.expr(f"explode(sequence(0L, size_bytes - 1, {piece_bytes}L))"))
     probes = probes.withColumn("end", F.expr(f"least(start + {_BOUNDARY_SEARCH_BYTES}, size_bytes)"))
-    cut = f"if(start = 0, 0, start + nullif(regexp_instr({bytewise}, r'{splitting.boundary}'), 0)) AS start"
-    proposed = materialize(fetch(probes).selectExpr(*files.columns, cut)).where("start < size_bytes").distinct()
-
-    texts = fetch(proposed.withColumn("end", until_next)).selectExpr(*proposed.columns, f"{bytewise} AS text")
+    boundary = f"nullif(regexp_instr({bytewise('bytes')}, r'{splitting.boundary}'), 0)"
+    starts = materialize(fetch(probes).selectExpr(*files.columns, f"if(start = 0, 0, start + {boundary}) AS start"))
+    until_next = F.expr(f"coalesce(lead(start) OVER ({IN_FILE_ORDER}), size_bytes)")
+    blocks = starts.where("start < size_bytes").distinct().withColumn("end", until_next)
     return (
-        splitting.confirm(texts)
-        .withColumn("starts_record", F.expr(f"lag(ends_record, 1, true) OVER ({IN_FILE_ORDER})"))
-        .where("starts_record")
-        .select(*proposed.columns, until_next.alias("end"), "preamble")
+        splitting.find_cuts(blocks, fetch)
+        .withColumn("stop", F.expr("coalesce(min(stop) OVER (PARTITION BY file_no), size_bytes)"))
+        .where("start = 0 OR cut < stop")
+        .selectExpr(
+            *files.columns,
+            "if(start = 0, 0, cut) AS start",
+            f"coalesce(lead(cut) OVER ({IN_FILE_ORDER}), stop) AS end",
+            "if(start = 0, NULL, context) AS context",
+            f"lead(context) OVER ({IN_FILE_ORDER}) AS next_context",
+        )
     )
 
 
-def _byte_reader(folder: str) -> Callable[..., Column]:
-    system, root = filesystem.resolve(folder)
+def _fetch(location: str, tasks: int, ranges: DataFrame) -> DataFrame:
+    system, root = filesystem.resolve(location)
 
-    def read_range(name: str, start: int, length: int) -> bytes | None:
+    def read_range(name: str, start: int, end: int) -> bytes | None:
         # Other errors may pass, so they fail the task and Spark tries it again.
         try:
-            with system.open_input_file(f"{root}/{name}") as file:
-                return file.read_at(length, start)
+            if not system.get_file_info(path := posixpath.join(root, name)).is_file:
+                return None
+            with system.open_input_file(path) as file:
+                return file.read_at(end - start, start)
         except (FileNotFoundError, PermissionError):
             return None
 
     @F.arrow_udf("binary")
-    def read_bytes(names: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
-        ranges = map(read_range, names.to_pylist(), starts.to_pylist(), lengths.to_pylist())
-        return pa.array(list(ranges), pa.binary())
+    def read_bytes(names: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        return pa.array(map(read_range, names.to_pylist(), starts.to_pylist(), ends.to_pylist()), pa.binary())
 
-    return read_bytes
+    return ranges.repartition(tasks).withColumn("bytes", read_bytes("file_name", "start", "end"))

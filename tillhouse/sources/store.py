@@ -1,26 +1,30 @@
 """The store: Parquet tables under one folder, published together or not at all.
 
-Spark writes every change to a new folder. A small numbered JSON manifest then names the folders and files that
-make up each table, and readers follow the newest manifest. So a reader sees the old table or the new one, a
-failed job leaves nothing visible, and rows, log entries and progress markers become visible in the same step.
-Published files are never changed or removed.
+Spark writes every change to a new folder, and a small numbered JSON manifest then names the folders that make up each
+table. Readers follow the newest manifest. So they see the old table or the new one, a failed job leaves nothing
+visible, and rows, log entries and progress markers appear in one step. Published files are never changed or removed.
+
+Dated tables are partitioned by month. A write too small to be worth splitting stays one loose folder, until it is
+folded together with others.
 """
 
 import json
-import posixpath
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import suppress
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from typing import Any, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
+from tillhouse.functions.dates import month_number
 from tillhouse.operators.constraints import ConstraintViolation, null_counts, unique_violations
-from tillhouse.operators.joins import narrow_to, prune_for
+from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.sizing import input_bytes
 from tillhouse.sources import filesystem
 from tillhouse.tables import Table, ddl
 
@@ -28,9 +32,12 @@ T = TypeVar("T")
 
 CONFLICT_RETRIES = 5
 
-# Frequent appends leave many small parts; once there are this many, the next append folds them into one.
+SMALL_PART_SETTING = "spark.tillhouse.smallPartBytes"
+DEFAULT_SMALL_PART_BYTES = 32 << 20
+# Frequent appends leave many small parts; once a month has this many, or this many are loose, they are folded.
 SMALL_PARTS_LIMIT = 24
-SMALL_PART_BYTES = 32 << 20
+
+_MONTH = "stored_month"
 
 
 class WriteConflict(RuntimeError):
@@ -43,11 +50,12 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table: its schema, its parts with their sizes, and the highest id it ever held."""
+    """One version of a table: its schema, its parts with their sizes, the highest id it ever held, its number."""
 
     schema: str
     parts: Mapping[str, int]
     last_id: int | None
+    version: int = 0
 
 
 @dataclass(frozen=True)
@@ -71,7 +79,12 @@ class Store:
 
     def snapshots(self) -> dict[str, Snapshot]:
         """The current version of every table, by name."""
-        return {name: Snapshot(**fields) for name, fields in self._newest()[1]["tables"].items()}
+        return self.state()[0]
+
+    def state(self) -> tuple[dict[str, Snapshot], dict[str, Any]]:
+        """The snapshots and the progress markers of one and the same moment."""
+        manifest = self._newest()[1]
+        return _snapshots_in(manifest), manifest["markers"]
 
     def snapshot(self, table: Table) -> Snapshot:
         return _find(self.snapshots(), table)
@@ -85,7 +98,7 @@ class Store:
 
     def marker(self, name: str) -> Any:
         """A progress marker that a transaction has set, or ``None``."""
-        return self._newest()[1]["markers"].get(name)
+        return self.state()[1].get(name)
 
     def create(self, *tables: Table) -> list[Table]:
         """Create those of the tables that are missing, empty, and return them."""
@@ -105,7 +118,8 @@ class Store:
         if before and before.parts:
             raise ValueError(f"{table.name} already holds data")
         parts = {location: sum(filesystem.data_files(location).values())}
-        self.publish({table.name: (before, Snapshot(ddl(table.columns), parts, None))}, {})
+        version = before.version + 1 if before else 1
+        self.publish({table.name: (before, Snapshot(ddl(table.columns), parts, None, version))}, {})
 
     def save(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the whole of a table, creating it if need be, and return their number."""
@@ -152,11 +166,10 @@ class Store:
         while changes or markers:
             with self.commit_lock, suppress(FileExistsError):
                 version, manifest = self._newest()
-                tables = manifest["tables"]
-                expected = {name: before and asdict(before) for name, (before, _) in changes.items()}
-                if overtaken := [name for name in changes if tables.get(name) != expected[name]]:
+                current = _snapshots_in(manifest)
+                if overtaken := [name for name, (before, _) in changes.items() if current.get(name) != before]:
                     raise WriteConflict(overtaken)
-                tables.update({name: asdict(after) for name, (_, after) in changes.items()})
+                manifest["tables"].update({name: asdict(after) for name, (_, after) in changes.items()})
                 manifest["markers"].update(markers)
                 filesystem.write_new_text(self._manifest(version + 1), json.dumps(manifest, indent=1))
                 return
@@ -184,7 +197,7 @@ class Transaction:
     def __init__(self, store: Store):
         self.store = store
         self.spark = store.spark
-        self._before = store.snapshots()
+        self._before, self._known_markers = store.state()
         self._after: dict[str, Snapshot] = {}
         self._last_ids: dict[str, int] = {}
         self._markers: dict[str, Any] = {}
@@ -211,14 +224,24 @@ class Transaction:
         self._before[table.name] = self.store.snapshot(table)
         self._after.pop(table.name, None)
 
+    def marker(self, name: str) -> Any:
+        return self._known_markers.get(name)
+
     def set_marker(self, name: str, value: Any) -> None:
-        self._markers[name] = value
+        self._markers[name] = self._known_markers[name] = value
 
-    def read(self, table: Table, internal: bool = False) -> DataFrame:
-        return self.store.scan(table, self._snapshot(table).parts, internal)
+    def read(self, table: Table, internal: bool = False, months_of: DataFrame | None = None) -> DataFrame:
+        """The table, or with ``months_of`` only the partitions of the months that those rows are dated in."""
+        parts = self._snapshot(table).parts if months_of is None else self._parts_for(table, months_of)
+        return self.store.scan(table, parts, internal)
 
     def is_empty(self, table: Table) -> bool:
-        return not self._snapshot(table).parts
+        """Whether a table is missing or has no rows."""
+        return table.name not in self._before or not self._snapshot(table).parts
+
+    def version(self, table: Table) -> int:
+        """A number that every write to the table raises by one."""
+        return self._snapshot(table).version
 
     def last_id(self, table: Table) -> int:
         """The highest id that the table ever held, at least 0. Ids of removed rows are not used again."""
@@ -247,32 +270,33 @@ class Transaction:
         self._set(table, parts, written)
         return written
 
-    def update(self, table: Table, ids: DataFrame, rows: DataFrame) -> None:
-        """Remove the rows with the given ``ids``, and put in ``rows``, their new versions with the same keys.
+    def update(self, table: Table, old: DataFrame, rows: DataFrame) -> None:
+        """Remove the ``old`` rows by id and put in ``rows``, whose keys must not clash with those that stay.
 
-        Only the files that hold such an id are rewritten.
+        Only the months of the old rows are rewritten, and the loose parts with them.
         """
-        parts = self._snapshot(table).parts
-        if not parts:
-            return
-        ids = ids.select("id")
-        placed = prune_for(self.read(table).selectExpr("id", "_metadata.file_path"), ids, ["id"])
-        found = placed.join(ids, "id", "left_semi").select("file_path").distinct().collect()
-        touched = [filesystem.from_spark_uri(row.file_path) for row in found]
-        if touched:
-            others = self.store.scan(table, touched, internal=True).join(ids, "id", "left_anti")
-            added, written = self._write(table, others.unionByName(_conform(table, rows)))
-            self._set(table, self._without_files(parts, touched) | added, written)
-
-    def delete(self, table: Table, ids: DataFrame) -> None:
-        self.update(table, ids, self.read(table).limit(0))
+        touched = self._parts_for(table, old)
+        others = self.store.scan(table, touched, internal=True).join(old.select("id"), "id", "left_anti")
+        added, written = self._write(table, others.unionByName(_conform(table, rows)))
+        untouched = {part: size for part, size in self._snapshot(table).parts.items() if part not in touched}
+        self._set(table, untouched | added, written)
 
     def _snapshot(self, table: Table) -> Snapshot:
         return self._after.get(table.name) or _find(self._before, table)
 
     def _set(self, table: Table, parts: Mapping[str, int], written: Written) -> None:
         last_id = max(self.last_id(table), written.measures["_last_id"] or 0) if "id" in table.columns else 0
-        self._after[table.name] = replace(self._snapshot(table), parts=parts, last_id=last_id)
+        self._after[table.name] = Snapshot(ddl(table.columns), parts, last_id, self.version(table) + 1)
+
+    def _parts_for(self, table: Table, rows: DataFrame) -> Mapping[str, int]:
+        parts = self._snapshot(table).parts
+        if not any(map(_month_of, parts)):
+            return parts
+        wanted = {"", *(str(month) for (month,) in rows.select(_month(table)).distinct().collect())}
+        return {part: size for part, size in parts.items() if _month_of(part) in wanted}
+
+    def _is_small(self, size: int | None) -> bool:
+        return size is not None and size < int(self.spark.conf.get(SMALL_PART_SETTING, str(DEFAULT_SMALL_PART_BYTES)))
 
     def _write(self, table: Table, rows: DataFrame, **measures: Column) -> tuple[dict[str, int], Written]:
         part = f"{table.name}/{uuid.uuid4().hex}"
@@ -283,13 +307,18 @@ class Transaction:
             measures["_last_id"] = F.max("id")
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
-        _conform(table, rows).observe(observation, *named, *null_counts(table.not_null)).write.parquet(folder)
+        rows = _conform(table, rows)
+        layout = [_MONTH] if table.dated_by and not self._is_small(input_bytes(rows)) else []
+        if layout:
+            rows = rows.withColumn(_MONTH, _month(table)).hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, "id")
+        rows.observe(observation, *named, *null_counts(table.not_null)).write.partitionBy(layout).parquet(folder)
 
         seen = observation.get
         for name in table.not_null:
             if seen[name]:
                 raise ConstraintViolation(f"{table.name}.{name} must not be null, but is in {seen[name]} rows")
-        parts = {part: sum(filesystem.data_files(folder).values())} if seen["_count"] else {}
+        names = [f"{part}/{name}" for name in filesystem.list_folders(folder)] if layout else [part]
+        parts = {name: sum(filesystem.data_files(self.store.locate(name)).values()) for name in names if seen["_count"]}
         if not parts:
             filesystem.remove_own_folder(folder)
         return parts, Written(self.store.scan(table, parts, internal=True), seen["_count"], seen)
@@ -300,29 +329,28 @@ class Transaction:
             key = ", ".join(table.unique)
             raise ConstraintViolation(f"{table.name} must be unique on ({key}), but {repeats} rows repeat a key")
 
-    def _without_files(self, parts: Mapping[str, int], files: Iterable[str]) -> dict[str, int]:
-        """The parts less some files. A folder that loses a file is replaced by its remaining files."""
-        gone = {filesystem.resolve(file)[1] for file in files}
-        affected = gone | {posixpath.dirname(path) for path in gone}
-        remaining = {}
-        for part, size in parts.items():
-            location = self.store.locate(part)
-            if filesystem.resolve(location)[1] not in affected:
-                remaining[part] = size
-                continue
-            for file, file_size in filesystem.data_files(location).items():
-                if filesystem.resolve(file)[1] not in gone:
-                    remaining[f"{part}/{posixpath.basename(file)}"] = file_size
-        return remaining
-
     def _fold_small_parts(self, table: Table) -> dict[str, int]:
         parts = dict(self._snapshot(table).parts)
-        small = {part for part, size in parts.items() if size < SMALL_PART_BYTES}
-        if len(small) < SMALL_PARTS_LIMIT:
+        small = [part for part, size in parts.items() if self._is_small(size)]
+        per_month = Counter(map(_month_of, small))
+        crowded = {part: parts.pop(part) for part in small if per_month[_month_of(part)] >= SMALL_PARTS_LIMIT}
+        if not crowded:
             return parts
-        files = 1 + sum(parts[part] for part in small) // (4 * SMALL_PART_BYTES)
-        folded, _ = self._write(table, self.store.scan(table, sorted(small), internal=True).coalesce(files))
-        return {part: size for part, size in parts.items() if part not in small} | folded
+        return parts | self._write(table, self.store.scan(table, crowded, internal=True).hint("rebalance"))[0]
+
+
+def _month(table: Table) -> Column:
+    return F.coalesce(month_number(table.dated_by), F.lit(0))
+
+
+def _month_of(part: str) -> str:
+    """The month of a part that the store has partitioned; empty for a loose or an adopted one."""
+    *folders, name = part.split("/")
+    return name.partition(f"{_MONTH}=")[2] if len(folders) == 2 and folders[0] else ""
+
+
+def _snapshots_in(manifest: Mapping) -> dict[str, Snapshot]:
+    return {name: Snapshot(**fields) for name, fields in manifest["tables"].items()}
 
 
 def _find(snapshots: Mapping[str, Snapshot], table: Table) -> Snapshot:

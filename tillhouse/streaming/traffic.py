@@ -81,4 +81,4 @@ def stream_push_traffic(store: Store, pushes: DataFrame, interval: str | None =
     # Parsing costs far more than a shuffle, and a batch of few files would be parsed by as few tasks.
     hours = hourly_traffic(pushes.repartition(shuffle_partitions(store.spark)))
     with settings(store.spark, _STATE_SETTINGS):
-        return start_stream(hours, store, STREAM_NAME, apply_batch, interval, output_mode="update")
+        return start_stream(hours, store, STREAM_NAME, PUSH_TRAFFIC, apply_batch, interval, output_mode="update")

@@ -10,7 +10,8 @@ class Table:
 
     ``internal`` columns are written beside the public ones but only read on request. They record where a row
     came from, or hold the exact totals that let an aggregate be updated without rereading its input. As in
-    SQL, a row with a null in its ``unique`` key conflicts with no other row.
+    SQL, a row with a null in its ``unique`` key conflicts with no other row. A table with a ``dated_by``
+    column is partitioned by its month.
     """
 
     name: str
@@ -19,6 +20,7 @@ class Table:
     not_null: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     internal: Mapping[str, str] = field(default_factory=dict)
+    dated_by: str | None = None
 
     @property
     def all_columns(self) -> dict[str, str]:
@@ -59,7 +61,9 @@ _SALES_MEASURES = {
     "num_transactions": "bigint",
 }
 
-SALES = Table("sales", "bronze", {"id": "bigint", **SALE_FIELDS}, not_null=("id",), internal=_FILE_ORIGIN)
+SALES = Table(
+    "sales", "bronze", {"id": "bigint", **SALE_FIELDS}, not_null=("id",), internal=_FILE_ORIGIN, dated_by="sale_date"
+)
 
 FEEDBACK = Table(
     "feedback",
@@ -74,7 +78,10 @@ FEEDBACK = Table(
         # The file record whose comment the row holds, and how many file records have had its key.
         "revision": "struct<modified_at:timestamp_ntz,file_name:string,record_no:bigint>",
         "file_versions": "bigint",
+        # The version of the table in which the comment last changed; null if it never has.
+        "changed_in": "bigint",
     },
+    dated_by="feedback_date",
 )
 
 CAMPAIGN_PRODUCT = Table(
@@ -118,6 +125,7 @@ SILVER_SALES = Table(
     },
     not_null=("id", "source_id", *SALE_KEY),
     unique=("source_id",),
+    dated_by="sale_date",
 )
 
 SILVER_FEEDBACK = Table(
@@ -137,6 +145,7 @@ SILVER_FEEDBACK = Table(
     },
     not_null=("id", "source_id", "username"),
     unique=("source_id",),
+    dated_by="feedback_date",
 )
 
 GOLD_SALES_BY_MONTH = Table(

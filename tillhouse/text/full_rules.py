@@ -2,19 +2,17 @@
 
 Beyond the five general rules it reads emoticons and emoji, counts question marks, knows idioms and two-word
 dampeners, applies each negator separately, and has special cases for "no", "least", "never so" and "without doubt".
-Words are split at white space, not at every non-letter. Use it as ``Scorer(..., rules=score_texts_fully)``. Scores can
-only agree with an earlier history if the lexicon is the one that made it.
+Words are split at white space, not at every non-letter. Use it as ``Scorer(..., rules=score_texts_fully)``. All
+valences, those of emoticons included, come from the lexicon, which must be the one that made the history.
 """
 
 import json
 import unicodedata
-from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import named
 from tillhouse.functions.words import occurrences
 from tillhouse.operators.joins import dictionary_join
 from tillhouse.operators.sizing import spread
@@ -25,9 +23,11 @@ from tillhouse.text.sentiment import (
     EXCLAMATION_STEP,
     MAX_EXCLAMATIONS,
     NEGATION_FACTOR,
-    compound,
     contrast_factor,
     first_but,
+    one_row_per_token,
+    rated_only,
+    score_per_text,
 )
 
 # The further published constants.
@@ -50,34 +50,25 @@ IDIOMS = {
 }
 DAMPENING_PHRASES = ("just enough", "kind of", "sort of")
 
-# The words of degree and negation that the rule set knows, besides those of the caller's lexicon.
+# The published words of degree and negation, which count besides those of the caller's lexicon. Any word that ends in
+# "n't" negates as well.
 INTENSIFIERS = """
-    absolutely amazingly awfully completely considerably decidedly deeply enormously entirely especially exceptionally
-    extremely fabulously fully greatly highly hugely incredibly intensely majorly more most particularly purely quite
-    really remarkably so substantially thoroughly totally tremendously unbelievably unusually utterly very
+    absolutely amazingly awfully completely considerable considerably decidedly deeply effing enormous enormously
+    entirely especially exceptional exceptionally extreme extremely fabulously flippin flipping frackin fracking frickin
+    fricking friggin frigging fuckin fucking fuggin fugging fully greatly hella highly hugely incredible incredibly
+    intensely major majorly more most particularly purely quite really remarkably so substantially thoroughly total
+    totally tremendous tremendously uber unbelievably unusually utter utterly very
 """.split()
 DAMPENERS = """
-    almost barely hardly kinda less little marginally occasionally partly scarcely slightly somewhat sorta
+    almost barely hardly kind-of kinda kindof less little marginal marginally occasional occasionally partly scarce
+    scarcely slight slightly somewhat sort-of sorta sortof
 """.split()
 NEGATORS = """
-    aint arent cannot cant couldnt despite didnt doesnt dont hadnt hasnt havent isnt neither never none nope nor not
-    nothing nowhere rarely seldom shouldnt wasnt werent without wont wouldnt
+    aint arent cannot cant couldnt darent despite didnt doesnt dont hadnt hasnt havent isnt mightnt mustnt neednt
+    neither never none nope nor not nothing nowhere oughtnt rarely seldom shant shouldnt uh-uh uhuh wasnt werent without
+    wont wouldnt
 """.split()
 
-# Valences that a lexicon of plain opinion words lacks: emoticons, emoji, the words in common emoji names, and the
-# words that idioms hinge on. A term of the caller's lexicon always takes precedence.
-SUPPLEMENT = {
-    **dict.fromkeys((":)", ":-)", "=)", "(:", "<3"), 2.0),
-    **dict.fromkeys((":d", ":-d", "xd"), 2.3),
-    **dict.fromkeys((";)", ";-)", ":p", ":-p"), 1.0),
-    **dict.fromkeys((":/", ":-/", ":|"), -1.2),
-    **dict.fromkeys((":(", ":-(", "=(", ":'(", "</3"), -2.0),
-    **dict.fromkeys(("\N{THUMBS UP SIGN}", "\N{HEAVY BLACK HEART}", "grinning", "smiling", "joy"), 2.0),
-    **dict.fromkeys(("\N{THUMBS DOWN SIGN}", "angry", "crying", "disappointed", "frowning", "nauseated"), -2.0),
-    **dict.fromkeys(("badass", "kiss", "yeah"), 1.5),
-    **dict.fromkeys(("beating", "bomb", "broken", "death", "die", "shit"), -2.5),
-}
-
 # The Unicode blocks of symbols, dingbats and pictographs.
 _EMOJI_BLOCKS = (range(0x2600, 0x27C0), range(0x1F300, 0x1FB00))
 _EMOJI_RANGES = "".join(rf"\x{{{block[0]:X}}}-\x{{{block[-1]:X}}}" for block in _EMOJI_BLOCKS)
@@ -89,22 +80,21 @@ _CORE = rf"[^\s{_PUNCTUATION}]\S+[^\s{_PUNCTUATION}]"
 _TOKEN = rf"(?U)(?:[{_PUNCTUATION}]++(?={_CORE}))?({_CORE}|\S++)\S*+"
 
 
-def score_texts_fully(texts: DataFrame, lexicon: DataFrame, supplement: Mapping[str, float] = SUPPLEMENT) -> DataFrame:
-    """``id`` and ``sentiment_score`` of each (``id``, ``text``) that has a rated word; see ``attach_scores``."""
-    words = _rated_words(_words_in_context(texts, supplement), _with_supplement(lexicon, supplement))
+def score_texts_fully(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``score_texts`` with the complete rule set."""
+    words = _rated_words(_words_in_context(texts), _with_modifiers(lexicon))
     for rule in (_after_no(), _capitals(), *map(_modifier, (1, 2, 3)), _idioms(), _after_least()):
         words = words.withColumn("value", F.expr(rule))
     value = f"CAST(value * {contrast_factor()} AS decimal(18,12))"
-    sums = words.groupBy("id").agg(*named(total=f"sum({value})", emphasis="max(emphasis)"))
-    return sums.select("id", compound("total + sign(total) * emphasis").alias("sentiment_score"))
+    strength = "total + sign(total) * emphasis"
+    return score_per_text(texts, words, strength, total=f"sum(if(is_rated, {value}, NULL))", emphasis="max(emphasis)")
 
 
-def _with_supplement(lexicon: DataFrame, supplement: Mapping[str, float]) -> DataFrame:
+def _with_modifiers(lexicon: DataFrame) -> DataFrame:
     entries = {
         **dict.fromkeys(INTENSIFIERS, ("booster", DEGREE_STEP)),
         **dict.fromkeys(DAMPENERS, ("booster", -DEGREE_STEP)),
         **dict.fromkeys(NEGATORS, ("negator", 0.0)),
-        **{term: ("word", float(weight)) for term, weight in supplement.items()},
     }
     rows = [{"term": term, "kind": kind, "weight": weight} for term, (kind, weight) in entries.items()]
     built_in = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
@@ -112,10 +102,10 @@ def _with_supplement(lexicon: DataFrame, supplement: Mapping[str, float]) -> Dat
     return materialize(given.unionByName(built_in.join(given, "term", "left_anti")))
 
 
-def _spell_out_emoji(text: str, rated: Mapping[str, float]) -> Column:
-    """Replace each emoji by its Unicode name, or set it apart as a word if it has a valence of its own."""
+def _spell_out_emoji(text: str) -> Column:
+    """Replace each emoji by its Unicode name, whose words are then rated like any others."""
     emoji = (chr(code) for block in _EMOJI_BLOCKS for code in block)
-    names = {each: unicodedata.name(each, each).lower() for each in emoji if each not in rated}
+    names = {each: unicodedata.name(each, each).lower() for each in emoji}
     name_of = F.from_json(F.lit(json.dumps(names)), "map<string,string>")
     # U+FE0F only asks for the emoji before it to be drawn in colour.
     plain = rf"regexp_replace({text}, r'\x{{FE0F}}', '')"
@@ -130,7 +120,7 @@ def _is_shouted(token: str) -> str:
     return rf"({token} RLIKE r'\p{{Lu}}' AND NOT {token} RLIKE r'\p{{Ll}}')"
 
 
-def _words_in_context(texts: DataFrame, rated_emoji: Mapping[str, float]) -> DataFrame:
+def _words_in_context(texts: DataFrame) -> DataFrame:
     """One row per word, with the three words before it, the two after it, and facts about the whole text."""
     questions = occurrences("text", "?")
     emphasis = f"""
@@ -140,16 +130,15 @@ def _words_in_context(texts: DataFrame, rated_emoji: Mapping[str, float]) -> Dat
     shouted = f"size(filter(tokens, each -> {_is_shouted('each')}))"
     return (
         spread(texts, "id")
-        .select("id", _spell_out_emoji("text", rated_emoji).alias("text"))
+        .withColumn("text", _spell_out_emoji("text"))
         .withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN)))
         .selectExpr(
-            "id",
-            "tokens",
+            "* EXCEPT (text)",
             f"{shouted} BETWEEN 1 AND size(tokens) - 1 AS some_shouted",
             f"{first_but('tokens')} AS but_place",
             f"{emphasis} AS emphasis",
         )
-        .selectExpr("*", "posexplode_outer(tokens) AS (place, token)")
+        .transform(one_row_per_token)
         .selectExpr(
             "* EXCEPT (tokens)",
             "lower(token) AS term",
@@ -162,12 +151,11 @@ def _words_in_context(texts: DataFrame, rated_emoji: Mapping[str, float]) -> Dat
 
 def _rated_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The words with a valence, which is their starting ``value``, and the lexicon entries of their neighbours."""
-    valences = lexicon.where("kind = 'word'").selectExpr("term", "weight AS value")
-    rated = dictionary_join(words, valences, "term", "inner", spread_by="id")
+    rated = rated_only(words, lexicon).withColumnRenamed("weight", "value")
     for neighbour in ("term_1", "term_2", "term_3", "next_1"):
         entries = lexicon.toDF(neighbour, f"{neighbour}_kind", f"{neighbour}_weight")
         rated = dictionary_join(rated, entries, neighbour, "left", spread_by="id")
-    return rated.where("NOT (term = 'kind' AND next_1 <=> 'of')")
+    return rated.withColumn("is_rated", F.expr("value IS NOT NULL AND NOT (term = 'kind' AND next_1 <=> 'of')"))
 
 
 def _after_no() -> str:

@@ -5,12 +5,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import narrow_to
 from tillhouse.scratch import materialize
 from tillhouse.text.sentiment import score_texts
 from tillhouse.text.translation import in_english
 
-# Takes (id, text) rows and a lexicon, and returns (id, sentiment_score) for the texts that score at all.
+# A function like ``score_texts``, of (id, text) rows and a lexicon.
 Rules = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -40,8 +40,8 @@ class Scorer:
 
     def for_batch(self, rows: DataFrame) -> "Scorer":
         """A scorer with only the replies that some rows can use, so that its cost follows those rows."""
-        wanted = comment_texts(rows).selectExpr("text AS source_text").distinct()
-        replies = lookup_join(self.replies, wanted, ["source_text"], "left_semi", spread_by=["reply_id"])
+        wanted = comment_texts(rows).selectExpr("text AS source_text")
+        replies = narrow_to(self.replies, wanted, ["source_text"])
         return replace(self, replies=materialize(replies))
 
 

@@ -6,18 +6,21 @@ Exclamation marks strengthen the sum, which is then squeezed into the range -1 t
 arithmetic is decimal, so a score never depends on the order in which Spark adds.
 """
 
-from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import named
 from tillhouse.functions.words import occurrences, tokens
 from tillhouse.operators.joins import dictionary_join
 from tillhouse.operators.sizing import spread
 
 LEXICON_COLUMNS = {"term": "string", "kind": "string", "weight": "decimal(4,3)"}
 
+# A struct column of this name travels through scoring with its text's first word, which spares a join back.
+CARRIED = "carried"
+
 # The published constants of the rules.
 CAPITALS_STEP = 0.733
 BOOSTER_REACH = (1, 0.95, 0.9)
@@ -30,31 +33,29 @@ NORMALISATION = 15
 LABEL_THRESHOLD = 0.05
 
 
-def word_values(texts: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def word_values(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per lexicon word in each (``id``, ``text``): its ``term`` and its ``value`` after the word rules.
 
-    ``exclamations`` counts the text's marks, and the ``keep`` columns come along.
+    ``exclamations`` counts the text's marks, and the text's other columns come along.
     """
     earlier = {f"earlier_{distance}": distance for distance in range(1, len(BOOSTER_REACH) + 1)}
     words = (
         spread(texts, "id")
         .withColumn("tokens", tokens("text"))
         .selectExpr(
-            "id",
-            *keep,
-            "tokens",
+            "* EXCEPT (text)",
             r"text RLIKE r'\p{Ll}' AS mixed_case",
             f"{first_but('tokens')} AS but_place",
             f"{occurrences('text', '!')} AS exclamations",
         )
-        .selectExpr("*", "posexplode_outer(tokens) AS (place, token)")
+        .transform(one_row_per_token)
         .selectExpr(
             "* EXCEPT (tokens)",
             "lower(token) AS term",
             *(f"lower(get(tokens, place - {distance})) AS {name}" for name, distance in earlier.items()),
         )
     )
-    words = dictionary_join(words, lexicon.where("kind = 'word'").drop("kind"), "term", "inner", spread_by="id")
+    words = rated_only(words, lexicon)
     modifiers = lexicon.where("kind IN ('booster', 'negator')").select("term", "kind", "weight")
     for name in earlier:
         entries = modifiers.toDF(name, f"{name}_kind", f"{name}_weight")
@@ -67,7 +68,34 @@ def word_values(texts: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ())
     )
     negation = f"if('negator' IN ({', '.join(f'{name}_kind' for name in earlier)}), {NEGATION_FACTOR}, 1.0)"
     value = f"(weight + {_sign('weight')} * ({capitals} + {boosts})) * {negation} * {contrast_factor()}"
-    return words.selectExpr("id", *keep, "term", f"CAST({value} AS decimal(18,8)) AS value", "exclamations")
+    others = texts.drop("text").columns
+    return words.selectExpr(*others, "term", f"CAST({value} AS decimal(18,8)) AS value", "exclamations")
+
+
+def one_row_per_token(texts: DataFrame) -> DataFrame:
+    """Add each ``token`` of ``tokens`` with its ``place``; both are null for a text without any."""
+    words = texts.selectExpr("*", "posexplode_outer(tokens) AS (place, token)")
+    return words.withColumn(CARRIED, F.expr(f"if(place > 0, NULL, {CARRIED})")) if CARRIED in texts.columns else words
+
+
+def rated_only(words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The rows whose ``term`` has a valence, with it as ``weight``, and those that carry something."""
+    valences = lexicon.where("kind = 'word'").select("term", "weight")
+    if CARRIED not in words.columns:
+        return dictionary_join(words, valences, "term", "inner", spread_by="id")
+    rated = dictionary_join(words, valences, "term", "left", spread_by="id")
+    return rated.where(f"weight IS NOT NULL OR {CARRIED} IS NOT NULL")
+
+
+def score_per_text(texts: DataFrame, words: DataFrame, strength: str, **totals: str) -> DataFrame:
+    """Aggregate each text's words into ``totals``, and make its ``sentiment_score`` from their ``strength``.
+
+    The words are grouped by all plain columns of the texts, so rows partitioned by any of those are not shuffled.
+    """
+    key = texts.drop("text", CARRIED).columns
+    carried = {CARRIED: f"any_value({CARRIED}, true)"} if CARRIED in texts.columns else {}
+    sums = words.groupBy(*key).agg(*named(carried, totals))
+    return sums.select(*key, *carried, compound(f"coalesce({strength}, 0)").alias("sentiment_score"))
 
 
 def first_but(words: str) -> str:
@@ -98,14 +126,13 @@ def label(score: str) -> Column:
 
 
 def score_texts(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``id`` and ``sentiment_score`` of each (``id``, ``text``) that has a lexicon word; see ``attach_scores``."""
-    sums = (
-        word_values(texts, lexicon)
-        .groupBy("id")
-        .agg(F.expr("sum(value) AS total"), F.expr(f"least(max(exclamations), {MAX_EXCLAMATIONS}) AS marks"))
-    )
+    """Replace ``text`` by its ``sentiment_score`` in rows with a unique ``id``.
+
+    Texts without a lexicon word are left out (see ``attach_scores``), unless the rows have a ``CARRIED`` column.
+    """
     strength = f"total + {_sign('total')} * marks * {EXCLAMATION_STEP}"
-    return sums.select("id", compound(strength).alias("sentiment_score"))
+    marks = f"least(max(exclamations), {MAX_EXCLAMATIONS})"
+    return score_per_text(texts, word_values(texts, lexicon), strength, total="sum(value)", marks=marks)
 
 
 def attach_scores(rows: DataFrame, scores: DataFrame) -> DataFrame:

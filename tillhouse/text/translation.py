@@ -7,7 +7,7 @@ undetected texts are never translated, and a text without a usable reply stands
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, narrow_to
 from tillhouse.scratch import materialize
 from tillhouse.text.language import ENGLISH, detect_languages
 
@@ -37,11 +37,24 @@ def in_english(texts: DataFrame, profiles: DataFrame, replies: DataFrame) -> Dat
     This is ``translate`` for callers that need only the text. A text's language matters only if it has a reply,
     so detection runs over the replies and not over the rows.
     """
+    answered = lookup_join(texts, translations(profiles, replies), ["text"], "left", spread_by=["id"])
+    return answered.withColumn("text", F.coalesce("reply", "text")).drop("reply")
+
+
+def translations(profiles: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each foreign ``text`` that has a usable reply, with the newest ``reply``."""
     usable = replies.where(_USABLE)
     foreign = detect_languages(usable, profiles, "reply_id", "source_text").where(_FOREIGN)
-    translations = _newest(usable.join(foreign, "reply_id", "left_semi"))
-    answered = lookup_join(texts, translations, ["text"], "left", spread_by=["id"])
-    return answered.withColumn("text", F.coalesce("reply", "text")).drop("reply")
+    return _newest(usable.join(foreign, "reply_id", "left_semi"))
+
+
+def retranslated(profiles: DataFrame, replies: DataFrame, after_reply: int) -> DataFrame:
+    """Each ``text`` whose English version the replies with an id above ``after_reply`` have changed."""
+    fresh = materialize(translations(profiles, replies.where(F.col("reply_id") > after_reply)))
+    older = replies.where(_USABLE).where(F.col("reply_id") <= after_reply)
+    before = _newest(narrow_to(older, fresh.selectExpr("text AS source_text"), ["source_text"]))
+    compared = fresh.join(before.withColumnRenamed("reply", "earlier"), "text", "left")
+    return compared.where("reply <> coalesce(earlier, text)").select("text")
 
 
 def translation_backlog(texts: DataFrame, profiles: DataFrame, replies: DataFrame) -> DataFrame:
