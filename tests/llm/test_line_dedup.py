@@ -3,7 +3,7 @@ from tests.support import assert_same_rows
 from tillhouse.llm.line_dedup import Units, remove_repeated_units
 from tillhouse.llm.queries import texts_without_repeated_lines
 
-A, B, C, D = (prose(seed, 12) for seed in range(4))
+A, B, C = (prose(seed, 12) for seed in range(3))
 
 
 def test_the_query_equals_one_pass_in_id_order(spark, corpus_dir):
@@ -21,13 +21,13 @@ def test_the_query_equals_one_pass_in_id_order(spark, corpus_dir):
     assert found == expected and any(n_removed for _, n_removed, _ in found.values())
 
 
-def test_lines_and_pasted_sentences_with_odd_ids(spark):
+def test_repeated_lines_with_odd_ids(spark):
     cases = [
         (1, f"Hi.\n{A}\n{B}. {C}.", f"Hi.\n{A}\n{B}. {C}."),
         (1, f"Hi.\n{A}\n{B}. {C}.", f"Hi.\n{A}\n{B}. {C}."),
         (2, f"Hi.\n  {A.upper().replace(' ', chr(160))}\r\nBye", "Hi.\nBye"),
-        (3, f"😀 {D}. {B}. The end", f"😀 {D}. The end"),
-        (4, f"{prose(9, 12)}\n" * 3, f"{prose(9, 12)}\n"),
+        (3, f"😀\n{B}.  {C}.", "😀\n"),
+        (4, f"{prose(9, 10)}\n" * 3, f"{prose(9, 10)}\n"),
         (None, A, ""),
         (None, None, None),
         (5, "", ""),
@@ -38,9 +38,20 @@ def test_lines_and_pasted_sentences_with_odd_ids(spark):
     assert remove_repeated_units(documents(spark, [])).collect() == []
 
 
+def test_a_passage_pasted_anywhere_goes_but_for_its_ends(spark):
+    passages = [prose(seed, 35 + seed) for seed in range(60)]
+    frames = [(f"😀 {prose(100 + n, n % 40)} <{n} ", f" {n}> {prose(300 + n, n % 30)}") for n in range(120)]
+    rows = [(n, before + passages[n % 60] + after) for n, (before, after) in enumerate(frames)]
+    for doc_id, text in remove_repeated_units(documents(spark, rows)).select("doc_id", "text").collect():
+        before, after = frames[doc_id]
+        assert text.startswith(before) and text.endswith(after)
+        left = text[len(before) : -len(after)]
+        assert left == passages[doc_id] if doc_id < 60 else len(left.split()) <= 30
+
+
 def test_paragraphs_and_a_rank_of_the_callers(spark):
     rows = [(1, f"{A}\n{B}\n\n{C}", 2), (2, f"{A}\n \n{A} {B}", 1)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, trust int")
-    cleaned = remove_repeated_units(docs, Units("paragraph", sentences=False), rank="trust").orderBy("doc_id").collect()
+    cleaned = remove_repeated_units(docs, Units("paragraph", run_words=0), rank="trust").orderBy("doc_id").collect()
     assert [row.text for row in cleaned] == [C, rows[1][1]]
     assert cleaned[0].removed_spans == [(0, len(A) + len(B) + 3)]

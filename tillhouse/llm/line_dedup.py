@@ -1,20 +1,21 @@
-"""Removing repeated passages by hashing lines or paragraphs, and the sentences inside them."""
+"""Removing repeated passages by hashing lines or paragraphs, and runs of words for what was pasted mid-line."""
 
 import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import text_slices
+from tillhouse.llm.arrays import scramble, text_slices
 from tillhouse.llm.documents import KEY, key_columns, map_batches, rank_by, with_findings
 from tillhouse.llm.spans import merged_spans, or_no_spans, total_length, without_spans
+from tillhouse.llm.words import Words
 
 # A unit with the line breaks that end it.
 _BLOCKS = {"line": re.compile(r"([^\n]+)\n?"), "paragraph": re.compile(r"(\S[^\n]*+(?:\n[^\S\n]*+\S[^\n]*+)*+)\s*")}
@@ -26,39 +27,44 @@ _OCCURRENCES = pa.schema([*((name, pa.int64()) for name in ("rank", *KEY, "start
 class Units:
     """How a text is cut into the pieces that are compared.
 
-    ``block`` is ``line`` or ``paragraph``. With ``sentences``, those of each block are units too, which finds a passage
-    that was pasted into the middle of a line; a short sentence goes with the one after it. Units are compared in
-    Unicode form NFKC, case-folded and with white space collapsed. One of fewer than ``min_chars`` characters may
-    repeat by chance, and always stays.
+    ``block`` is ``line`` or ``paragraph``. Blocks are compared in Unicode form NFKC, case-folded and with white space
+    collapsed. One of fewer than ``min_chars`` characters may repeat by chance, and is no unit.
+
+    A passage that was pasted into the middle of a line makes no equal block. So runs of ``run_words`` words (0: none)
+    are units too, with A-Z in lower case. Of every ``run_spacing`` consecutive runs, the one whose start hashes lowest
+    is taken. Any shared passage of ``run_words + run_spacing - 1`` words is therefore found, and goes
+    but for fewer than ``run_spacing`` words at each end.
     """
 
     block: str = "line"
-    sentences: bool = True
     min_chars: int = 30
+    run_words: int = 20
+    run_spacing: int = 16
 
     def __post_init__(self):
-        if self.block not in _BLOCKS or self.min_chars < 1:
-            raise ValueError(f"block must be one of {sorted(_BLOCKS)}, and min_chars at least 1")
+        if self.block not in _BLOCKS or min(self.min_chars, self.run_spacing) < 1:
+            raise ValueError(f"block must be one of {sorted(_BLOCKS)}, and min_chars and run_spacing at least 1")
 
-    def of(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """The start, end and normal form of each unit."""
+    def of(self, text: str) -> Iterator[tuple[int, int, bytes]]:
+        """The start, end and normal form of each unit. A run's form ends in a space, so it never equals a block's."""
         for block in _BLOCKS[self.block].finditer(text):
-            start, end = block.span(1)
-            cuts = [found.end() for found in self._sentence_end.finditer(text, start, end)] if self.sentences else []
-            parts = [(left, right, _normalise(text[left:right])) for left, right in pairwise((start, *cuts, end))]
-            whole = " ".join([form for _, _, form in parts])
-            if len(whole) >= self.min_chars:
-                yield start, block.end(), whole
-            if cuts:
-                yield from (part for part in parts if len(part[2]) >= self.min_chars)
-
-    @cached_property
-    def _sentence_end(self) -> re.Pattern:
-        return re.compile(rf"[.!?](?<=[^.!?]{{{self.min_chars}}}.)[^\w\s]*+\s++(?=\S)")
-
-
-def _normalise(unit: str) -> str:
-    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+            form = " ".join(unicodedata.normalize("NFKC", block[1]).casefold().split())
+            if len(form) >= self.min_chars:
+                yield *block.span(), form.encode()
+        if self.run_words:
+            yield from self._runs(Words([text.encode()]))
+
+    def _runs(self, words: Words) -> Iterator[tuple[int, int, bytes]]:
+        normalised, bounds = words.normalised()
+        if len(bounds) - self.run_words < self.run_spacing:
+            return
+        eights = np.ndarray(len(normalised), "<u8", normalised + bytes(8), strides=(1,))
+        choices = sliding_window_view(scramble(eights[bounds[: -self.run_words]]), self.run_spacing)
+        firsts = np.unique(choices.argmin(axis=1) + np.arange(len(choices)))
+        stops = firsts + self.run_words
+        starts, ends = (words.char_offsets(at, 0).tolist() for at in (words.starts[firsts], words.ends[stops - 1]))
+        for start, end, left, right in zip(starts, ends, bounds[firsts].tolist(), bounds[stops].tolist(), strict=True):
+            yield start, end, normalised[left:right]
 
 
 def remove_repeated_units(docs: DataFrame, units: Units = Units(), rank: str = "doc_id") -> DataFrame:
@@ -101,7 +107,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[li
                     continue
                 documents.add((place, variant))
                 for start, end, form in units.of(text):
-                    digest = xxhash.xxh3_128_digest(form.encode())
+                    digest = xxhash.xxh3_128_digest(form)
                     rows.append((rank, place, variant, start, end, None if digest in digests else digest))
                     digests.add(digest)
             if rows:

@@ -70,7 +70,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the lines and sentences that came earlier in the corpus, and where they were."""
+    """Each text without the lines and passages that came earlier in the corpus, and where they were."""
     cleaned = remove_repeated_units(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_removed", "removed_spans")
 
