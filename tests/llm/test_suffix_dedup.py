@@ -69,8 +69,10 @@ def test_texts_that_recurse_deeply(cramped):
     shorter, fibonacci = b"a", b"ab"
     while len(fibonacci) < 900:
         shorter, fibonacci = fibonacci, fibonacci + shorter
-    for text in (fibonacci, b"a" * 300, b"abc" * 200, prose(1, 40).encode() * 4):
+    long_runs = b"".join(bytes([run % 4]) * (60 + run) for run in range(0, 30, 3))
+    for text in (fibonacci, long_runs, b"a" * 300, b"abc" * 200, prose(1, 40).encode() * 4):
         assert_sorted(text, cramped, 100)
+        assert_sorted(text, Workspace(None), 100)
 
 
 def test_a_shard_far_larger_than_the_buffers_is_sorted_in_little_memory(tmp_path):

@@ -2,8 +2,9 @@
 
 A window is a string of the length that counts as a repeat. Its *anchor* is the shorter string inside it whose start
 hashes lowest (winnowing: Schleimer, Wilkerson and Aiken 2003). That depends only on the window's content, so equal
-windows have equal anchors. A *segment* is a run of consecutive windows with the same occurrence of an anchor. If its
-anchor occurs nowhere else, none of its windows does, and it need not be sorted at all.
+windows have equal anchors. A *segment* is a run of consecutive windows with the same occurrence of an anchor, so it can
+only share windows with segments of that anchor. Where those are all alike there is nothing to sort: the first stays and
+the others are *copies*. Where they differ they are *rivals*, and only a suffix array tells what they share.
 """
 
 from collections.abc import Iterator
@@ -13,25 +14,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.arrays import GOLDEN_GAMMA, binary_array, bounds_of, scramble, slices_by_weight, text_slices
 from tillhouse.llm.documents import KEY, map_batches
 from tillhouse.llm.spans import merged_spans
-from tillhouse.operators.sizing import fits_broadcast, input_bytes, shuffle_partitions
+from tillhouse.operators.sizing import input_bytes, shuffle_partitions
 from tillhouse.scratch import materialize
 
 MIN_ANCHOR_BYTES = 8
 ORIGIN = (*KEY, "start")
-SEGMENTS = pa.schema([*((name, pa.int64()) for name in (*ORIGIN, "end", "anchor")), ("content", pa.binary())])
 
 _SCAN_BYTES = 32 << 10
-_SIGHTING_CHUNK_BYTES = 16 << 20
-_SEGMENT_CHUNK_BYTES = 16 << 20
-_INPUT_BYTES_PER_BUCKET = 32 << 20
-# ``address`` hashes the origin of a piece. Collisions, of addresses or of the shortened anchors, only add candidates.
-_SIGHTING = np.dtype([("anchor", "u4"), ("address", "i8"), ("start", "u4"), ("windows", "u2"), ("shared", "?")])
+_SEGMENTS_PER_CHUNK = 200_000
+_SEGMENTS_PER_BUCKET = 500_000
+
+# What is known of a segment. A later value overrules an earlier one.
+_ALONE, _RIVAL, _COPY = range(3)
+_PLACE = [("place", "i8"), ("variant", "i8"), ("piece", "u4"), ("first", "u4")]
+_SIGHTING = np.dtype([("anchor", "u8"), ("digest", "u8"), *_PLACE, ("windows", "u2"), ("fate", "u1")])
 _PACKED_SIGHTINGS = pa.schema([("bucket", pa.int32()), ("sightings", pa.binary())])
-_WINDOW_RANGES = pa.schema([(name, pa.int64()) for name in ("address", "start", "end")])
+_WINDOW_RANGES = pa.schema([(name, pa.int64()) for name in (*KEY, "piece", "start", "end", "fate")])
+_RIVALS = pa.schema([*((name, pa.int64()) for name in (*ORIGIN, "anchor")), ("content", pa.binary())])
 
 
 @dataclass(frozen=True)
@@ -41,22 +45,22 @@ class Anchoring:
     window: int
     gram: int
 
-    def shared_segments(self, pieces: DataFrame) -> DataFrame:
-        """The ``SEGMENTS`` whose anchor occurs more than once, among pieces of text (``ORIGIN``, ``content``).
+    def copies_and_rivals(self, pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """For pieces of text (``ORIGIN``, ``content``): the copies' (``ORIGIN``, ``end``), and the rival segments.
 
-        Anchors are counted first, as packed hashes, so that unique text is never cut up or shuffled as segments. A
-        segment that equals an earlier one of its own task comes without its content.
+        Segments are compared by the hashes of their anchor and content, so only rivals are ever cut out of the text.
         """
         size = input_bytes(pieces) or pieces.agg(F.sum(F.length("content"))).first()[0] or 0
-        buckets = max(shuffle_partitions(pieces.sparkSession), int(size * self._overlap / 4 / _INPUT_BYTES_PER_BUCKET))
-        pieces = pieces.withColumn("address", F.xxhash64(*ORIGIN))
-        sightings = map_batches(
-            pieces.select("address", "content"), lambda batches: self._sight(batches, buckets), _PACKED_SIGHTINGS
-        )
-        shared = map_batches(sightings.repartitionById(buckets, "bucket"), _shared_windows, _WINDOW_RANGES)
-        shared = materialize(merged_spans(shared, ["address"]))
-        marked = pieces.join(F.broadcast(shared) if fits_broadcast(shared) else shared, "address")
-        return map_batches(marked.select(*ORIGIN, "spans", "content"), self._cut, SEGMENTS)
+        buckets = max(shuffle_partitions(pieces.sparkSession), size // self._bytes_with(_SEGMENTS_PER_BUCKET))
+        pieces = pieces.select(*KEY, F.col("start").alias("piece"), "content")
+        sightings = map_batches(pieces, lambda batches: self._sight(batches, buckets), _PACKED_SIGHTINGS)
+        windows = map_batches(sightings.repartitionById(buckets, "bucket"), _shared_windows, _WINDOW_RANGES)
+        marks = materialize(merged_spans(windows, [*KEY, "piece", "fate"]))
+
+        copied = marks.where(F.col("fate") == _COPY).selectExpr(*KEY, "piece", "inline(spans)")
+        copies = copied.selectExpr(*KEY, "piece + start AS start", f"piece + end + {self.window - 1} AS end")
+        marked = pieces.join(marks.where(F.col("fate") == _RIVAL), [*KEY, "piece"])
+        return copies, map_batches(marked.select(*KEY, "piece", "spans", "content"), self._cut, _RIVALS)
 
     def segments(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each segment of the texts: the number of its text, its first window, its windows, its anchor's hash."""
@@ -83,28 +87,32 @@ class Anchoring:
             hashes = scramble(hashes ^ eights[anchors + offset])
         return owners, firsts - bounds[owners], stops - firsts, hashes
 
-    @property
-    def _overlap(self) -> float:
-        """About how many segments hold each byte."""
-        return 1 + 2 * (self.window - 1) / (self.window - self.gram + 2)
+    def _bytes_with(self, segments: int) -> int:
+        """About how much text has this many segments."""
+        return segments * (self.window - self.gram + 2) // 2
+
+    def _contents(self, texts: list[bytes], owners: np.ndarray, firsts: np.ndarray, windows: np.ndarray) -> Iterator:
+        places = zip(owners.tolist(), firsts.tolist(), (firsts + windows + self.window - 1).tolist(), strict=True)
+        return (texts[owner][first:end] for owner, first, end in places)
 
     def _sight(self, batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[list]:
-        """One sighting per segment, packed by the bucket in which its anchor is counted.
+        """One sighting per segment, packed by the bucket in which those of its anchor meet.
 
-        Of the sightings of one anchor in a chunk, only one goes there. The others are known to be shared, and are
-        scattered, so that a frequent anchor does not overfill its bucket.
+        Of the sightings of one anchor in a chunk, only one goes there. The fate of the others is already known, and
+        they are scattered, so that a frequent anchor does not overfill its bucket.
         """
         for batch in batches:
-            for some in text_slices(batch["content"], int(4 * _SIGHTING_CHUNK_BYTES / self._overlap)):
-                owners, firsts, windows, hashes = self.segments(batch["content"][some].to_pylist())
-                sightings = np.empty(len(hashes), _SIGHTING)
-                sightings["anchor"], sightings["start"], sightings["windows"] = hashes >> 32, firsts, windows
-                sightings["address"], sightings["shared"] = batch["address"][some].to_numpy()[owners], True
-                _, speakers, counts = np.unique(hashes, return_index=True, return_counts=True)
-                sightings["shared"][speakers] = counts > 1
-                routes = scramble(sightings["address"] + firsts)
-                routes[speakers] = hashes[speakers]
-                buckets = routes.astype(np.uint32) % n_buckets
+            for some in text_slices(batch["content"], self._bytes_with(_SEGMENTS_PER_CHUNK)):
+                texts = batch["content"][some].to_pylist()
+                owners, firsts, windows, anchors = self.segments(texts)
+                sightings = np.zeros(len(anchors), _SIGHTING)
+                sightings["anchor"], sightings["first"], sightings["windows"] = anchors, firsts, windows
+                digests = map(xxh3_64_intdigest, self._contents(texts, owners, firsts, windows))
+                sightings["digest"] = np.fromiter(digests, np.uint64)
+                for name in (*KEY, "piece"):
+                    sightings[name] = batch[name][some].to_numpy()[owners]
+                routes = scramble(sightings["variant"] + sightings["piece"] + firsts)
+                buckets = np.where(_compare(sightings), anchors, routes) % np.uint64(n_buckets)
                 numbers, sizes = np.unique(buckets, return_counts=True)
                 packed = sightings.take(np.argsort(buckets, kind="stable"))
                 yield [numbers.astype(np.int32), binary_array(packed, bounds_of(sizes) * _SIGHTING.itemsize)]
@@ -112,25 +120,16 @@ class Anchoring:
     def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             stretches = {
-                (place, variant, start + span["start"]): content[span["start"] : span["end"] + self.window - 1]
-                for place, variant, start, spans, content in zip(*(column.to_pylist() for column in batch.columns))
+                (place, variant, piece + span["start"]): content[span["start"] : span["end"] + self.window - 1]
+                for place, variant, piece, spans, content in zip(*(column.to_pylist() for column in batch.columns))
                 for span in spans
             }
-            origins = sorted(stretches)
-            texts = [stretches[origin] for origin in origins]
-            for some in slices_by_weight([len(text) for text in texts], int(_SEGMENT_CHUNK_BYTES / self._overlap)):
-                yield self._segment_columns(np.array(origins[some]), texts[some])
-
-    def _segment_columns(self, origins: np.ndarray, texts: list[bytes]) -> list:
-        owners, firsts, windows, hashes = self.segments(texts)
-        ends = firsts + windows + self.window - 1
-        seen, contents = set(), []
-        for owner, first, end in zip(owners.tolist(), firsts.tolist(), ends.tolist(), strict=True):
-            content = texts[owner][first:end]
-            contents.append(None if content in seen else content)
-            seen.add(content)
-        places, variants, starts = origins[owners].T
-        return [places, variants, starts + firsts, starts + ends, hashes.view(np.int64), contents]
+            origins, texts = np.array(list(stretches)), list(stretches.values())
+            for some in slices_by_weight([len(text) for text in texts], self._bytes_with(_SEGMENTS_PER_CHUNK)):
+                owners, firsts, windows, anchors = self.segments(texts[some])
+                places, variants, starts = origins[some][owners].T
+                contents = list(self._contents(texts[some], owners, firsts, windows))
+                yield [places, variants, starts + firsts, anchors.view(np.int64), contents]
 
 
 def _lowest_in_reach(eights: np.ndarray, reach: int) -> np.ndarray:
@@ -143,10 +142,31 @@ def _lowest_in_reach(eights: np.ndarray, reach: int) -> np.ndarray:
     return ranked & ((1 << 32) - 1)
 
 
-def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Of one bucket's sightings, the ranges of windows whose anchor was seen more than once."""
-    sightings = np.frombuffer(b"".join(part for batch in batches for part in batch["sightings"].to_pylist()), _SIGHTING)
+def _compare(sightings: np.ndarray) -> np.ndarray:
+    """Mark the copies and rivals among some sightings, and pick for each anchor one sighting to speak for it."""
     _, anchors, counts = np.unique(sightings["anchor"], return_inverse=True, return_counts=True)
-    shared = sightings[sightings["shared"] | (counts[anchors] > 1)]
-    starts = shared["start"].astype(np.int64)
-    yield [shared["address"].copy(), starts, starts + shared["windows"]]
+    is_speaker = counts[anchors] == 1
+    order = np.flatnonzero(~is_speaker)
+    origin = [name for name, _ in _PLACE]
+    order = order[np.lexsort([sightings[name][order] for name in reversed(["anchor", "digest", *origin])])]
+    met = sightings.take(order)
+
+    starts_anchor = np.diff(anchors[order], prepend=-1) != 0
+    starts_segment = starts_anchor | (met["digest"] != np.roll(met["digest"], 1))
+    group = np.cumsum(starts_anchor) - 1
+    has_rivals = np.bincount(group, starts_segment & ~starts_anchor | (met["fate"] == _RIVAL))[group] > 0
+    earliest = np.flatnonzero(starts_segment)[np.cumsum(starts_segment) - 1]
+    is_copy = np.any([met[name] != met[name][earliest] for name in origin], axis=0)
+    sightings["fate"][order] = np.maximum(met["fate"], np.select([is_copy, has_rivals], [_COPY, _RIVAL], _ALONE))
+    is_speaker[order[starts_anchor]] = True
+    return is_speaker
+
+
+def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Of one bucket's sightings, the ranges of windows of the copies and the rivals."""
+    packed = bytearray().join(part for batch in batches for part in batch["sightings"].to_pylist())
+    sightings = np.frombuffer(packed, _SIGHTING)
+    _compare(sightings)
+    shared = sightings[sightings["fate"] != _ALONE]
+    place, variant, piece, first, windows, fate = (shared[name].astype(np.int64) for name in _SIGHTING.names[2:])
+    yield [place, variant, piece, first, first + windows, fate]

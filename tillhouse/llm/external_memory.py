@@ -10,6 +10,7 @@ import numpy as np
 _NO_BOUND = np.iinfo(np.int64).max
 # Runs are merged as soon as this many have been through equally many merges.
 _FAN_IN = 16
+_MAX_BLOCK_ITEMS = 16_384
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class Workspace:
     @property
     def block_items(self) -> int:
         """How many items a scan handles at once."""
-        return max(self.buffer_bytes // 512, 4)
+        return min(max(self.buffer_bytes // 512, 4), _MAX_BLOCK_ITEMS)
 
     def blocks(self, size: int) -> Iterator[slice]:
         return (slice(start, min(start + self.block_items, size)) for start in range(0, size, self.block_items))
@@ -88,7 +89,7 @@ class PriorityQueue:
     def push(self, rows: np.ndarray) -> None:
         urgent = rows[:, 0] <= self._bound
         if urgent.any():
-            self._front = _merged([self._front, rows[urgent]])
+            self._front = merged([self._front, rows[urgent]])
             rows = rows[~urgent]
             if len(self._front) > 2 * (keep := self._workspace.block_items):
                 rows = np.concatenate([rows, self._front[keep:]])
@@ -116,7 +117,7 @@ class PriorityQueue:
 
     def _sort_into_run(self) -> None:
         if self._n_unsorted:
-            self._add_run([_Run(_merged(self._unsorted), 0, 0)], merges=0)
+            self._add_run([_Run(merged(self._unsorted), 0, 0)], merges=0)
         self._unsorted, self._n_unsorted = [], 0
 
     def _add_run(self, sources: list["_Run"], merges: int) -> None:
@@ -143,7 +144,7 @@ class PriorityQueue:
             count = run.rows[: block + stride, 0].searchsorted(bound, "right")
             heads.append(run.rows[:count])
             run.rows = run.rows[count:]
-        rows = _merged(heads)
+        rows = merged(heads)
         return rows, rows[-1, 0]
 
 
@@ -156,6 +157,7 @@ class _Run:
     held_bytes: int
 
 
-def _merged(parts: list[np.ndarray]) -> np.ndarray:
+def merged(parts: list[np.ndarray]) -> np.ndarray:
+    """The rows of some tables in the order of their first column."""
     rows = np.concatenate(parts)
     return rows.take(rows[:, 0].argsort(kind="stable"), axis=0)

@@ -10,16 +10,19 @@ Every array and queue lives in a ``Workspace`` and is handled a block at a time.
 in sequence; symbols are looked up in the mapped text rather than carried along.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-from tillhouse.llm.external_memory import PriorityQueue, Spool, Workspace
+from tillhouse.llm.external_memory import PriorityQueue, Spool, Workspace, merged
 
 # A queue key holds a symbol, whether the suffix is a seed, and its turn among those with the same two.
 _TURN_BITS = 31
 MAX_SYMBOLS = (1 << _TURN_BITS) - 2
 _KEY, _POSITION, _COMMON = range(3)
+# How long a chain of inductions is followed within one popped block.
+_MAX_CHAIN = 64
 
 
 class SortedSuffixes(NamedTuple):
@@ -150,42 +153,66 @@ class _Level:
         history = _PrefixHistory(space.zeros(2 * self._alphabet, np.int32))
         out_positions, out_common = Spool(space, np.int32), Spool(space, np.int32)
         last, turn, reach = np.full((1, 3), -1), 1, space.block_items
-        while len(rows := queue.peek(reach)):
-            buckets, earlier = rows[:, _KEY] >> _TURN_BITS, rows[:, _POSITION] - 1
-            targets = buckets_at(earlier)
-            induces = (earlier >= 0) & (targets >= buckets)
-            # Rows can be popped together up to the first that a newly induced suffix would come before.
-            lowest_target = np.minimum.accumulate(np.where(induces, targets, 2 * self._alphabet))
-            count = 1 + np.count_nonzero(lowest_target[:-1] >= buckets[1:])
-            rows, inducers = rows[:count], induces[:count].nonzero()[0]
-            induced = np.zeros((len(inducers), 3), np.int64)
-            induced[:, _KEY] = targets[inducers] << _TURN_BITS | (turn + inducers)
-            induced[:, _POSITION] = earlier[inducers]
-            common = rows[:, _COMMON]
+        while len(queued := queue.peek(reach)):
+            rows, open_bucket = _with_induced_between(queued, turn, buckets_at)
+            queue.drop(np.count_nonzero(rows[:, _COMMON] >= 0))
+            inducers, induced = _predecessors(rows, turn, buckets_at)
+            targets, common = induced[:, _KEY] >> _TURN_BITS, rows[:, _COMMON].clip(0)
             if with_common:
                 common = self._common_with_previous(np.concatenate([last, rows]))
-                shared = history.advance(common, turn, inducers, targets[inducers])
-                induced[:, _COMMON] = np.minimum(shared + 1, self._max_common)
-            kept = slice(None) if backwards else (buckets[:count] & 1) == 0
+                induced[:, _COMMON] = np.minimum(history.advance(common, turn, inducers, targets) + 1, self._max_common)
+            kept = slice(None) if backwards else (rows[:, _KEY] >> _TURN_BITS & 1) == 0
             out_positions.append(rows[:, _POSITION][kept])
             out_common.append(common[kept])
-            queue.drop(count)
-            queue.push(induced)
-            last, turn, reach = rows[-1:], turn + count, min(reach // 2 + count + 16, space.block_items)
+            queue.push(induced.compress(targets >= open_bucket, axis=0))
+            last, turn, reach = rows[-1:], turn + len(rows), min(2 * len(rows) + 256, space.block_items)
 
         out_common.append(np.zeros(1))
         return SortedSuffixes(out_positions.finish()[::-1], out_common.finish()[:0:-1])
 
     def _common_with_previous(self, rows: np.ndarray) -> np.ndarray:
-        """For all rows but the first. A row carries the value, unless it is the first of its bucket."""
+        """For all rows but the first. A queued row carries the value, unless it is the first of its bucket."""
         buckets, positions = rows[:, _KEY] >> _TURN_BITS, rows[:, _POSITION]
         change = buckets[1:] ^ buckets[:-1]
         common = np.where(change == 0, rows[1:, _COMMON], 0)
-        if len(seams := (change == 1).nonzero()[0]):
+        if len(seams := ((change == 1) | (common < 0)).nonzero()[0]):
             common[seams] = self._match(positions[seams], positions[seams + 1], self._max_common)
         return common
 
 
+def _predecessors(rows: np.ndarray, turn: int, buckets_at: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the rows, popped from a ``turn`` on, induce their predecessor, and the rows of those predecessors."""
+    earlier = rows[:, _POSITION] - 1
+    targets = buckets_at(earlier)
+    inducers = ((earlier >= 0) & (targets >= rows[:, _KEY] >> _TURN_BITS)).nonzero()[0]
+    induced = np.zeros((len(inducers), 3), np.int64)
+    induced[:, _KEY], induced[:, _POSITION] = targets[inducers] << _TURN_BITS | (turn + inducers), earlier[inducers]
+    return inducers, induced
+
+
+def _with_induced_between(queued: np.ndarray, turn: int, buckets_at: Callable) -> tuple[np.ndarray, int]:
+    """What would be popped one by one: a block from the queue, and the suffixes that it induces into its own range.
+
+    Those never enter the queue, and hold their negated place in a chain of inductions instead of a common prefix. The
+    block ends in the returned bucket, to which more may still come; a chain too long to follow ends it early.
+    """
+    open_bucket = queued[-1, _KEY] >> _TURN_BITS
+    inducers, induced = _predecessors(queued, turn, buckets_at)
+    chains = heads = queued[inducers[induced[:, _KEY] >> _TURN_BITS < open_bucket]]
+    if not len(heads):
+        return queued, open_bucket
+    for _ in range(_MAX_CHAIN):
+        inducers, induced = _predecessors(chains, turn, buckets_at)
+        induced[:, _COMMON] = np.minimum(chains[inducers, _COMMON], 0) - 1
+        induced = induced.compress(induced[:, _KEY] >> _TURN_BITS < open_bucket, axis=0)
+        if len(heads) + len(induced) == len(chains):
+            return merged([queued, induced]), open_bucket
+        chains = merged([heads, induced])
+    open_bucket = induced[induced[:, _COMMON] == -_MAX_CHAIN, _KEY].min() >> _TURN_BITS
+    queued = queued[queued[:, _KEY] >> _TURN_BITS <= open_bucket]
+    return merged([queued, induced[induced[:, _KEY] >> _TURN_BITS < open_bucket]]), open_bucket
+
+
 class _PrefixHistory:
     """Tells how much a popped suffix shares with the last one that induced into the same bucket.
 

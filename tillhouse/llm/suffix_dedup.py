@@ -6,7 +6,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
@@ -17,16 +17,19 @@ from tillhouse.llm.external_memory import Spool, Workspace
 from tillhouse.llm.induced_sorting import sort_suffixes
 from tillhouse.llm.spans import merged_spans, or_no_spans, total_length, without_spans
 from tillhouse.operators.joins import lookup_join
+from tillhouse.session import settings
 from tillhouse.sources import filesystem
 
 MIN_BYTES = 100
-SHARD_BYTES = 8 << 20
-BUFFER_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
+BUFFER_BYTES = 32 << 20
 # An anchor in more different segments than this would unbalance the shards, so they are cut again with longer anchors.
 CROWDED_SEGMENTS = 20_000
 
 _MAX_WINDOW = 1 << 15
 _MIN_SHARD_BYTES = 64 << 10
+# Every step is written out, after which its shuffle files would only take up the executors' disks.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _REPEATS = pa.schema([(name, pa.int64()) for name in (*ORIGIN, "end")])
 
 
@@ -56,10 +59,11 @@ def remove_repeated_substrings(
         raise ValueError(f"min_bytes must be between {MIN_ANCHOR_BYTES} and {_MAX_WINDOW}")
     spark = docs.sparkSession
     texts = docs.select(*key_columns(), F.lit(0).cast("bigint").alias("start"), text_bytes().alias("content"))
-    copies, rivals, size = _deal_segments(texts, min_bytes, crowded_segments)
+    with settings(spark, _FREE_SHUFFLES):
+        copies, rivals, size = _deal_segments(texts, min_bytes, crowded_segments)
 
     n_shards = max(size // shard_bytes + 1, min(spark.sparkContext.defaultParallelism, size // _MIN_SHARD_BYTES))
-    shards = rivals.repartition(n_shards, "anchor").sortWithinPartitions(*ORIGIN).select(*ORIGIN, "content")
+    shards = rivals.repartition(n_shards, "anchor").distinct().sortWithinPartitions(*ORIGIN).select(*ORIGIN, "content")
     workspace = Workspace(spill_folder or _mounted_scratch_folder(spark), buffer_bytes)
     repeats = map_batches(shards, lambda batches: repeats_in_shard(batches, min_bytes, workspace), _REPEATS)
     return with_findings(
@@ -80,36 +84,19 @@ def _deal_segments(pieces: DataFrame, window: int, crowded: int) -> tuple[DataFr
     """
     copies, rivals, size = [], [], 0
     for gram in sorted({max(length, MIN_ANCHOR_BYTES) for length in (window // 3, 3 * window // 4, window)}):
-        segments = scratch.materialize(_fold_copies(Anchoring(window, gram).shared_segments(pieces)))
-        copies.append(segments.where("content IS NULL").select(*_REPEATS.names))
-        originals = segments.where("content IS NOT NULL")
-        anchors = scratch.materialize(
-            originals.groupBy("anchor")
-            .agg(F.count("*").alias("segments"), F.expr("sum(end - start) AS bytes"))
-            .where("segments > 1")
-            .select("anchor", "bytes", ((F.col("segments") > crowded) & F.lit(gram < window)).alias("crowded"))
-        )
-        sizes = dict(anchors.groupBy("crowded").sum("bytes").collect())
-        contested = lookup_join(originals, anchors.drop("bytes"), ["anchor"], "inner", ORIGIN)
-        rivals.append(contested.where("NOT crowded"))
-        size += sizes.get(False, 0)
-        if True not in sizes:
+        copied, segments = Anchoring(window, gram).copies_and_rivals(pieces)
+        copies.append(copied)
+        segments = scratch.materialize(segments)
+        size += segments.agg(F.sum(F.length("content"))).first()[0] or 0
+        crowds = scratch.materialize(segments.groupBy("anchor").count().where(F.col("count") > crowded))
+        if gram == window or crowds.isEmpty():
+            rivals.append(segments)
             break
-        pieces = scratch.materialize(contested.where("crowded").select(*ORIGIN, "content"))
+        rivals.append(lookup_join(segments, crowds, ["anchor"], "left_anti", ORIGIN))
+        pieces = scratch.materialize(lookup_join(segments, crowds, ["anchor"], "left_semi", ORIGIN))
     return reduce(DataFrame.union, copies), reduce(DataFrame.unionByName, rivals), size
 
 
-def _fold_copies(segments: DataFrame) -> DataFrame:
-    """Null the content of all but the first occurrence of each segment. Those already folded are not grouped."""
-    origin = F.struct(*ORIGIN)
-    alike = Window.partitionBy("content", F.when(F.isnull("content"), F.xxhash64(origin))).orderBy(*ORIGIN)
-    return (
-        segments.withColumn("previous", F.lag(origin).over(alike))
-        .where(~origin.eqNullSafe(F.col("previous")))
-        .select(*_REPEATS.names, *(F.when(F.isnull("previous"), F.col(n)).alias(n) for n in ("anchor", "content")))
-    )
-
-
 def _mounted_scratch_folder(spark: SparkSession) -> str | None:
     folder = scratch.new_folder(spark, "spill")
     system, path = filesystem.resolve(folder)
