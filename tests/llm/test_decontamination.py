@@ -27,27 +27,27 @@ def test_the_query_agrees_with_its_sql(spark, corpus_dir):
         assert_same_rows(result, expected.fetchall())
 
 
-def test_hits_are_whole_words_of_one_text_located_in_the_original(spark, quiz):
+@pytest.mark.parametrize("room", [1000, 12], ids=["one automaton", "in parts"])
+def test_hits_are_whole_words_of_one_text_located_in_the_original(spark, quiz, room):
     cases = {
         "😀 — Où  est\nThe OLD, mill. Not by the river!": (["10", "9"], ["Où  est\nThe OLD, mill", "by the river"]),
         "Forty two": ([], ["Forty two"]),
+        "é the old mill; by the river, forty two": (["10", "9"], ["the old mill; by the river, forty two"]),
         "forty two by the": ([], ["forty two"]),
         "river, bathe old mills": ([], []),
         None: ([], []),
     }
     docs = documents(spark, [(None, text) for text in cases] * 2, clashing=True).coalesce(1)
-    options = {"fields": ["question", "answer"], "window_words": 3}
+    options = {"fields": ["question", "answer"], "window_words": 3, "automaton_text_bytes": room}
     rows = find_contamination(docs, quiz, **options).collect()
-    assert len(rows) == 10
+    assert len(rows) == 2 * len(cases)
     for row in rows:
         assert (row.item_ids, [row.text[start:end] for start, end in row.hit_spans]) == cases[row.text]
         assert row.contaminated == bool(row.hit_spans)
     assert_same_rows(drop_contaminated(docs, quiz, **options), [r for r in docs.collect() if not cases[r.text][1]])
 
 
-def test_empty_tables_and_an_oversized_benchmark(spark, quiz):
+def test_empty_tables(spark, quiz):
     benchmark = quiz.withColumnRenamed("question", "text")
     assert find_contamination(documents(spark, []), benchmark).collect() == []
     assert drop_contaminated(documents(spark, [(1, "the old mill")]), benchmark.limit(0)).count() == 1
-    with pytest.raises(ValueError, match="max_benchmark_bytes"):
-        find_contamination(documents(spark, []), benchmark, max_benchmark_bytes=10)

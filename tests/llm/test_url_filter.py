@@ -29,9 +29,10 @@ HOSTS = st.lists(st.sampled_from(["a", "b", "ab"]), min_size=1, max_size=3).map(
 PATHS = st.text("/a.", max_size=5).map(lambda rest: rest and "/" + rest[1:])
 
 
-def test_hand_worked_urls(spark):
+@pytest.mark.parametrize("rules_per_trie", [100, 1])
+def test_hand_worked_urls(spark, as_if_large, rules_per_trie):
     pages = spark.createDataFrame([(url, 7) for url, *_ in CASES], "url string, host int")
-    assert_same_rows(judge_urls(pages, URL_RULES), CASES)
+    assert_same_rows(judge_urls(pages, URL_RULES, rules_per_trie=rules_per_trie), CASES)
 
 
 @settings(deadline=None, database=None, max_examples=400)
@@ -51,8 +52,6 @@ def test_rules_from_a_table_with_bare_hosts_and_blocking_by_default(spark):
 def test_no_pages_and_unusable_rules(spark):
     pages = spark.createDataFrame([], "url string")
     assert judge_urls(pages, URL_RULES).collect() == []
-    with pytest.raises(ValueError, match="more than 3"):
-        judge_urls(pages, URL_RULES, max_rules=3)
     with pytest.raises(ValueError, match="allow or block"):
         judge_urls(pages, [Rule("maybe", "org")])
 

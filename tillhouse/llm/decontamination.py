@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import chain
 
 import ahocorasick
@@ -11,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import covered
-from tillhouse.llm.documents import with_fields
+from tillhouse.llm.documents import KEY, key_columns, with_fields, with_findings
 from tillhouse.llm.spans import SPANS
 from tillhouse.llm.words import ASCII_NON_ALPHANUMERIC, Words, per_text
+from tillhouse.scratch import materialize
 
 WINDOW_WORDS = 10
 # With 10-word windows, the automaton takes some 300 bytes in each Python worker per byte of benchmark text.
-MAX_BENCHMARK_BYTES = 8 << 20
+AUTOMATON_TEXT_BYTES = 2 << 20
 
 OVERLAP = pa.struct(
     [
@@ -55,13 +57,20 @@ class BenchmarkAutomaton:
         self._lengths = np.array([length for length, _ in kinds], np.int64)
         self._item_ids = [item_ids for _, item_ids in kinds]
 
-    def scan(self, words: Words) -> dict:
-        """The fields of ``OVERLAP`` for each text, from one pass over all of them."""
+    def scan(self, words: Words, earlier: Sequence[dict | None] = ()) -> dict:
+        """The fields of ``OVERLAP`` for each text, from one pass over all, added to what was found ``earlier``."""
         first, last, kinds = self._occurrences(words)
         item_ids = [set() for _ in range(words.n_texts)]
         for text, kind in set(zip(words.text_of[first].tolist(), kinds.tolist(), strict=True)):
             item_ids[text] |= self._item_ids[kind]
         hit = covered(len(words.starts), first, last + 1)
+        for text, found in enumerate(earlier):
+            if found:
+                item_ids[text].update(found["item_ids"])
+                own = slice(*words.word_bounds[text : text + 2])
+                edges = [(span["start"], span["end"]) for span in found["hit_spans"]]
+                starts, ends = np.searchsorted(words.char_offsets(words.starts[own], text), edges).T
+                hit[own] |= covered(words.counts[text], starts, ends)
         n_hit = words.total(hit)
         return {
             "n_words": words.counts,
@@ -101,41 +110,53 @@ def _original_spans(words: Words, hits: np.ndarray) -> list[list[tuple[int, int]
     return spans
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Add to each document the fields of ``benchmark_overlap``, which takes the ``options``; no shuffle.
-
-    Every row is judged on its own, whatever its id; a column named like a result is replaced.
-    """
-    return with_fields(docs, benchmark_overlap(benchmark, **options), OVERLAP)
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows in whose text no benchmark window occurs, with their columns as they were."""
-    return docs.where(~benchmark_overlap(benchmark, **options).contaminated)
-
-
-def benchmark_overlap(
+def find_contamination(
+    docs: DataFrame,
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
-) -> Column:
-    """What the column ``text`` shares with a benchmark of ``item_id`` and text ``fields``, such as question and answer.
+    automaton_text_bytes: int = AUTOMATON_TEXT_BYTES,
+) -> DataFrame:
+    """Add what each text shares with a benchmark of ``item_id`` and text ``fields``, such as question and answer.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, compared with A-Z in lower case. A window is
-    ``window_words`` consecutive words of one field, or all of them if it has fewer. The struct holds ``n_words``,
-    ``n_hit`` (words inside an occurrence of a window), ``contaminated``, the ``item_ids`` found (as sorted strings)
-    and ``hit_spans``, the runs of hit words as code-point offsets into the original text.
+    ``window_words`` consecutive words of one field, or all of them if it has fewer. Added are ``n_words``, ``n_hit``
+    (words inside an occurrence of a window), ``contaminated``, the ``item_ids`` found (as sorted strings) and
+    ``hit_spans``, the runs of hit words as code-point offsets into the original text.
 
     A null text or field has no words. Benchmark rows that share an id are one item; one with a null id marks words but
-    is not listed. An empty benchmark hits nothing. The automaton is broadcast, so a benchmark of more than
-    ``max_benchmark_bytes`` raises ``ValueError``.
+    is not listed. An empty benchmark hits nothing. Every row is judged by its own text, whatever its id; a column named
+    like a result is replaced.
+
+    The automaton is broadcast, and the texts are scanned once without a shuffle. A benchmark with more text than
+    ``automaton_text_bytes`` gives the same result in parts, at one more scan for each and one shuffle in all.
     """
-    spark = benchmark.sparkSession
     texts = F.explode(F.array_compact(F.array(*(F.col(name).cast("binary") for name in fields))))
-    items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).where("length(text) > 0")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text; raise max_benchmark_bytes or check it in parts")
-    automaton = spark.sparkContext.broadcast(BenchmarkAutomaton(items.collect(), window_words))
-    return per_text(spark, lambda words: automaton.value.scan(words), OVERLAP, ASCII_NON_ALPHANUMERIC)
+    items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).where("length(text) > 0").distinct()
+    n_parts = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // automaton_text_bytes + 1
+
+    def overlap(part: int, *earlier: Column) -> Column:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
+        automaton = docs.sparkSession.sparkContext.broadcast(BenchmarkAutomaton(own, window_words))
+
+        def scan(*inputs) -> dict:
+            return automaton.value.scan(*inputs)
+
+        return per_text(docs.sparkSession, scan, OVERLAP, ASCII_NON_ALPHANUMERIC, earlier)
+
+    def last_pass(earlier: Column) -> dict[str, Column]:
+        found = overlap(0, earlier)
+        return {name: found[name] for name in OVERLAP.names}
+
+    if n_parts == 1:
+        return with_fields(docs, overlap(0), OVERLAP)
+    passes = (materialize(docs.select(*key_columns(), overlap(part).alias("found"))) for part in range(1, n_parts))
+    gathered = (F.flatten(F.collect_set(f"found.{name}")).alias(name) for name in ("item_ids", "hit_spans"))
+    hits = reduce(DataFrame.union, passes).where("found.contaminated").groupBy(*KEY).agg(*gathered)
+    return with_findings(docs, hits, last_pass)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The rows in which ``find_contamination`` with these ``options`` finds nothing, with their columns untouched."""
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return find_contamination(packed, benchmark, **options).where("NOT contaminated").select("row.*")

@@ -2,9 +2,10 @@
 
 import re
 import string
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import islice
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,15 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import arrow_column
+from tillhouse.operators.joins import lookup_join
+from tillhouse.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # A rule takes about half a kilobyte in each Python worker.
-MAX_RULES = 1_000_000
+RULES_PER_TRIE = 500_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _SEGMENT = re.compile(r"[^/]*/|[^/]+")
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_MATCH = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
+_WINNER = pa.struct([("precedence", pa.list_(pa.int64())), ("rule", pa.string()), ("verdict", pa.string())])
 
 
 class Rule(NamedTuple):
@@ -33,7 +36,7 @@ class Rule(NamedTuple):
     @property
     def precedence(self) -> tuple:
         """The longest rule wins; at equal length a block does, and then the longer host."""
-        return len(self.host) + len(self.path), self.verdict == BLOCK, len(self.host)
+        return len(self.host) + len(self.path), int(self.verdict == BLOCK), len(self.host)
 
 
 @dataclass(slots=True)
@@ -90,7 +93,7 @@ def judge_urls(
     rules: Iterable[Rule] | DataFrame,
     default: str = ALLOW,
     bare_hosts: bool = False,
-    max_rules: int = MAX_RULES,
+    rules_per_trie: int = RULES_PER_TRIE,
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the winning ``rule`` and its ``verdict``, without a shuffle.
 
@@ -99,27 +102,39 @@ def judge_urls(
     path. Where no rule fits, ``rule`` is null and the verdict is ``default``. Every row is judged on its own, so
     repeated rows stay; a column named like a result is replaced.
 
-    ``rules`` may be a table of (``verdict``, ``host``, ``path``). They are broadcast, so more than ``max_rules``
-    raise ``ValueError``.
+    ``rules`` may be a table of (``verdict``, ``host``, ``path``). The trie is broadcast, so more than
+    ``rules_per_trie`` are applied in parts, each in a pass over the URLs alone, and the winners joined to the pages.
     """
     spark = pages.sparkSession
-    if isinstance(rules, DataFrame):
-        rules = rules.select(*Rule._fields).distinct().take(max_rules + 1)
-    rules = list(islice(rules, max_rules + 1))
-    if len(rules) > max_rules:
-        raise ValueError(f"more than {max_rules} URL rules; raise max_rules if the workers have the memory")
-    trie = spark.sparkContext.broadcast(RuleTrie(rules))
-
-    def match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        winners = map(trie.value.winner, hosts.to_pylist(), paths.to_pylist())
-        return pa.array([(won.host + won.path, won.verdict) if won else (None, default) for won in winners], _MATCH)
-
-    host = F.translate(_url_part(1), string.ascii_uppercase, string.ascii_lowercase)
+    host, path = F.translate(_url_part(1), string.ascii_uppercase, string.ascii_lowercase), _url_part(2)
     if bare_hosts:
         host = F.regexp_replace(host, r"(?s)^.*@|\.?(:\d*)?\z", "")
-    path = _url_part(2)
-    found = arrow_column(spark, match, _MATCH, host, path)
-    return pages.withColumns({"host": host, "path": path, "rule": found.rule, "verdict": found.verdict})
+    if not isinstance(rules, DataFrame):
+        columns = pa.schema([(name, pa.string()) for name in Rule._fields])
+        rules = spark.createDataFrame(pa.Table.from_pylist([Rule(*rule)._asdict() for rule in rules], columns))
+    rules = rules.select(*Rule._fields).distinct()
+    n_parts = rules.count() // rules_per_trie + 1
+
+    def winner(part: int) -> Column:
+        own = rules.where(F.pmod(F.xxhash64(*Rule._fields), F.lit(n_parts)) == part).collect()
+        trie = spark.sparkContext.broadcast(RuleTrie(own))
+
+        def match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+            found = map(trie.value.winner, hosts.to_pylist(), paths.to_pylist())
+            return pa.array([won and (won.precedence, won.host + won.path, won.verdict) for won in found], _WINNER)
+
+        return arrow_column(spark, match, _WINNER, host, path)
+
+    def judged(rows: DataFrame, won: Column) -> DataFrame:
+        verdict = F.coalesce(won.verdict, F.lit(default))
+        return rows.withColumns({"host": host, "path": path, "rule": won.rule, "verdict": verdict})
+
+    if n_parts == 1:
+        return judged(pages, winner(0))
+    urls, name = materialize(pages.select("url").distinct()), f"winner_{uuid.uuid4().hex}"
+    passes = reduce(DataFrame.union, (materialize(urls.withColumn(name, winner(part))) for part in range(n_parts)))
+    winners = passes.where(F.isnotnull(name)).groupBy("url").agg(F.max(name).alias(name))
+    return judged(lookup_join(pages, winners, ["url"], "left", spread_by=["*"]), F.col(name)).drop(name)
 
 
 def _url_part(group: int) -> Column:

@@ -1,6 +1,6 @@
 """Finding the words of many texts at once, as positions in one byte buffer."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -83,16 +83,23 @@ class Words:
 
 
 def per_text(
-    spark: SparkSession, compute: Callable[[Words], Mapping], kind: pa.StructType, separators: bytes = WHITE_SPACE
+    spark: SparkSession,
+    compute: Callable[..., Mapping],
+    kind: pa.StructType,
+    separators: bytes = WHITE_SPACE,
+    beside: Sequence[Column] = (),
 ) -> Column:
-    """A struct column from the words of ``text``; ``compute`` gives each field's values for a few texts at a time."""
+    """A struct column from the words of ``text``.
 
-    def on_batch(texts: pa.Array) -> pa.Array:
+    ``compute`` takes the ``Words`` of a few texts, and a list for each column ``beside`` them, and gives the fields.
+    """
+
+    def on_batch(texts: pa.Array, *others: pa.Array) -> pa.Array:
         parts = [pa.array([], kind)]
         for some in text_slices(texts, _CHUNK_BYTES):
-            values = compute(Words(texts[some].to_pylist(), separators))
+            values = compute(Words(texts[some].to_pylist(), separators), *(other[some].to_pylist() for other in others))
             fields = [pa.array(values[field.name], field.type) for field in kind]
             parts.append(pa.StructArray.from_arrays(fields, fields=list(kind)))
         return pa.concat_arrays(parts)
 
-    return arrow_column(spark, on_batch, kind, text_bytes())
+    return arrow_column(spark, on_batch, kind, text_bytes(), *beside)
