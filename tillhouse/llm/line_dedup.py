@@ -80,6 +80,8 @@ def remove_repeated_units(docs: DataFrame, units: Units = Units(), rank: str = "
     """
     text = F.make_valid_utf8("text")
     texts = docs.where(F.col("text").isNotNull()).select(rank_by(rank).alias("rank"), *key_columns(), text)
+    # In a fixed order, a task that is run again settles the same occurrences and sends each to the same reducer.
+    texts = texts.sortWithinPartitions("rank", *KEY)
     occurrences = map_batches(texts, lambda batches: _occurrences(batches, units), _OCCURRENCES)
 
     is_settled, origin = F.col("digest").isNull(), F.struct(*KEY, "start")
@@ -102,7 +104,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[li
     for batch in batches:
         for some in text_slices(batch.columns[-1], _CHUNK_BYTES):
             rows, digests, documents = [], set(), set()
-            for rank, place, variant, text in sorted(zip(*(column[some].to_pylist() for column in batch.columns))):
+            for rank, place, variant, text in zip(*(column[some].to_pylist() for column in batch.columns)):
                 if (place, variant) in documents:
                     continue
                 documents.add((place, variant))
