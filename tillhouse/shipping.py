@@ -1,8 +1,8 @@
 """Making the library importable in the Python workers of a cluster on which it is not installed."""
 
 import io
+import threading
 import zipfile
-from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -12,14 +12,17 @@ from tillhouse.sources import filesystem
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
+_shipping = threading.Lock()
 
 
-@lru_cache(maxsize=8)
 def ship_library(spark: SparkSession) -> None:
     """Send the library's sources to the executors, once per application, unless it already came as an archive."""
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _shipping:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            spark.sparkContext.addPyFile(_write_archive(spark))
+
+
+def _write_archive(spark: SparkSession) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
@@ -29,4 +32,4 @@ def ship_library(spark: SparkSession) -> None:
     system, path = filesystem.resolve(f"{folder}/{_ARCHIVE}")
     with system.open_output_stream(path, compression=None) as stream:
         stream.write(content.getvalue())
-    context.addPyFile(f"{folder}/{_ARCHIVE}")
+    return f"{folder}/{_ARCHIVE}"
