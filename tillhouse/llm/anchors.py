@@ -53,7 +53,9 @@ class Anchoring:
         size = input_bytes(pieces) or pieces.agg(F.sum(F.length("content"))).first()[0] or 0
         buckets = max(shuffle_partitions(pieces.sparkSession), size // self._bytes_with(_SEGMENTS_PER_BUCKET))
         pieces = pieces.select(*KEY, F.col("start").alias("piece"), "content")
-        sightings = map_batches(pieces, lambda batches: self._sight(batches, buckets), _PACKED_SIGHTINGS)
+        # In a fixed order, a task that is run again sends each sighting to the same bucket.
+        ordered = pieces.sortWithinPartitions(*KEY, "piece")
+        sightings = map_batches(ordered, lambda batches: self._sight(batches, buckets), _PACKED_SIGHTINGS)
         windows = map_batches(sightings.repartitionById(buckets, "bucket"), _shared_windows, _WINDOW_RANGES)
         marks = materialize(merged_spans(windows, [*KEY, "piece", "fate"]))
 

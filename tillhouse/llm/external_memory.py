@@ -1,8 +1,9 @@
 """Arrays and priority queues that move to disk when they outgrow a task's memory."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat, takewhile
 from typing import BinaryIO
 
 import numpy as np
@@ -89,8 +90,8 @@ class PriorityQueue:
     def push(self, rows: np.ndarray) -> None:
         urgent = rows[:, 0] <= self._bound
         if urgent.any():
-            self._front = merged([self._front, rows[urgent]])
-            rows = rows[~urgent]
+            self._front = merged([self._front, rows.compress(urgent, axis=0)])
+            rows = rows.compress(~urgent, axis=0)
             if len(self._front) > 2 * (keep := self._workspace.block_items):
                 rows = np.concatenate([rows, self._front[keep:]])
                 self._front, self._bound = self._front[:keep], self._front[keep - 1, 0]
@@ -117,19 +118,20 @@ class PriorityQueue:
 
     def _sort_into_run(self) -> None:
         if self._n_unsorted:
-            self._add_run([_Run(merged(self._unsorted), 0, 0)], merges=0)
+            rows = np.concatenate(self._unsorted)
+            self._add_run([rows.take(rows[:, 0].argsort(), axis=0)], rows.nbytes, merges=0)
         self._unsorted, self._n_unsorted = [], 0
 
-    def _add_run(self, sources: list["_Run"], merges: int) -> None:
-        size = sum(run.rows.nbytes for run in sources)
+    def _add_run(self, blocks: Iterable[np.ndarray], size: int, merges: int) -> None:
         on_disk = size + sum(run.held_bytes for run in self._runs) > self._workspace.buffer_bytes
         spool = Spool(self._workspace, columns=self._columns, on_disk=on_disk)
-        while len(rows := self._take_heads(sources)[0]):
+        for rows in blocks:
             spool.append(rows)
         self._runs.append(_Run(spool.finish(), merges, 0 if on_disk else size))
         if len(peers := [run for run in self._runs if run.merges == merges]) >= _FAN_IN:
             self._runs = [run for run in self._runs if run.merges != merges]
-            self._add_run(peers, merges + 1)
+            heads = takewhile(len, (self._take_heads(peers)[0] for _ in repeat(None)))
+            self._add_run(heads, sum(run.rows.nbytes for run in peers), merges + 1)
 
     def _take_heads(self, runs: list["_Run"]) -> tuple[np.ndarray, int]:
         """Remove from the runs about a block of their smallest rows; also give the key up to which all were taken."""

@@ -57,7 +57,8 @@ class _Level:
             return SortedSuffixes(stops[:-1], space.zeros(self._n_valleys))
         names, n_names, order = self._name_substrings()
         if n_names < self._n_valleys:
-            order, common_names = sort_suffixes(names, space, self._max_common, n_names)
+            # A name stands for at least two symbols.
+            order, common_names = sort_suffixes(names, space, (self._max_common + 1) // 2, n_names)
         else:
             common_names = space.zeros(self._n_valleys)
 
@@ -139,7 +140,7 @@ class _Level:
 
         def buckets_at(positions: np.ndarray) -> np.ndarray:
             """Twice the symbol. Seeds add one, which puts them after the induced suffixes of that symbol."""
-            symbols = self._text[positions].astype(np.int64)
+            symbols = self._text.take(positions).astype(np.int64)
             return 2 * (self._alphabet - 1 - symbols if backwards else symbols)
 
         queue, seed_rows = PriorityQueue(space, columns=3), Spool(space, columns=3)
@@ -154,10 +155,13 @@ class _Level:
         out_positions, out_common = Spool(space, np.int32), Spool(space, np.int32)
         last, turn, reach = np.full((1, 3), -1), 1, space.block_items
         while len(queued := queue.peek(reach)):
-            rows, open_bucket = _with_induced_between(queued, turn, buckets_at)
-            queue.drop(np.count_nonzero(rows[:, _COMMON] >= 0))
+            rows, open_bucket = queued, queued[-1, _KEY] >> _TURN_BITS
             inducers, induced = _predecessors(rows, turn, buckets_at)
-            targets, common = induced[:, _KEY] >> _TURN_BITS, rows[:, _COMMON].clip(0)
+            if len(heads := inducers[induced[:, _KEY] < open_bucket << _TURN_BITS]):
+                rows, open_bucket = _with_induced_between(queued, queued[heads], turn, buckets_at)
+                inducers, induced = _predecessors(rows, turn, buckets_at)
+            queue.drop(np.count_nonzero(rows[:, _COMMON] >= 0))
+            targets, common = induced[:, _KEY] >> _TURN_BITS, np.zeros(len(rows), np.int32)
             if with_common:
                 common = self._common_with_previous(np.concatenate([last, rows]))
                 induced[:, _COMMON] = np.minimum(history.advance(common, turn, inducers, targets) + 1, self._max_common)
@@ -190,17 +194,15 @@ def _predecessors(rows: np.ndarray, turn: int, buckets_at: Callable) -> tuple[np
     return inducers, induced
 
 
-def _with_induced_between(queued: np.ndarray, turn: int, buckets_at: Callable) -> tuple[np.ndarray, int]:
-    """What would be popped one by one: a block from the queue, and the suffixes that it induces into its own range.
+def _with_induced_between(
+    queued: np.ndarray, heads: np.ndarray, turn: int, buckets_at: Callable
+) -> tuple[np.ndarray, int]:
+    """What would be popped one by one: a block from the queue, and the suffixes that its ``heads`` induce into it.
 
     Those never enter the queue, and hold their negated place in a chain of inductions instead of a common prefix. The
     block ends in the returned bucket, to which more may still come; a chain too long to follow ends it early.
     """
-    open_bucket = queued[-1, _KEY] >> _TURN_BITS
-    inducers, induced = _predecessors(queued, turn, buckets_at)
-    chains = heads = queued[inducers[induced[:, _KEY] >> _TURN_BITS < open_bucket]]
-    if not len(heads):
-        return queued, open_bucket
+    chains, open_bucket = heads, queued[-1, _KEY] >> _TURN_BITS
     for _ in range(_MAX_CHAIN):
         inducers, induced = _predecessors(chains, turn, buckets_at)
         induced[:, _COMMON] = np.minimum(chains[inducers, _COMMON], 0) - 1
@@ -231,7 +233,7 @@ class _PrefixHistory:
         lasting = np.append(values[:-1] < np.minimum.accumulate(values[:0:-1])[::-1], True)
         self._turns, self._values = turns[lasting], values[lasting]
 
-        order = buckets.argsort(kind="stable")
+        order = np.sort(buckets << _TURN_BITS | np.arange(len(buckets))) & ((1 << _TURN_BITS) - 1)
         buckets, inducers = buckets[order], inducers[order]
         previous = self._last_turns[buckets]
         again = (buckets[1:] == buckets[:-1]).nonzero()[0]

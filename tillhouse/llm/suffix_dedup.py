@@ -24,7 +24,7 @@ MIN_BYTES = 100
 SHARD_BYTES = 2 << 20
 BUFFER_BYTES = 32 << 20
 # An anchor in more different segments than this would unbalance the shards, so they are cut again with longer anchors.
-CROWDED_SEGMENTS = 20_000
+CROWDED_SEGMENTS = 2000
 
 _MAX_WINDOW = 1 << 15
 _MIN_SHARD_BYTES = 64 << 10
@@ -83,7 +83,7 @@ def _deal_segments(pieces: DataFrame, window: int, crowded: int) -> tuple[DataFr
     The longest anchor is the window itself, which all its segments equal, so no anchor is crowded in the end.
     """
     copies, rivals, size = [], [], 0
-    for gram in sorted({max(length, MIN_ANCHOR_BYTES) for length in (window // 3, 3 * window // 4, window)}):
+    for gram in sorted({max(length, MIN_ANCHOR_BYTES) for length in (window // 2, 7 * window // 8, window)}):
         copied, segments = Anchoring(window, gram).copies_and_rivals(pieces)
         copies.append(copied)
         segments = scratch.materialize(segments)
