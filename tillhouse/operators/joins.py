@@ -38,18 +38,18 @@ def hot_keys(facts: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str], hot: Sequence[int]
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str], hot: list[int] | None
 ) -> DataFrame:
     """``lookup_join`` with known ``hot_keys``. A salt column stays in the result, which is partitioned by it too.
 
     The rows of a hot key are salted by a hash of ``spread_by``, columns that tell them apart, and only its lookup row
-    is repeated per salt. A null key is salted like any other.
+    is repeated per salt. A null key is salted like any other, and with ``hot`` of ``None`` all keys are.
     """
     is_small = fits_broadcast(lookup)
-    if is_small or not hot:
+    if is_small or hot == []:
         return facts.join(F.broadcast(lookup) if is_small else lookup, list(on), how)
     salts = min(4 * shuffle_partitions(facts.sparkSession), _MAX_SALTS)
-    is_hot = f"{_hash(on)} IN ({', '.join(f'{value}L' for value in hot)})"
+    is_hot = "true" if hot is None else f"{_hash(on)} IN ({', '.join(f'{value}L' for value in hot)})"
     one_salt = F.expr(f"if({is_hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)")
     every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     return facts.withColumn(_salt(on), one_salt).join(lookup.withColumn(_salt(on), every_salt), [*on, _salt(on)], how)
@@ -60,11 +60,14 @@ def dictionary_join(words: DataFrame, dictionary: DataFrame, on: str, how: str,
 
     Spark probes a broadcast table about twice as fast by a long as by a string, so the key is the word's hash. The
     words themselves are compared afterwards, as a range so that they do not become part of the key again.
+
+    A dictionary too large to broadcast is salted throughout: some words are always hot, and looking for them would
+    mean splitting all texts once more.
     """
     if input_bytes(dictionary) is None:
         dictionary = materialize(dictionary)
     if not fits_broadcast(dictionary):
-        return lookup_join(words, dictionary, [on], how, [spread_by])
+        return salted_join(words, dictionary, [on], how, [spread_by], hot=None).drop(_salt([on]))
     same_word = F.expr(f"xxhash64({on}) = xxhash64(_entry) AND {on} >= _entry AND {on} <= _entry")
     return words.join(F.broadcast(dictionary.withColumnRenamed(on, "_entry")), same_word, how).drop("_entry")
 

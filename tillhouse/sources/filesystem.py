@@ -8,7 +8,7 @@ import os
 import posixpath
 import uuid
 from functools import lru_cache
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -46,11 +46,6 @@ def resolve(location: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
-def from_spark_uri(uri: str) -> str:
-    """The location behind a percent-encoded file URI as Spark reports it."""
-    return unquote(uri)
-
-
 def exists(location: str) -> bool:
     system, path = resolve(location)
     return system.get_file_info(path).type != arrow_fs.FileType.NotFound
