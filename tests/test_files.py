@@ -1,6 +1,7 @@
 """Large files, unreadable files and the archive. The contents are made up, the broken ones deliberately so."""
 
 import json
+import os
 import re
 from random import Random
 
@@ -82,7 +83,10 @@ def test_no_piece_grows_with_its_file(spark, tmp_path):
 
 def test_ordinary_files_are_read_by_spark_alone(spark, tmp_path, capsys):
     files = {"sales (1).csv": sales_csv(SALE), "sales.csv": "", "day=1/sales (1).csv": sales_csv(SALE)}
-    verdicts = parse_sales_files(drop_folder(spark, tmp_path / "é [drop] 5%", CSV, files).contents()).verdicts()
+    folder = drop_folder(spark, tmp_path / "é [drop] 5%", CSV, files)
+    # A sparse file that Spark would refuse to read, were it not passed over by its path.
+    os.truncate(f"{folder.location}/day=1/sales (1).csv", 3 << 30)
+    verdicts = parse_sales_files(folder.contents()).verdicts()
     verdicts.explain()
     assert "binaryFile" in (plan := capsys.readouterr().out) and not re.search("Python|Arrow", plan)
     assert_same_rows(verdicts.select("reason", "record_count"), [(None, 1), ("empty", 0)])
