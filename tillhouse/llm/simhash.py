@@ -64,8 +64,9 @@ def near_duplicate_groups(
     it, so a group of only such rows has a null ``component_id``. Repeated rows are repeated; other columns are ignored.
     """
     members = _members(docs, shingle_words, max_distance)
-    names = materialize(members.groupBy("group").agg(F.min("doc_id").alias("component_id")))
-    return lookup_join(members, names, ["group"], "inner", KEY).select("doc_id", "fingerprint", "component_id")
+    sizes = members.groupBy("group").agg(F.count("*").alias("rows"), F.min("doc_id").alias("smallest"))
+    named = lookup_join(members, materialize(sizes.where("rows > 1")), ["group"], "left", KEY)
+    return named.selectExpr("doc_id", "fingerprint", "coalesce(smallest, doc_id) AS component_id")
 
 
 def drop_near_duplicates(
