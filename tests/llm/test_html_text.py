@@ -36,6 +36,22 @@ LAYOUTS = {
     "wide characters and tall cells": ("<table><tr><td>语言<td>a<br>b<tr><td>x<td>c", "语言  a\n      b\nx     c"),
     "nested tables and strays": ("<table>s<tr><td>a<td><table><td>b<td>c<tr><td>d</table></table>", "s\na  b  c\n   d"),
 }
+STYLED_PAGE = "<div>a</div><div class='x y'>b</div><div id=z class=x>c<span>d</span></div>"
+STYLE_SHEETS = {
+    "class": (".x { display: none }", "a"),
+    "compound and list": ("DIV.x.y, span {display:none}", "a\nc"),
+    "classes keep their case": (".X {display:none}", "a\nb\ncd"),
+    "an id beats a later class": ("#z {display:block} .x {display:none}", "a\ncd"),
+    "the later of equals wins": (".x {display:none} .y {display:block}", "a\nb"),
+    "important beats an id": (".x {display:none ! important} #z {display:block}", "a"),
+    "inherited visibility": (".x {visibility:hidden} span {visibility:visible}", "a\nd"),
+    "blocks and inlines swap": ("div {display:inline} span {display:block}", "a b c\nd"),
+    "a condition never hides": ("@media print { .x {display:none} } p span, div:hover {display:none}", "a\nb\ncd"),
+    "a condition may reveal": (".x {display:none} @media (min-width: 9em) { .y {display:block} }", "a\nb"),
+    "surroundings may reveal": (".x {display:none} body > .y:not(.p, .q) {display:block}", "a\nb"),
+    "comments and strings": ("@import 'a;b'; /* div {display:none} */ .y {content:'}'; display:none", "a\ncd"),
+    "stray braces": ("}} {display:none} .y {display:none}", "a\ncd"),
+}
 VISIBLE_TAGS = "p div b a ul ol li table tbody tr td th caption pre h1 br dl dd blockquote select option".split()
 TAGS = st.builds("<{}{}>".format, st.sampled_from(["", "", "/"]), st.sampled_from(VISIBLE_TAGS))
 
@@ -46,6 +62,31 @@ def test_layout(name):
     assert render_page(markup)[1] == text
 
 
+@pytest.mark.parametrize("name", STYLE_SHEETS)
+def test_a_style_sheet_applies_wherever_it_stands(name):
+    css, text = STYLE_SHEETS[name]
+    assert render_page(f"<style>{css}</style>{STYLED_PAGE}")[1] == text
+    assert render_page(f"{STYLED_PAGE}<style media='print, Screen'>{css}</style>")[1] == text
+
+
+@pytest.mark.parametrize(
+    "holder", ["<style media=print>{}</style>", "<!-- <style>{}</style> -->", "<template><style>{}</style></template>"]
+)
+def test_a_style_sheet_that_is_not_in_force_hides_nothing(holder):
+    assert render_page(holder.format("p {display:none}") + "<p>a")[1] == "a"
+
+
+def test_an_inline_style_yields_only_to_an_important_rule():
+    sheet = "<style>#a {display:none} .b {display:none !important}</style>"
+    assert render_page(f"{sheet}<p id=a style=display:block>a<p class=b style=display:block>b")[1] == "a"
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{}()[];:,.#*>'@\\ ", "/*", "*/", "p", "b", "display:block", "display:inline"])))
+def test_a_style_sheet_that_hides_nothing_loses_no_word(pieces):
+    assert render_page(f"<style>{''.join(pieces)}</style><p>a <b>b</b><p>c")[1].split() == ["a", "b", "c"]
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(TAGS, max_size=30))
 def test_no_tag_soup_loses_or_repeats_a_word(tags):
@@ -53,7 +94,9 @@ def test_no_tag_soup_loses_or_repeats_a_word(tags):
     assert sorted(map(int, re.findall(r"w(\d+)x", text))) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b> ", "<table><td>", "<ul><li>", "<b><p></i>"])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<b> ", "<table><td>", "<ul><li>", "<b><p></i>", "<b style=display:grid>"]
+)
 def test_a_very_deep_page_keeps_its_words_in_order(opening):
     text = render_page("".join(f"{opening}w{number}" for number in range(5000)) + "<p hidden>w0")[1]
     assert re.findall(r"w(\d+)", text) == [str(number) for number in range(5000)]

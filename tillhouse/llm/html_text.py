@@ -26,6 +26,10 @@ from tillhouse.llm.html_tree import (
 # Blocks that browsers give a margin above and below; in text that is an empty line.
 _SPACED = HEADINGS | PREFORMATTED | {"blockquote", "dl", "figure", "hr", "p", "table"}
 _LINE_BREAKING = BLOCKS | TABLE_PARTS | PREFORMATTED | {"option"}
+# Values of ``display`` that overrule an element's kind, unless its layout carries meaning.
+_BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-caption table-row".split())
+_INLINE_DISPLAYS = frozenset("inline inline-block inline-flex inline-grid table-cell".split())
+_ALWAYS_BLOCKS = LISTS | TABLE_PARTS | PREFORMATTED | {"table"}
 _INDENTED = {"blockquote": "  ", "dd": "  "}
 _BULLET = "- "
 _COLUMN_GAP = 2
@@ -42,10 +46,12 @@ _PAGE = pa.struct([("title", pa.string()), ("text", pa.string())])
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add the ``title`` and all visible ``text`` of each page's ``html``; no shuffle.
 
-    Scripts, styles, comments and whatever an attribute or inline style hides are left out; style sheets are not
-    applied. Menus and footers are visible, so they stay. Broken markup is repaired as browsers do, and a page of any
-    length or depth keeps all its text. Null ``html`` gives nulls, a page without visible text an empty ``text``, and
-    one without a title a null ``title``. Every row is rendered on its own; a column named like a result is replaced.
+    Scripts, styles, comments and whatever an attribute, an inline style or a ``<style>`` element hides are left out
+    (see ``style_sheets``); linked sheets are not fetched. Menus and footers are visible, so they stay. Broken markup is
+    repaired as browsers do, and a page of any length or depth keeps all its text.
+
+    Null ``html`` gives nulls, a page without visible text an empty ``text``, and one without a title a null ``title``.
+    Every row is rendered on its own; a column named like a result is replaced.
     """
 
     def on_batch(markups: pa.Array) -> pa.Array:
@@ -67,6 +73,13 @@ def _lines_of(nodes: list[Element | str]) -> list[str]:
     return flow.lines
 
 
+def _is_block(element: Element) -> bool:
+    display = element.properties.get("display")
+    if display in _INLINE_DISPLAYS:
+        return element.tag in _ALWAYS_BLOCKS
+    return display in _BLOCK_DISPLAYS or element.tag in _LINE_BREAKING
+
+
 class _Flow:
     """Lines of text being filled from top to bottom."""
 
@@ -85,8 +98,11 @@ class _Flow:
         for node in nodes:
             if isinstance(node, str):
                 self._pieces.append(node)
-            elif node.tag in _LINE_BREAKING:
+            elif _is_block(node):
                 self._add_block(node)
+            elif node.tag in _LINE_BREAKING or node.properties.get("display") == "table-cell":
+                # Boxes set side by side are kept apart by their padding, not by spaces in the markup.
+                self.add([" ", *node.children, " "])
             elif node.tag != "br":
                 self.add(node.children)
             elif self._preformatted:

@@ -6,6 +6,8 @@ from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
 
+from tillhouse.llm.style_sheets import StyleSheet, declarations
+
 # Kinds of elements, from the parsing and rendering sections of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -45,6 +47,7 @@ _HOLDERS = {
     "tr": _TABLE_SCOPES | ROW_GROUPS,
     **dict.fromkeys(ROW_GROUPS | {"caption"}, _TABLE_SCOPES),
 }
+_SCREEN_MEDIA = ("", "all", "screen")
 # Deeper elements keep their text and their line breaks but are not nested further.
 MAX_DEPTH = 128
 
@@ -62,7 +65,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True)
 class Element:
-    """``properties`` holds the attributes and the declarations of the inline style; children are elements or text."""
+    """``properties`` holds the attributes and the style declarations that apply; children are elements or text."""
 
     tag: str
     properties: dict[str, str] = field(default_factory=dict)
@@ -71,9 +74,20 @@ class Element:
 
 
 def parse_page(markup: str) -> tuple[Element, str | None]:
-    """The visible content of a page and its title. Any string is a page; the time taken is linear in its length."""
-    tree, title = _TreeBuilder(), None
+    """The visible content of a page and its title. Any string is a page.
+
+    A style sheet also concerns the elements before it, so a page whose sheets affect the text is read a second time.
+    """
     markup = markup.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    root, title, css = _read(markup, StyleSheet())
+    if sheet := StyleSheet(css):
+        root, _, _ = _read(markup, sheet)
+    return root, title
+
+
+def _read(markup: str, sheet: StyleSheet) -> tuple[Element, str | None, str]:
+    """The tree of a page under a style sheet, its title, and the text of the sheets that it has for screens."""
+    tree, title, css = _TreeBuilder(sheet), None, []
     position = 0
     while found := _MARKUP.search(markup, position):
         tree.text(_unescape(markup[position : found.start()]))
@@ -89,10 +103,17 @@ def parse_page(markup: str) -> tuple[Element, str | None]:
             content = _unescape(markup[position:end]) if tag in ("title", "textarea") else markup[position:end]
             if tag == "title" and title is None and not tree.depth_of(_FOREIGN):
                 title = " ".join(content.split())
+            elif tag == "style" and _is_for_screens(attributes) and not tree.depth_of(("template",)):
+                css.append(content)
             tree.text(content)
             position = end
     tree.text(_unescape(markup[position:]))
-    return tree.root, title
+    return tree.root, title, "\n".join(css)
+
+
+def _is_for_screens(attributes: str) -> bool:
+    media = _properties(attributes).get("media", "").lower().split(",")
+    return any(medium.strip() in _SCREEN_MEDIA for medium in media)
 
 
 def _unescape(text: str) -> str:
@@ -101,10 +122,8 @@ def _unescape(text: str) -> str:
 
 def _properties(attributes: str) -> dict[str, str]:
     properties = {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(attributes))}
-    for declaration in properties.get("style", "").lower().split(";"):
-        name, _, value = declaration.partition(":")
-        if value:
-            properties[name.strip()] = value.partition("!")[0].strip()
+    if "style" in properties:
+        properties |= {name: value for name, value, _ in declarations(properties["style"])}
     return properties
 
 
@@ -119,8 +138,9 @@ def _is_displayed(tag: str, properties: dict[str, str]) -> bool:
 class _TreeBuilder:
     """The stack of open elements. An element that is not displayed is on the stack but not in the tree."""
 
-    def __init__(self):
+    def __init__(self, sheet: StyleSheet):
         self.root = Element("body")
+        self._sheet = sheet
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
@@ -169,6 +189,8 @@ class _TreeBuilder:
 
     def _push(self, tag: str, properties: dict[str, str]) -> None:
         parent = self._open[-1]
+        if self._sheet:
+            properties = self._sheet.apply(tag, properties)
         visibility = properties.get("visibility")
         shows_text = visibility == "visible" or parent.shows_text and visibility not in ("hidden", "collapse")
         element = Element(tag, properties, [], shows_text)
