@@ -11,6 +11,7 @@ from tests.awkward import SALE, feedback_json, sales_csv
 from tests.support import assert_same_rows, drop_folder
 from tillhouse import cli
 from tillhouse.plans import builds, loads, refresh, translations
+from tillhouse.plans.deliveries import load_changed_files
 from tillhouse.plans.full_run import run_all
 from tillhouse.plans.intake import PUSH_RECEIPTS, ingest_pushes
 from tillhouse.plans.translations import TRANSLATION_REPLIES, request_translations
@@ -85,6 +86,14 @@ def test_a_load_that_was_left_open_is_followed_by_new_builds(store, folders, sco
     assert (store.read(SALES).count(), store.read(GOLD_FEEDBACK_BY_CAMPAIGN).count()) == (2, 1)
 
 
+def test_only_later_deliveries_are_due_after_a_full_run(spark, store, folders, scorer, tmp_path):
+    run_all(store, *folders, scorer, stop_after=FEEDBACK).or_raise()
+    drop_folder(spark, tmp_path / "csv", CSV, {"sales_2.csv": sales_csv(SALE)})
+    log = load_changed_files(store, *folders).or_raise().log
+    assert_same_rows(log.select("file_name", "rows_inserted"), [("sales_2.csv", 1)])
+    assert store.read(SALES).count() == 3
+
+
 def test_a_refresh_scores_only_what_changed_and_keeps_ids_and_stamps(spark, store, scorer, tmp_path):
     def load(**comments: str) -> None:
         records = (feedback_json(user, campaign_id=user, comment=comment) for user, comment in comments.items())
