@@ -72,6 +72,15 @@ def test_blocks_are_full_and_the_order_does_not_depend_on_the_layout(spark):
     assert plan_mix(dealt, {"a": 9, "b": 1}, volume=1.25, block_words=16).arrange(dealt).collect() == arranged
 
 
+def test_extra_columns_of_any_name_and_type_pass_through(spark):
+    docs = documents(spark, [(1, "x y", "a"), (2, "z", "a")]).selectExpr(
+        "map('k', doc_id) AS `meta.tags`", "*", "array(doc_id) AS `odd`` name`", "struct(text) AS OTHERS"
+    )
+    arranged = plan_mix(docs, {"a": 1}).arrange(docs)
+    assert arranged.dtypes == docs.dtypes
+    assert sorted(arranged.collect(), key=lambda row: row.doc_id) == docs.collect()
+
+
 def test_an_empty_corpus_and_too_many_sources(spark):
     assert plan_mix(documents(spark, []), {}).usage().collect() == []
     with pytest.raises(ValueError, match="more than 1 sources"):

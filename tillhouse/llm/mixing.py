@@ -69,7 +69,7 @@ class Mix:
             .where("2 * taken >= size")
             .select(*KEY, "turn")
         )
-        packed = docs.select("doc_id", *_CONTENT, F.struct(*docs.drop("text")).alias("others"))
+        packed = docs.select("doc_id", *_CONTENT, F.struct("*").dropFields("text").alias("others"))
         used = with_findings(packed, uses, lambda use: {"turn": use.turn}, "inner", _CONTENT)
         parts = shuffle_partitions(docs.sparkSession)
         ordered = (
