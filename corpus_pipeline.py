@@ -5,15 +5,21 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 An empty table passes through every stage.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.queries import read_table, training_mix, write_and_verify_tokens
 from tillhouse.llm.repetition import drop_low_quality
 from tillhouse.llm.simhash import drop_near_duplicates
+from tillhouse.llm.stages import kept_result
 from tillhouse.scratch import materialize
+from tillhouse.session import start_session
 
 TOKEN_FOLDER_SETTING = "spark.tillhouse.tokenFolder"
+STAGE_FOLDER_SETTING = "spark.tillhouse.stageFolder"
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +65,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next.
+
+    If the setting ``spark.tillhouse.stageFolder`` names a folder, the results are kept there instead, and a stage
+    whose result is already there is not run again. Other inputs therefore need another folder.
+    """
+    kept_in = spark.conf.get(STAGE_FOLDER_SETTING, None)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = kept_result(spark, f"{kept_in}/{name}", compute) if kept_in else materialize(compute())
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files for language-model training.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="new folder for the token files")
+    parser.add_argument("--stages", default="", help="folder that keeps each stage's result; name it again to resume")
+    options = parser.parse_args()
+    spark = start_session("corpus", {TOKEN_FOLDER_SETTING: options.tokens, STAGE_FOLDER_SETTING: options.stages})
+    run(spark, options.corpus).selectExpr("count(*) AS documents", "coalesce(sum(n_tokens), 0) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

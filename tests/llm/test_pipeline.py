@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import documents, prose, write_corpus
 from tillhouse.llm.token_files import read_tokens
@@ -28,6 +30,24 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, toke
     assert read_tokens(spark, f"{folder}/tokens").count() == outputs[3].total()
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, calls = write_corpus(tmp_path, [(number, "made up") for number in range(4)]), []
+
+    def run_with(**conditions: str) -> list[int]:
+        def stage(name: str):
+            return name, lambda _spark, docs, _folder: calls.append(name) or materialize(docs).where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in conditions])
+        with settings(spark, {corpus_pipeline.STAGE_FOLDER_SETTING: f"{folder}/kept stages"}):
+            return sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect())
+
+    with pytest.raises(Exception, match="power cut"):
+        run_with(first="doc_id > 0", second="assert_true(doc_id < 3, 'power cut') IS NULL")
+    assert run_with(first="doc_id > 0", second="doc_id < 3") == [1, 2]
+    assert run_with(first="doc_id > 0", second="doc_id < 3") == [1, 2]
+    assert calls == ["first", "second", "second"]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path, tokenizer_dir):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.collect() == []
