@@ -25,7 +25,7 @@ def test_repeated_lines_with_odd_ids(spark):
     cases = [
         (1, f"Hi.\n{A}\n{B}. {C}.", f"Hi.\n{A}\n{B}. {C}."),
         (1, f"Hi.\n{A}\n{B}. {C}.", f"Hi.\n{A}\n{B}. {C}."),
-        (2, f"Hi.\n  {A.upper().replace(' ', chr(160))}\r\nBye", "Hi.\nBye"),
+        (2, f"Hi.\n  {A.upper().replace(' ', chr(160))}\r\nBye", "Bye"),
         (3, f"😀\n{B}.  {C}.", "😀\n"),
         (4, f"{prose(9, 10)}\n" * 3, f"{prose(9, 10)}\n"),
         (None, A, ""),
@@ -38,6 +38,20 @@ def test_repeated_lines_with_odd_ids(spark):
     assert remove_repeated_units(documents(spark, [])).collect() == []
 
 
+def test_short_lines_and_short_copies_go_but_blank_lines_stay(spark):
+    # The texts and their footer are made up for the test.
+    cases = [
+        (1, f"{A}\n\n \nAll rights reserved.", f"{A}\n\n \nAll rights reserved."),
+        (2, f"{B}\n\n \nall  rights RESERVED.\n{C}", f"{B}\n\n \n{C}"),
+        (3, "Two words", "Two words"),
+        (4, "Two words", ""),
+        (5, "x\ny\nx\nz", "x\ny\nz"),
+    ]
+    for partitions in (1, 8):
+        docs = documents(spark, [case[:2] for case in cases]).repartition(partitions)
+        assert_same_rows(remove_repeated_units(docs).select("doc_id", "text"), [(i, left) for i, _, left in cases])
+
+
 def test_a_passage_pasted_anywhere_goes_but_for_its_ends(spark):
     passages = [prose(seed, 35 + seed) for seed in range(60)]
     frames = [(f"😀 {prose(100 + n, n % 40)} <{n} ", f" {n}> {prose(300 + n, n % 30)}") for n in range(120)]

@@ -28,7 +28,7 @@ class Units:
     """How a text is cut into the pieces that are compared.
 
     ``block`` is ``line`` or ``paragraph``. Blocks are compared in Unicode form NFKC, case-folded and with white space
-    collapsed. One of fewer than ``min_chars`` characters may repeat by chance, and is no unit.
+    collapsed. Every block that is not blank is a unit, however short.
 
     A passage that was pasted into the middle of a line makes no equal block. So runs of ``run_words`` words (0: none)
     are units too, with A-Z in lower case. Of every ``run_spacing`` consecutive runs, the one whose start hashes lowest
@@ -37,19 +37,18 @@ class Units:
     """
 
     block: str = "line"
-    min_chars: int = 30
     run_words: int = 20
     run_spacing: int = 16
 
     def __post_init__(self):
-        if self.block not in _BLOCKS or min(self.min_chars, self.run_spacing) < 1:
-            raise ValueError(f"block must be one of {sorted(_BLOCKS)}, and min_chars and run_spacing at least 1")
+        if self.block not in _BLOCKS or self.run_spacing < 1:
+            raise ValueError(f"block must be one of {sorted(_BLOCKS)}, and run_spacing at least 1")
 
     def of(self, text: str) -> Iterator[tuple[int, int, bytes]]:
         """The start, end and normal form of each unit. A run's form ends in a space, so it never equals a block's."""
         for block in _BLOCKS[self.block].finditer(text):
             form = " ".join(unicodedata.normalize("NFKC", block[1]).casefold().split())
-            if len(form) >= self.min_chars:
+            if form:
                 yield *block.span(), form.encode()
         if self.run_words:
             yield from self._runs(Words([text.encode()]))
@@ -73,7 +72,7 @@ def remove_repeated_units(docs: DataFrame, units: Units = Units(), rank: str = "
     Occurrences are ordered by the integer column ``rank`` (null last), then by id and offset, so a unit that a text
     repeats goes too. ``removed_spans`` lists what was cut as code-point offsets into the original text, and
     ``n_removed`` is their total length. No row is dropped: a null text stays null, and a full copy is left with its
-    short lines only. Rows alike in id and text are one document; a column named like a result is replaced.
+    blank lines only. Rows alike in id and text are one document; a column named like a result is replaced.
 
     Only 128-bit digests are shuffled to find the repeats. Each task settles those within its own texts first, so a
     line that is in every document reaches its reducer once per 16 MB of corpus.
