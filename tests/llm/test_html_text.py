@@ -102,6 +102,17 @@ def test_a_very_deep_page_keeps_its_words_in_order(opening):
     assert re.findall(r"w(\d+)", text) == [str(number) for number in range(5000)]
 
 
+@pytest.mark.parametrize("wrapper", ["<div>", "<font>", "<table><td>"])
+@pytest.mark.parametrize("name", ["lists", "definitions and quotes", "preformatted", "table", "spans"])
+def test_layout_is_the_same_at_any_depth(name, wrapper):
+    markup, text = LAYOUTS[name]
+    assert render_page(wrapper * 3000 + markup)[1] == text
+
+
+def test_every_level_of_a_very_deep_list_is_marked_and_indented():
+    assert render_page("<ul><li>a" * 1500)[1].split("\n") == ["  " * level + "- a" for level in range(1500)]
+
+
 def test_null_empty_and_repeated_pages(spark):
     markups = [None, "", "<title> A &amp;\nB</title>c", "<p>d", "<p>d"]
     pages = spark.createDataFrame([(markup, 1) for markup in markups], "html string, text int")

@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,13 +42,17 @@ _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 _PAGE = pa.struct([("title", pa.string()), ("text", pa.string())])
 
+# Layout that yields the layout of nested content instead of calling it, and goes on once that is done.
+type _Layout[T] = Generator[_Layout[None], None, T]
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add the ``title`` and all visible ``text`` of each page's ``html``; no shuffle.
 
     Scripts, styles, comments and whatever an attribute, an inline style or a ``<style>`` element hides are left out
     (see ``style_sheets``); linked sheets are not fetched. Menus and footers are visible, so they stay. Broken markup is
-    repaired as browsers do, and a page of any length or depth keeps all its text.
+    repaired as browsers do, and a page of any length or depth keeps all its text. Lists, tables and
+    preformatted text are laid out alike at every depth.
 
     Null ``html`` gives nulls, a page without visible text an empty ``text``, and one without a title a null ``title``.
     Every row is rendered on its own; a column named like a result is replaced.
@@ -63,12 +67,25 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render_page(markup: str) -> tuple[str | None, str]:
     """The title and the laid-out text of one page."""
     body, title = parse_page(markup)
-    return title, "\n".join(_lines_of(body.children))
+    flow = _Flow()
+    _run(flow.add(body.children))
+    flow.end_line()
+    return title, "\n".join(flow.lines)
+
+
+def _run(layout: _Layout[None]) -> None:
+    """Do a layout on a stack of its own, as a page may nest deeper than Python's calls can."""
+    stack = [layout]
+    while stack:
+        if nested := next(stack[-1], None):
+            stack.append(nested)
+        else:
+            stack.pop()
 
 
-def _lines_of(nodes: list[Element | str]) -> list[str]:
+def _lines_of(nodes: list[Element | str]) -> _Layout[list[str]]:
     flow = _Flow()
-    flow.add(nodes)
+    yield flow.add(nodes)
     flow.end_line()
     return flow.lines
 
@@ -87,24 +104,24 @@ class _Flow:
         self.lines: list[str] = []
         self._pieces: list[str] = []
         self._empty_lines = 0
-        self._indent = ""
+        self._indent = 0
         # What starts the next line: the indent, with the markers of list items that have no text yet.
         self._lead = ""
         self._preformatted = False
         # For each open list, the number of its next item; None for bullets.
         self._numbers: list[int | None] = []
 
-    def add(self, nodes: list[Element | str]) -> None:
+    def add(self, nodes: list[Element | str]) -> _Layout[None]:
         for node in nodes:
             if isinstance(node, str):
                 self._pieces.append(node)
             elif _is_block(node):
-                self._add_block(node)
+                yield self._add_block(node)
             elif node.tag in _LINE_BREAKING or node.properties.get("display") == "table-cell":
                 # Boxes set side by side are kept apart by their padding, not by spaces in the markup.
-                self.add([" ", *node.children, " "])
+                yield self.add([" ", *node.children, " "])
             elif node.tag != "br":
-                self.add(node.children)
+                yield self.add(node.children)
             elif self._preformatted:
                 self._pieces.append("\n")
             elif not self.end_line():
@@ -126,26 +143,34 @@ class _Flow:
             if self.lines:
                 self.lines += [""] * self._empty_lines
             self.lines.append((self._lead + line.replace("\xa0", " ")).rstrip())
-            self._empty_lines, self._lead = 0, self._indent
+            self._empty_lines, self._lead = 0, " " * self._indent
+
+    def _write_table(self, lines: list[str]) -> None:
+        """A table's lines are finished, so without an indent only the first needs placing."""
+        if self._indent:
+            self._write(lines)
+        else:
+            self._write(lines[:1])
+            self.lines += lines[1:]
 
-    def _add_block(self, block: Element) -> None:
+    def _add_block(self, block: Element) -> _Layout[None]:
         is_spaced = block.tag in _SPACED or block.tag in LISTS and not self._numbers
         self._separate(is_spaced)
         indent, preformatted = self._indent, self._preformatted
         marker = self._next_marker(block) if block.tag == "li" else _INDENTED.get(block.tag, "")
-        self._indent += " " * len(marker)
+        self._indent += len(marker)
         self._lead += marker
         self._preformatted |= block.tag in PREFORMATTED or block.properties.get("white-space", "").startswith("pre")
         if block.tag == "table":
-            self._write(_table_lines(block))
+            self._write_table((yield from _table_lines(block)))
         elif block.tag in LISTS:
             self._numbers.append(_number(block, "start", 1) if block.tag == "ol" else None)
-            self.add(block.children)
+            yield self.add(block.children)
             self._numbers.pop()
         else:
-            self.add(block.children)
+            yield self.add(block.children)
         self._separate(is_spaced)
-        self._indent, self._lead, self._preformatted = indent, self._lead[: len(indent)], preformatted
+        self._indent, self._lead, self._preformatted = indent, self._lead[:indent], preformatted
 
     def _separate(self, is_spaced: bool) -> None:
         self.end_line()
@@ -169,10 +194,16 @@ class _Cell(NamedTuple):
     alignment: str
 
 
-def _table_lines(table: Element) -> list[str]:
+def _table_lines(table: Element) -> _Layout[list[str]]:
     """A table's caption and stray content, then its rows with the cells of each column under one another."""
     strays: list[Element | str] = []
-    rows = list(_place_cells(_rows_of(table, strays)))
+    rows = yield from _place_cells(_rows_of(table, strays))
+    lines = yield from _lines_of(strays)
+    if all(cell.left == 0 and cell.alignment not in ("right", "center") for row in rows for cell in row):
+        # Nothing to line up, so tables that only wrap one another do not measure the same lines again and again.
+        for (cell,) in rows:
+            lines += cell.lines
+        return lines
     ending_at = defaultdict(list)
     for row in rows:
         for cell in row:
@@ -185,7 +216,7 @@ def _table_lines(table: Element) -> list[str]:
             if cell.lines
         )
         edges.append(max([edges[-1], *needed]))
-    return _lines_of(strays) + [line for row in rows for line in _row_lines(row, edges)]
+    return lines + [line for row in rows for line in _row_lines(row, edges)]
 
 
 def _rows_of(holder: Element, strays: list[Element | str]) -> Iterator[list[Element]]:
@@ -203,9 +234,10 @@ def _rows_of(holder: Element, strays: list[Element | str]) -> Iterator[list[Elem
         yield cells
 
 
-def _place_cells(rows: Iterator[list[Element]]) -> Iterator[list[_Cell]]:
+def _place_cells(rows: Iterator[list[Element]]) -> _Layout[list[list[_Cell]]]:
     """Give each cell the first columns that no cell from a row above still spans."""
     taken_until: dict[int, int] = {}
+    placed_rows = []
     for row_no, row in enumerate(rows):
         placed, left = [], 0
         for cell in row:
@@ -215,9 +247,10 @@ def _place_cells(rows: Iterator[list[Element]]) -> Iterator[list[_Cell]]:
             if (height := _number(cell, "rowspan", 1)) > 1:
                 taken_until.update(dict.fromkeys(range(left, right), row_no + height))
             alignment = cell.properties.get("text-align") or cell.properties.get("align", "").lower()
-            placed.append(_Cell(left, right, _lines_of(cell.children), alignment))
+            placed.append(_Cell(left, right, (yield from _lines_of(cell.children)), alignment))
             left = right
-        yield placed
+        placed_rows.append(placed)
+    return placed_rows
 
 
 def _row_lines(row: list[_Cell], edges: list[int]) -> list[str]:
@@ -230,7 +263,7 @@ def _row_lines(row: list[_Cell], edges: list[int]) -> list[str]:
             padding = min(max(start - filled[line_no], _COLUMN_GAP if filled[line_no] else 0), _MAX_PADDING)
             lines[line_no].append(" " * padding + text)
             filled[line_no] += padding + _width(text)
-    return ["".join(line) for line in lines]
+    return ["".join(line).rstrip() for line in lines]
 
 
 def _width(text: str) -> int:

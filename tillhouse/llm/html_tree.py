@@ -48,8 +48,6 @@ _HOLDERS = {
     **dict.fromkeys(ROW_GROUPS | {"caption"}, _TABLE_SCOPES),
 }
 _SCREEN_MEDIA = ("", "all", "screen")
-# Deeper elements keep their text and their line breaks but are not nested further.
-MAX_DEPTH = 128
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -195,11 +193,7 @@ class _TreeBuilder:
         shows_text = visibility == "visible" or parent.shows_text and visibility not in ("hidden", "collapse")
         element = Element(tag, properties, [], shows_text)
         if _is_displayed(tag, properties):
-            if len(self._open) <= MAX_DEPTH:
-                parent.children.append(element)
-            else:
-                parent.children.append(Element(tag))
-                element.children = parent.children
+            parent.children.append(element)
         self._depths[tag].append(len(self._open))
         self._open.append(element)
 
@@ -219,7 +213,4 @@ class _TreeBuilder:
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            element = self._open.pop()
-            self._depths[element.tag].pop()
-            if element.children is self._open[-1].children and element.tag not in _VOID:
-                element.children.append(Element(element.tag))
+            self._depths[self._open.pop().tag].pop()
