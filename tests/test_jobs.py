@@ -139,6 +139,16 @@ def test_named_files_load_whatever_their_name_and_a_missing_one_fails_alone(spar
     assert store.read(SALES).count() == 1
 
 
+def test_a_table_of_paths_loads_each_file_once_in_the_order_of_its_places(spark, store, tmp_path):
+    drop_folder(spark, tmp_path / "é 😀", CSV, dict.fromkeys(("a.csv", "old/a.bak", "unnamed.csv"), sales_csv(SALE)))
+    places = [("a.csv", 7), ("old/a.bak", 9), ("gone", 5), ("old/a.bak", 2)]
+    paths = spark.createDataFrame([(f"{tmp_path}/é 😀/{name}", n) for name, n in places], "path string, place int")
+    report = loads.load_named_files(store, SALES, paths)
+    logged = [(row.file_name, row.status) for row in sorted(report.log.collect())]
+    assert logged == [("a.bak", "SUCCESS"), ("gone", "FAILED"), ("a.csv", "SUCCESS")]
+    assert store.read(SALES).count() == 2
+
+
 def test_a_failed_build_keeps_its_table_and_the_run_goes_on(spark, store, folders, scorer, tmp_path):
     run_all(store, *folders, scorer).or_raise()
     before = store.read(SILVER_FEEDBACK)

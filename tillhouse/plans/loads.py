@@ -48,10 +48,11 @@ def feedback_files(drop: Drop) -> Step:
     return load_step(FEEDBACK, drop, upsert_feedback)
 
 
-def load_named_files(store: Store, table: Table, paths: Sequence[str]) -> RunReport:
+def load_named_files(store: Store, table: Table, paths: Sequence[str] | DataFrame) -> RunReport:
     """Load files into a bronze table in the order given, whatever they are called, and log each by its base name.
 
     A path that does not exist is logged as failed. Nothing else is read, and silver and gold stay as they are.
+    Many files are best named by a DataFrame of ``path`` and ``place``; see ``named_files``.
     """
     step = load_step(table, named_files(store.spark, paths, table.name), LOADERS[table])
     return RunReport.of(store, [step.run(store)])

@@ -101,8 +101,8 @@ def load_named_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load(table: Table, folder: drop_folder.DropFolder, files: DataFrame) -> DataFrame:
         named = number_rows(files.select("file_name"), ["file_name"])
-        paths = [f"{folder.location}/{row.file_name}" for row in sorted(named.collect())]
-        first_id = loads.load_named_files(store, table, paths).steps[0].first_log_id if paths else 0
+        paths = named.select(F.concat(F.lit(f"{folder.location}/"), "file_name"), "row_no").toDF("path", "place")
+        first_id = 0 if named.isEmpty() else loads.load_named_files(store, table, paths).steps[0].first_log_id
         log = store.read(INGESTION_LOG).withColumnRenamed("file_name", "logged_name")
         return named.join(log, F.col("id") == F.col("row_no") + (first_id - 1))
 

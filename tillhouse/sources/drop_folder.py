@@ -112,19 +112,36 @@ class DropFolder:
         return folders.mapInArrow(list_folders, _ENTRY)
 
 
-def named_files(spark: SparkSession, paths: Sequence[str], table_name: str) -> Drop:
-    """Files of one file system, once each in the order given, by their path below the folder that holds them all."""
-    locations = list(dict.fromkeys(filesystem.qualify(spark, path) for path in paths))
-    folder, slash, _ = os.path.commonprefix(locations).rpartition("/")
+def named_files(spark: SparkSession, paths: Sequence[str] | DataFrame, table_name: str) -> Drop:
+    """Files of one file system, once each in the order given, by their path below the folder that holds them all.
+
+    A DataFrame has each file's full ``path``, which is compared as it is spelled, and an integer ``place`` for the
+    order. Its rows stay on the executors, and tasks look the files up.
+    """
+    if not isinstance(paths, DataFrame):
+        locations = pa.array([filesystem.qualify(spark, path) for path in paths], pa.string())
+        places = pa.array(range(len(locations)), pa.int64())
+        paths = spark.createDataFrame(pa.table({"path": locations, "place": places}))
+    # What the least and the greatest path start with, all do.
+    ends = [path or "" for path in paths.agg(F.min("path"), F.max("path")).first()]
+    folder, slash, _ = os.path.commonprefix(ends).rpartition("/")
     if not slash:
         raise ValueError("name at least one file, and all on one file system and in one notation")
-    system, root = filesystem.resolve(folder + slash)
-    names = [location[len(folder) + 1 :] for location in locations]
-    found = system.get_file_info([posixpath.join(root, name) for name in names])
-    columns = [names, [(file.mtime_ns or 0) // 1000 for file in found], [file.size or 0 for file in found]]
-    files = pa.table(columns, schema=_ARROW_ENTRY).append_column("place", pa.array(range(len(names))))
-    files = spark.createDataFrame(files, f"{_ENTRY}, place bigint").withColumn("table_name", F.lit(table_name))
-    return Drop.of(folder + slash, files, ["place"], is_folder=False)
+    # A name below the folder keeps the slash of a root from being stripped.
+    location = filesystem.qualify(spark, f"{folder}/_").removesuffix("_")
+    system, root = filesystem.resolve(location)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch["file_name"].to_pylist()
+            found = system.get_file_info([posixpath.join(root, name) for name in names])
+            columns = [names, [(file.mtime_ns or 0) // 1000 for file in found], [file.size or 0 for file in found]]
+            yield pa.record_batch([*columns, batch["place"]], schema=_ARROW_ENTRY.append(batch.field("place")))
+
+    below = paths.selectExpr(f"trim(LEADING '/' FROM substr(path, {len(folder) + 1})) AS file_name", "place")
+    files = below.groupBy("file_name").agg(F.expr("bigint(min(place)) AS place"))
+    files = files.mapInArrow(look_up, f"{_ENTRY}, place bigint").withColumn("table_name", F.lit(table_name))
+    return Drop.of(location, files, ["place", "file_name"], is_folder=False)
 
 
 def route_files(*folders: DropFolder) -> DataFrame:
