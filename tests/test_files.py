@@ -92,6 +92,18 @@ def test_ordinary_files_are_read_by_spark_alone(spark, tmp_path, capsys):
     assert_same_rows(verdicts.select("reason", "record_count"), [(None, 1), ("empty", 0)])
 
 
+def test_a_large_listing_is_dealt_out_and_numbered_by_several_tasks(spark, tmp_path, as_if_large):
+    sizes = {f"sales{number:02}.csv": number % 7 for number in range(60)}
+    files = {name: "x" * size for name, size in sizes.items()} | {"campaign_product.csv": "xyz"}
+    folder = drop_folder(spark, tmp_path, CSV, files)
+    listing = folder.contents().listing
+    assert listing.where("table_name = 'sales'").selectExpr("input_file_name()").distinct().count() > 1
+    assert folder.files().selectExpr("spark_partition_id()").distinct().count() > 1
+    expected = [(name, n + 1, sum(list(sizes.values())[:n])) for n, name in enumerate(sizes)]
+    expected.append(("campaign_product.csv", 1, 0))
+    assert_same_rows(listing.select("file_name", "file_no", "bytes_before"), expected)
+
+
 def test_a_file_that_cannot_be_read_fails_alone(spark, tmp_path):
     good = sales_csv(SALE.replace("ann", "zoë"))
     files = {"sales_good.csv": good, "sales_gone.csv": good, "sales_latin.csv": good.encode("latin-1")}

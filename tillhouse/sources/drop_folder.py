@@ -13,6 +13,8 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ordering import running_total
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.scratch import materialize
 from tillhouse.sources import filesystem
 
@@ -53,12 +55,19 @@ class Drop:
 
     @classmethod
     def of(cls, location: str, files: DataFrame, order: Sequence[str], **details) -> Self:
-        """Number files in an order given as SQL. That is one task's work per table, but on names and sizes only."""
-        so_far = f"OVER (PARTITION BY table_name ORDER BY {', '.join(order)})"
+        """Number files in an order given as SQL. A listing too large for one task is numbered range by range."""
+        files = materialize(files.drop("file_no", "bytes_before"))
+        if fits_broadcast(files):
+            so_far = f"OVER (PARTITION BY table_name ORDER BY {', '.join(order)})"
+            files = files.selectExpr("*", f"row_number() {so_far} AS file_no", f"sum(size_bytes) {so_far} AS bytes")
+        else:
+            keys = [F.expr(key) for key in dict.fromkeys([*order, "file_name"])]
+            files = running_total(files, ["table_name"], keys, "1", "file_no")
+            files = running_total(files, ["table_name"], ["file_no"], "size_bytes", "bytes")
         numbered = files.selectExpr(
-            f"bigint(row_number() {so_far}) AS file_no",
+            "bigint(file_no) AS file_no",
             *("file_name", "modified_at", "size_bytes", "table_name"),
-            f"sum(size_bytes) {so_far} - size_bytes AS bytes_before",
+            "bytes - size_bytes AS bytes_before",
         )
         return cls(location, materialize(numbered), **details)
 
@@ -109,7 +118,8 @@ class DropFolder:
                     times = [(entry.mtime_ns or 0) // 1000 for entry in entries]
                     yield pa.record_batch([names, times, [entry.size for entry in entries]], schema=_ARROW_ENTRY)
 
-        return folders.mapInArrow(list_folders, _ENTRY)
+        # A folder can only be listed from start to end, so its entries are dealt out for all further work.
+        return folders.mapInArrow(list_folders, _ENTRY).repartition("file_name")
 
 
 def named_files(spark: SparkSession, paths: Sequence[str] | DataFrame, table_name: str) -> Drop:
