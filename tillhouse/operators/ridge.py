@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import named
-from tillhouse.operators.joins import lookup_join
 from tillhouse.scratch import materialize
 
 
@@ -48,19 +47,23 @@ def solve_ridge(design: DataFrame, penalty: float, tolerance: float, max_iterati
 
 
 def _with_image(state: DataFrame, design: DataFrame, penalty: float) -> tuple[DataFrame, dict[str, float]]:
-    """Add ``image``, the matrix times the scaled residual, and take the sums that set the next step."""
+    """Add ``image``, the matrix times the scaled residual, and take the sums that set the next step.
+
+    No vector is broadcast, however small: it would pass through the application anew in every iteration. Each join
+    feeds an aggregate on another key, so Spark is free to split the partition of a hot feature or sample.
+    """
     scaled = state.selectExpr("feature", "residual / diagonal AS scaled")
     per_sample = (
-        lookup_join(design, scaled, ["feature"], "inner", spread_by=["sample"])
+        design.join(scaled.hint("shuffle_hash"), "feature")
         .groupBy("sample")
         .agg(F.expr("sum(value * scaled) AS fitted"))
     )
     per_feature = (
-        lookup_join(design, per_sample, ["sample"], "inner", spread_by=["feature"])
+        design.join(per_sample.hint("shuffle_hash"), "sample")
         .groupBy("feature")
         .agg(F.expr("sum(weight * value * fitted) AS pull"))
     )
-    imaged = state.join(per_feature, "feature").selectExpr(
+    imaged = state.join(per_feature.hint("shuffle_hash"), "feature").selectExpr(
         "* EXCEPT (pull)", f"pull + {penalty!r}D * residual / diagonal AS image"
     )
     observation = Observation()
