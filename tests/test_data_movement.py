@@ -3,7 +3,12 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.support import drop_folder
 from tillhouse.operators.ridge import solve_ridge
+from tillhouse.plans.deliveries import load_due_files
+from tillhouse.plans.steps import log_entries
+from tillhouse.sources.drop_folder import CSV
+from tillhouse.tables import SALES
 
 
 @pytest.fixture
@@ -28,3 +33,16 @@ def test_ridge_iterations_broadcast_nothing(spark, written_plans):
     found = solve_ridge(design, penalty=1.0, tolerance=1e-6).collect()
     assert [row.coefficient for row in found] == pytest.approx([1.5, 1.5])
     assert written_plans and not any("Broadcast" in plan for plan in written_plans)
+
+
+def test_a_long_backlog_of_files_meets_its_table_once(spark, store, tmp_path):
+    folder = drop_folder(spark, tmp_path / "csv", CSV, {f"sales_{n}.csv": "" for n in range(10_001)})
+    batches = []
+
+    def load(_txn, drop):
+        batches.append(drop.listing.count())
+        return log_entries(drop.listing.withColumnRenamed("file_no", "entry_no"), SALES)
+
+    for _ in range(2):
+        load_due_files(store, SALES, folder, load)
+    assert batches == [10_001]
