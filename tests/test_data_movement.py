@@ -1,14 +1,18 @@
 """What the jobs shuffle, broadcast and rewrite, on made-up rows and files."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import drop_folder
+from tests.support import assert_same_rows, drop_folder
+from tillhouse.layers.silver import clean_sales, clean_sales_by_date
 from tillhouse.operators.ridge import solve_ridge
+from tillhouse.plans import builds
 from tillhouse.plans.deliveries import load_due_files
 from tillhouse.plans.steps import log_entries
 from tillhouse.sources.drop_folder import CSV
-from tillhouse.tables import SALES
+from tillhouse.tables import SALES, SILVER_SALES
 
 
 @pytest.fixture
@@ -28,6 +32,20 @@ def plan_of(rows) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffles_of(column: str, *plans: str) -> int:
+    return sum(len(re.findall(rf"\) Exchange\nInput .*\b(?:{column})#", plan)) for plan in plans)
+
+
+def sales_rows(spark, first_id: int, last_id: int, sale_no: str = "id % 150"):
+    """Bronze sales over three months, of which those with the same ``sale_no`` are copies."""
+    numbered = spark.range(first_id, last_id + 1).selectExpr("id", f"int({sale_no}) AS n")
+    return numbered.selectExpr(
+        *("id", "'user ' || n AS username", "date_add(DATE '2025-01-01', n % 90) AS sale_date"),
+        *("'land ' || n % 2 AS country", "'dish ' || n % 7 AS product", "2 AS quantity"),
+        *("1.5 AS unit_price", "CAST(id AS decimal(18,6)) AS total_amount"),
+    )
+
+
 def test_ridge_iterations_broadcast_nothing(spark, written_plans):
     design = spark.range(6).selectExpr("id AS sample", "id % 2 AS feature", "1D value", "1D weight", "2D target")
     found = solve_ridge(design, penalty=1.0, tolerance=1e-6).collect()
@@ -46,3 +64,20 @@ def test_a_long_backlog_of_files_meets_its_table_once(spark, store, tmp_path):
     for _ in range(2):
         load_due_files(store, SALES, folder, load)
     assert batches == [10_001]
+
+
+def test_large_sales_are_shuffled_once_on_their_way_to_silver(spark, store, as_if_large, written_plans):
+    store.save(SALES, sales_rows(spark, 1, 200))
+    written_plans.clear()
+    builds.silver_sales().run(store).or_raise()
+    assert shuffles_of("username", *written_plans) == 1
+    assert len(store.snapshot(SILVER_SALES).parts) == 3
+    assert_same_rows(store.read(SILVER_SALES).drop("id", "transformed_at"), clean_sales(store.read(SALES)))
+
+
+def test_masses_of_copies_shrink_before_sales_are_gathered_by_date(spark):
+    sales = sales_rows(spark, 1, 400_000, sale_no="least(id, 50)")
+    cleaned = clean_sales_by_date(sales)
+    plan = plan_of(cleaned)
+    assert plan.index(") HashAggregate") < plan.index(") Exchange")
+    assert_same_rows(cleaned, clean_sales(sales))
