@@ -81,3 +81,19 @@ def test_masses_of_copies_shrink_before_sales_are_gathered_by_date(spark):
     plan = plan_of(cleaned)
     assert plan.index(") HashAggregate") < plan.index(") Exchange")
     assert_same_rows(cleaned, clean_sales(sales))
+
+
+@pytest.mark.parametrize("shift", [0, 1000])
+def test_a_rebuild_keeps_ids_and_joins_only_those_that_differ(spark, store, as_if_large, written_plans, shift):
+    store.save(SALES, sales_rows(spark, 1, 100))
+    builds.silver_sales().run(store).or_raise()
+    store.save(SILVER_SALES, store.read(SILVER_SALES).selectExpr("* EXCEPT (id)", f"id + id % 2 * {shift} AS id"))
+    before = dict(store.read(SILVER_SALES).select("source_id", "id").collect())
+    store.transact(lambda txn: txn.append(SALES, sales_rows(spark, 101, 200)))
+    written_plans.clear()
+    builds.silver_sales().run(store).or_raise()
+
+    after = dict(store.read(SILVER_SALES).select("source_id", "id").collect())
+    assert before.items() <= after.items() and len(set(after.values())) == store.read(SILVER_SALES).count() == 150
+    assert min(after[source] for source in range(101, 151)) > max(before.values())
+    assert shuffles_of("username", *written_plans) == (3 if shift else 1)

@@ -145,19 +145,31 @@ def _upsert_silver(
 ) -> int:
     """Merge a whole new build into a silver table, and return the number of rows in the build.
 
-    A build replaces nearly every row, so only the stored ids are joined to it. The few rows that it lacks, if any,
-    are carried over afterwards. ``sources`` is a cheap way to the build's ``source_id``.
+    A build replaces nearly every row, so it needs only the stored ids, and is joined only to those that differ from
+    their ``source_id``. The few rows that it lacks, if any, are carried over afterwards. ``sources`` is a cheap way to
+    the build's ``source_id``; ``None`` says that all of them up to the highest stored one are stored.
     """
     cleaned, stored, last_id = cleaned.withColumn("transformed_at", utc_now()), txn.read(table), txn.last_id(table)
     if txn.is_empty(table) and not last_id:
         return txn.replace(table, cleaned.withColumn("id", F.col("source_id")), by_date=by_date).count
 
-    stored_count, last_source_id = stored.selectExpr("count(*)", "coalesce(max(source_id), 0)").first()
+    renumbered = "id <> source_id"
+    stored_count, n_renumbered, last_source_id = stored.selectExpr(
+        "count(*)", f"count_if({renumbered})", "coalesce(max(source_id), 0)"
+    ).first()
+    is_old = F.col("source_id") <= last_source_id
+    exceptions, latecomers = stored.where(renumbered).select("source_id", "id"), None
     if sources is not None:
-        sources = sources.where(F.col("source_id") <= last_source_id).join(stored, "source_id", "left_anti")
-    rows = cleaned.join(stored.select("source_id", "id"), "source_id", "left")
-    rows = with_new_ids(rows, last_id, last_source_id, sources)
-    built = txn.replace(table, rows, matched=F.count_if(F.col("id") <= last_id))
+        latecomers = materialize(sources.where(is_old).select("source_id").join(stored, "source_id", "left_anti"))
+        exceptions = exceptions.unionByName(latecomers, allowMissingColumns=True)
+    if n_renumbered or latecomers is not None and not latecomers.isEmpty():
+        rows = cleaned.join(materialize(exceptions.withColumn("is_exception", F.lit(True))), "source_id", "left")
+        rows = rows.withColumn("id", F.when(F.col("is_exception"), F.col("id")).when(is_old, F.col("source_id")))
+        by_date = False
+    else:
+        rows = cleaned.withColumn("id", F.when(is_old, F.col("source_id")))
+    rows = with_new_ids(rows, last_id, last_source_id, latecomers)
+    built = txn.replace(table, rows, by_date=by_date, matched=F.count_if(F.col("id") <= last_id))
     if built.measures["matched"] < stored_count:
         stale = materialize(stored.select("source_id").join(built.rows, "source_id", "left_anti"))
         txn.append(table, stored.join(stale, "source_id", "left_semi"), known_unique=True)
