@@ -11,6 +11,7 @@ from tillhouse.operators.ridge import solve_ridge
 from tillhouse.plans import builds
 from tillhouse.plans.deliveries import load_due_files
 from tillhouse.plans.steps import log_entries
+from tillhouse.reports.sales import dashboard_totals
 from tillhouse.sources.drop_folder import CSV
 from tillhouse.tables import SALES, SILVER_SALES
 
@@ -97,3 +98,13 @@ def test_a_rebuild_keeps_ids_and_joins_only_those_that_differ(spark, store, as_i
     assert before.items() <= after.items() and len(set(after.values())) == store.read(SILVER_SALES).count() == 150
     assert min(after[source] for source in range(101, 151)) > max(before.values())
     assert shuffles_of("username", *written_plans) == (3 if shift else 1)
+
+
+def test_dashboard_tasks_multiply_with_the_sales_and_split_a_shared_account(spark):
+    def shuffles(n_sales: int) -> dict[str, int]:
+        plan = plan_of(dashboard_totals(clean_sales(sales_rows(spark, 1, n_sales))))
+        assert not re.search(r"hashpartitioning\(username#\d+, \d+\)", plan)
+        return {key: int(n) for key, n in re.findall(r"hashpartitioning\(username#\d+, (\w+)#\d+, (\d+)\)", plan)}
+
+    fewer, more = shuffles(10**8), shuffles(10**9)
+    assert all(more[key] > 9 * fewer[key] for key in ("month_no", "product"))

@@ -7,9 +7,12 @@ from tillhouse.functions.dates import month_number, month_text
 from tillhouse.functions.numbers import mean_price, money, named, ratio, sums
 from tillhouse.operators.ordering import number_rows, top_per_group
 from tillhouse.operators.paging import DEFAULT_LIMIT, page, where_given
+from tillhouse.operators.sizing import partitions_for
 from tillhouse.scratch import materialize
 
 _REVENUE = {"total_revenue": money("sum(total_revenue)")}
+# A sale takes a few bytes on disk, but in memory up to eight rows of totals for its buyer.
+_DASHBOARD_BYTES_PER_TASK = 3 << 20
 
 
 def rank_products(by_product: DataFrame) -> DataFrame:
@@ -37,27 +40,27 @@ def revenue_by(monthly: DataFrame, *dimensions: str) -> DataFrame:
 def dashboard_totals(sales: DataFrame) -> DataFrame:
     """The measures and exact distinct buyers for every combination of month, country and product filters.
 
-    A null means "all". Sales are added up per buyer and finest group, which bounds even a shared account by the number
-    of such groups. With each buyer in one partition, the eight combinations are then deduplicated in place.
+    A null means "all". A buyer's sales are first added up month by month, per product and over all products. Months and
+    countries are then rolled up product by product. So no task gets all of a shared account, and as the number of tasks
+    follows the input, what each holds does not grow with it.
     """
+
+    def and_all(rows: DataFrame, dimension: str) -> DataFrame:
+        return rows.withColumn(dimension, F.expr(f"explode(array({dimension}, NULL))"))
+
     dimensions = ["month_no", "country", "product"]
     totals = ["total_revenue", "total_quantity", "price_total", "num_transactions"]
-    dated = sales.withColumn("month_no", month_number("sale_date"))
-    finest = dated.groupBy(*dimensions, "username").agg(
-        *named(
-            total_revenue="sum(total_amount_calc)",
-            total_quantity="sum(quantity)",
-            price_total="sum(unit_price)",
-            num_transactions="count(*)",
-        )
-    )
-    hidden = [f"if(bit_get(subset, {bit}) = 0, {name}, NULL) AS {name}" for bit, name in enumerate(dimensions)]
-    per_buyer = (
-        finest.repartition("username")
-        .selectExpr("*", f"explode(sequence(0, {2 ** len(dimensions) - 1})) AS subset")
-        .groupBy(*map(F.expr, hidden), "username")
-        .agg(*sums(*totals))
+    tasks = partitions_for(sales, _DASHBOARD_BYTES_PER_TASK)
+    by_month = sales.withColumn("month_no", month_number("sale_date")).repartition(tasks, "username", "month_no")
+    measures = named(
+        total_revenue="sum(total_amount_calc)",
+        total_quantity="sum(quantity)",
+        price_total="sum(unit_price)",
+        num_transactions="count(*)",
     )
+    monthly = and_all(by_month, "product").groupBy(*dimensions, "username").agg(*measures)
+    by_product = monthly.repartition(tasks, "username", "product")
+    per_buyer = and_all(and_all(by_product, "month_no"), "country").groupBy(*dimensions, "username").agg(*sums(*totals))
     both = per_buyer.groupBy(*dimensions).agg(*sums(*totals), F.count("*").alias("buyers"))
     return both.select(
         month_text("month_no").alias("sale_month"),
