@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_rows, drop_folder
+from tests.awkward import SALE, sales_csv
+from tests.support import NOON, assert_same_rows, drop_folder, write_dataset
 from tillhouse.layers.silver import clean_sales, clean_sales_by_date
 from tillhouse.operators.ridge import solve_ridge
 from tillhouse.plans import builds
 from tillhouse.plans.deliveries import load_due_files
 from tillhouse.plans.steps import log_entries
+from tillhouse.queries.layers import merge_silver_sales
 from tillhouse.reports.sales import dashboard_totals
 from tillhouse.sources.drop_folder import CSV
 from tillhouse.tables import SALES, SILVER_SALES
@@ -108,3 +110,13 @@ def test_dashboard_tasks_multiply_with_the_sales_and_split_a_shared_account(spar
 
     fewer, more = shuffles(10**8), shuffles(10**9)
     assert all(more[key] > 9 * fewer[key] for key in ("month_no", "product"))
+
+
+def test_the_merge_report_joins_values_only_to_the_rows_that_stand_out(spark, tmp_path):
+    bronze, files = sales_rows(spark, 1, 3).collect(), [("sales.csv", NOON, sales_csv(SALE))]
+    report = merge_silver_sales(spark, write_dataset(tmp_path, bronze_sales=bronze, csv_files=files))
+    assert_same_rows(
+        report.select("origin", "origin_no", "outcome", "id", "earlier_id"),
+        [*(("stored", n, "updated", n, n) for n in (1, 2, 3)), ("sales.csv", 1, "inserted", 4, None)],
+    )
+    assert re.search(r"source_id#\d+L >= 4\b", plan_of(report))

@@ -11,6 +11,7 @@ from tillhouse.plans import builds, loads, refresh
 from tillhouse.plans.translations import save_replies
 from tillhouse.queries.dataset import Dataset, run_in_turn, values_of
 from tillhouse.queries.ingestion import with_origin
+from tillhouse.scratch import materialize
 from tillhouse.sources.drop_folder import CSV
 from tillhouse.sources.store import Store
 from tillhouse.tables import CAMPAIGN_PRODUCT, FEEDBACK, SALES, SILVER_FEEDBACK, SILVER_SALES, Table
@@ -143,12 +144,26 @@ def _load_and_rebuild_feedback(data: Dataset, store: Store, aggregates: Sequence
 
 
 def _silver_changes(store: Store, table: Table, earlier: DataFrame, bronze: Table) -> DataFrame:
-    """A silver table against an earlier version of it. A row that the last build did not stamp is stale."""
+    """A silver table against an earlier version of it. A row that the last build did not stamp is stale.
+
+    The versions are compared on ids and stamps alone. Most rows turn out updated under their old id and not from a
+    file, so values are joined only within the range of ``source_id`` in which there are others.
+    """
+    rows = store.read(table)
     before = earlier.selectExpr("source_id", "id AS earlier_id", "transformed_at AS earlier_at")
     origins = with_origin(store, bronze).selectExpr("id AS source_id", "origin", "origin_no")
     outcome = """
         CASE WHEN earlier_id IS NULL THEN 'inserted'
              WHEN transformed_at = earlier_at THEN 'stale'
              ELSE 'updated' END AS outcome"""
-    compared = store.read(table).join(before, "source_id", "left").join(origins, "source_id")
-    return compared.selectExpr("origin", "origin_no", outcome, "id", "earlier_id", *values_of(store, table).columns[1:])
+    usual = F.expr("struct('stored' AS origin, source_id AS origin_no, 'updated' AS outcome, id AS earlier_id)")
+    compared = rows.join(before, "source_id", "left").join(origins, "source_id")
+    compared = compared.withColumn("change", F.expr(f"struct(origin, origin_no, {outcome}, earlier_id)"))
+    others = materialize(compared.where(F.col("change") != usual).select("source_id", "change"))
+    in_range = F.col("source_id").between(*others.agg(F.min("source_id"), F.max("source_id")).first()).eqNullSafe(True)
+    changes = rows.where(in_range).join(others, "source_id", "left")
+    changes = changes.unionByName(rows.where(~in_range), allowMissingColumns=True)
+    return changes.withColumn("change", F.coalesce("change", usual)).select(
+        *("change.origin", "change.origin_no", "change.outcome", "id", "change.earlier_id"),
+        *values_of(store, table).columns[1:],
+    )
