@@ -16,6 +16,7 @@ from tillhouse.queries.layers import merge_silver_sales
 from tillhouse.reports.sales import dashboard_totals
 from tillhouse.sources.drop_folder import CSV
 from tillhouse.tables import SALES, SILVER_SALES
+from tillhouse.text.translation import in_english, translate
 
 
 @pytest.fixture
@@ -120,3 +121,12 @@ def test_the_merge_report_joins_values_only_to_the_rows_that_stand_out(spark, tm
         [*(("stored", n, "updated", n, n) for n in (1, 2, 3)), ("sales.csv", 1, "inserted", 4, None)],
     )
     assert re.search(r"source_id#\d+L >= 4\b", plan_of(report))
+
+
+def test_large_replies_are_shuffled_once_and_reach_every_copy_of_a_hot_text(spark, scorer, as_if_large):
+    texts = spark.range(300).selectExpr("id", "CASE WHEN id > 1 THEN 'très bon' WHEN id = 1 THEN 'good' END AS text")
+    expected = [(0, None), (1, "good"), *((n, "very good!") for n in range(2, 300))]
+    translated = translate(texts, scorer.profiles, scorer.replies).select("id", "english_text")
+    for english in (translated, in_english(texts, scorer.profiles, scorer.replies).select("id", "text")):
+        assert shuffles_of("english_text|valueWithExtremumOrdering", plan_of(english)) == 1
+        assert_same_rows(english, expected)
