@@ -130,3 +130,8 @@ def test_large_replies_are_shuffled_once_and_reach_every_copy_of_a_hot_text(spar
     for english in (translated, in_english(texts, scorer.profiles, scorer.replies).select("id", "text")):
         assert shuffles_of("english_text|valueWithExtremumOrdering", plan_of(english)) == 1
         assert_same_rows(english, expected)
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, store):
+    store.save(SALES, sales_rows(spark, 1, 10))
+    assert {name.split(".")[-2] for name in store.read(SALES).inputFiles()} == {"zstd"}
