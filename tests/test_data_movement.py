@@ -9,7 +9,7 @@ from tests.awkward import SALE, sales_csv
 from tests.support import NOON, assert_same_rows, drop_folder, write_dataset
 from tillhouse.layers.silver import clean_sales, clean_sales_by_date
 from tillhouse.operators.ridge import solve_ridge
-from tillhouse.plans import builds
+from tillhouse.plans import builds, loads
 from tillhouse.plans.deliveries import load_due_files
 from tillhouse.plans.steps import log_entries
 from tillhouse.queries.layers import merge_silver_sales
@@ -135,3 +135,10 @@ def test_large_replies_are_shuffled_once_and_reach_every_copy_of_a_hot_text(spar
 def test_stored_tables_are_compressed_with_zstd(spark, store):
     store.save(SALES, sales_rows(spark, 1, 10))
     assert {name.split(".")[-2] for name in store.read(SALES).inputFiles()} == {"zstd"}
+
+
+def test_the_names_of_due_files_stay_on_the_executors(spark, store, tmp_path, written_plans):
+    folder = drop_folder(spark, tmp_path / "csv", CSV, {f"sales_till_{n}.csv": sales_csv(SALE) for n in range(3)})
+    load_due_files(store, SALES, folder, loads.append_sales)
+    assert store.read(SALES).count() == 3
+    assert not any("sales_till_" in plan for plan in written_plans)
