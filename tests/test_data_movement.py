@@ -8,12 +8,15 @@ from pyspark.sql import DataFrameWriter
 from tests.awkward import SALE, sales_csv
 from tests.support import NOON, assert_same_rows, drop_folder, write_dataset
 from tillhouse.layers.silver import clean_sales, clean_sales_by_date
+from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.ridge import solve_ridge
+from tillhouse.operators.sizing import BROADCAST_SETTING
 from tillhouse.plans import builds, loads
 from tillhouse.plans.deliveries import load_due_files
 from tillhouse.plans.steps import log_entries
 from tillhouse.queries.layers import merge_silver_sales
 from tillhouse.reports.sales import dashboard_totals
+from tillhouse.session import settings
 from tillhouse.sources.drop_folder import CSV
 from tillhouse.tables import SALES, SILVER_SALES
 from tillhouse.text.translation import in_english, translate
@@ -142,3 +145,10 @@ def test_the_names_of_due_files_stay_on_the_executors(spark, store, tmp_path, wr
     load_due_files(store, SALES, folder, loads.append_sales)
     assert store.read(SALES).count() == 3
     assert not any("sales_till_" in plan for plan in written_plans)
+
+
+def test_a_batch_with_too_many_hashes_to_broadcast_still_narrows_a_table(spark):
+    with settings(spark, {BROADCAST_SETTING: "20000"}):
+        kept = [row.id for row in narrow_to(spark.range(100_000), spark.range(0, 100_000, 10), ["id"]).collect()]
+    assert set(range(0, 100_000, 10)) <= set(kept)
+    assert len(set(kept)) == len(kept) < 13_000
