@@ -1,21 +1,24 @@
 """What the jobs shuffle, broadcast and rewrite, on made-up rows and files."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.awkward import SALE, sales_csv
 from tests.support import NOON, assert_same_rows, drop_folder, write_dataset
-from tillhouse.layers.silver import clean_sales, clean_sales_by_date
+from tillhouse.layers.silver import clean_feedback, clean_sales, clean_sales_by_date
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.ridge import solve_ridge
 from tillhouse.operators.sizing import BROADCAST_SETTING
 from tillhouse.plans import builds, loads
 from tillhouse.plans.deliveries import load_due_files
 from tillhouse.plans.steps import log_entries
+from tillhouse.queries.dataset import Dataset
 from tillhouse.queries.layers import merge_silver_sales
 from tillhouse.reports.sales import dashboard_totals
+from tillhouse.scratch import materialize
 from tillhouse.session import settings
 from tillhouse.sources.drop_folder import CSV
 from tillhouse.tables import SALES, SILVER_SALES
@@ -152,3 +155,15 @@ def test_a_batch_with_too_many_hashes_to_broadcast_still_narrows_a_table(spark):
         kept = [row.id for row in narrow_to(spark.range(100_000), spark.range(0, 100_000, 10), ["id"]).collect()]
     assert set(range(0, 100_000, 10)) <= set(kept)
     assert len(set(kept)) == len(kept) < 13_000
+
+
+def test_feedback_is_scored_where_it_met_its_replies(spark, awkward_dir, scorer, monkeypatch):
+    data = Dataset(spark, awkward_dir)
+    unrelated = spark.range(10**6, 10**6 + 5000).selectExpr("id", "sha(string(id)) AS source", "'x' AS reply")
+    large = replace(scorer, replies=materialize(scorer.replies.union(unrelated)))
+    expected = data.silver_feedback().collect()
+    monkeypatch.setattr("tillhouse.operators.sizing._THIN_BYTES_PER_CORE", 0)
+    with settings(spark, {BROADCAST_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = clean_feedback(data.feedback(), data.mapping(), large)
+        assert shuffles_of("username|carried", plan_of(cleaned)) == 1
+        assert_same_rows(cleaned, expected)
