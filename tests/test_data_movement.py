@@ -14,13 +14,14 @@ from tillhouse.operators.ridge import solve_ridge
 from tillhouse.operators.sizing import BROADCAST_SETTING
 from tillhouse.plans import builds, loads
 from tillhouse.plans.deliveries import load_due_files
+from tillhouse.plans.full_run import run_all
 from tillhouse.plans.steps import log_entries
 from tillhouse.queries.dataset import Dataset
 from tillhouse.queries.layers import merge_silver_sales
 from tillhouse.reports.sales import dashboard_totals
 from tillhouse.scratch import materialize
 from tillhouse.session import settings
-from tillhouse.sources.drop_folder import CSV
+from tillhouse.sources.drop_folder import CSV, FEEDBACKS
 from tillhouse.tables import SALES, SILVER_SALES
 from tillhouse.text.translation import in_english, translate
 
@@ -167,3 +168,12 @@ def test_feedback_is_scored_where_it_met_its_replies(spark, awkward_dir, scorer,
         cleaned = clean_feedback(data.feedback(), data.mapping(), large)
         assert shuffles_of("username|carried", plan_of(cleaned)) == 1
         assert_same_rows(cleaned, expected)
+
+
+def test_a_resumed_run_shuffles_its_sales_once(spark, store, scorer, as_if_large, written_plans, tmp_path):
+    store.save(SALES, sales_rows(spark, 1, 200))
+    folders = [drop_folder(spark, tmp_path / kind, kind, {}) for kind in (CSV, FEEDBACKS)]
+    for table in (SALES, SILVER_SALES):
+        run_all(store, *folders, scorer, stop_after=table).or_raise()
+    assert store.read(SILVER_SALES).count() == 150
+    assert shuffles_of("username", *(plan for plan in written_plans if "amount_discrepancy" in plan)) == 1
