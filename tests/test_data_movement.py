@@ -1,6 +1,7 @@
 """What the jobs shuffle, broadcast and rewrite, on made-up rows and files."""
 
 import re
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -22,6 +23,7 @@ from tillhouse.reports.sales import dashboard_totals
 from tillhouse.scratch import materialize
 from tillhouse.session import settings
 from tillhouse.sources.drop_folder import CSV, FEEDBACKS
+from tillhouse.sources.store import SMALL_PART_SETTING
 from tillhouse.tables import SALES, SILVER_SALES
 from tillhouse.text.translation import in_english, translate
 
@@ -177,3 +179,36 @@ def test_a_resumed_run_shuffles_its_sales_once(spark, store, scorer, as_if_large
         run_all(store, *folders, scorer, stop_after=table).or_raise()
     assert store.read(SILVER_SALES).count() == 150
     assert shuffles_of("username", *(plan for plan in written_plans if "amount_discrepancy" in plan)) == 1
+
+
+def test_a_resumed_run_loads_its_sales_without_shuffling_them(spark, store, scorer, written_plans, tmp_path):
+    csv_folder = drop_folder(spark, tmp_path / CSV, CSV, {f"sales_{n}.csv": sales_csv(SALE) for n in range(3)})
+    folders = csv_folder, drop_folder(spark, tmp_path / FEEDBACKS, FEEDBACKS, {})
+    with settings(spark, {SMALL_PART_SETTING: "0"}):
+        for _ in range(2):
+            run_all(store, *folders, scorer, stop_after=SALES).or_raise()
+    assert store.read(SALES).count() == 3
+    assert all("stored_month=" in part for part in store.snapshot(SALES).parts)
+    assert shuffles_of("username", *written_plans) == 0
+
+
+def test_an_update_does_not_shuffle_the_rows_that_stay(spark, store, written_plans):
+    before, changed = sales_rows(spark, 1, 200), sales_rows(spark, 1, 50, sale_no="id + 40")
+    with settings(spark, {SMALL_PART_SETTING: "0"}):
+        store.save(SALES, before)
+        store.transact(lambda txn: txn.update(SALES, before.where("id <= 60"), changed))
+    assert ") Exchange" not in written_plans[-1].split(") Union")[1]
+    assert_same_rows(store.read(SALES), before.where("id > 60").union(changed))
+
+
+def test_only_the_scattered_months_of_staged_rows_are_gathered(spark, store, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.layout._FILES_PER_VALUE", 1)
+    monkeypatch.setattr("tillhouse.operators.layout._ROWS_PER_FILE", 50)
+    day = "CASE id % 100 WHEN 0 THEN NULL WHEN 1 THEN DATE '2024-12-01' ELSE DATE '2025-01-01' END AS sale_date"
+    rows = sales_rows(spark, 1, 400).selectExpr("* EXCEPT (sale_date)", day).select(*SALES.columns)
+    store.create(SALES)
+    with settings(spark, {SMALL_PART_SETTING: "0"}):
+        assert store.transact(lambda txn: txn.append(SALES, materialize(rows), staged=True).count) == 400
+    files_per_month = Counter(name.split("/")[-2] for name in store.read(SALES).inputFiles())
+    assert sorted(files_per_month.values()) == [1, 1, 4]
+    assert_same_rows(store.read(SALES), rows)

@@ -122,7 +122,7 @@ def _one_row_per_key(records: DataFrame) -> DataFrame:
 
 def _append(txn: Transaction, table: Table, records: DataFrame) -> DataFrame:
     with_ids = records.withColumn("id", F.col("arrival") + txn.last_id(table))
-    return txn.append(table, with_ids, known_unique=True).rows
+    return txn.append(table, with_ids, known_unique=True, staged=True).rows
 
 
 def _count_added(parsed: ParsedFiles, added: DataFrame) -> DataFrame:
