@@ -7,10 +7,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.awkward import SALE, sales_csv
+from tests.awkward import SALE, feedback_json, sales_csv
 from tests.support import NOON, assert_same_rows, drop_folder, write_dataset
 from tillhouse.layers.silver import clean_feedback, clean_sales, clean_sales_by_date
-from tillhouse.operators.joins import narrow_to
+from tillhouse.operators.constraints import unique_violations
+from tillhouse.operators.joins import lookup_join, narrow_to
 from tillhouse.operators.ridge import solve_ridge
 from tillhouse.operators.sizing import BROADCAST_SETTING
 from tillhouse.plans import builds, loads
@@ -22,9 +23,10 @@ from tillhouse.queries.layers import merge_silver_sales
 from tillhouse.reports.sales import dashboard_totals
 from tillhouse.scratch import materialize
 from tillhouse.session import settings
+from tillhouse.sources.csv_files import parse_sales_files
 from tillhouse.sources.drop_folder import CSV, FEEDBACKS
 from tillhouse.sources.store import SMALL_PART_SETTING
-from tillhouse.tables import SALES, SILVER_SALES
+from tillhouse.tables import FEEDBACK, SALES, SILVER_SALES
 from tillhouse.text.translation import in_english, translate
 
 
@@ -212,3 +214,35 @@ def test_only_the_scattered_months_of_staged_rows_are_gathered(spark, store, mon
     files_per_month = Counter(name.split("/")[-2] for name in store.read(SALES).inputFiles())
     assert sorted(files_per_month.values()) == [1, 1, 4]
     assert_same_rows(store.read(SALES), rows)
+
+
+def test_repeated_ids_are_counted_exactly_without_shuffling_each_id(spark):
+    ids = [*range(-130, 130), -(2**63), -(2**63), 2**63 - 1, 2**63 - 1, 2**32, 2**38, -65, -64, -1, 0, 0, 31, 63, 64]
+    rows = spark.createDataFrame([(n,) for n in (*ids, None, None)], "source_id bigint")
+    found = unique_violations(rows, ["source_id"])
+    assert shuffles_of("source_id", plan_of(found)) == 0
+    assert_same_rows(found, [("source_id", len(ids) - len(set(ids)))])
+
+
+def test_of_many_feedback_records_only_revisions_meet_the_stored_rows(spark, store, tmp_path, monkeypatch):
+    def load(comment: str, n_users: int) -> None:
+        records = ",".join(feedback_json(username=f"user {n}", comment=comment) for n in range(n_users))
+        folder = drop_folder(spark, tmp_path / comment, FEEDBACKS, {"feedback.json": f"[{records}]"})
+        loads.feedback_files(folder.contents()).run(store).or_raise()
+
+    def join(stored, changes, *args, **options):
+        joined.append(changes.count())
+        return lookup_join(stored, changes, *args, **options)
+
+    joined = []
+    load("old", 3)
+    monkeypatch.setattr(loads, "lookup_join", join)
+    with settings(spark, {BROADCAST_SETTING: "3000"}):
+        load("new", 1000)
+    assert joined == [3]
+    assert_same_rows(store.read(FEEDBACK).select("username", "comment"), [(f"user {n}", "new") for n in range(1000)])
+
+
+def test_staged_records_are_compressed_with_zstd(spark, tmp_path):
+    drop = drop_folder(spark, tmp_path / CSV, CSV, {"sales.csv": sales_csv(SALE)}).contents()
+    assert {name.split(".")[-2] for name in parse_sales_files(drop).staged().rows.inputFiles()} == {"zstd"}

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join, narrow_to
 from tillhouse.operators.merge import conflict_groups, unseen
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.plans.steps import RunReport, Step, log_entries
-from tillhouse.scratch import materialize
+from tillhouse.scratch import COMPACT, materialize
 from tillhouse.sources.csv_files import parse_campaign_files, parse_sales_files
 from tillhouse.sources.drop_folder import Drop, named_files
 from tillhouse.sources.feedback_files import parse_feedback_files
@@ -81,10 +82,13 @@ def add_campaign_pairs(txn: Transaction, drop: Drop) -> DataFrame:
 def upsert_feedback(txn: Transaction, drop: Drop, newest_wins: bool = False) -> DataFrame:
     """With ``newest_wins``, a comment that came from a more recently modified file is not overwritten."""
     parsed = parse_feedback_files(drop).staged()
-    incoming = materialize(_one_row_per_key(parsed.records()))
+    incoming = materialize(_one_row_per_key(parsed.records()), COMPACT)
 
     changes = incoming.selectExpr(*FEEDBACK_KEY, "struct(comment, revision, file_versions) AS new")
     stored = narrow_to(txn.read(FEEDBACK, internal=True, months_of=incoming), incoming, FEEDBACK_KEY)
+    if not fits_broadcast(changes):
+        # Records with a new key revise nothing, so their comments need not be shuffled to the join.
+        changes = narrow_to(changes, stored, FEEDBACK_KEY)
     matched = lookup_join(stored, changes, FEEDBACK_KEY, "inner", spread_by=["id"])
     is_older = "(new.revision.modified_at, new.revision.file_name) < (revision.modified_at, revision.file_name)"
     keeps = is_older if newest_wins else "false"
